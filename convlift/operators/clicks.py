@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,3 +66,9 @@ def with_attributes(
             found = dimensions[table].select(key, F.col(key).alias(found_key(key)), *attributes)
             joined = lookup(joined, found, [key], keys_from=clicks if keys_from is None else keys_from)
     return joined
+
+
+def per_entity(clicks: DataFrame, entities: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row per click and entity, with the ``keep`` columns, ``entity`` and the click's ``entity_id``."""
+    ids = [F.col(ENTITY_KEYS[entity]).alias(entity) for entity in entities]
+    return clicks.unpivot(list(keep), ids, "entity", "entity_id")

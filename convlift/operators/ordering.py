@@ -19,13 +19,16 @@ from convlift.runtime import checkpointed, small_frame
 BITS_PER_PASS = 10
 
 
-def with_position(rows: DataFrame, order: Sequence[str | Column], name: str = "row_position") -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Sequence[str | Column], name: str = "row_position", by: Sequence[str] = ()
+) -> DataFrame:
     """Sort the rows and number them from 0 without gaps. The result's partitions are in that order.
 
-    Rows that tie in ``order`` meet in one task, so end it with a column that tells rows apart.
+    Rows that tie in ``order`` meet in one task, so end it with a column that tells rows apart. Numbers
+    restart in each group of ``by``, which is for a few non-null groups of any size, such as output files.
     """
-    runs = checkpointed(rows.orderBy(*order).withColumn("_run", F.spark_partition_id()))
-    return number_runs(runs, ["_run"], name).drop("_run")
+    runs = checkpointed(rows.orderBy(*by, *order).withColumn("_run", F.spark_partition_id()))
+    return number_runs(runs, ["_run"], name, by).drop("_run")
 
 
 def number_runs(rows: DataFrame, runs: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:

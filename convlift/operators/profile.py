@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ def describe_exact(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     The quartiles are read off running counts of the distinct values, so no task holds a whole column.
     """
     summary = _per_column(rows, {column: _moments(column) for column in columns})
-    counts = _as_values(rows, columns).groupBy("column_name", "value").count()
+    counts = _cells(rows, columns).dropna().groupBy("column_name", "value").count()
     ranked = with_running_totals(counts, "value", {"rank_after": "count"}, by=["column_name"])
 
     quartiles = []
@@ -36,9 +37,7 @@ def describe_exact(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             for rank in (F.floor(place), F.ceil(place))
         )
         quartiles.append((below + (above - below) * (place - F.floor(place))).alias(name))
-    # One extra row per column keeps the columns that have no values.
-    every_column = small_frame(rows.sparkSession, zip(columns), "column_name string")
-    located = ranked.unionByName(every_column, allowMissingColumns=True).join(F.broadcast(summary), "column_name")
+    located = _with_groups(ranked, "column_name", columns).join(F.broadcast(summary), "column_name")
     return located.groupBy(*summary.columns).agg(*quartiles)
 
 
@@ -82,23 +81,52 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
         F.when(F.col(column).isin([value for value in values if value is not None]), F.col(column)).alias(column)
         for column, values in zip(columns, sketch)
     ]
-    counts = _as_values(rows.select(*candidates), columns).groupBy("column_name", "value").count()
+    counts = _cells(rows.select(*candidates), columns).dropna().groupBy("column_name", "value").count()
     return counts.where(F.col("count") >= share * rows.count())
 
 
-def lookup_coverage(key_counts: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """One row that sorts clicks, given as ``clicks`` per ``key``, by how many rows of ``table`` they hit."""
-    hits = table.dropna(subset=[key]).groupBy(key).agg(F.count("*").alias("hits"))
-    unmatched = F.col(key).isNotNull() & F.col("hits").isNull()
+def column_census(rows: DataFrame) -> DataFrame:
+    """Rows, nulls, exact distinct values and extremes for each column of an all-integer table."""
+    counts = _cells(rows, rows.columns).groupBy("column_name", "value").count()
+    return _with_groups(counts, "column_name", rows.columns).groupBy("column_name").agg(
+        _total("count").alias("row_count"),
+        _total(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+
+
+def lookup_coverage(clicks: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Sort the clicks by how many rows their key hits, for lookup tables given by their key column.
+
+    Both sides are counted per key before they are joined, so a hot key is a single row.
+    """
+    used = _cells(clicks, list(tables)).groupBy("column_name", "value").agg(F.count("*").alias("clicks"))
+    listed = reduce(DataFrame.union, (_cells(table, [key]) for key, table in tables.items()))
+    hits = listed.groupBy("column_name", "value").agg(F.count("*").alias("hits"))
+    unmatched = F.col("value").isNotNull() & F.col("hits").isNull()
     kinds = {
-        "click_count": F.lit(True),
-        "null_key": F.col(key).isNull(),
+        "null_key": F.col("value").isNull(),
         "unmatched": unmatched,
         "matched_once": F.col("hits") == 1,
         "matched_many": F.col("hits") > 1,
     }
-    totals = [F.coalesce(F.sum(F.when(kind, F.col("clicks"))), F.lit(0)).alias(name) for name, kind in kinds.items()]
-    return key_counts.join(hits, key, "left").agg(*totals, F.count_if(unmatched).alias("unmatched_keys"))
+    joined = _with_groups(used.join(hits, ["column_name", "value"], "left"), "column_name", list(tables))
+    return joined.groupBy("column_name").agg(
+        _total("clicks").alias("click_count"),
+        *(_total(F.when(kind, F.col("clicks"))).alias(name) for name, kind in kinds.items()),
+        F.count_if(unmatched).alias("unmatched_keys"),
+    )
+
+
+def _with_groups(rows: DataFrame, column: str, groups: Sequence[str]) -> DataFrame:
+    """Add an otherwise null row per group, so that an aggregate also reports the groups without rows."""
+    return rows.unionByName(small_frame(rows.sparkSession, zip(groups), f"{column} string"), allowMissingColumns=True)
+
+
+def _total(counts: str | Column) -> Column:
+    return F.coalesce(F.sum(counts), F.lit(0))
 
 
 def _moments(column: str) -> list[Column]:
@@ -118,7 +146,7 @@ def _per_column(rows: DataFrame, figures: dict[str, list[Column]]) -> DataFrame:
     return rows.agg(F.array(*described).alias("described")).select(F.inline("described"))
 
 
-def _as_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One ``(column_name, value)`` row per non-null cell."""
+def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One ``(column_name, value)`` row per cell."""
     wide = rows.select(*(F.col(column).cast("bigint") for column in columns))
-    return wide.unpivot([], list(columns), "column_name", "value").dropna()
+    return wide.unpivot([], list(columns), "column_name", "value")

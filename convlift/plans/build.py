@@ -12,6 +12,8 @@ Stages hold raw codes. The 156 features are computed in the last projection, aft
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -36,7 +38,7 @@ from convlift.operators.installs import PAIR, install_history, installed_flag
 from convlift.operators.joins import lookup
 from convlift.operators.layouts import WINDOW_TAG, Layout, standard_layout
 from convlift.runtime import run_together, spread
-from convlift.sources.store import Store, stage_name
+from convlift.sources.store import Store
 from convlift.sources.tables import read_table, table_fingerprint
 
 TRAINING_KEYS = ["row_id", "label", "creativeID", "userID", "positionID", "appID", "clickTime"]
@@ -90,8 +92,12 @@ class FeatureBuild:
 
     def stage(self, kind: str, sources: Iterable[str], compute: Callable[[], DataFrame], **parameters: object) -> Stage:
         """Declare a stage that depends on some source tables and parameters."""
-        versions = {table: self._version(table) for table in sources}
-        return Stage(stage_name(kind, {"sources": versions, **parameters}), compute)
+        return Stage(self.stage_name(kind, sources, **parameters), compute)
+
+    def stage_name(self, kind: str, sources: Iterable[str], **parameters: object) -> str:
+        """Where the store keeps what is made from these versions of the sources with these parameters."""
+        identity = {"sources": {table: self._version(table) for table in sources}, **parameters}
+        return f"stages/{kind}/{hashlib.sha256(json.dumps(identity, sort_keys=True).encode()).hexdigest()[:16]}"
 
     def load(self, stage: Stage) -> DataFrame:
         """The stage as stored. It is computed first unless a finished copy is there."""

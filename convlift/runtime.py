@@ -63,6 +63,17 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Hold a frame in the executors' memory inside a block. Joins in the block know its true size."""
+    frame.persist()
+    try:
+        frame.count()
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a table that is stored in too few files. Large tables pass untouched."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 import logging
 import uuid
@@ -16,12 +15,6 @@ from convlift.runtime import shared_folder
 log = logging.getLogger(__name__)
 
 
-def stage_name(kind: str, parameters: Mapping[str, object]) -> str:
-    """The name under which a stage is stored. Other parameters give another name."""
-    digest = hashlib.sha256(json.dumps(parameters, sort_keys=True).encode()).hexdigest()
-    return f"stages/{kind}/{digest[:16]}"
-
-
 class Store:
     """Named outputs under one root, on any file system that Spark can write.
 
@@ -76,9 +69,9 @@ class Store:
         """Scan a stored Parquet table."""
         return self.spark.read.parquet(self.path(name))
 
-    def write_table(self, name: str, frame: DataFrame) -> DataFrame:
+    def write_table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return a scan of what was written."""
-        frame.write.parquet(self.path(name), mode="overwrite")
+        frame.write.partitionBy(*partition_by).parquet(self.path(name), mode="overwrite")
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def write_csv(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
