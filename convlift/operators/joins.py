@@ -48,6 +48,14 @@ def lookup_or_zero(rows: DataFrame, features: DataFrame, keys: Sequence[str]) ->
     return joined.fillna(False, ["matched"]).fillna(0, names)
 
 
+def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``wanted`` in all of its columns: a semi-join that survives hot keys."""
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi").selectExpr(*_quoted(rows.columns))
+    marked = wanted.distinct().withColumn("_wanted", F.lit(True))
+    return lookup(rows, marked, wanted.columns).where("_wanted").drop("_wanted")
+
+
 def _is_busy_key(rows: DataFrame, keys: Sequence[str], count: int) -> Column:
     """A test for the ``count`` most frequent keys of ``rows``."""
     key_hash = F.xxhash64(*keys)
