@@ -54,11 +54,17 @@ class Layout:
 
     def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns followed by one column per feature, in vector order."""
-        return rows.selectExpr(*keep, *(f"{self.features[name]} AS `{name}`" for name in self.names))
+        encoded = rows.selectExpr(*keep, *(f"{self.features[name]} AS `{name}`" for name in self.names))
+        # This merges no partitions. It stops Spark from fusing the encoding with a later packing into
+        # arrays, which gives one generated method too long for the JVM to compile, and a third of the speed.
+        return encoded.coalesce(2**31 - 1)
 
-    def grouped(self, encoded: DataFrame) -> DataFrame:
-        """A narrower view of an encoded table, with the features ``X_0`` to ``X_k`` in an array ``X_0_to_k``."""
-        columns = [column for column in encoded.columns if column not in self.features]
+    def grouped(self, encoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """A narrower view of an encoded table, with the features ``X_0`` to ``X_k`` in an array ``X_0_to_k``.
+
+        Of the other columns it has those in ``keep``; by default all.
+        """
+        columns = list(keep) or [column for column in encoded.columns if column not in self.features]
         for encoder in self.encoders:
             names = [f"`{name}`" for name in encoder.features()]
             columns += [f"array({', '.join(names)}) AS {encoder.array_name}"] if encoder.array_name else names

@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from convlift.functions.encoders import feature_array
 from convlift.operators.ordering import with_position, with_running_totals
 from convlift.runtime import small_frame
 
@@ -54,13 +57,20 @@ def describe_approx(rows: DataFrame, columns: Sequence[str], rank_error: float =
 
 def feature_statistics(encoded: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per feature with its index, row count, non-zero count, sum and extremes, in a single pass."""
-    values = encoded.select(F.posexplode(F.array(*names)).alias("feature_index", "value"))
-    figures = values.groupBy("feature_index").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.col("value") != 0).alias("nonzero_count"),
-        F.sum("value").alias("value_sum"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
+    summary = Summarizer.metrics("count", "numNonZeros", "sum", "min", "max").summary(F.col("features"))
+    vectors = encoded.select(F.spark_partition_id().alias("task"), array_to_vector(feature_array(names)).alias("features"))
+    per_task = vectors.groupBy("task").agg(summary.alias("summary")).select("summary.*")
+    per_feature = F.arrays_zip(*(vector_to_array(F.col(name)).alias(name) for name in per_task.columns[1:]))
+    figures = (
+        per_task.select("count", F.posexplode(per_feature).alias("feature_index", "part"))
+        .groupBy("feature_index")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum("part.numNonZeros").cast("bigint").alias("nonzero_count"),
+            F.sum("part.sum").alias("value_sum"),
+            F.min("part.min").alias("min_value"),
+            F.max("part.max").alias("max_value"),
+        )
     )
     named = manifest_frame(encoded.sparkSession, names).join(F.broadcast(figures), "feature_index", "left")
     return named.fillna(0, ["row_count", "nonzero_count", "value_sum"])

@@ -1,9 +1,9 @@
 """Trailing-window statistics of the click log.
 
 Clicks are first summed per series and time. However busy a series is, it then has at most one row per
-calendar time, which bounds the work of any one task. A trailing sum is taken as the difference of two
-growing frames: Spark extends those row by row, whereas it sums a sliding frame anew for every row. All
-widths share one shuffle and one sort, and a wide window costs no more than a narrow one.
+calendar time, which bounds the work of any one task. Trailing sums are then made from running sums, which
+Spark extends row by row, whereas it adds up a sliding frame anew for every row. So a wide window costs no
+more than a narrow one.
 """
 
 from __future__ import annotations
@@ -40,11 +40,8 @@ def distinct_traffic(rollup: DataFrame) -> DataFrame:
 
 def trailing_volume(traffic: DataFrame, widths: Sequence[int] = PACKED_WIDTHS) -> DataFrame:
     """One row per calendar time ``t`` of the traffic and ``width``, with both measures over ``(t - width, t]``."""
-    per_width = ", ".join(
-        f"struct({width} AS width, click_{index} AS click_count, buy_{index} AS label_sum)"
-        for index, width in enumerate(widths)
-    )
-    return _with_traffic_sums(traffic, widths).selectExpr("clickTime", f"inline(array({per_width}))")
+    sums = _sums_per_width(traffic.withColumn("observed", F.lit(True)), widths)
+    return sums.where("observed").select("clickTime", "width", *MEASURES.values())
 
 
 def minmax_scaled(series: DataFrame, by: Sequence[str], scaled: dict[str, str]) -> DataFrame:
@@ -69,17 +66,22 @@ def traffic_ratios(
     and the columns ``ratio_click<tag>_<i>`` and ``ratio_buy<tag>_<i>`` for the i-th width. A window that
     reaches back past time 0 keeps its raw sum.
     """
-    names = {f"{word}_{index}": (word, index, width) for word in MEASURES for index, width in enumerate(widths)}
-    sums = _with_traffic_sums(traffic, widths)
-    peaks = sums.selectExpr(f"struct({', '.join(f'max({name}) AS {name}' for name in names)})")
+    series = traffic.withColumns({"observed": F.lit(True), "wanted": F.lit(at is None)})
     if at is not None:
         wanted = at.select("clickTime").distinct().withColumn("wanted", F.lit(True))
-        sums = _with_traffic_sums(traffic.unionByName(wanted, allowMissingColumns=True), widths).where("wanted")
-    ratios = [
-        f"if(clickTime < {width}, {name}, coalesce(try_divide({name}, peak.{name}), 0d)) AS ratio_{word}{tag}_{index}"
-        for name, (word, index, width) in names.items()
-    ]
-    return sums.withColumn("peak", peaks.scalar()).selectExpr("clickTime", *ratios)
+        series = series.unionByName(wanted, allowMissingColumns=True)
+
+    ratios, by_width = [], []
+    for word, measure in MEASURES.items():
+        peak = F.max(F.when(F.col("observed"), F.col(measure))).over(Window.partitionBy("width"))
+        raw = F.when(F.col("clickTime") < F.col("width"), F.col(measure))
+        ratios.append(raw.otherwise(ratio_or_zero(F.col(measure), peak)).alias(word))
+        by_width += [
+            F.expr(f"max(if(width = {width}, {word}, NULL)) AS ratio_{word}{tag}_{index}")
+            for index, width in enumerate(widths)
+        ]
+    scaled = _sums_per_width(series, widths).select("clickTime", "width", "wanted", *ratios)
+    return scaled.where("wanted").groupBy("clickTime").agg(*by_width)
 
 
 def attach_by_time(rows: DataFrame, ratios: DataFrame, *, only_where: Column | None = None) -> DataFrame:
@@ -99,10 +101,10 @@ def own_history(rollup: DataFrame, keys: Sequence[str], widths: Sequence[int] =
     a click's label never leaks into its own features. Rows off the calendar are left out.
     """
     sums, features = [], []
-    for width in widths:
+    for width in _checked(widths):
         clicks, conversions, rate = history_names([width])
-        sums.append(f"{_trailing_sum('click_count', keys, 'minute', width, lag=1)} AS {clicks}")
-        sums.append(f"{_trailing_sum('label_sum', keys, 'minute', width, lag=1)} AS {conversions}")
+        sums.append(f"{_sum_before('click_count', keys, width)} AS {clicks}")
+        sums.append(f"{_sum_before('label_sum', keys, width)} AS {conversions}")
         features += [clicks, conversions, f"coalesce(try_divide({conversions}, {clicks}), 0d) AS {rate}"]
     timed = rollup.where(on_calendar()).withColumn("minute", elapsed_minutes())
     return timed.selectExpr(*rollup.columns, *sums).selectExpr(*rollup.columns, *features)
@@ -119,7 +121,8 @@ def history_at(
     wanted = moments.selectExpr(*keys, "clickTime", "0 AS click_count", "0 AS label_sum", "true AS wanted")
     series = counted.unionByName(wanted).dropna(subset=list(keys)).groupBy(*keys, "clickTime")
     rollup = series.agg(*(F.sum(name).alias(name) for name in MEASURES.values()), F.max("wanted").alias("wanted"))
-    return own_history(rollup, keys, widths).where("wanted").drop("wanted", *MEASURES.values())
+    asked_about = rollup.withColumn("asked", F.max("wanted").over(Window.partitionBy(*keys))).where("asked")
+    return own_history(asked_about, keys, widths).where("wanted").drop("asked", "wanted", *MEASURES.values())
 
 
 def history_names(widths: Sequence[int] = MINUTE_WIDTHS) -> list[str]:
@@ -127,28 +130,36 @@ def history_names(widths: Sequence[int] = MINUTE_WIDTHS) -> list[str]:
     return [f"{measure}_{width}" for width in widths for measure in ("clicks", "conversions", "rate")]
 
 
-def _with_traffic_sums(traffic: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Add ``click_<i>`` and ``buy_<i>``, the measures summed over the i-th width, to rows on the calendar.
+def _sums_per_width(series: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Repeat the calendar rows of a series for every ``width``, with each measure summed over ``(t - width, t]``.
 
-    The time axis is cut into blocks as long as the widest window, and each block also sees the one before.
+    A row's measures enter a running sum at its time and leave it one width later. The leaving rows stay
+    in the result, and are null in all other columns.
     """
-    sums = [
-        f"{_trailing_sum(measure, ['block'], 'clickTime', width)} AS {word}_{index}"
-        for word, measure in MEASURES.items()
-        for index, width in enumerate(widths)
-    ]
-    own_block = F.floor(F.col("clickTime") / max(widths))
-    blocks = traffic.where(on_calendar()).withColumn("block", F.explode(F.array(own_block, own_block + 1)))
-    return blocks.selectExpr("*", *sums).where(F.col("block") == own_block).drop("block")
-
-
-def _trailing_sum(measure: str, keys: Sequence[str], time: str, width: int, lag: int = 0) -> str:
-    """SQL for a key's sum over the ``width`` times that end ``lag`` before the row's own."""
-    if width < 1:
-        raise ValueError(f"A window must be at least 1 wide, not {width}.")
-    series = f"PARTITION BY {', '.join(keys)} ORDER BY {time}"
-
-    def total_until(back: int) -> str:
-        return f"coalesce(sum({measure}) OVER ({series} RANGE BETWEEN UNBOUNDED PRECEDING AND {back} PRECEDING), 0)"
-
-    return f"{total_until(lag)} - {total_until(lag + width)}"
+    each_width = F.explode(F.lit(sorted(set(_checked(widths)))))
+    entering = series.where(on_calendar()).fillna(0, list(MEASURES.values())).withColumn("width", each_width)
+    others = [column for column in series.columns if column not in ("clickTime", *MEASURES.values())]
+    changes = entering.withColumn("leaves", F.explode(F.lit([False, True]))).selectExpr(
+        "width",
+        "if(leaves, clickTime + width, clickTime) AS clickTime",
+        *(f"if(leaves, -{measure}, {measure}) AS {measure}" for measure in MEASURES.values()),
+        *(f"if(leaves, NULL, {column}) AS {column}" for column in others),
+    )
+    so_far = Window.partitionBy("width").orderBy("clickTime").rangeBetween(Window.unboundedPreceding, 0)
+    return changes.withColumns({measure: F.sum(measure).over(so_far) for measure in MEASURES.values()})
+
+
+def _sum_before(measure: str, keys: Sequence[str], width: int) -> str:
+    """SQL for a key's sum over the ``width`` minutes before the row's own. All widths share one sort."""
+    series = f"PARTITION BY {', '.join(keys)} ORDER BY minute"
+    until_last, until_first = (
+        f"coalesce(sum({measure}) OVER ({series} RANGE BETWEEN UNBOUNDED PRECEDING AND {back} PRECEDING), 0)"
+        for back in (1, width + 1)
+    )
+    return f"{until_last} - {until_first}"
+
+
+def _checked(widths: Sequence[int]) -> Sequence[int]:
+    if not widths or min(widths) < 1:
+        raise ValueError(f"Windows need widths of at least 1, not {list(widths)}.")
+    return widths

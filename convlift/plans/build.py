@@ -106,6 +106,10 @@ class FeatureBuild:
                 self._loaded[stage.name] = self.store.stage(stage.name, stage.compute)
             return self._loaded[stage.name]
 
+    def view(self, stage: Stage) -> DataFrame:
+        """The stage for a single pass: the stored copy if there is one, or else its plan, without storing it."""
+        return self.load(stage) if self.store.is_finished(stage.name) else stage.compute()
+
     def load_all(self, *stages: Stage) -> list[DataFrame]:
         """`load` several stages side by side."""
         return run_together(self.spark, [partial(self.load, stage) for stage in stages])
@@ -152,7 +156,7 @@ class FeatureBuild:
         def compute() -> DataFrame:
             if entity is None:
                 return windows.minute_rollup(self._labelled_clicks().where(on_calendar()))
-            return windows.distinct_traffic(self.load(self.active_minutes(entity)))
+            return windows.distinct_traffic(self.view(self.active_minutes(entity)))
 
         return self.stage(f"{entity or 'click'}_traffic", self._entity_sources(entity), compute, cutoff=self.cutoff)
 

@@ -117,21 +117,15 @@ def scoring_set(
 def layout_one_hot_age(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build the training table with 205 features: one-hot age, bit-coded app category, no windows."""
     build = FeatureBuild(spark, data_dir, store_dir, widths=(), layout=layouts.ONE_HOT_AGE)
-    return build.layout.grouped(build.training_rows().selectExpr("row_id", "label", *build.layout.names))
+    build.store.write_manifest(build.layout.name, build.layout.names)
+    return build.layout.grouped(build.view(build.training_set()), keep=["row_id", "label"])
 
 
 def layout_id_bits(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Encode the lookups of each training click, with the user, creative and placement ids as bits too."""
     build, layout = FeatureBuild(spark, data_dir, store_dir), layouts.ID_BITS
-    stage = build.stage(
-        layout.name,
-        ["train_clicks", *DIMENSION_KEYS],
-        lambda: layout.encode(_clicks_with_attributes(build), ["row_id", "label"]),
-        cutoff=build.cutoff,
-    )
-    encoded = build.load(stage)
     build.store.write_manifest(layout.name, layout.names)
-    return layout.grouped(encoded)
+    return layout.grouped(layout.encode(_clicks_with_attributes(build), ["row_id", "label"]))
 
 
 def feature_table_refresh(

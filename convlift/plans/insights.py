@@ -17,6 +17,7 @@ from convlift.operators.sampling import class_count_columns
 from convlift.plans.build import INSTALL_SOURCES, FeatureBuild
 from convlift.plans.features import both_sets
 from convlift.plans.inputs import clicks_with_app, dimension
+from convlift.runtime import spread
 from convlift.sources.tables import read_table
 
 DELAY_LIMITS = {"within_hour": MINUTES_PER_HOUR, "within_day": MINUTES_PER_DAY, "within_4_days": 4 * MINUTES_PER_DAY}
@@ -109,7 +110,7 @@ def describe_table(spark: SparkSession, data_dir: str, *, table: str = "user_pro
 
 def describe_table_approx(spark: SparkSession, data_dir: str, *, table: str = "train_clicks") -> DataFrame:
     """Profile every column of a table in one pass, with approximate quartiles."""
-    rows = read_table(spark, data_dir, table).drop("row_id")
+    rows = spread(read_table(spark, data_dir, table)).drop("row_id")
     return profile.describe_approx(rows, rows.columns)
 
 
@@ -132,7 +133,7 @@ def distinct_users_approx(spark: SparkSession, data_dir: str, *, relative_error:
 def feature_extrema(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Check the range of every feature, and of the whole training matrix, before a scale-sensitive learner."""
     build = FeatureBuild(spark, data_dir, store_dir)
-    statistics = profile.feature_statistics(build.load(build.training_set()), build.layout.names)
+    statistics = profile.feature_statistics(build.view(build.training_set()), build.layout.names)
     ranges = build.store.write_table("tables/feature_ranges", statistics.select("feature_name", "min_value", "max_value"))
     low, high = ranges.agg(F.min("min_value"), F.max("max_value")).first()
     return ranges.withColumns(

@@ -18,6 +18,9 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# By default Spark does not cut a file into pieces smaller than this.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Cluster settings come from ``spark-submit``."""
@@ -77,10 +80,9 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a table that is stored in too few files. Large tables pass untouched."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    split_bytes = scan.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    if estimated_bytes(scan) >= cores * split_bytes or len(scan.inputFiles()) >= cores:
+    if estimated_bytes(scan) >= cores * SMALLEST_SPLIT_BYTES or len(scan.inputFiles()) >= cores:
         return scan
-    return scan.repartition(cores, "row_id")
+    return scan.repartition(cores, *(["row_id"] if "row_id" in scan.columns else []))
 
 
 def estimated_bytes(frame: DataFrame) -> int:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import re
 from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -51,7 +52,7 @@ def _files_by_header(spark: SparkSession, path: str, names: list[str]) -> dict[s
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"The CSV source {path} does not exist.") from error
         raise
-    header = F.when(F.col("value").rlike("|".join(map(re.escape, names))), F.col("value")).otherwise("")
+    header = F.when(reduce(or_, map(F.col("value").contains, names)), F.col("value")).otherwise("")
     candidates = (
         lines.where("_metadata.file_block_start = 0")
         .select("_metadata.file_path", header.alias("header"), F.monotonically_increasing_id().alias("place"))

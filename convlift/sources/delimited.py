@@ -5,6 +5,9 @@ No line stops a job. Each gets a ``status``: 'ok', 'field_count', 'bad_value' or
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,6 +87,7 @@ def _with_checked_values(
 ) -> DataFrame:
     """Parse each field once and set the status. A line that is not 'ok' has null in every value."""
     parsed = split.withColumns({f"{name}_text": text for name, text in texts.items()}).withColumns(values)
-    faults = [F.when((_text_of(name) != "") & F.col(name).isNull(), "bad_value") for name in values]
-    checked = parsed.withColumn("status", F.coalesce(shape_fault, *faults, F.lit("ok")))
-    return checked.withColumns({name: F.when(F.col("status") == "ok", F.col(name)) for name in values})
+    unreadable = reduce(or_, (F.col(name).isNull() & (F.octet_length(_text_of(name)) > 0) for name in values))
+    checked = parsed.withColumn("fault", shape_fault.when(unreadable, "bad_value"))
+    kept = {name: F.when(F.col("fault").isNull(), F.col(name)) for name in values}
+    return checked.withColumns({"status": F.coalesce("fault", F.lit("ok")), **kept})
