@@ -70,18 +70,23 @@ class ConversionModel:
         """Keep the model under ``models/<name>``, in place of an older one."""
         self.learner.write().overwrite().save(learner_path(store, name))
         card = {"learner": type(self.learner).__name__, "uid": self.learner.uid, "feature_names": self.feature_names}
-        store.write_json(f"models/{name}/card", card)
+        store.write_json(card_name(name), card)
 
     @classmethod
     def load(cls, store: Store, name: str) -> Self:
         """Read a saved model. One whose saving was interrupted is refused."""
-        card = store.read_json(f"models/{name}/card")
+        card = store.read_json(card_name(name))
         learner = LEARNERS[card["learner"]].load(learner_path(store, name))
         if learner.uid != card["uid"]:
             raise ValueError(f"The model {name} was not saved completely: its feature names belong to another fit.")
         return cls(learner, card["feature_names"])
 
 
+def card_name(name: str) -> str:
+    """The document that tells a saved model's kind and feature names."""
+    return f"models/{name}/card"
+
+
 def learner_path(store: Store, name: str) -> str:
     """Where a saved model's MLlib files lie."""
     return store.path(f"models/{name}/learner")

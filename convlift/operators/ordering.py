@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from convlift.runtime import checkpointed, small_frame
+from convlift.runtime import checkpointed, run_together, small_frame
 
 # Each pass of `values_at_ranks` fixes this many more bits of the values it looks for.
 BITS_PER_PASS = 10
@@ -27,17 +28,18 @@ def with_position(
     Rows that tie in ``order`` meet in one task, so end it with a column that tells rows apart. Numbers
     restart in each group of ``by``, which is for a few non-null groups of any size, such as output files.
     """
-    runs = checkpointed(rows.orderBy(*by, *order).withColumn("_run", F.spark_partition_id()))
+    runs = rows.orderBy(*by, *order).withColumn("_run", F.spark_partition_id())
     return number_runs(runs, ["_run"], name, by).drop("_run")
 
 
 def number_runs(rows: DataFrame, runs: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Number stored rows in the order in which they lie, from 0 in each group of ``by``.
+    """Number rows in the order in which they lie, from 0 in each group of ``by``.
 
     The ``by`` and ``runs`` columns together name a stretch of rows that one task reads in one go, such
-    as a file block; stretches follow each other in the order of those columns.
+    as a file block; stretches follow each other in the order of those columns. The rows are checkpointed,
+    so that counting and numbering see the same runs even if executors come and go in between.
     """
-    placed = rows.withColumn("_place", F.monotonically_increasing_id())
+    placed = checkpointed(rows.withColumn("_place", F.monotonically_increasing_id()))
     sizes = placed.groupBy(*by, *runs).agg(F.min("_place").alias("_first"), F.count("*").alias("_before"))
     numbered = placed.join(_totals_before(sizes, by, runs, ["_before"]), [*by, *runs])
     return numbered.select(*rows.columns, F.expr("_before + _place - _first").alias(name))
@@ -51,8 +53,8 @@ def sort_with_position(rows: DataFrame, order: Sequence[Column], name: str = "so
 
 def align_by_position(left: DataFrame, right: DataFrame, order: str = "row_id") -> DataFrame:
     """Put two lists side by side, each in its own order. Rows of ``right`` past the end are dropped."""
-    beside = with_position(right, [order]).drop(order)
-    return with_position(left, [order]).join(beside, "row_position", "left")
+    left, right = run_together(left.sparkSession, [partial(with_position, rows, [order]) for rows in (left, right)])
+    return left.join(right.drop(order), "row_position", "left")
 
 
 def with_running_totals(rows: DataFrame, order: str, totals: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:

@@ -33,6 +33,8 @@ CLICK_COLUMNS = [
     "appID",
 ]
 
+FEATURE_TOTALS = ["feature_name", "feature_index", "row_count", "nonzero_count", "value_sum"]
+
 # (cutoff, input version): a first request, another cutoff, a repeat, and another version.
 STAGE_REQUESTS = ((270000, "a"), (280000, "a"), (270000, "a"), (270000, "b"))
 
@@ -114,6 +116,15 @@ def scoring_set(
     return build.layout.grouped(build.load(build.scoring_set()))
 
 
+def csv_sink(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Export the training set in log order as CSV for outside learners, and total each feature as read back."""
+    build = FeatureBuild(spark, data_dir, store_dir)
+    rows = build.view(build.training_set())
+    build.store.write_csv("exports/training_set", rows.orderBy("row_id"))
+    written = spark.read.csv(build.store.path("exports/training_set"), rows.schema, header=True, enforceSchema=False)
+    return feature_statistics(written, build.layout.names).select(*FEATURE_TOTALS)
+
+
 def layout_one_hot_age(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build the training table with 205 features: one-hot age, bit-coded app category, no windows."""
     build = FeatureBuild(spark, data_dir, store_dir, widths=(), layout=layouts.ONE_HOT_AGE)
@@ -142,7 +153,7 @@ def feature_table_refresh(
     tables = run_together(spark, [partial(build.rebuild, stage) for stage in finals])
     build.store.write_manifest(build.layout.name, build.layout.names)
     totals = both_sets(*(feature_statistics(table, build.layout.names) for table in tables))
-    return totals.select("set_name", "feature_name", "feature_index", "row_count", "nonzero_count", "value_sum")
+    return totals.select("set_name", *FEATURE_TOTALS)
 
 
 def feature_table_materialize(

@@ -69,11 +69,13 @@ SELECT c.row_id, c.label,
        {arrays(bits("positionID", "p.positionID", 13), *POSITION_BLOCKS, _CATEGORY_BITS)}
 FROM {sql.star(MATURE)}"""
 
+_TOTALS = """feature_name, feature_index, count(value) AS row_count, count(*) FILTER (value <> 0) AS nonzero_count,
+    coalesce(sum(value), 0) AS value_sum"""
+
+CSV_SINK = f"SELECT {_TOTALS} FROM {sql.feature_values(sql.TRAINING_CLICKS)} GROUP BY ALL"
+
 FEATURE_TABLE_REFRESH = " UNION ALL ".join(
-    f"""
-    SELECT '{name}' AS set_name, feature_name, feature_index, count(value) AS row_count,
-           count(*) FILTER (value <> 0) AS nonzero_count, coalesce(sum(value), 0) AS value_sum
-    FROM {sql.feature_values(clicks)} GROUP BY ALL"""
+    f"SELECT '{name}' AS set_name, {_TOTALS} FROM {sql.feature_values(clicks)} GROUP BY ALL"
     for name, clicks in (("train", sql.TRAINING_CLICKS), ("test", sql.SCORING_CLICKS))
 )
 

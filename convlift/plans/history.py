@@ -114,11 +114,13 @@ def ad_history_windows(spark: SparkSession, data_dir: str, *, widths: Sequence[i
 
 def scoring_history_windows(spark: SparkSession, data_dir: str, *, widths: Sequence[int] = MINUTE_WIDTHS) -> DataFrame:
     """Look up the labelled history of its own user, placement and app for each click to score."""
-    entities = ["user", "position", "app"]
-    history = per_entity(clicks_with_app(spark, data_dir), entities, ["clickTime", "label"])
-    moments = per_entity(clicks_with_app(spark, data_dir, "test_clicks"), entities, ["row_id", "clickTime"])
-    found = lookup_or_zero(moments, windows.history_at(history, moments, ENTITY, widths), [*ENTITY, "clickTime"])
-    return found.drop("clickTime", "matched")
+    return _history_of_clicks(clicks_with_app(spark, data_dir), clicks_with_app(spark, data_dir, "test_clicks"), widths)
+
+
+def training_history_windows(spark: SparkSession, data_dir: str, *, widths: Sequence[int] = MINUTE_WIDTHS) -> DataFrame:
+    """Give each usable training click the history that `scoring_history_windows` gives a click to score."""
+    log = clicks_with_app(spark, data_dir)
+    return _history_of_clicks(log, mature_clicks(log), widths)
 
 
 def with_exact_windows(build: FeatureBuild, rows: DataFrame, entity: str, tag: str = "") -> DataFrame:
@@ -143,5 +145,12 @@ def _for_every_entity(spark: SparkSession, table_of: Callable[[str], DataFrame])
     return reduce(DataFrame.unionByName, run_together(spark, [partial(labelled, entity) for entity in ENTITY_KEYS]))
 
 
+def _history_of_clicks(log: DataFrame, clicks: DataFrame, widths: Sequence[int]) -> DataFrame:
+    entities = ["user", "position", "app"]
+    moments = per_entity(clicks, entities, ["row_id", "clickTime"])
+    history = windows.history_at(per_entity(log, entities, ["clickTime", "label"]), moments, ENTITY, widths)
+    return lookup_or_zero(moments, history, [*ENTITY, "clickTime"]).drop("clickTime", "matched")
+
+
 def _history(clicks: DataFrame, keys: Sequence[str], widths: Sequence[int]) -> DataFrame:
     return windows.own_history(windows.minute_rollup(clicks, keys), keys, widths).drop(*windows.MEASURES.values())

@@ -74,12 +74,18 @@ _AD_CLICKS = _per_entity(with_app("train_clicks"), ("position", "creative", "app
 
 AD_HISTORY_WINDOWS = sql.own_history(f"(FROM {_AD_CLICKS} WHERE entity_id IS NOT NULL)", "entity, entity_id")
 
-_SCORED = ("user", "position", "app")
-_HISTORY_AND_MOMENTS = f"""(
-    FROM {_per_entity(with_app("train_clicks"), _SCORED, "clickTime, label, 1 AS weight")}
-    UNION ALL FROM {_per_entity(with_app("test_clicks"), _SCORED, "clickTime, 0 AS label, 0 AS weight")})"""
-
-SCORING_HISTORY_WINDOWS = f"""
-SELECT row_id, entity, entity_id, coalesce(COLUMNS('^(clicks|conversions|rate)_'), 0)
-FROM {_per_entity(with_app("test_clicks"), _SCORED, "row_id, clickTime")}
-LEFT JOIN ({sql.own_history(_HISTORY_AND_MOMENTS, "entity, entity_id")}) USING (entity, entity_id, clickTime)"""
+
+def _history_of_clicks(clicks: str) -> str:
+    entities = ("user", "position", "app")
+    series = f"""(
+        FROM {_per_entity(with_app("train_clicks"), entities, "clickTime, label, 1 AS weight")}
+        UNION ALL FROM {_per_entity(with_app(clicks), entities, "clickTime, 0 AS label, 0 AS weight")})"""
+    return f"""
+    SELECT row_id, entity, entity_id, coalesce(COLUMNS('^(clicks|conversions|rate)_'), 0)
+    FROM {_per_entity(with_app(clicks), entities, "row_id, clickTime")}
+    LEFT JOIN ({sql.own_history(series, "entity, entity_id")}) USING (entity, entity_id, clickTime)"""
+
+
+SCORING_HISTORY_WINDOWS = _history_of_clicks("test_clicks")
+
+TRAINING_HISTORY_WINDOWS = _history_of_clicks(MATURE)

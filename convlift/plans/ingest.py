@@ -8,26 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from convlift.operators.joins import lookup
 from convlift.operators.profile import column_census
 from convlift.runtime import run_together, session_settings, spread
 from convlift.sources.csv_files import ANY_ENCODING, SOURCE_ENCODINGS, read_csv_table
 from convlift.sources.delimited import decoded, first_lines, parse_headed_lines, parse_labelled_lines
 from convlift.sources.store import Store
-from convlift.sources.tables import FEATURE_SOURCES, read_table, schema_of, table_path
+from convlift.sources.tables import FEATURE_SOURCES, read_table, schema_of, table_path, without_row_id
+from convlift.sources.text_files import in_file_order, scan_lines
 
 TSV_FEATURES = 12
 
 
-def load_source_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def load_source_tables(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, number_rows: bool = False
+) -> DataFrame:
     """Load the eight ``<table>.csv`` sources into typed tables, and account for every column.
 
     The tables are written to ``tables/`` in the store, which then serves as ``data_dir`` for other jobs.
-    All headers are checked before the first table is replaced.
+    All headers are checked before the first table is replaced. Set ``number_rows`` for files that have
+    no ``row_id`` column.
     """
     store = Store(spark, store_dir)
 
     def read(table: str) -> DataFrame:
-        return read_csv_table(spark, f"{data_dir}/{table}.csv", schema_of(table), SOURCE_ENCODINGS.get(table, "UTF-8"))
+        encoding = SOURCE_ENCODINGS.get(table, "UTF-8")
+        return read_csv_table(spark, f"{data_dir}/{table}.csv", schema_of(table), encoding, number_rows=number_rows)
 
     def load(table: str, rows: DataFrame) -> DataFrame:
         loaded = store.write_table(table_path("tables", table), rows)
@@ -39,9 +45,24 @@ def load_source_tables(spark: SparkSession, data_dir: str, store_dir: str | None
     return reduce(DataFrame.unionByName, accounts)
 
 
+def load_text_files(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, table: str = "delimited_lines"
+) -> DataFrame:
+    """Load a folder of delivered files line by line, as the table that the ingest or sample jobs read.
+
+    ``table`` is 'delimited_lines', 'user_csv_lines' or 'libsvm_samples'. Sample files carry no keys, so a
+    sample's ``instanceID`` is its line number in its file, from 1, and its other keys are null.
+    """
+    lines = in_file_order(scan_lines(spark, data_dir), "row_id").withColumn("line_bytes", F.col("line").cast("binary"))
+    if table == "libsvm_samples":
+        starts = lines.groupBy("file_name").agg(F.min("row_id").alias("first_row"))
+        lines = lookup(lines, starts, ["file_name"]).withColumn("instanceID", F.expr("row_id - first_row + 1"))
+    return Store(spark, store_dir).write_table(table_path("tables", table), lines.to(schema_of(table)))
+
+
 def click_csv_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Parse the delivered click CSV files by their headers, and set malformed lines aside."""
-    store, schema = Store(spark, store_dir), _delivered_columns("train_clicks")
+    store, schema = Store(spark, store_dir), without_row_id(schema_of("train_clicks"))
     lines = read_table(spark, data_dir, "delimited_lines").where(F.col("file_name").endswith(".csv"))
     headers = store.write_table("ingest/click_headers", first_lines(lines))
     return _write_outcomes(store, "ingest/clicks", parse_headed_lines(spread(lines), headers, schema), schema)
@@ -49,7 +70,7 @@ def click_csv_ingest(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 def user_csv_gbk_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Decode and parse the delivered GBK user files, and set malformed lines aside with their bytes."""
-    store, schema = Store(spark, store_dir), _delivered_columns("user_profiles")
+    store, schema = Store(spark, store_dir), without_row_id(schema_of("user_profiles"))
     raw = read_table(spark, data_dir, "user_csv_lines")
     text = decoded(F.col("line_bytes"), SOURCE_ENCODINGS["user_profiles"])
     headers = store.write_table("ingest/user_headers", first_lines(raw, "line_bytes").withColumn("line", text))
@@ -63,10 +84,6 @@ def tsv_scan_labeled(spark: SparkSession, data_dir: str, *, feature_count: int =
     return parse_labelled_lines(spread(lines), feature_count).drop("file_name", "line")
 
 
-def _delivered_columns(table: str) -> StructType:
-    return StructType([field for field in schema_of(table) if field.name != "row_id"])
-
-
 def _write_outcomes(store: Store, name: str, parsed: DataFrame, schema: StructType, *evidence: str) -> DataFrame:
     """Write the typed table ``outcome=accepted`` and the rejected lines ``outcome=quarantined``.
 
@@ -76,7 +93,7 @@ def _write_outcomes(store: Store, name: str, parsed: DataFrame, schema: StructTy
     columns = ["row_id", "file_name", "status", *schema.names]
     outcomes = parsed.select(
         *columns,
-        F.when(rejected, F.col("line")).alias("bad_line"),
+        F.when(F.col("status").isin("field_count", "bad_value"), F.col("line")).alias("bad_line"),
         *(F.when(rejected, F.col(column)).alias(column) for column in evidence),
         F.when(rejected, "quarantined").otherwise("accepted").alias("outcome"),
     )

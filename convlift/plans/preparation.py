@@ -9,7 +9,7 @@ from convlift.functions.labels import LABEL_CUTOFF
 from convlift.operators.clicks import DIMENSION_KEYS, mature_clicks, with_attributes
 from convlift.operators.dedup import first_known_per_key
 from convlift.operators.ordering import sort_with_position, with_position
-from convlift.operators.sampling import DEFAULT_SEED, shuffled, split_of_position, with_class_weights
+from convlift.operators.sampling import DEFAULT_SEED, shuffled, split_of_position, with_class_weights, with_ordered_split
 from convlift.plans.inputs import clicks_with_app, dimension
 from convlift.sources.tables import read_table, schema_of
 
@@ -39,6 +39,12 @@ def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sort_with_position(installs, order).select("sort_position", *installs.columns)
 
 
+def ordered_split(spark: SparkSession, data_dir: str, *, keep: float = 0.8) -> DataFrame:
+    """Mark the first ``keep`` of the training clicks 'train' and the rest 'test', without moving a row."""
+    clicks = mature_clicks(read_table(spark, data_dir, "train_clicks")).select("row_id", "label")
+    return with_ordered_split(clicks, ("train", "test"), [keep])
+
+
 def train_eval_test_split(spark: SparkSession, data_dir: str, *, keep: float = 0.85) -> DataFrame:
     """Cut the training clicks in log order: ``keep`` of them precede 'test', and ``keep`` of those precede 'eval'."""
     clicks = drop_immature_negatives(spark, data_dir)

@@ -19,6 +19,10 @@ SORT_ROWS = """
 SELECT row_number() OVER (ORDER BY installTime NULLS LAST, userID NULLS LAST, appID NULLS LAST) - 1 AS sort_position, *
 FROM user_app_actions"""
 
+ORDERED_SPLIT = f"""
+SELECT row_id, label, if(row_position < floor(0.8::DOUBLE * count(*) OVER ()), 'train', 'test') AS split_name
+FROM ({DROP_IMMATURE_NEGATIVES})"""
+
 TRAIN_EVAL_TEST_SPLIT = f"""
 SELECT row_id, label, row_position,
        CASE WHEN row_position < floor(0.85::DOUBLE * before_test) THEN 'train'

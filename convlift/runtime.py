@@ -22,10 +22,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
-def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+def create_session() -> SparkSession:
     """Start a session, or join the running one. Cluster settings come from ``spark-submit``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.adaptive.enabled": "true"}
-    return SparkSession.builder.appName("convlift").config(map={**defaults, **(settings or {})}).getOrCreate()
+    settings = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    return SparkSession.builder.appName("convlift").config(map=settings).getOrCreate()
 
 
 @contextmanager

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from convlift.sources.tables import without_row_id
+from convlift.sources.text_files import BLOCK, in_file_order, with_blocks
+
 # Spark refuses encodings outside the Unicode family, GBK among them, unless this is set while it reads.
 ANY_ENCODING = {"spark.sql.legacy.javaCharsets": "true"}
 
@@ -20,13 +23,22 @@ ANY_ENCODING = {"spark.sql.legacy.javaCharsets": "true"}
 SOURCE_ENCODINGS = {"user_profiles": "GBK"}
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8") -> DataFrame:
+def read_csv_table(
+    spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8", *, number_rows: bool = False
+) -> DataFrame:
     """Read a CSV file, or a folder of them, matching the columns of ``schema`` by header name.
 
     Spark's reader matches by position, so files are grouped by their header and each group is read with
     its own column order. Extra columns are ignored. A missing source or column fails at once, and a
-    malformed value fails the job that reads it.
+    malformed value fails the job that reads it. With ``number_rows``, the files need no ``row_id``:
+    it is each row's place in them.
     """
+    if number_rows and "row_id" in schema.names:
+        return in_file_order(_scan(spark, path, without_row_id(schema), encoding), "row_id").select(*schema.names)
+    return _scan(spark, path, schema, encoding).drop(*BLOCK)
+
+
+def _scan(spark: SparkSession, path: str, schema: StructType, encoding: str) -> DataFrame:
     files_by_header = _files_by_header(spark, path, schema.names)
     if not files_by_header:
         raise ValueError(f"The CSV source {path} has no header line.")
@@ -40,7 +52,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType, encoding:
         in_file_order = [places.get(place, StructField(f"_extra_{place}", StringType())) for place in range(len(names))]
         paths = path if len(files_by_header) == 1 else [_as_literal_path(file) for file in files]
         rows = spark.read.csv(paths, StructType(in_file_order), header=True, encoding=encoding, mode="FAILFAST")
-        groups.append(rows.select(*schema.names))
+        groups.append(with_blocks(rows).select(*schema.names, *BLOCK))
     return reduce(DataFrame.union, groups)
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from convlift.functions.scores import nan_to_null
 from convlift.operators.dedup import first_known
-from convlift.operators.ordering import number_runs
 from convlift.runtime import run_together
 from convlift.sources.store import Store
+from convlift.sources.text_files import BLOCK, in_file_order, scan_lines, with_blocks
 
 
 def write_samples(store: Store, name: str, numbered: DataFrame, by: str | None = None) -> None:
@@ -37,13 +37,8 @@ def has_samples(store: Store, name: str) -> bool:
 
 def read_samples(store: Store, name: str) -> DataFrame:
     """The key table of a sample file, with each row's ``line``."""
-    return store.read_table(f"{name}/keys").join(read_lines(store, f"{name}/lines"), "line_no")
-
-
-def read_lines(store: Store, name: str) -> DataFrame:
-    """Every ``line`` of a text export with its zero-based ``line_no`` in the whole export."""
-    lines = store.spark.read.text(store.path(name), lineSep="\n")
-    return _in_file_order(lines).withColumnRenamed("value", "line")
+    lines = in_file_order(scan_lines(store.spark, store.path(f"{name}/lines")).drop("file_name"))
+    return store.read_table(f"{name}/keys").join(lines, "line_no")
 
 
 def one_score_per_instance(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -68,9 +63,4 @@ def read_scores_by(store: Store, name: str, by: str) -> DataFrame:
     scores = store.spark.read.csv(store.path(name), f"instanceID bigint, prob double, {by} string", header=True)
     # Spark reads the folder of an empty name back as null.
     original = F.coalesce(F.url_decode(by), F.lit("")).alias(by)
-    return _in_file_order(scores.select(original, "instanceID", "prob", "_metadata"), [by])
-
-
-def _in_file_order(scan: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    blocks = {"_part": F.col("_metadata.file_name"), "_offset": F.col("_metadata.file_block_start")}
-    return number_runs(scan.withColumns(blocks).drop("_metadata"), list(blocks), "line_no", by).drop(*blocks)
+    return in_file_order(with_blocks(scores).select(original, "instanceID", "prob", *BLOCK), by=[by])

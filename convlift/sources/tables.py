@@ -58,6 +58,11 @@ def schema_of(table: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[table])
 
 
+def without_row_id(schema: StructType) -> StructType:
+    """The columns of a table as they are delivered, before its rows are numbered."""
+    return StructType([field for field in schema if field.name != "row_id"])
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies: one Parquet file, or a folder of them."""
     return f"{data_dir}/{table}.parquet"

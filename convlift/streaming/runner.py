@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from convlift.runtime import session_settings
 from convlift.sources.store import Store
-from convlift.sources.tables import SCHEMAS
+from convlift.sources.tables import SCHEMAS, table_path
 
 # Bounds a micro-batch, and so the work of one task, when a stream catches up on a backlog.
 FILES_PER_BATCH = 1000
@@ -22,9 +22,10 @@ _STATE_ON_DISK = {
 }
 
 
-def arriving(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that appear in a folder, as a stream with a source table's declared schema."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def arriving(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The Parquet files that appear in a source table's folder, as a stream with its declared schema."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(table_path(data_dir, table))
 
 
 def run_stream(

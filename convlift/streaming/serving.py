@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convlift.models.base import ConversionModel
+from convlift.models.loading import load_model
 from convlift.operators.clicks import with_app
 from convlift.operators.dedup import first_row_per_key
 from convlift.operators.vectors import dense_vectors
@@ -41,7 +41,7 @@ def track_click_scores(
     clicks: DataFrame, build: FeatureBuild, *, model_name: str = SERVING_MODEL, every: str | None = None
 ) -> DataFrame:
     """Keep one score per instance, that of its first row in the log, with a model loaded from the store."""
-    model = ConversionModel.load(build.store, model_name)
+    model = load_model(build.store, model_name)
     build.load_all(*build.scoring_stages())
     table = UpsertTable(build.store, "click_scores", INSTANCE_SCORES, ["instanceID"])
 

@@ -3,6 +3,7 @@ import pytest
 from convlift.runtime import session_settings
 from convlift.sources.store import Store
 from tests.awkward_data import awkward_tables
+from tests.planted_data import planted_tables
 from tests.support import local_session, supplied_data, write_tables
 
 
@@ -34,6 +35,17 @@ def awkward_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def planted_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("planted"), **planted_tables())
+
+
+@pytest.fixture(scope="session")
+def planted_store(spark, tmp_path_factory):
+    """One store for all jobs on the planted data, so that its features are built once."""
+    return Store(spark, str(tmp_path_factory.mktemp("planted_store")))
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import csv
+import io
 import os
+from collections import Counter
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -13,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from convlift.sources.tables import SCHEMAS, table_path
 
@@ -68,6 +72,19 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = Counter(row[-1] for row in frame.select("*", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def lines_of(folder: Path) -> list[str]:
     """The lines of a text export, with its parts read in name order."""
     return [line for part in sorted(folder.glob("part-*")) for line in part.read_bytes().decode().split("\n")[:-1]]
