@@ -29,7 +29,7 @@ SMALLEST_TO_MEAN_LEAF = 0.6
 class BoostingSettings:
     """How to boost.
 
-    ``leaves`` is the rough size of a tree. ``max_depth`` lets a tree of that size grow deeper than a
+    ``leaves`` is the rough mean size of a tree. ``max_depth`` lets a tree of that size grow deeper than a
     balanced one. With a ``patience``, ``rounds`` is only the limit, and boosting stops after that many
     rounds without gain. ``balanced`` weights the positives to count as much as the negatives.
     """

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convlift.functions.encoders import feature_array
 from convlift.operators.ordering import with_position, with_running_totals
+from convlift.operators.vectors import dense_vectors
 from convlift.runtime import small_frame
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -58,7 +58,7 @@ def describe_approx(rows: DataFrame, columns: Sequence[str], rank_error: float =
 def feature_statistics(encoded: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per feature with its index, row count, non-zero count, sum and extremes, in a single pass."""
     summary = Summarizer.metrics("count", "numNonZeros", "sum", "min", "max").summary(F.col("features"))
-    vectors = encoded.select(F.spark_partition_id().alias("task"), array_to_vector(feature_array(names)).alias("features"))
+    vectors = dense_vectors(encoded, names, keep=[]).withColumn("task", F.spark_partition_id())
     per_task = vectors.groupBy("task").agg(summary.alias("summary")).select("summary.*")
     per_feature = F.arrays_zip(*(vector_to_array(F.col(name)).alias(name) for name in per_task.columns[1:]))
     figures = (
@@ -98,7 +98,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
 def column_census(rows: DataFrame) -> DataFrame:
     """Rows, nulls, exact distinct values and extremes for each column of an all-integer table."""
     counts = _cells(rows, rows.columns).groupBy("column_name", "value").count()
-    return _with_groups(counts, "column_name", rows.columns).groupBy("column_name").agg(
+    columns = _with_groups(counts, "column_name", rows.columns).groupBy("column_name")
+    return columns.agg(
         _total("count").alias("row_count"),
         _total(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
         F.count("value").alias("distinct_count"),

@@ -47,7 +47,8 @@ FROM {SCORES} GROUP BY model_name"""
 ROC_AUC = f"SELECT model_name, positives, negatives, auc FROM {ranking_by('model_name')}"
 
 EXACT_DAILY_AUC = f"""
-SELECT model_name, click_day, positives, negatives, auc FROM {ranking_by("model_name, click_day")} WHERE row_count > 0"""
+SELECT model_name, click_day, positives, negatives, auc
+FROM {ranking_by("model_name, click_day")} WHERE row_count > 0"""
 
 PLACEMENT_SCORE_REPORT = f"""
 SELECT model_name, positionID, sitesetID, positionType, row_count, positives, mean_prob, log_loss, auc

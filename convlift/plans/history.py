@@ -38,7 +38,8 @@ def entity_minute_rollup(spark: SparkSession, data_dir: str, *, cutoff: int = LA
 def cumulative_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the clicks and conversions of every minute of the log, with running totals."""
     traffic = windows.minute_rollup(read_table(spark, data_dir, "train_clicks"))
-    return with_running_totals(traffic, "clickTime", {"running_clicks": "click_count", "running_label_sum": "label_sum"})
+    totals = {"running_clicks": "click_count", "running_label_sum": "label_sum"}
+    return with_running_totals(traffic, "clickTime", totals)
 
 
 def trailing_counts(spark: SparkSession, data_dir: str, *, widths: Sequence[int] = PACKED_WIDTHS) -> DataFrame:

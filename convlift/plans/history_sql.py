@@ -46,7 +46,8 @@ SELECT *,
 FROM ({_VOLUMES}) WINDOW w AS (PARTITION BY width)"""
 
 SLIDE_FEATURES_GLOBAL = f"""
-SELECT * FROM {_minutes(MATURE, "userID")} JOIN {sql.ratios(sql.traffic("userID"), 11, "_user_slide")} USING (clickTime)"""
+SELECT * FROM {_minutes(MATURE, "userID")}
+JOIN {sql.ratios(sql.traffic("userID"), 11, "_user_slide")} USING (clickTime)"""
 
 SLIDE_FEATURES_ALL_KEYS = " UNION ALL ".join(
     f"""
@@ -58,7 +59,8 @@ SLIDE_FEATURES_ALL_KEYS = " UNION ALL ".join(
 SLIDE_FEATURES_SCORING = " UNION ALL ".join(
     f"""
     SELECT '{entity}' AS entity, {key} AS entity_id, w.*
-    FROM {_minutes("test_clicks", key)} JOIN {sql.ratios(sql.traffic(None), 8, "", "test_clicks")} w USING (clickTime)"""
+    FROM {_minutes("test_clicks", key)}
+    JOIN {sql.ratios(sql.traffic(None), 8, "", "test_clicks")} w USING (clickTime)"""
     for entity, key in _KEYS.items()
 )
 

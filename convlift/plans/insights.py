@@ -17,7 +17,7 @@ from convlift.operators.sampling import class_count_columns
 from convlift.plans.build import INSTALL_SOURCES, FeatureBuild
 from convlift.plans.features import both_sets
 from convlift.plans.inputs import clicks_with_app, dimension
-from convlift.runtime import spread
+from convlift.runtime import checkpointed, spread
 from convlift.sources.tables import read_table
 
 DELAY_LIMITS = {"within_hour": MINUTES_PER_HOUR, "within_day": MINUTES_PER_DAY, "within_4_days": 4 * MINUTES_PER_DAY}
@@ -59,7 +59,7 @@ def conversion_by_audience(spark: SparkSession, data_dir: str, *, cutoff: int =
 
 
 def label_maturity(spark: SparkSession, data_dir: str, *, cutoff: int = LABEL_CUTOFF) -> DataFrame:
-    """Show per click day how long conversions take to arrive, to judge where the label cutoff belongs."""
+    """Show per click day how long conversions take to arrive, to decide where the label cutoff belongs."""
     converted = F.col("label") == 1
     waited = elapsed_minutes("conversionTime") - elapsed_minutes()
     clicks = read_table(spark, data_dir, "train_clicks").where(on_calendar())
@@ -123,18 +123,16 @@ def frequent_keys_approx(spark: SparkSession, data_dir: str, *, share: float = 0
 
 def distinct_users_approx(spark: SparkSession, data_dir: str, *, relative_error: float = 0.01) -> DataFrame:
     """Estimate how many different users clicked each app's ads per day, with this standard error."""
-    return (
-        clicks_with_app(spark, data_dir)
-        .groupBy("appID", day_of().alias("click_day"))
-        .agg(F.count("*").alias("click_count"), F.approx_count_distinct("userID", relative_error).alias("user_estimate"))
-    )
+    users = F.approx_count_distinct("userID", relative_error)
+    days = clicks_with_app(spark, data_dir).groupBy("appID", day_of().alias("click_day"))
+    return days.agg(F.count("*").alias("click_count"), users.alias("user_estimate"))
 
 
 def feature_extrema(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Check the range of every feature, and of the whole training matrix, before a scale-sensitive learner."""
     build = FeatureBuild(spark, data_dir, store_dir)
     statistics = profile.feature_statistics(build.view(build.training_set()), build.layout.names)
-    ranges = build.store.write_table("tables/feature_ranges", statistics.select("feature_name", "min_value", "max_value"))
+    ranges = checkpointed(statistics.select("feature_name", "min_value", "max_value"))
     low, high = ranges.agg(F.min("min_value"), F.max("max_value")).first()
     return ranges.withColumns(
         {

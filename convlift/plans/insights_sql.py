@@ -55,7 +55,8 @@ JOIN_COVERAGE = " UNION ALL ".join(
 )
 
 VALUE_DISTRIBUTION = """
-SELECT hometown, count(*)::DOUBLE AS row_count, row_number() OVER (ORDER BY count(*) DESC, hometown) - 1 AS sort_position
+SELECT hometown, count(*)::DOUBLE AS row_count,
+       row_number() OVER (ORDER BY count(*) DESC, hometown) - 1 AS sort_position
 FROM user_profiles WHERE hometown IS NOT NULL GROUP BY hometown"""
 
 DESCRIBE_TABLE = " UNION ALL ".join(
@@ -72,6 +73,7 @@ SELECT appID, floor(clickTime / 10000)::INT AS click_day, count(*) AS click_coun
 FROM {sql.with_app("train_clicks")} GROUP BY ALL"""
 
 FEATURE_EXTREMA = f"""
-SELECT *, min_value = max_value AS is_constant, min(min_value) OVER () AS matrix_min, max(max_value) OVER () AS matrix_max
+SELECT *, min_value = max_value AS is_constant,
+       min(min_value) OVER () AS matrix_min, max(max_value) OVER () AS matrix_max
 FROM (SELECT feature_name, min(value) AS min_value, max(value) AS max_value
       FROM {sql.feature_values(sql.TRAINING_CLICKS)} GROUP BY feature_name)"""

@@ -44,8 +44,11 @@ def part(split: DataFrame, *names: str) -> DataFrame:
 
 def parsed_samples(build: FeatureBuild) -> DataFrame:
     """The valid lines of all sample files, parsed once and stored. The invalid ones are counted in a report."""
-    stage = build.stage("samples", ["libsvm_samples"], lambda: sparse.parse_samples(spread(build.source("libsvm_samples"))))
-    parsed = build.load(stage)
+
+    def parse() -> DataFrame:
+        return sparse.parse_samples(spread(build.source("libsvm_samples")))
+
+    parsed = build.load(build.stage("samples", ["libsvm_samples"], parse))
     counts = parsed.agg(F.count("*").alias("lines"), F.count_if(~F.col("is_valid")).alias("invalid_lines")).first()
     build.store.report("samples", counts.asDict())
     return parsed.where("is_valid")

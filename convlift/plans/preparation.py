@@ -9,7 +9,13 @@ from convlift.functions.labels import LABEL_CUTOFF
 from convlift.operators.clicks import DIMENSION_KEYS, mature_clicks, with_attributes
 from convlift.operators.dedup import first_known_per_key
 from convlift.operators.ordering import sort_with_position, with_position
-from convlift.operators.sampling import DEFAULT_SEED, shuffled, split_of_position, with_class_weights, with_ordered_split
+from convlift.operators.sampling import (
+    DEFAULT_SEED,
+    shuffled,
+    split_of_position,
+    with_class_weights,
+    with_ordered_split,
+)
 from convlift.plans.inputs import clicks_with_app, dimension
 from convlift.sources.tables import read_table, schema_of
 

@@ -47,23 +47,27 @@ def track_installed_flags(
     earliest = UpsertTable(store, "flag_installs", SCHEMAS["user_app_actions"], PAIR)
     flags = UpsertTable(store, "installed_flags", FLAGGED_CLICKS, ["row_id"])
 
+    def record_installs(events: DataFrame, batch_id: int) -> DataFrame:
+        dated = skip_unadvertised(events.select(*earliest.columns).dropna(), creatives)
+        known = earliest.read(before=batch_id, matching=dated.select(*PAIR))
+        return earliest.write(first_installs(known.unionByName(dated)), batch_id)
+
+    def flag_new_clicks(arrived: DataFrame, batch_id: int) -> DataFrame:
+        new_clicks = with_app(arrived.select("row_id", "userID", "creativeID", "clickTime"), creatives)
+        clicked = new_clicks.select(*PAIR)
+        dated = earliest.read(before=batch_id + 1, matching=clicked)
+        undated = snapshot_events(keep_matching(snapshot, clicked))
+        return _flagged(new_clicks, first_installs(undated.unionByName(dated)))
+
+    def raise_old_flags(changed: DataFrame, batch_id: int) -> DataFrame:
+        unflagged = flags.read(before=batch_id, matching=changed.select(*PAIR)).where(F.col("installed") == 0)
+        return _flagged(unflagged, changed).where(F.col("installed") == 1)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         is_click = F.col("row_id").isNotNull()
         with cached(batch):
-            new_clicks = with_app(batch.where(is_click).select("row_id", "userID", "creativeID", "clickTime"), creatives)
-            new_installs = skip_unadvertised(batch.where(~is_click).select(*earliest.columns).dropna(), creatives)
-            touched = new_installs.select(*PAIR)
-            known = earliest.read(before=batch_id, matching=touched)
-            changed = earliest.write(first_installs(known.unionByName(new_installs)), batch_id)
-
-            clicked = new_clicks.select(*PAIR)
-            dated = earliest.read(before=batch_id + 1, matching=clicked)
-            history = first_installs(snapshot_events(keep_matching(snapshot, clicked)).unionByName(dated))
-            fresh = lookup(new_clicks, history, PAIR).withColumn("installed", installed_flag())
-
-            unflagged = flags.read(before=batch_id, matching=changed.select(*PAIR)).where(F.col("installed") == 0)
-            raised = lookup(unflagged, changed, PAIR).withColumn("installed", installed_flag()).where("installed = 1")
-            flags.write(fresh.select(*flags.columns).union(raised.select(*flags.columns)), batch_id)
+            raised = raise_old_flags(record_installs(batch.where(~is_click), batch_id), batch_id)
+            flags.write(flag_new_clicks(batch.where(is_click), batch_id).union(raised), batch_id)
 
     run_stream(clicks.unionByName(installs, allowMissingColumns=True), store, "installed_flags", handle, every)
     return flags.read().drop("clickTime")
@@ -97,3 +101,7 @@ def track_user_history(
 
     run_stream(clicks.select(*USER_MINUTE, "label"), store, "user_history", handle, every)
     return table.read().drop(*measures)
+
+
+def _flagged(clicks: DataFrame, history: DataFrame) -> DataFrame:
+    return lookup(clicks, history, PAIR).select("row_id", *PAIR, "clickTime", installed_flag().alias("installed"))

@@ -28,7 +28,9 @@ def follow_installs(spark: SparkSession, data_dir: str, store_dir: str, *, every
     return aggregates.track_earliest_installs(installs, Store(spark, store_dir), every=every)
 
 
-def follow_installed_flags(spark: SparkSession, data_dir: str, store_dir: str, *, every: str | None = None) -> DataFrame:
+def follow_installed_flags(
+    spark: SparkSession, data_dir: str, store_dir: str, *, every: str | None = None
+) -> DataFrame:
     """Flag arriving training clicks whose user had the app, and correct flags when installs arrive late."""
     clicks, installs = (arriving(spark, data_dir, table) for table in ("train_clicks", "user_app_actions"))
     return corrections.track_installed_flags(clicks, installs, FeatureBuild(spark, data_dir, store_dir), every=every)

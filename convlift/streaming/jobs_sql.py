@@ -1,4 +1,4 @@
-"""What the streaming queries must end up with, in DuckDB SQL over the whole tables."""
+"""What the jobs of `convlift.streaming.jobs` hold once all rows have arrived, in DuckDB SQL."""
 
 from convlift.plans import build_sql, evaluation_sql, history_sql
 
@@ -15,4 +15,5 @@ FROM {evaluation_sql.SCORES} GROUP BY model_name, click_hour"""
 USER_HISTORY = build_sql.own_history(history_sql.USER_CLICKS, "userID", (60, 1440))
 
 INSTALLED_FLAGS = f"""
-SELECT row_id, userID, appID, {build_sql.installed()}::DOUBLE AS installed FROM {build_sql.with_app("train_clicks")} c"""
+SELECT row_id, userID, appID, {build_sql.installed()}::DOUBLE AS installed
+FROM {build_sql.with_app("train_clicks")} c"""

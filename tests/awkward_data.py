@@ -21,10 +21,11 @@ MODELS = ["squared_trees", "squared_trees", "network", "Network", "", " padded "
 SCORES = [None, NAN, INF, -INF, -0.0, 0.0, 1e-300, -0.2, 0.25, 0.5, 0.6, 0.6000000000000001, 1.0, 1.7]
 
 SAMPLE_LINES = [
-    *("", "   ", "1", "0 ", "\t1\t3:1\t", "  0   0:.5  999:5.", "1 007:1e2 8:-1E-3", "0 1:0 2:+0.0", "0.99 4:1", "-1 2:1"),
-    *("1 1000:1", "1 5:1 5:2", "1 6:1 5:1", "1 -1:1", "1 +1:1", "1 1.0:1", "1 99999999999999999999:1", "1 4294967297:1"),
-    *("1 3:nan", "1 3:inf", "1 3:1e999", "1 3:-1e999 4:1", "1e999 3:1", "1 3:", "1 :3", "1 3", "3:1", "1 3:1:2", "1 3:1d"),
-    *("1 3:0x1p3", "1 3:1\r", "1 ３:1", "1 3:.", "1 3:1e", "0 000000000000000000012:1e-999"),
+    *("1", "0 ", "\t1\t3:1\t", "  0   0:.5  999:5.", "1 007:1e2 8:-1E-3", "0 1:0 2:+0.0", "0.99 4:1", "-1 2:1"),
+    *("1 1000:1", "1 5:1 5:2", "1 6:1 5:1", "1 -1:1", "1 +1:1", "1 1.0:1", "1 ３:1"),
+    *("1 99999999999999999999:1", "1 4294967297:1", "0 000000000000000000012:1e-999"),
+    *("1 3:nan", "1 3:inf", "1 3:1e999", "1 3:-1e999 4:1", "1e999 3:1", "1 3:1d", "1 3:0x1p3", "1 3:.", "1 3:1e"),
+    *("", "   ", "1 3:", "1 :3", "1 3", "3:1", "1 3:1:2", "1 3:1\r"),
     "0 " + " ".join(f"{index}:1" for index in range(1000)),
 ]
 
@@ -32,8 +33,9 @@ CLICK_FILES = {
     "plain.csv": [
         "label,clickTime,conversionTime,creativeID,userID,positionID,connectionType,telecomsOperator",
         *("0,30002,,5,6,7,1,2", "0,30002,,5,6,7,1,2", "", " \r", ",,,,,,,", "1,2", "1,2,3,4,5,6,7,8,9"),
-        *("+1, -2 ,00000000000000000000003,9223372036854775807,-9223372036854775808,0,0,0\r", "1,2147483648,,1,1,1,1,1"),
-        *("1,2,,9223372036854775808,1,1,1,1", "1.0,2,,1,1,1,1,1", "1,\t2,,1,1,1,1,1", '"1",2,,1,1,1,1,1', "1,２,,1,1,1,1,1"),
+        "+1, -2 ,00000000000000000000003,9223372036854775807,-9223372036854775808,0,0,0\r",
+        *("1,2147483648,,1,1,1,1,1", "1,2,,9223372036854775808,1,1,1,1"),
+        *("1.0,2,,1,1,1,1,1", "1,\t2,,1,1,1,1,1", '"1",2,,1,1,1,1,1', "1,２,,1,1,1,1,1"),
         "label,clickTime,conversionTime,creativeID,userID,positionID,connectionType,telecomsOperator",
         "1,2,,1,1,1,1," + " " * 20000 + "1",
     ],
@@ -73,6 +75,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
 
     click = {"clickTime": TIMES, "creativeID": CREATIVES, "userID": USERS, "positionID": POSITIONS}
     click |= {"connectionType": CODES, "telecomsOperator": CODES}
+    owners = {"adID": USERS, "camgaignID": USERS, "advertiserID": CODES}
     places = [None, -1, 0, 3401, 9999]
     user = dict.fromkeys(("gender", "education", "marriageStatus", "haveBaby"), CODES)
     return {
@@ -81,9 +84,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "user_profiles": drawn(
             30, userID=USERS[:-1], age=[None, None, -1, 0, 35, 80, 81], hometown=places, residence=places, **user
         ),
-        "ad_creatives": drawn(
-            25, creativeID=CREATIVES[:-1], adID=USERS, camgaignID=USERS, advertiserID=CODES, appID=APPS, appPlatform=CODES
-        ),
+        "ad_creatives": drawn(25, creativeID=CREATIVES[:-1], appID=APPS, appPlatform=CODES, **owners),
         "ad_positions": drawn(20, positionID=POSITIONS[:-1], sitesetID=CODES, positionType=CODES),
         "app_categories": drawn(14, appID=APPS[:-1], appCategory=[None, -103, -2, 0, 2, 199, 503, 612]),
         "user_installedapps": drawn(12, userID=USERS[5:], appID=[*APPS, 55]),

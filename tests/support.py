@@ -92,7 +92,8 @@ def lines_of(folder: Path) -> list[str]:
 
 def records_of(folder: Path) -> list[dict[str, str]]:
     """The records of a CSV export, with its parts read in name order."""
-    return [record for part in sorted(folder.glob("part-*")) for record in csv.DictReader(part.read_text().splitlines())]
+    parts = sorted(folder.glob("part-*"))
+    return [record for part in parts for record in csv.DictReader(part.read_text().splitlines())]
 
 
 def pairwise_auc(labels: Sequence[float], scores: Sequence[float]) -> float | None:
@@ -108,7 +109,7 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     got = actual.toArrow()
     assert got.column_names == expected.column_names
     assert got.num_rows == expected.num_rows
-    exact = [field.name for field in got.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
+    exact = [name for name, kind in actual.dtypes if "double" not in kind]
     got, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (got, expected))
     for name in got.column_names:
         _assert_same_column(name, got[name].combine_chunks(), expected[name].combine_chunks())

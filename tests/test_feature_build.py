@@ -72,7 +72,8 @@ def test_a_named_input_version_is_served_without_the_sources(spark, awkward_data
 
 @pytest.mark.parametrize("change", [{"cutoff": 280000}, {"widths": [100] * 11}, {"input_version": "b"}])
 def test_other_parameters_name_other_stages(spark, store, change):
-    usual, changed = (FeatureBuild(spark, "data", store.root, **{"input_version": "a", **extra}) for extra in ({}, change))
+    usual = FeatureBuild(spark, "data", store.root, input_version="a")
+    changed = FeatureBuild(spark, "data", store.root, **{"input_version": "a", **change})
     assert usual.window_ratios().name != changed.window_ratios().name
     assert usual.training_set().name != changed.training_set().name
 

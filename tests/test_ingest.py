@@ -41,7 +41,8 @@ def test_the_source_tables_arrive_unchanged_and_once(spark, delivery, awkward_da
 
     expected = []
     for table in FEATURE_SOURCES:
-        assert rows_of(read_table(spark, store.path("tables"), table)) == rows_of(read_table(spark, awkward_data, table))
+        loaded = read_table(spark, store.path("tables"), table)
+        assert rows_of(loaded) == rows_of(read_table(spark, awkward_data, table))
         rows = awkward_tables()[table]
         for name in schema_of(table).names:
             known = [row[name] for row in rows if row[name] is not None]
@@ -64,7 +65,9 @@ def test_each_file_is_read_in_its_own_column_order(spark, delivery):
     assert rows_of(read_pairs(spark, delivery)) == [(None, None), (1, 2), (1, 2), (3, 4)]
 
 
-@pytest.mark.parametrize(("text", "complaint"), [("userID\n1\n", "columns appID"), ("1,2\n", "userID, appID"), ("", "no header")])
+@pytest.mark.parametrize(
+    ("text", "complaint"), [("userID\n1\n", "columns appID"), ("1,2\n", "userID, appID"), ("", "no header")]
+)
 def test_a_missing_column_is_named(spark, delivery, text, complaint):
     (delivery / "a.csv").write_text(text)
     with pytest.raises(ValueError, match=complaint):
@@ -105,7 +108,7 @@ def test_gbk_lines_are_sorted_by_their_first_fault(spark, delivery, store):
     assert rows_of(undecodable, "line_bytes") == [(b"1,2",), (b"30,6,\xd0",), (b"\xff",)]
 
 
-def test_supplied_gbk_lines_are_judged_like_python_would(spark, small_data):
+def test_supplied_gbk_lines_are_read_as_python_reads_them(spark, small_data):
     raw = dict(rows_of(read_table(spark, small_data, "user_csv_lines"), "row_id", "line_bytes"))
     for row in ingest.user_csv_gbk_ingest(spark, small_data).collect():
         text = raw[row.row_id].decode("gbk", errors="replace")

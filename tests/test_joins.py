@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from convlift.operators.clicks import mature_clicks
 from convlift.operators.dedup import first_known_per_key, first_row_per_key
 from convlift.operators.installs import PAIR, install_history, installed_flag

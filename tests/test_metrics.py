@@ -61,4 +61,5 @@ def test_auc_agrees_with_counting_all_pairs(spark, as_if_large, shape):
 def test_daily_auc_estimates_have_exact_counts_and_small_errors(spark, awkward_data):
     for data_dir in (supplied_data("sf0.01"), awkward_data):
         exact = rows_of(spark.createDataFrame(run_sql(data_dir, EXACT_DAILY_AUC)))
-        assert rows_of(roc_auc_approx(spark, data_dir)) == [(*row[:4], pytest.approx(row[4], abs=0.004)) for row in exact]
+        expected = [(*row[:4], pytest.approx(row[4], abs=0.004)) for row in exact]
+        assert rows_of(roc_auc_approx(spark, data_dir)) == expected

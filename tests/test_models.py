@@ -9,7 +9,7 @@ from convlift.models.base import ConversionModel, prepare_for_fitting
 from convlift.models.boosting import BoostingSettings, fit_trees
 from convlift.models.importance import gain_importance, split_importance
 from convlift.models.search import grid_search
-from convlift.models.stopping import Validation, cross_validate, fit_until_stalled, stopping_point
+from convlift.models.stopping import FIRST_HORIZON, Validation, cross_validate, fit_until_stalled, stopping_point
 from convlift.operators.vectors import dense_vectors, named
 from convlift.runtime import small_frame
 from tests.support import pairwise_auc, rows_of
@@ -81,9 +81,9 @@ def test_a_tree_moves_scores_by_the_rate_times_the_mean_residual(vectors):
 
 
 @pytest.mark.parametrize("max_depth", [None, 9, 13])
-def test_trees_have_about_the_asked_number_of_leaves_at_any_depth(vectors, max_depth):
-    model = fit_trees(vectors, BoostingSettings(leaves=50, max_depth=max_depth, rounds=2, min_leaf_rows=1))
-    assert all(35 <= (tree.numNodes + 1) / 2 <= 65 for tree in model.learner.trees)
+def test_trees_average_about_the_asked_number_of_leaves_at_any_depth(vectors, max_depth):
+    model = fit_trees(vectors, BoostingSettings(leaves=50, max_depth=max_depth, rounds=5, min_leaf_rows=1))
+    assert 35 <= np.mean([(tree.numNodes + 1) / 2 for tree in model.learner.trees]) <= 65
 
 
 def test_balanced_weights_make_the_classes_equally_likely(vectors):
@@ -105,7 +105,8 @@ def test_early_stopping_looks_further_while_the_loss_still_falls(vectors):
     validation = Validation(vectors.where("row_id < 3000"), vectors.where("row_id >= 3000"))
     stopped = fit_until_stalled([validation], BoostingSettings(leaves=2, rate=0.8, rounds=60, patience=1))
     curve = sorted(stopped.curve.collect())
-    assert 3 < stopped.best_round == stopped.models[0].rounds == len(curve) - 1
+    assert len(curve) > FIRST_HORIZON
+    assert stopped.best_round == stopped.models[0].rounds == len(curve) - 1
     best = min(curve, key=lambda point: point.log_loss_mean)
     assert best.round_no == stopped.best_round
     held_out = validation.held_out

@@ -48,6 +48,7 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 
 def test_settings_are_put_back_after_a_failure(spark):
-    with pytest.raises(ZeroDivisionError), session_settings(spark, {"spark.sql.shuffle.partitions": "3", "made.up": "1"}):
+    changed = {"spark.sql.shuffle.partitions": "3", "made.up": "1"}
+    with pytest.raises(ZeroDivisionError), session_settings(spark, changed):
         run_together(spark, [lambda: 1, lambda: 1 / 0])
     assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("made.up", None)) == ("8", None)

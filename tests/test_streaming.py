@@ -9,26 +9,16 @@ from pyspark.errors import StreamingQueryException
 
 from convlift.models.boosting import BoostingSettings
 from convlift.operators.layouts import standard_layout
-from convlift.plans import build_sql, evaluation_sql, features_sql, history_sql, scoring
+from convlift.plans import features_sql, scoring
 from convlift.plans.build import FeatureBuild
 from convlift.runtime import small_frame
 from convlift.sources.tables import table_path
 from convlift.streaming import jobs
+from convlift.streaming.jobs_sql import EARLIEST_INSTALLS, HOURLY_REPORT, INSTALLED_FLAGS, MINUTE_COUNTS, USER_HISTORY
 from convlift.streaming.tables import AppendTable, UpsertTable
 from tests.awkward_data import awkward_tables
 from tests.support import arrow_table, assert_same_table, rows_of, run_sql
 
-MINUTE_COUNTS = """
-SELECT clickTime, count(*) AS click_count, count(DISTINCT userID) AS user_count, sum(label)::BIGINT AS label_sum
-FROM train_clicks GROUP BY clickTime"""
-EARLIEST_INSTALLS = f"SELECT userID, appID, installTime FROM ({history_sql.EARLIEST_INSTALL})"
-HOURLY_REPORT = f"""
-SELECT model_name, floor(clickTime / 100)::INT AS click_hour, {evaluation_sql.STANDARD_FIGURES}
-FROM {evaluation_sql.SCORES} GROUP BY model_name, click_hour"""
-USER_HISTORY = build_sql.own_history(history_sql.USER_CLICKS, "userID", (60, 1440))
-INSTALLED_FLAGS = f"""
-SELECT row_id, userID, appID, {build_sql.installed()}::DOUBLE AS installed FROM {build_sql.with_app("train_clicks")} c"""
-
 
 class Inbox:
     """A data folder whose tables grow file by file."""

@@ -4,7 +4,15 @@ from convlift.operators import windows
 from convlift.runtime import small_frame
 from tests.support import plan_of, rows_of
 
-CLICKS = [(1, 170000, 0), (1, 170000, 1), (2, 170000, 0), (1, 170030, 0), (2, 170100, 1), (3, 172350, 0), (1, 180010, 1)]
+CLICKS = [
+    (1, 170000, 0),
+    (1, 170000, 1),
+    (2, 170000, 0),
+    (1, 170030, 0),
+    (2, 170100, 1),
+    (3, 172350, 0),
+    (1, 180010, 1),
+]
 
 
 def clicks_of(spark, rows):
@@ -54,8 +62,8 @@ def test_history_counts_only_the_own_earlier_minutes_and_crosses_midnight(spark)
 
 def test_later_labels_never_leak_into_history(spark):
     flipped = [(user, time, 1 - label if time >= 170030 else label) for user, time, label in CLICKS]
-    before, after = (user_history(spark, rows).where("clickTime <= 170030").drop("label_sum") for rows in (CLICKS, flipped))
-    assert rows_of(before) == rows_of(after)
+    before, after = (user_history(spark, rows).where("clickTime <= 170030") for rows in (CLICKS, flipped))
+    assert rows_of(before.drop("label_sum")) == rows_of(after.drop("label_sum"))
 
 
 def test_all_history_widths_share_one_window_step(spark):
