@@ -53,24 +53,30 @@ def without_names(vectors: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ConversionModel:
-    """A fitted MLlib model together with the names of the features it was fitted on."""
+    """A fitted MLlib model together with the names of the features it was fitted on.
+
+    A regression model predicts how far a click lies from the ``baseline``.
+    """
 
     learner: Model
     feature_names: list[str]
+    baseline: float = 0.0
 
     def score(self, vectors: DataFrame) -> DataFrame:
         """Replace ``features`` by the conversion score ``prob``. Nothing is shuffled."""
         require_features(vectors, self.feature_names)
         predicted = self.learner.transform(without_names(vectors))
-        is_classifier = "probability" in predicted.columns
-        prob = positive_class(vector_to_array(F.col("probability"))) if is_classifier else F.col("prediction")
+        if "probability" in predicted.columns:
+            prob = positive_class(vector_to_array(F.col("probability")))
+        else:
+            prob = self.baseline + F.col("prediction")
         return predicted.select(*vectors.drop("features").columns, prob.alias("prob"))
 
     def save(self, store: Store, name: str) -> None:
         """Keep the model under ``models/<name>``, in place of an older one."""
         self.learner.write().overwrite().save(learner_path(store, name))
-        card = {"learner": type(self.learner).__name__, "uid": self.learner.uid, "feature_names": self.feature_names}
-        store.write_json(card_name(name), card)
+        identity = {"learner": type(self.learner).__name__, "uid": self.learner.uid}
+        store.write_json(card_name(name), {**identity, "feature_names": self.feature_names, "baseline": self.baseline})
 
     @classmethod
     def load(cls, store: Store, name: str) -> Self:
@@ -79,7 +85,7 @@ class ConversionModel:
         learner = LEARNERS[card["learner"]].load(learner_path(store, name))
         if learner.uid != card["uid"]:
             raise ValueError(f"The model {name} was not saved completely: its feature names belong to another fit.")
-        return cls(learner, card["feature_names"])
+        return cls(learner, card["feature_names"], card["baseline"])
 
 
 def card_name(name: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 import numpy as np
@@ -24,6 +24,9 @@ from convlift.operators.vectors import feature_names
 # minimum divided by this factor.
 SMALLEST_TO_MEAN_LEAF = 0.6
 
+# A split that gains less than this only separates rounding errors.
+ROUNDING_NOISE = 1e-15
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -46,6 +49,12 @@ class BoostingSettings:
     balanced: bool = False
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self) -> None:
+        if self.loss not in ("squared", "logistic"):
+            raise ValueError(f"The loss must be 'squared' or 'logistic', not {self.loss!r}.")
+        if self.rounds < 1 or self.leaves < 2 or not 0 < self.rate <= 1:
+            raise ValueError("Boosting needs at least one round, at least two leaves, and a rate in (0, 1].")
+
     @property
     def depth(self) -> int:
         """The depth limit: ``max_depth``, or else that of a balanced tree with ``leaves`` leaves."""
@@ -67,6 +76,7 @@ class BoostingSettings:
             maxDepth=self.depth,
             minWeightFractionPerNode=self.min_leaf_share,
             minInstancesPerNode=self.min_leaf_rows,
+            minInfoGain=ROUNDING_NOISE,
             maxIter=self.rounds,
             # MLlib fits each tree to twice the residual, so half the step gives the stated rate.
             stepSize=self.rate / 2,
@@ -90,8 +100,16 @@ SPARSE_LOGISTIC = BoostingSettings("logistic", leaves=64, rate=0.05, rounds=30,
 LEAF_SEARCH = BoostingSettings(rate=0.05, rounds=10)
 
 
+@dataclass(frozen=True)
 class BoostedTrees(ConversionModel):
-    """A boosted model, which can also be read round by round."""
+    """A boosted model, which can also be read round by round.
+
+    MLlib adds the first tree at full weight. With rare conversions that puts scores at zero from the
+    start, and the log loss then ends the training after a few rounds. So here the first tree is phased
+    in as shrinkage would learn it: after ``n`` rounds it has the weight ``1 - (1 - rate) ** n``.
+    """
+
+    rate: float = 1.0
 
     @property
     def rounds(self) -> int:
@@ -102,8 +120,9 @@ class BoostedTrees(ConversionModel):
         """The model as it stood after some round, without fitting again."""
         whole = self.learner._java_obj
         ensemble = getattr(SparkSession.active()._jvm, whole.getClass().getName())
-        shortened = ensemble(whole.uid(), whole.trees()[:rounds], whole.treeWeights()[:rounds], whole.numFeatures())
-        return BoostedTrees(type(self.learner)(shortened), self.feature_names)
+        trees, weights = whole.trees()[:rounds], whole.treeWeights()[:rounds]
+        weights[0] = 1.0 - (1.0 - self.rate) ** rounds
+        return replace(self, learner=type(self.learner)(ensemble(whole.uid(), trees, weights, whole.numFeatures())))
 
     def score_each_round(self, vectors: DataFrame, keep: Sequence[str], decimals: int | None = None) -> DataFrame:
         """The ``keep`` columns with ``round_no`` and the ``prob`` after that round, from one pass over the rows.
@@ -112,13 +131,14 @@ class BoostedTrees(ConversionModel):
         and with it the shuffle of a later ranking measure.
         """
         require_features(vectors, self.feature_names)
-        outputs = self._leaf_outputs()
+        outputs, held_back = self._leaf_outputs(), (1 - self.rate) ** np.arange(1, self.rounds + 1)
 
         @F.arrow_udf("array<double>")
         def running_output(leaves: pa.Array) -> pa.Array:
             trees = len(outputs)
             reached = leaves.flatten().to_numpy().astype(np.intp).reshape(-1, trees)
-            sums = outputs[np.arange(trees), reached].cumsum(axis=1).ravel()
+            steps = outputs[np.arange(trees), reached]
+            sums = (steps.cumsum(axis=1) - steps[:, :1] * held_back).ravel()
             starts = np.arange(0, len(sums) + 1, trees, dtype=np.int32)
             return pa.ListArray.from_arrays(starts, sums if decimals is None else sums.round(decimals))
 
@@ -126,15 +146,15 @@ class BoostedTrees(ConversionModel):
         running = running_output(vector_to_array(F.col("leaves"), "float32"))
         staged = located.select(*keep, F.posexplode_outer(running).alias("tree", "output"))
         is_regression = isinstance(self.learner, GBTRegressionModel)
-        prob = F.col("output") if is_regression else 1 / (1 + F.exp(-2 * F.col("output")))
+        prob = self.baseline + F.col("output") if is_regression else 1 / (1 + F.exp(-2 * F.col("output")))
         return staged.select(*keep, (F.col("tree") + 1).alias("round_no"), prob.alias("prob"))
 
     def _leaf_outputs(self) -> np.ndarray:
-        """What each leaf adds to the output, by tree and by MLlib's leaf index, which runs left to right."""
+        """What each leaf adds once it is phased in, by tree and MLlib's leaf index, which runs left to right."""
         listings = re.split(r"^  Tree \d+ .*$", self.learner.toDebugString, flags=re.MULTILINE)[1:]
         trees = [[float(value) for value in re.findall(r"Predict: (\S+)", listing)] for listing in listings]
         outputs = np.zeros((len(trees), max(map(len, trees))))
-        for row, leaves, weight in zip(outputs, trees, self.learner.treeWeights, strict=True):
+        for row, leaves, weight in zip(outputs, trees, [1.0, *self.learner.treeWeights[1:]], strict=True):
             row[: len(leaves)] = np.multiply(leaves, weight)
         return outputs
 
@@ -144,5 +164,10 @@ def fit_trees(vectors: DataFrame, settings: BoostingSettings) -> BoostedTrees:
     counts = ClassCounts.of(vectors)
     counts.require_both("The fitted rows")
     rows = without_names(vectors).select("label", "features")
-    learner = settings.estimator().fit(with_class_weights(rows, counts) if settings.balanced else rows)
-    return BoostedTrees(learner, feature_names(vectors))
+    if settings.balanced:
+        rows = with_class_weights(rows, counts)
+    baseline = 0.0
+    if settings.loss == "squared":
+        baseline = 0.5 if settings.balanced else counts.positives / counts.rows
+    learner = settings.estimator().fit(rows.withColumn("label", F.col("label") - baseline))
+    return BoostedTrees(learner, feature_names(vectors), baseline, settings.rate).first_rounds(settings.rounds)

@@ -9,7 +9,7 @@ from convlift.models.base import ConversionModel, prepare_for_fitting
 from convlift.models.boosting import BoostingSettings, fit_trees
 from convlift.models.importance import gain_importance, split_importance
 from convlift.models.search import grid_search
-from convlift.models.stopping import FIRST_HORIZON, Validation, cross_validate, fit_until_stalled, stopping_point
+from convlift.models.stopping import FIRST_STEPS, Validation, cross_validate, fit_until_stalled, stopping_point
 from convlift.operators.vectors import dense_vectors, named
 from convlift.runtime import small_frame
 from tests.support import pairwise_auc, rows_of
@@ -41,6 +41,11 @@ def labels_of(vectors):
     return np.array([label for _, label in rows_of(vectors, "row_id", "label")])
 
 
+def assert_steps_follow_the_residuals(steps, residuals, rate):
+    for step in np.unique(steps.round(12)):
+        assert step == pytest.approx(rate * residuals[np.isclose(steps, step, atol=1e-11)].mean())
+
+
 @pytest.mark.parametrize(
     ("losses", "expected"),
     [
@@ -72,12 +77,15 @@ def test_the_same_seed_gives_the_same_model_however_the_rows_were_stored(unprepa
     assert not np.array_equal(scores(fit_trees(vectors, replace(settings, seed=1)), vectors), first)
 
 
-def test_a_tree_moves_scores_by_the_rate_times_the_mean_residual(vectors):
-    model = fit_trees(vectors, replace(SHORT, rounds=2, rate=0.3))
-    first = scores(model.first_rounds(1), vectors)
-    steps, residuals = (scores(model, vectors) - first).round(12), labels_of(vectors) - first
-    for step in np.unique(steps):
-        assert step == pytest.approx(0.3 * residuals[steps == step].mean())
+def test_the_first_round_moves_from_the_mean_label_by_the_rate_times_the_mean_residual(vectors):
+    model, labels = fit_trees(vectors, replace(SHORT, rounds=1, rate=0.3)), labels_of(vectors)
+    assert_steps_follow_the_residuals(scores(model, vectors) - labels.mean(), labels - labels.mean(), rate=0.3)
+
+
+def test_later_trees_move_scores_at_the_same_rate(vectors):
+    unphased = replace(fit_trees(vectors, replace(SHORT, rounds=2, rate=0.3)), rate=1.0)
+    first, second = (scores(unphased.first_rounds(rounds), vectors) for rounds in (1, 2))
+    assert_steps_follow_the_residuals(second - first, labels_of(vectors) - first, rate=0.3)
 
 
 @pytest.mark.parametrize("max_depth", [None, 9, 13])
@@ -105,7 +113,7 @@ def test_early_stopping_looks_further_while_the_loss_still_falls(vectors):
     validation = Validation(vectors.where("row_id < 3000"), vectors.where("row_id >= 3000"))
     stopped = fit_until_stalled([validation], BoostingSettings(leaves=2, rate=0.8, rounds=60, patience=1))
     curve = sorted(stopped.curve.collect())
-    assert len(curve) > FIRST_HORIZON
+    assert len(curve) > FIRST_STEPS / 0.8 + 1
     assert stopped.best_round == stopped.models[0].rounds == len(curve) - 1
     best = min(curve, key=lambda point: point.log_loss_mean)
     assert best.round_no == stopped.best_round
