@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from convlift.runtime import session_settings
+from convlift.runtime import is_single_machine, session_settings, shuffle_partitions
 from convlift.sources.store import Store
 from convlift.sources.tables import SCHEMAS, table_path
 
@@ -39,9 +39,19 @@ def run_stream(
     spark = changes.sparkSession
     writer = changes.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
-    with session_settings(spark, {} if spark.conf.get(_STATE_PROVIDER, None) else _STATE_ON_DISK):
+    with session_settings(spark, _stream_settings(spark)):
         query = writer.start(checkpointLocation=store.path(f"checkpoints/{name}"))
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """What a query takes over when it starts. A state provider that the session names is respected."""
+    settings = {} if spark.conf.get(_STATE_PROVIDER, None) else dict(_STATE_ON_DISK)
+    if is_single_machine(spark):
+        # Streams never merge small partitions, and each partition commits a state store in every batch.
+        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    return settings
