@@ -16,6 +16,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from convlift.functions.labels import is_positive
 from convlift.models.base import ConversionModel, require_features, without_names
 from convlift.operators.sampling import DEFAULT_SEED, ClassCounts, with_class_weights
 from convlift.operators.vectors import feature_names
@@ -88,6 +89,7 @@ class BoostingSettings:
 
 
 # The settings of the training jobs: first those on the click features, then those on sparse samples.
+# Trees of 16, 31 and 50 leaves are grown to depths 4, 5 and 6.
 TUNED = BoostingSettings(leaves=50, rounds=500, patience=10)
 ROUTINE = BoostingSettings(leaves=50, rounds=63)
 DEPTH_SEARCH = BoostingSettings(leaves=50, rounds=140, row_share=0.8, feature_share=0.8)
@@ -166,8 +168,10 @@ def fit_trees(vectors: DataFrame, settings: BoostingSettings) -> BoostedTrees:
     rows = without_names(vectors).select("label", "features")
     if settings.balanced:
         rows = with_class_weights(rows, counts)
-    baseline = 0.0
     if settings.loss == "squared":
         baseline = 0.5 if settings.balanced else counts.positives / counts.rows
-    learner = settings.estimator().fit(rows.withColumn("label", F.col("label") - baseline))
+        target = F.col("label") - baseline
+    else:
+        baseline, target = 0.0, is_positive().cast("double")
+    learner = settings.estimator().fit(rows.withColumn("label", target))
     return BoostedTrees(learner, feature_names(vectors), baseline, settings.rate).first_rounds(settings.rounds)

@@ -10,11 +10,12 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convlift.operators.ordering import with_position, with_running_totals
+from convlift.operators.ordering import values_at_ranks, with_position, with_running_totals
 from convlift.operators.vectors import dense_vectors
 from convlift.runtime import small_frame
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+LARGEST_EXACT_DOUBLE = 2**53
 
 
 def value_frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -45,14 +46,24 @@ def describe_exact(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def describe_approx(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
-    """`describe_exact` in a single pass. Each quartile is a value whose rank is off by ``rank_error`` at most."""
+    """`describe_exact` in a single pass. Each quartile is a value whose rank is off by ``rank_error`` at most.
+
+    Spark's sketch holds doubles. The quartiles of a column with larger ids than those can hold are counted out.
+    """
     shares, accuracy = list(QUARTILES.values()), round(1 / rank_error)
     figures = {
         column: [*_moments(column), F.percentile_approx(F.col(column).cast("bigint"), shares, accuracy).alias("found")]
         for column in columns
     }
     quartiles = {name: F.col("found")[index] for index, name in enumerate(QUARTILES)}
-    return _per_column(rows, figures).withColumns(quartiles).drop("found")
+    sketched = _per_column(rows, figures).withColumns(quartiles).drop("found")
+
+    described = [row.asDict() for row in sketched.collect()]
+    for column in described:
+        if column["value_count"] and max(-column["min_value"], column["max_value"]) > LARGEST_EXACT_DOUBLE:
+            ranks = [int(share * column["value_count"]) for share in shares]
+            column.update(zip(QUARTILES, values_at_ranks(rows, column["column_name"], ranks)))
+    return small_frame(rows.sparkSession, (list(column.values()) for column in described), sketched.schema)
 
 
 def feature_statistics(encoded: DataFrame, names: Sequence[str]) -> DataFrame:

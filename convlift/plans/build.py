@@ -37,7 +37,7 @@ from convlift.operators.clicks import (
 from convlift.operators.installs import PAIR, install_history, installed_flag
 from convlift.operators.joins import lookup
 from convlift.operators.layouts import WINDOW_TAG, Layout, standard_layout
-from convlift.runtime import run_together, spread
+from convlift.runtime import run_together, spread, unfused
 from convlift.sources.store import Store
 from convlift.sources.tables import read_table, table_fingerprint
 
@@ -108,7 +108,7 @@ class FeatureBuild:
 
     def view(self, stage: Stage) -> DataFrame:
         """The stage for a single pass: the stored copy if there is one, or else its plan, without storing it."""
-        return self.load(stage) if self.store.is_finished(stage.name) else stage.compute()
+        return self.load(stage) if self.store.is_finished(stage.name) else unfused(stage.compute())
 
     def load_all(self, *stages: Stage) -> list[DataFrame]:
         """`load` several stages side by side."""
@@ -173,16 +173,19 @@ class FeatureBuild:
 
     def training_set(self) -> Stage:
         """`TRAINING_KEYS` and one column per feature, for every usable labelled click."""
-
-        def compute() -> DataFrame:
-            window_stages = [self.window_ratios()] if self.widths else []
-            self.load_all(*window_stages, self.clicks("train"), *self.lookup_stages())
-            rows = self.enrich(self.load(self.clicks("train")))
-            for stage in window_stages:
-                rows = windows.attach_by_time(rows, self.load(stage), only_where=F.col("userID").isNotNull())
-            return self.layout.encode(rows, TRAINING_KEYS)
-
-        return self.stage("training_set", TRAINING_SOURCES, compute, **self._final_parameters())
+        return self.stage("training_set", TRAINING_SOURCES, self.training_plan, **self._final_parameters())
+
+    def training_plan(self, *, in_log_order: bool = False) -> DataFrame:
+        """The training set as computed from the stored stages. Rows are put in order while they are still narrow."""
+        window_stages = [self.window_ratios()] if self.widths else []
+        self.load_all(*window_stages, self.clicks("train"), *self.lookup_stages())
+        rows = self.enrich(self.load(self.clicks("train")))
+        if in_log_order:
+            rows = rows.repartitionByRange("row_id")
+        for stage in window_stages:
+            rows = windows.attach_by_time(rows, self.load(stage), only_where=F.col("userID").isNotNull())
+        encoded = self.layout.encode(rows, TRAINING_KEYS)
+        return encoded.sortWithinPartitions("row_id") if in_log_order else encoded
 
     def scoring_set(self) -> Stage:
         """`SCORING_KEYS` and the training set's features, for every click to score."""

@@ -16,7 +16,7 @@ from convlift.operators.joins import lookup
 from convlift.operators.layouts import DIMENSION_ENCODERS, encoded_columns, found_key
 from convlift.operators.profile import feature_statistics
 from convlift.plans.build import INSTALL_SOURCES, TRAINING_KEYS, FeatureBuild
-from convlift.runtime import run_together
+from convlift.runtime import run_together, unfused
 from convlift.sources.store import Store
 
 CLICK_COLUMNS = [
@@ -119,8 +119,8 @@ def scoring_set(
 def csv_sink(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Export the training set in log order as CSV for outside learners, and total each feature as read back."""
     build = FeatureBuild(spark, data_dir, store_dir)
-    rows = build.view(build.training_set())
-    build.store.write_csv("exports/training_set", rows.orderBy("row_id"))
+    rows = build.training_plan(in_log_order=True)
+    build.store.write_csv("exports/training_set", rows)
     written = spark.read.csv(build.store.path("exports/training_set"), rows.schema, header=True, enforceSchema=False)
     return feature_statistics(written, build.layout.names).select(*FEATURE_TOTALS)
 
@@ -136,7 +136,7 @@ def layout_id_bits(spark: SparkSession, data_dir: str, store_dir: str | None = N
     """Encode the lookups of each training click, with the user, creative and placement ids as bits too."""
     build, layout = FeatureBuild(spark, data_dir, store_dir), layouts.ID_BITS
     build.store.write_manifest(layout.name, layout.names)
-    return layout.grouped(layout.encode(_clicks_with_attributes(build), ["row_id", "label"]))
+    return layout.grouped(unfused(layout.encode(_clicks_with_attributes(build), ["row_id", "label"])))
 
 
 def feature_table_refresh(

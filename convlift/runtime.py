@@ -90,6 +90,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores, *(["row_id"] if "row_id" in scan.columns else []))
 
 
+def unfused(wide: DataFrame) -> DataFrame:
+    """Keep a wide projection apart from the steps after it. No partitions are merged, but their order may change.
+
+    Spark would fuse it with a later packing into arrays. The one generated method is then too long for
+    the JVM to compile, and runs at a half to a quarter of the speed.
+    """
+    return wide.coalesce(2**31 - 1)
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """Spark's own estimate of a frame's size, from file sizes and plan statistics. Runs no job."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

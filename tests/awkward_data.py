@@ -7,7 +7,7 @@ from random import Random
 NAN, INF = float("nan"), float("inf")
 
 HOT_USER = 7
-USERS = [HOT_USER] * 6 + [None, None, 0, 1, 2, 3, -5, 4194303, 4194304, 2**40 + 1, 2**52, 99]
+USERS = [HOT_USER] * 6 + [None, None, 0, 1, 2, 3, -5, 4194303, 4194304, 2**40 + 1, 2**62 + 1, 99]
 CREATIVES = [None, 1, 1, 1, 2, 3, 4, -1, 8191, 8192, 2**33, 77]
 POSITIONS = [None, 0, 5, 5, 5, 6, -2, 7654, 7655, 2**35, 88]
 APPS = [None, 10, 10, 11, 12, -3, 2**19, 2**34]

@@ -34,6 +34,11 @@ def test_approximate_quartiles_are_values_of_nearly_the_right_rank(spark, data_d
             assert np.sum(values <= row[name]) >= (share - 0.001) * len(values) - 1
 
 
+def test_approximate_quartiles_of_huge_ids_lose_no_digits(spark):
+    ids = spark.range(2**62, 2**62 + 101)
+    assert profile.describe_approx(ids, ["id"]).first()[-3:] == (2**62 + 25, 2**62 + 50, 2**62 + 75)
+
+
 def test_frequent_keys_are_exactly_those_above_the_share(spark, data_dir):
     clicks = run_sql(data_dir, "SELECT userID, creativeID, positionID FROM train_clicks")
     expected = [
