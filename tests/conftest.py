@@ -4,7 +4,7 @@ from convlift.runtime import session_settings
 from convlift.sources.store import Store
 from tests.awkward_data import awkward_tables
 from tests.planted_data import planted_tables
-from tests.support import local_session, supplied_data, write_tables
+from tests.support import LARGE_TABLE_PLANS, local_session, supplied_data, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -19,9 +19,7 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the plans of large ones: nothing is broadcast by size, and no tasks are merged."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+    with session_settings(spark, LARGE_TABLE_PLANS):
         yield
 
 

@@ -20,6 +20,12 @@ from pyspark.sql import functions as F
 
 from convlift.sources.tables import SCHEMAS, table_path
 
+# Makes small tables take the plans of large ones: nothing is broadcast by size, and no tasks are merged.
+LARGE_TABLE_PLANS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),

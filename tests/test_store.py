@@ -47,6 +47,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(cluster)
 
 
+def test_a_single_machine_without_the_setting_gets_a_folder_of_its_own():
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    assert [shared_folder(SimpleNamespace(conf={}, sparkContext=context))] == chosen
+
+
 def test_settings_are_put_back_after_a_failure(spark):
     changed = {"spark.sql.shuffle.partitions": "3", "made.up": "1"}
     with pytest.raises(ZeroDivisionError), session_settings(spark, changed):
