@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from convlift.functions.scores import is_usable, log_loss_sum
+from convlift.runtime import for_sketching
 
 DECISION_THRESHOLD = 0.6
 
@@ -84,7 +85,7 @@ def approximate_auc(scored: DataFrame, by: Sequence[str], max_error: float = 0.0
     """
     points = round(2 / max_error)
     shares = F.expr(f"array({', '.join(f'{(point + 0.5) / points}d' for point in range(points))})")
-    sketches = scored.where(is_usable()).groupBy(*by, "label")
+    sketches = for_sketching(scored.where(is_usable())).groupBy(*by, "label")
     sketches = sketches.agg(F.count("*").alias("rows"), F.percentile_approx("prob", shares, 4 * points).alias("probs"))
 
     # Every quantile stands for the same share of its class, and the first also carries the class's size.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from convlift.operators.ordering import values_at_ranks, with_position, with_running_totals
 from convlift.operators.vectors import dense_vectors
-from convlift.runtime import small_frame
+from convlift.runtime import for_sketching, small_frame
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 LARGEST_EXACT_DOUBLE = 2**53
@@ -56,7 +56,7 @@ def describe_approx(rows: DataFrame, columns: Sequence[str], rank_error: float =
         for column in columns
     }
     quartiles = {name: F.col("found")[index] for index, name in enumerate(QUARTILES)}
-    sketched = _per_column(rows, figures).withColumns(quartiles).drop("found")
+    sketched = _per_column(for_sketching(rows), figures).withColumns(quartiles).drop("found")
 
     described = [row.asDict() for row in sketched.collect()]
     for column in described:
@@ -97,7 +97,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
 
     A frequent-items sketch names a bounded set of candidates, and a second pass counts only those.
     """
-    sketch = rows.stat.freqItems(list(columns), support=share / 2).first()
+    sketch = for_sketching(rows).stat.freqItems(list(columns), support=share / 2).first()
     candidates = [
         F.when(F.col(column).isin([value for value in values if value is not None]), F.col(column)).alias(column)
         for column, values in zip(columns, sketch)

@@ -7,7 +7,8 @@
     installs ------> first install per user, app ---+
     train_clicks --> user minutes -> traffic -> window ratios
 
-Stages hold raw codes. The 156 features are computed in the last projection, after every shuffle.
+The stages before the final tables hold raw codes.
+The 156 features are computed in the last projection, after every shuffle.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from convlift import __version__
 from convlift.functions.clock import on_calendar
 from convlift.functions.labels import LABEL_CUTOFF, is_positive
 from convlift.operators import windows
@@ -95,8 +97,8 @@ class FeatureBuild:
         return Stage(self.stage_name(kind, sources, **parameters), compute)
 
     def stage_name(self, kind: str, sources: Iterable[str], **parameters: object) -> str:
-        """Where the store keeps what is made from these versions of the sources with these parameters."""
-        identity = {"sources": {table: self._version(table) for table in sources}, **parameters}
+        """Where the store keeps what this release makes from these versions of the sources with these parameters."""
+        identity = {"code": __version__, "sources": {table: self._version(table) for table in sources}, **parameters}
         return f"stages/{kind}/{hashlib.sha256(json.dumps(identity, sort_keys=True).encode()).hexdigest()[:16]}"
 
     def load(self, stage: Stage) -> DataFrame:

@@ -17,7 +17,7 @@ from convlift.operators.sampling import class_count_columns
 from convlift.plans.build import INSTALL_SOURCES, FeatureBuild
 from convlift.plans.features import both_sets
 from convlift.plans.inputs import clicks_with_app, dimension
-from convlift.runtime import checkpointed, spread
+from convlift.runtime import checkpointed, for_sketching, spread
 from convlift.sources.tables import read_table
 
 DELAY_LIMITS = {"within_hour": MINUTES_PER_HOUR, "within_day": MINUTES_PER_DAY, "within_4_days": 4 * MINUTES_PER_DAY}
@@ -103,15 +103,15 @@ def value_distribution(
 
 
 def describe_table(spark: SparkSession, data_dir: str, *, table: str = "user_profiles") -> DataFrame:
-    """Profile every column of a table exactly: count, mean, deviation, extremes and quartiles."""
-    rows = read_table(spark, data_dir, table).drop("row_id")
-    return profile.describe_exact(rows, rows.columns)
+    """Profile every integer column of a table exactly: count, mean, deviation, extremes and quartiles."""
+    rows = read_table(spark, data_dir, table)
+    return profile.describe_exact(rows, _integer_columns(rows))
 
 
 def describe_table_approx(spark: SparkSession, data_dir: str, *, table: str = "train_clicks") -> DataFrame:
-    """Profile every column of a table in one pass, with approximate quartiles."""
-    rows = spread(read_table(spark, data_dir, table)).drop("row_id")
-    return profile.describe_approx(rows, rows.columns)
+    """Profile every integer column of a table in one pass, with approximate quartiles."""
+    rows = spread(read_table(spark, data_dir, table))
+    return profile.describe_approx(rows, _integer_columns(rows))
 
 
 def frequent_keys_approx(spark: SparkSession, data_dir: str, *, share: float = 0.005) -> DataFrame:
@@ -124,7 +124,7 @@ def frequent_keys_approx(spark: SparkSession, data_dir: str, *, share: float = 0
 def distinct_users_approx(spark: SparkSession, data_dir: str, *, relative_error: float = 0.01) -> DataFrame:
     """Estimate how many different users clicked each app's ads per day, with this standard error."""
     users = F.approx_count_distinct("userID", relative_error)
-    days = clicks_with_app(spark, data_dir).groupBy("appID", day_of().alias("click_day"))
+    days = for_sketching(clicks_with_app(spark, data_dir)).groupBy("appID", day_of().alias("click_day"))
     return days.agg(F.count("*").alias("click_count"), users.alias("user_estimate"))
 
 
@@ -143,5 +143,9 @@ def feature_extrema(spark: SparkSession, data_dir: str, store_dir: str | None =
     )
 
 
+def _integer_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind in ("int", "bigint") and name != "row_id"]
+
+
 def _with_rate(counts: DataFrame) -> DataFrame:
     return counts.withColumn("conversion_rate", F.col("conversions") / F.col("click_count"))

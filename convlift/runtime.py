@@ -90,6 +90,16 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores, *(["row_id"] if "row_id" in scan.columns else []))
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Let each task read several file splits, without a shuffle.
+
+    Every task yields one sketch per group, and a single task merges a group's sketches. This keeps their
+    number at the size of the cluster, however large the table grows.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism))
+
+
 def unfused(wide: DataFrame) -> DataFrame:
     """Keep a wide projection apart from the steps after it. No partitions are merged, but their order may change.
 

@@ -34,7 +34,8 @@ def track_installed_flags(
 ) -> DataFrame:
     """Flag arriving clicks whose user already had the app, and raise the flag when the install arrives later.
 
-    ``build`` supplies the store, the creatives and the undated snapshot.
+    ``build`` supplies the store, the creatives and the undated snapshot. Install events of all apps are
+    kept, since an app may be advertised only after its installs have passed.
     """
     store, creatives = build.store, build.load(build.dimension("ad_creatives"))
     snapshot = build.load(
@@ -48,7 +49,7 @@ def track_installed_flags(
     flags = UpsertTable(store, "installed_flags", FLAGGED_CLICKS, ["row_id"])
 
     def record_installs(events: DataFrame, batch_id: int) -> DataFrame:
-        dated = skip_unadvertised(events.select(*earliest.columns).dropna(), creatives)
+        dated = events.select(*earliest.columns).dropna()
         known = earliest.read(before=batch_id, matching=dated.select(*PAIR))
         return earliest.write(first_installs(known.unionByName(dated)), batch_id)
 

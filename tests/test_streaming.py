@@ -93,6 +93,16 @@ def test_a_late_install_raises_only_the_flags_of_later_clicks(spark, inbox, stor
     assert flags() == [0, 1, 1]
 
 
+def test_installs_count_for_an_app_that_is_advertised_only_later(spark, inbox, store):
+    for table in ("ad_creatives", "user_installedapps", "train_clicks"):
+        inbox.add(table, [])
+    inbox.add("user_app_actions", [{"userID": 2, "appID": 5, "installTime": 170000}])
+    jobs.follow_installed_flags(spark, inbox.data_dir, store.root)
+    inbox.add("ad_creatives", [{"creativeID": 1, "appID": 5}])
+    inbox.add("train_clicks", [{"userID": 2, "creativeID": 1, "clickTime": 180000}])
+    assert rows_of(jobs.follow_installed_flags(spark, inbox.data_dir, store.root)) == [(10, 2, 5, 1.0)]
+
+
 def test_streamed_scores_are_those_of_each_instances_first_row(spark, awkward_data, inbox, store):
     tables = awkward_tables()
     inbox.add_all_but(tables, ["test_clicks"])
