@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from convlift.functions.labels import LABEL_CUTOFF
 from convlift.plans.build import FeatureBuild
 from convlift.plans.scoring import SERVING_MODEL
 from convlift.sources.store import Store
@@ -42,17 +43,25 @@ def follow_user_history(spark: SparkSession, data_dir: str, store_dir: str, *, e
     return corrections.track_user_history(clicks, Store(spark, store_dir), every=every)
 
 
-def follow_scoring_rows(spark: SparkSession, data_dir: str, store_dir: str, *, every: str | None = None) -> DataFrame:
+def follow_scoring_rows(
+    spark: SparkSession, data_dir: str, store_dir: str, *, cutoff: int = LABEL_CUTOFF, every: str | None = None
+) -> DataFrame:
     """Turn arriving test clicks into model-ready rows."""
     clicks = arriving(spark, data_dir, "test_clicks")
-    return serving.track_scoring_rows(clicks, FeatureBuild(spark, data_dir, store_dir), every=every)
+    return serving.track_scoring_rows(clicks, FeatureBuild(spark, data_dir, store_dir, cutoff=cutoff), every=every)
 
 
 def follow_click_scores(
-    spark: SparkSession, data_dir: str, store_dir: str, *, model_name: str = SERVING_MODEL, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str,
+    *,
+    cutoff: int = LABEL_CUTOFF,
+    model_name: str = SERVING_MODEL,
+    every: str | None = None,
 ) -> DataFrame:
     """Score arriving test clicks with a model from the store, and keep one score per instance."""
-    clicks, build = arriving(spark, data_dir, "test_clicks"), FeatureBuild(spark, data_dir, store_dir)
+    clicks, build = arriving(spark, data_dir, "test_clicks"), FeatureBuild(spark, data_dir, store_dir, cutoff=cutoff)
     return serving.track_click_scores(clicks, build, model_name=model_name, every=every)
 
 
