@@ -23,6 +23,11 @@ def is_negative(label: str = "label") -> Column:
     return F.col(label) <= NEGATIVE_AT_MOST
 
 
+def class_of(label: str = "label") -> Column:
+    """1 for a positive, 0 for a negative, and null for a label between the bands."""
+    return F.when(is_positive(label), 1).when(is_negative(label), 0)
+
+
 def is_immature(cutoff: int = LABEL_CUTOFF) -> Column:
     """Whether a click is a negative that is too recent to be final."""
     return (F.col("clickTime") >= cutoff) & (F.col("label") <= 0)

@@ -131,6 +131,13 @@ def test_a_search_skips_folds_without_a_class_and_breaks_ties_downwards(vectors)
     assert result.best_auc == pytest.approx((table[0][2] + table[1][2]) / 2)
 
 
+def test_labels_of_minus_one_are_measured_as_negatives(vectors):
+    signed = vectors.withColumns({"label": F.expr("2 * label - 1"), "fold": F.expr("int(row_id % 2)")})
+    settings = replace(SHORT, loss="logistic", rounds=1)
+    assert grid_search(signed, settings, "leaves", [4]).best_auc > 0.65
+    assert fit_until_stalled([Validation(signed, signed)], settings).curve.first().auc_mean > 0.65
+
+
 def test_gains_add_up_to_the_squared_error_that_full_steps_remove(vectors, store):
     model = fit_trees(vectors, replace(SHORT, rate=1.0))
     model.save(store, "trees")
