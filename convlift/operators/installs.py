@@ -36,7 +36,7 @@ def install_history(snapshot: DataFrame, events: DataFrame, creatives: DataFrame
 
 def skip_unadvertised(installs: DataFrame, creatives: DataFrame) -> DataFrame:
     """Leave out apps that no click can point to, provided that this needs no shuffle of the installs."""
-    advertised = creatives.select("appID")
+    advertised = creatives.select("appID").distinct()
     return installs.join(F.broadcast(advertised), "appID", "left_semi") if fits_broadcast(advertised) else installs
 
 

@@ -50,9 +50,10 @@ def lookup_or_zero(rows: DataFrame, features: DataFrame, keys: Sequence[str]) ->
 
 def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that agree with a row of ``wanted`` in all of its columns: a semi-join that survives hot keys."""
+    wanted = wanted.distinct()
     if fits_broadcast(wanted):
         return rows.join(F.broadcast(wanted), wanted.columns, "left_semi").selectExpr(*_quoted(rows.columns))
-    marked = wanted.distinct().withColumn("_wanted", F.lit(True))
+    marked = wanted.withColumn("_wanted", F.lit(True))
     return lookup(rows, marked, wanted.columns).where("_wanted").drop("_wanted")
 
 

@@ -119,7 +119,7 @@ def history_at(
     """
     counted = history.selectExpr(*keys, "clickTime", "1 AS click_count", "label AS label_sum", "false AS wanted")
     wanted = moments.selectExpr(*keys, "clickTime", "0 AS click_count", "0 AS label_sum", "true AS wanted")
-    series = counted.unionByName(wanted).dropna(subset=list(keys)).groupBy(*keys, "clickTime")
+    series = counted.unionByName(wanted).where(on_calendar()).dropna(subset=list(keys)).groupBy(*keys, "clickTime")
     rollup = series.agg(*(F.sum(name).alias(name) for name in MEASURES.values()), F.max("wanted").alias("wanted"))
     asked_about = rollup.withColumn("asked", F.max("wanted").over(Window.partitionBy(*keys))).where("asked")
     return own_history(asked_about, keys, widths).where("wanted").drop("asked", "wanted", *MEASURES.values())
