@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +14,26 @@ from convlift.runtime import fits_broadcast, shuffle_partitions
 KEY_SAMPLE_SHARE = 0.02
 # No key outside the busiest thousand can hold more than a thousandth of the rows.
 MAX_SALTED_KEYS = 1000
-MAX_SALTS = 4096
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, keys_from: DataFrame | None = None) -> DataFrame:
+# A busy key is cut so finely that a task of average load would hold this many of its pieces.
+PIECES_PER_TASK = 16
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    keys_from: DataFrame | None = None,
+    deal_by: Sequence[str] = (),
+) -> DataFrame:
     """Add the columns of ``table``, which has one row per key, to ``rows``. Null keys never match.
 
     A table within the broadcast threshold is broadcast. Otherwise both sides are shuffled, and the
-    rows of the busiest keys (null included) are dealt out over all tasks, each of which gets its own
-    copy of those keys' table rows.
+    rows of each busy key (null included) are dealt out over as many tasks as its share calls for, each
+    of which gets its own copy of that key's table row. ``deal_by`` names columns that tell a key's rows
+    apart; by default that is ``row_id``, or else the whole row.
 
-    Finding the busiest keys takes a pass over the key columns. In a chain of lookups, give the first
+    Finding the busy keys takes a pass over the key columns. In a chain of lookups, give the first
     frame of the chain as ``keys_from`` so that this pass does not repeat the earlier joins.
     """
     keys = list(keys)
@@ -31,13 +41,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, keys_from:
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, "left").selectExpr(*_quoted(columns))
 
-    table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
-    is_busy = _is_busy_key(rows if keys_from is None else keys_from, keys, min(salts, MAX_SALTED_KEYS))
+    wanted, given = dict(rows.dtypes), dict(table.dtypes)
+    table = table.withColumns({key: F.col(key).cast(wanted[key]) for key in keys if given[key] != wanted[key]})
+    pieces = _pieces_of_key(rows if keys_from is None else keys_from, keys)
     # The salt is a function of the row, so a task that is run again sends each row to the same place.
-    identity = F.xxhash64("row_id") if "row_id" in rows.columns else F.xxhash64(*rows.columns)
-    dealt = rows.withColumn("_salt", F.when(is_busy, F.pmod(identity, F.lit(salts)).cast("int")).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0))))
+    identity = F.xxhash64(*(deal_by or (["row_id"] if "row_id" in rows.columns else rows.columns)))
+    dealt = rows.withColumn("_salt", F.pmod(identity, pieces).cast("int"))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(copied, [*keys, "_salt"], "left").selectExpr(*_quoted(columns))
 
 
@@ -57,11 +67,17 @@ def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return lookup(rows, marked, wanted.columns).where("_wanted").drop("_wanted")
 
 
-def _is_busy_key(rows: DataFrame, keys: Sequence[str], count: int) -> Column:
-    """A test for the ``count`` most frequent keys of ``rows``."""
+def _pieces_of_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many pieces the rows of a key are cut: 1, but for the busy keys."""
     key_hash = F.xxhash64(*keys)
-    seen = rows.select(key_hash.alias("key_hash")).sample(KEY_SAMPLE_SHARE, seed=0).groupBy("key_hash").count()
-    return key_hash.isin([row.key_hash for row in seen.orderBy(F.desc("count")).take(count)])
+    seen = rows.select(key_hash.alias("key_hash")).sample(KEY_SAMPLE_SHARE, seed=0).rollup("key_hash").count()
+    counts = dict(seen.orderBy(F.desc("count"), "key_hash").take(MAX_SALTED_KEYS + 1))
+    piece_size = max(counts.pop(None, 0) / (PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)), 1)
+    busy = {key: ceil(count / piece_size) for key, count in counts.items() if count > piece_size}
+    if not busy:
+        return F.lit(1)
+    pieces = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in busy.items())})")
+    return F.when(key_hash.isin(list(busy)), pieces[key_hash]).otherwise(1)
 
 
 def _quoted(columns: Sequence[str]) -> list[str]:
