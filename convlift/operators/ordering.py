@@ -9,12 +9,14 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from functools import partial
-from itertools import accumulate, groupby
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from convlift.runtime import checkpointed, run_together, small_frame
+from convlift.operators.joins import lookup
+from convlift.runtime import checkpointed, run_together
+from convlift.sources.store import stored
 
 # Each pass of `values_at_ranks` fixes this many more bits of the values it looks for.
 BITS_PER_PASS = 10
@@ -28,21 +30,24 @@ def with_position(
     Rows that tie in ``order`` meet in one task, so end it with a column that tells rows apart. Numbers
     restart in each group of ``by``, which is for a few non-null groups of any size, such as output files.
     """
-    runs = rows.orderBy(*by, *order).withColumn("_run", F.spark_partition_id())
-    return number_runs(runs, ["_run"], name, by).drop("_run")
+    placed, starts = _placed(rows.orderBy(*by, *order).withColumn("_run", F.spark_partition_id()), by, ["_run"])
+    # There is one run per shuffle partition, however many rows they hold.
+    numbered = placed.join(F.broadcast(checkpointed(starts)), [*by, "_run"])
+    return numbered.select(*rows.columns, F.expr("_place + _shift").alias(name))
 
 
-def number_runs(rows: DataFrame, runs: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
+def number_runs(
+    rows: DataFrame, runs: Sequence[str], order: Sequence[str | Column], name: str, by: Sequence[str] = ()
+) -> DataFrame:
     """Number rows in the order in which they lie, from 0 in each group of ``by``.
 
     The ``by`` and ``runs`` columns together name a stretch of rows that one task reads in one go, such
-    as a file block; stretches follow each other in the order of those columns. The rows are checkpointed,
-    so that counting and numbering see the same runs even if executors come and go in between.
+    as a file block; stretches follow each other in ``order``. Their number grows with the data, so their
+    starts are broadcast only while they are few.
     """
-    placed = checkpointed(rows.withColumn("_place", F.monotonically_increasing_id()))
-    sizes = placed.groupBy(*by, *runs).agg(F.min("_place").alias("_first"), F.count("*").alias("_before"))
-    numbered = placed.join(_totals_before(sizes, by, runs, ["_before"]), [*by, *runs])
-    return numbered.select(*rows.columns, F.expr("_before + _place - _first").alias(name))
+    placed, starts = _placed(rows, by, runs, order)
+    numbered = lookup(placed, stored(starts), [*by, *runs], deal_by=["_place"])
+    return numbered.select(*rows.columns, F.expr("_place + _shift").alias(name))
 
 
 def sort_with_position(rows: DataFrame, order: Sequence[Column], name: str = "sort_position") -> DataFrame:
@@ -67,7 +72,8 @@ def with_running_totals(rows: DataFrame, order: str, totals: Mapping[str, str],
     run_totals = runs.groupBy(*by, "_run").agg(*(F.sum(column).alias(total) for total, column in totals.items()))
     so_far = Window.partitionBy(*by, "_run").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     running = [(F.col(total) + F.sum(column).over(so_far)).alias(total) for total, column in totals.items()]
-    carried = runs.join(_totals_before(run_totals, by, ["_run"], list(totals)), [*by, "_run"])
+    before = run_totals.withColumns({total: _sum_before(total, by, ["_run"]) for total in totals})
+    carried = runs.join(F.broadcast(checkpointed(before)), [*by, "_run"])
     return carried.select(*rows.columns, *running)
 
 
@@ -102,16 +108,21 @@ def _narrow(search: tuple[int, int, int], counts: Sequence[tuple[int, int]], shi
     return buckets[found] << shift, ((buckets[found] + 1) << shift) - 1, rank - starts[found]
 
 
-def _totals_before(run_totals: DataFrame, by: Sequence[str], runs: Sequence[str], sums: Sequence[str]) -> DataFrame:
-    """Replace each run's ``sums`` by those of all earlier runs of its group.
+def _placed(
+    rows: DataFrame, by: Sequence[str], runs: Sequence[str], order: Sequence[str | Column] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with a ``_place`` that counts up within each run, and each run's ``_shift`` from place to number.
 
-    The table has one row per task, however many rows the tasks hold, so it is safe to broadcast.
+    The rows are checkpointed, so that counting and numbering see the same runs even if executors come
+    and go in between.
     """
-    ordered = sorted(run_totals.collect(), key=lambda run: [run[column] for column in (*by, *runs)])
-    shifted = []
-    for _, group in groupby(ordered, key=lambda run: [run[column] for column in by]):
-        before = dict.fromkeys(sums, 0)
-        for run in group:
-            shifted.append(list({**run.asDict(), **before}.values()))
-            before = {column: total + run[column] for column, total in before.items()}
-    return F.broadcast(small_frame(run_totals.sparkSession, shifted, run_totals.schema))
+    placed = checkpointed(rows.withColumn("_place", F.monotonically_increasing_id()))
+    sizes = placed.groupBy(*by, *runs).agg(F.min("_place").alias("_first"), F.count("*").alias("_size"))
+    shift = _sum_before("_size", by, [*order, *runs]) - F.col("_first")
+    return placed, sizes.select(*by, *runs, shift.alias("_shift"))
+
+
+def _sum_before(column: str, by: Sequence[str], order: Sequence[str | Column]) -> Column:
+    """In a table with one row per run: the sum of a column over all earlier runs of the group."""
+    earlier = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(column).over(earlier), F.lit(0))

@@ -113,3 +113,8 @@ class Store:
             raise FileNotFoundError(self.path(name))
         with closing(self._files.open(self._hadoop_path(self.path(name)))) as stream:
             return bytes(stream.readAllBytes()).decode()
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Compute a frame once into a scratch table. Unlike a checkpoint, it is read by column and its size is known."""
+    return Store(frame.sparkSession).write_table("table", frame)

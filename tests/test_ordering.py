@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from convlift.operators import ordering
 from convlift.runtime import small_frame
-from tests.support import largest_task_share, rows_of
+from convlift.sources.text_files import in_file_order, scan_lines
+from tests.support import largest_task_share, plan_of, rows_of
 
 
 def test_positions_are_consecutive_across_tasks_and_restart_per_group(spark, as_if_large):
@@ -53,3 +54,12 @@ def test_values_at_ranks_span_the_whole_integer_range(spark):
 def test_a_rank_past_the_end_is_refused(spark):
     with pytest.raises(IndexError):
         ordering.values_at_ranks(spark.range(3), "id", [3])
+
+
+def test_parts_follow_each_other_by_number(spark, as_if_large, tmp_path):
+    parts = ["part-00007", "part-10001", "part-99999", "part-100000"]
+    for part in parts:
+        (tmp_path / f"{part}-c000.txt").write_text(f"{part}\n{part}\n")
+    numbered = in_file_order(scan_lines(spark, str(tmp_path)))
+    assert "Broadcast" not in plan_of(numbered)
+    assert rows_of(numbered, "line_no", "line") == [(line_no, parts[line_no // 2]) for line_no in range(8)]
