@@ -17,8 +17,8 @@ from convlift.llm.text import ascii_lower, word_count, words_of
 from convlift.operators.joins import lookup
 from convlift.sources.store import stored
 
-# The ASCII characters that are neither letters nor digits.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# The ASCII characters that are neither letters nor digits. Java tests a list of them faster than their ranges.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{SEPARATORS}]+"
 
 
