@@ -125,7 +125,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str, *, window_words: int =
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the quality rules, against language references learned from the corpus itself."""
     documents, rules = _documents(spark, data_dir), QualityRules()
-    return rules.judge(documents, rules.fit_references(documents)).select("doc_id", *COUNTS, *VERDICT)
+    measured = stored(rules.measure(documents, rules.common_words(documents)).drop("text"))
+    return rules.judge(measured, rules.fit_references(measured)).select("doc_id", *COUNTS, *VERDICT)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

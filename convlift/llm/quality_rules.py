@@ -2,12 +2,16 @@
 
 Prose in one language has a typical mix of character classes and of its most common words. Menus, shouting,
 symbol noise and stuffed keywords do not. Each document's two histograms are compared with its language's
-reference by Jensen-Shannon distance. Texts are never shuffled while the references fit a broadcast.
+reference by Jensen-Shannon distance.
+
+Only `QualityRules.common_words` and `QualityRules.measure` read texts, and neither shuffles them. References
+and verdicts need the measures alone, so a corpus that is its own reference is measured once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,12 +31,11 @@ VERDICT = ("base_failed", "kept", "character_distance", "word_distance")
 class References:
     """Typical histograms.
 
-    ``languages`` has a ``language``, the hashes of its ``common_words``, its ``word_shares`` (those words, then
-    all others) and its ``character_shares``. ``any_language`` has the character shares for all other documents.
+    ``languages`` has a ``language``, its ``word_shares`` and its ``character_shares``. ``any_language`` has the
+    character shares for all other documents.
     """
 
     languages: DataFrame
-    common_words: int
     any_language: list[float | None]
 
 
@@ -49,6 +52,7 @@ class QualityRules:
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
+    word_bins: int = 16
     max_character_distance: float = 0.17
     min_characters_for_distance: int = 100
     max_word_distance: float = 0.25
@@ -58,86 +62,97 @@ class QualityRules:
     language_column: str = "lang"
     text_column: str = "text"
 
-    def fit_references(
-        self, documents: DataFrame, *, common_words: int = 16, min_words: int = 200, min_documents: int = 5
-    ) -> References:
-        """Learn each language's most common words, and the median share of each bin in its long documents.
+    def common_words(self, documents: DataFrame) -> DataFrame:
+        """Each ``language`` with the hashes of its ``word_bins`` most frequent words. Null is no language."""
+        words = documents.select(self._language(), F.explode(words_of(self.text_column))).toDF("language", "word")
+        counts = words.where("language != ''").groupBy("language", F.xxhash64("word").alias("hash")).count()
+        # Spark takes each task's top words before it shuffles them, so no task sees a whole vocabulary.
+        rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "hash"))
+        top = counts.withColumn("rank", rank).where(F.col("rank") <= self.word_bins).groupBy("language")
+        return stored(top.agg(F.sort_array(F.collect_list("hash")).alias("common_words")))
+
+    def measure(self, documents: DataFrame, common_words: DataFrame) -> DataFrame:
+        """Add the `COUNTS`, ``n_characters``, and the shares in ``character_histogram`` and ``word_histogram``.
 
-        Medians need no labels: junk or copies cannot move them far while they are under half of a language.
-        A language needs ``min_documents`` texts of ``min_words`` words. Null is no language and has no words.
+        The latter has a bin for each common word and one for all others, and is null in a language without any.
         """
-        rows = self._rows(documents)
         text = or_empty(own_column(documents, self.text_column))
-        words = rows.where("language != ''").select("language", F.explode(words_of(text)).alias("word"))
-        counts = words.groupBy("language", F.xxhash64("word").alias("hash")).count()
-        # Spark takes each task's top words before it shuffles them, so no task sees a whole vocabulary.
-        rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "hash"))
-        top = counts.withColumn("rank", rank).where(F.col("rank") <= common_words).groupBy("language")
-        vocabularies = stored(top.agg(F.sort_array(F.collect_list("hash")).alias("common_words")))
+        hashed = computed_once(
+            self._by_language(documents, common_words).withColumn("words", words_of(text)),
+            hashes=F.transform("words", lambda word: F.xxhash64(word)),
+            word_chars=F.length(F.concat_ws("", "words")).cast("bigint"),
+        )
+        count = F.size("hashes")
+        without = [F.array_size(F.array_remove("hashes", F.get("common_words", at))) for at in range(self.word_bins)]
+        word_counts = F.concat("common_counts", F.array(count - text_counts.total(F.col("common_counts"))))
+        counted = computed_once(
+            hashed.withColumn("common_counts", F.array(*(count - F.coalesce(rest, count) for rest in without))),
+            n_words=count.cast("bigint"),
+            n_characters=F.length(text),
+            n_dup_lines=text_counts.duplicate_lines(text),
+            n_repeat_words=text_counts.repeated_words(F.col("hashes"), self.repeat_window),
+            character_counts=text_counts.character_counts(text, F.col("word_chars")),
+            word_histogram=F.when(F.isnotnull("common_words"), as_shares(word_counts)),
+        )
+        by_class = F.col("character_counts")
+        counted = counted.withColumn("n_symbols", by_class[CHARACTER_CLASSES.index("symbol")])
+        return restored(
+            counted, documents, *COUNTS, "n_characters", "word_histogram", character_histogram=as_shares(by_class)
+        )
+
+    def fit_references(self, measured: DataFrame, *, min_words: int = 200, min_documents: int = 5) -> References:
+        """The median share of each bin, in each language that has ``min_documents`` texts of ``min_words`` words.
+
+        Medians need no labels: junk or copies cannot move them far while they are under half of a language.
+        """
 
         def medians(histogram: str, bins: int) -> Column:
             # Shares are rounded, which bounds the distinct values that an exact median has to hold.
             return as_shares(F.array(*(F.median(F.round(F.col(histogram)[place], 4)) for place in range(bins))))
 
-        measured = _with_histograms(lookup(rows, vocabularies, ["language"], deal_by=["id"]), text, common_words)
-        typical = measured.where(F.col("n_words") >= min_words).groupBy("language", "common_words").agg(
-            medians("word_histogram", common_words + 1).alias("word_shares"),
+        long_texts = measured.where(F.col("n_words") >= min_words).groupBy(self._language().alias("language"))
+        typical = long_texts.agg(
+            medians("word_histogram", self.word_bins + 1).alias("word_shares"),
             medians("character_histogram", len(CHARACTER_CLASSES)).alias("character_shares"),
             F.count("*").alias("documents"),
         )
         languages = stored(typical.where(F.col("documents") >= min_documents))
         weighted = [F.sum(F.col("character_shares")[at] * F.col("documents")) for at in range(len(CHARACTER_CLASSES))]
-        return References(languages, common_words, languages.agg(as_shares(F.array(*weighted))).first()[0])
+        return References(languages, languages.agg(as_shares(F.array(*weighted))).first()[0])
 
-    def judge(self, documents: DataFrame, references: References) -> DataFrame:
-        """Add the `COUNTS` and the `VERDICT` of every row.
+    def judge(self, measured: DataFrame, references: References) -> DataFrame:
+        """Add the `VERDICT` to rows that were measured with the same common words as the references.
 
         A null text has no words and fails the base rules. A document whose language is null or has no reference
         is compared by characters only, and without any reference the base rules decide alone.
         """
-        text = or_empty(own_column(documents, self.text_column))
-        rows = lookup(self._rows(documents), references.languages, ["language"], deal_by=["id"])
-        characters, words = F.col("n_characters"), F.col("n_words")
+        measure = partial(own_column, measured)
+        characters, words = measure("n_characters"), measure("n_words")
         character_shares = F.coalesce("character_shares", literal(references.any_language, "array<double>"))
-        by_characters = jensen_shannon_distance(F.col("character_histogram"), character_shares)
-        by_words = jensen_shannon_distance(F.col("word_histogram"), F.col("word_shares"))
-        measured = computed_once(
-            _with_histograms(rows, text, references.common_words),
-            n_symbols=F.col("character_counts")[CHARACTER_CLASSES.index("symbol")],
-            n_dup_lines=text_counts.duplicate_lines(text),
-            n_repeat_words=text_counts.repeated_words(F.col("hashes"), self.repeat_window),
+        by_characters = jensen_shannon_distance(measure("character_histogram"), character_shares)
+        by_words = jensen_shannon_distance(measure("word_histogram"), F.col("word_shares"))
+        compared = computed_once(
+            self._by_language(measured, references.languages),
             character_distance=F.when(characters >= self.min_characters_for_distance, by_characters),
-            word_distance=F.when((words >= self.min_words_for_distance) & F.isnotnull("common_words"), by_words),
+            word_distance=F.when(words >= self.min_words_for_distance, by_words),
         )
 
         def diverges(distance: str, limit: float, bins: int, length: Column) -> Column:
             allowed = limit**2 + F.try_divide(F.lit(self.noise_allowance * bins), length)
             return F.coalesce(F.col(distance) ** 2 > allowed, F.lit(False))
 
-        base_failed = (words < self.min_words) | (100 * F.col("n_repeat_words") > self.max_repeat_percent * words)
+        failed = (words < self.min_words) | (100 * measure("n_repeat_words") > self.max_repeat_percent * words)
         odd_characters = diverges("character_distance", self.max_character_distance, len(CHARACTER_CLASSES), characters)
-        odd_words = diverges("word_distance", self.max_word_distance, references.common_words + 1, words)
-        judged = measured.withColumns({"base_failed": base_failed, "kept": ~(base_failed | odd_characters | odd_words)})
-        return restored(judged, documents, *COUNTS, *VERDICT)
-
-    def _rows(self, documents: DataFrame) -> DataFrame:
-        return set_aside(documents, id=self.id_column, language=or_empty(self.language_column))
-
-
-def _with_histograms(rows: DataFrame, text: Column, common_words: int) -> DataFrame:
-    """Add a text's word ``hashes``, its lengths, its ``character_counts``, and both histograms as shares."""
-    hashed = computed_once(
-        rows.withColumn("words", words_of(text)),
-        hashes=F.transform("words", lambda word: F.xxhash64(word)),
-        word_chars=F.length(F.concat_ws("", "words")).cast("bigint"),
-    )
-    count = F.size("hashes")
-    without = [F.array_size(F.array_remove("hashes", F.get("common_words", place))) for place in range(common_words)]
-    counted = computed_once(
-        hashed.withColumn("common_counts", F.array(*(count - F.coalesce(rest, count) for rest in without))),
-        n_words=count.cast("bigint"),
-        n_characters=F.length(text),
-        character_counts=text_counts.character_counts(text, F.col("word_chars")),
-        word_histogram=as_shares(F.concat("common_counts", F.array(count - text_counts.total(F.col("common_counts"))))),
-    )
-    return counted.withColumn("character_histogram", as_shares(F.col("character_counts")))
+        odd_words = diverges("word_distance", self.max_word_distance, self.word_bins + 1, words)
+        return restored(
+            compared.withColumns({"base_failed": failed, "kept": ~(failed | odd_characters | odd_words)}),
+            measured,
+            *VERDICT,
+        )
+
+    def _language(self) -> Column:
+        return or_empty(self.language_column)
+
+    def _by_language(self, documents: DataFrame, table: DataFrame) -> DataFrame:
+        rows = set_aside(documents, id=self.id_column, language=self._language())
+        return lookup(rows, table, ["language"], deal_by=["id"])

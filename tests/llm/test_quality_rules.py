@@ -32,17 +32,20 @@ def plain_counts(text):
 
 
 @pytest.fixture(scope="module")
-def references(spark):
-    """Learned from a corpus of which a third is one piece of made-up spam."""
+def judge(spark):
+    """Judges by references from a corpus of which a third is one piece of made-up spam."""
     rows = [(seed, prose(seed, 400, language), language) for seed in range(40) for language in ("en", "de")]
-    return QualityRules().fit_references(documents(spark, rows + [(0, "BUY NOW $$$ " * 200)] * 20))
+    rules, corpus = QualityRules(), documents(spark, rows + [(0, "BUY NOW $$$ " * 200)] * 20)
+    words = rules.common_words(corpus)
+    references = rules.fit_references(rules.measure(corpus, words))
+    return lambda docs: rules.judge(rules.measure(docs, words), references)
 
 
-def test_the_counts_equal_brute_force(spark, as_if_large, references):
+def test_the_counts_equal_brute_force(spark, as_if_large, judge):
     chance = random.Random(0)
     noise = ["".join(chance.choices(["a ", "b ", "a\n", "<|>\r\n"], [9, 5, 2, 1], k=size)) for size in range(120)]
     rows = [*enumerate(noise), (200, prose(1, 500) * 200), *odd_documents()]
-    judged = QualityRules().judge(with_clashing_columns(documents(spark, rows), "kept", "n_words"), references).collect()
+    judged = judge(with_clashing_columns(documents(spark, rows), "kept", "n_words")).collect()
     assert len(judged) == len(rows)
     for row in judged:
         assert tuple(row[name] for name in (*COUNTS, "base_failed")) == plain_counts(row.text)
@@ -50,7 +53,7 @@ def test_the_counts_equal_brute_force(spark, as_if_large, references):
     assert_clashing_columns_survive(judged[0])
 
 
-def test_divergent_texts_go_and_short_ones_are_spared(spark, references):
+def test_divergent_texts_go_and_short_ones_are_spared(spark, judge):
     words = prose(100, 400).split()
     cases = [
         (prose(100, 400), "en", True),
@@ -64,7 +67,7 @@ def test_divergent_texts_go_and_short_ones_are_spared(spark, references):
         (" ".join(words).upper(), None, False),
         (" ".join(f"{word} {place}" for place, word in enumerate(words)), "xx", False),
     ]
-    judged = QualityRules().judge(documents(spark, [(place, *case[:2]) for place, case in enumerate(cases)]), references)
+    judged = judge(documents(spark, [(place, *case[:2]) for place, case in enumerate(cases)]))
     assert rows_of(judged, "doc_id", "base_failed", "kept") == [(at, False, case[2]) for at, case in enumerate(cases)]
     plan = plan_of(judged.where("kept"))
     assert "Python" not in plan and "hashpartitioning" not in plan and plan.count("regexp_extract_all") == 1
