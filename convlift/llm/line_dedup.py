@@ -30,7 +30,7 @@ def remove_repeated_lines(
     both id and text are one document and do not erase each other.
 
     Only hashes are shuffled to find the repeats: first occurrences are a minimum that tasks start on their own
-    rows, and very common windows are salted in the lookup. Texts move once, if the spans are too many to broadcast.
+    rows, and very common windows are salted in the lookup. Texts are shuffled once and never sorted.
     """
     if window_lines < 1:
         raise ValueError("A window needs at least one line.")
@@ -47,7 +47,9 @@ def remove_repeated_lines(
     spans = F.col("spans")
     rewritten = F.when(spans.isNull(), text).otherwise(F.array_join(without_spans(lines_of(text), spans), "\n"))
     removed = {"removed_spans": or_no_spans(spans), "n_removed_lines": covered(or_no_spans(spans))}
-    return restored(rows.join(stored(cuts), "document", "left"), documents, **{text_column: rewritten}, **removed)
+    # The cuts grow with the corpus, so they are not broadcast. A task's share of them is small enough to hash.
+    with_cuts = rows.join(stored(cuts).hint("shuffle_hash"), "document", "left")
+    return restored(with_cuts, documents, **{text_column: rewritten}, **removed)
 
 
 def _windows(text: Column, window_lines: int) -> Column:
