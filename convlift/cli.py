@@ -8,6 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, replace
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,11 +46,11 @@ JOB_MODULES = (
 )
 
 
-def available_jobs() -> dict[str, Job]:
+def available_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """Every public function of ``(spark, data_dir, ...)`` in the job modules that returns a table."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -69,9 +70,9 @@ def job_arguments(job: Job, options: Mapping[str, object]) -> dict[str, object]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job, and write its result or show the first rows."""
-    jobs = available_jobs()
+    jobs = available_jobs(modules)
     parser = _parser(jobs)
     given = parser.parse_args(argv)
     job, options = jobs[given.job], dict(given.set)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # The packed times that windows are defined on. Anything else comes from a bad clock.
 FIRST_TIME = 1
 LAST_TIME = 312399
+PACKED_DAY = 10000
 
 MINUTES_PER_HOUR = 60
 MINUTES_PER_DAY = 1440
@@ -20,7 +21,7 @@ def on_calendar(time: str = "clickTime") -> Column:
 
 def day_of(time: str = "clickTime") -> Column:
     """The ``DD`` part, rounded down."""
-    return F.floor(F.col(time) / 10000).cast("int")
+    return F.floor(F.col(time) / PACKED_DAY).cast("int")
 
 
 def hour_of(time: str = "clickTime") -> Column:

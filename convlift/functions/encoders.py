@@ -95,6 +95,17 @@ class Raw(Encoder):
         return {self.prefix: self.feature()}
 
 
+class Stated(Raw):
+    """A single feature given by its SQL expression, as a saved model's card holds it."""
+
+    def __init__(self, name: str, expression: str):
+        super().__init__(name)
+        self.expression = expression
+
+    def feature(self, suffix: int = 0) -> str:
+        return self.expression
+
+
 def zero_if_missing(column: str) -> str:
     """The SQL expression of a column as a double, with 0 for null and NaN."""
     return f"nanvl(coalesce(double(`{column}`), 0d), 0d)"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import zip_longest
 from typing import Self
@@ -23,6 +23,8 @@ from convlift.sources.store import Store
 # Bounds on the feature values per task. Below the first, starting a task costs more than its work.
 MIN_VALUES_PER_TASK = 1_000_000
 MAX_VALUES_PER_TASK = 32_000_000
+# Between the bounds, the fits that run side by side share this many tasks.
+SHARED_TASKS = 8
 
 LEARNERS = {learner.__name__: learner for learner in (GBTRegressionModel, GBTClassificationModel, PipelineModel)}
 
@@ -31,11 +33,12 @@ def prepare_for_fitting(vectors: DataFrame, concurrent_fits: int = 1) -> DataFra
     """Lay rows out for a learner that will pass over them many times, and checkpoint them.
 
     Rows are placed and ordered by hashes of ``row_id``. So every task holds an even, shuffled share of
-    every split and fold, and seeded sampling gives the same model however the input was stored.
+    every split and fold. MLlib samples per task, so their number follows from the data alone: a seed then
+    gives the same model however the input was stored and however many cores there are.
     """
     values = vectors.count() * len(feature_names(vectors))
-    cores = math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / concurrent_fits)
-    tasks = max(math.ceil(values / MAX_VALUES_PER_TASK), min(cores, math.ceil(values / MIN_VALUES_PER_TASK)), 1)
+    share = math.ceil(SHARED_TASKS / concurrent_fits)
+    tasks = max(math.ceil(values / MAX_VALUES_PER_TASK), min(share, math.ceil(values / MIN_VALUES_PER_TASK)), 1)
     return checkpointed(vectors.repartition(tasks, "row_id").sortWithinPartitions(F.xxhash64("row_id"), "row_id"))
 
 
@@ -72,27 +75,39 @@ class ConversionModel:
             prob = self.baseline + F.col("prediction")
         return predicted.select(*vectors.drop("features").columns, prob.alias("prob"))
 
-    def save(self, store: Store, name: str) -> None:
-        """Keep the model under ``models/<name>``, in place of an older one."""
-        self.learner.write().overwrite().save(learner_path(store, name))
-        identity = {"learner": type(self.learner).__name__, "uid": self.learner.uid}
-        store.write_json(card_name(name), {**identity, "feature_names": self.feature_names, "baseline": self.baseline})
+    def save(self, store: Store, name: str, **origin: object) -> None:
+        """Keep the model as the new version of ``models/<name>``. Its card also tells its ``origin``."""
+        folder = next_version(store, name)
+        self.learner.save(store.path(f"{folder}/learner"))
+        card = {"learner": type(self.learner).__name__, "feature_names": self.feature_names, "baseline": self.baseline}
+        publish(store, folder, {**origin, **card})
 
     @classmethod
     def load(cls, store: Store, name: str) -> Self:
-        """Read a saved model. One whose saving was interrupted is refused."""
-        card = store.read_json(card_name(name))
-        learner = LEARNERS[card["learner"]].load(learner_path(store, name))
-        if learner.uid != card["uid"]:
-            raise ValueError(f"The model {name} was not saved completely: its feature names belong to another fit.")
+        """Read the current version of a saved model."""
+        folder, card = current_version(store, name)
+        learner = LEARNERS[card["learner"]].load(store.path(f"{folder}/learner"))
         return cls(learner, card["feature_names"], card["baseline"])
 
 
-def card_name(name: str) -> str:
-    """The document that tells a saved model's kind and feature names."""
-    return f"models/{name}/card"
+def next_version(store: Store, name: str) -> str:
+    """A new folder for a model. The current version stays whole, and is served until this one is published."""
+    return f"models/{name}/{max(_versions(store, name), default=0) + 1}"
 
 
-def learner_path(store: Store, name: str) -> str:
-    """Where a saved model's MLlib files lie."""
-    return store.path(f"models/{name}/learner")
+def publish(store: Store, folder: str, card: Mapping[str, object]) -> None:
+    """Write the card that tells a version's kind and feature names, and make that version the current one."""
+    store.write_json(f"{folder}/card", card)
+    store.mark_finished(folder)
+
+
+def current_version(store: Store, name: str) -> tuple[str, dict]:
+    """The folder and the card of the latest version whose saving ran to its end."""
+    for version in sorted(_versions(store, name), reverse=True):
+        if store.is_finished(folder := f"models/{name}/{version}"):
+            return folder, store.read_json(f"{folder}/card")
+    raise FileNotFoundError(f"There is no saved model in {store.path(f'models/{name}')}.")
+
+
+def _versions(store: Store, name: str) -> list[int]:
+    return [int(child) for child in store.children(f"models/{name}") if child.isdigit()]

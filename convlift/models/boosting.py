@@ -21,10 +21,6 @@ from convlift.models.base import ConversionModel, require_features, without_name
 from convlift.operators.sampling import DEFAULT_SEED, ClassCounts, with_class_weights
 from convlift.operators.vectors import feature_names
 
-# A tree that splits until every leaf nears a minimum size ends up with leaves whose mean size is that
-# minimum divided by this factor.
-SMALLEST_TO_MEAN_LEAF = 0.6
-
 # A split that gains less than this only separates rounding errors.
 ROUNDING_NOISE = 1e-15
 
@@ -33,9 +29,10 @@ ROUNDING_NOISE = 1e-15
 class BoostingSettings:
     """How to boost.
 
-    ``leaves`` is the rough mean size of a tree. ``max_depth`` lets a tree of that size grow deeper than a
-    balanced one. With a ``patience``, ``rounds`` is only the limit, and boosting stops after that many
-    rounds without gain. ``balanced`` weights the positives to count as much as the negatives.
+    MLlib cannot cap the number of leaves, so ``leaves`` sets the depth, unless ``max_depth`` does. Deeper trees
+    are kept small by ``min_gain``: the variance of the loss's gradient that a split must remove per row of its
+    node. With a ``patience``, ``rounds`` is only the limit, and boosting stops after that many rounds without
+    gain. ``balanced`` weights the positives to count as much as the negatives.
     """
 
     loss: Literal["squared", "logistic"] = "squared"
@@ -47,6 +44,7 @@ class BoostingSettings:
     row_share: float = 1.0
     feature_share: float = 1.0
     min_leaf_rows: int = 20
+    min_gain: float = ROUNDING_NOISE
     balanced: bool = False
     seed: int = DEFAULT_SEED
 
@@ -61,23 +59,16 @@ class BoostingSettings:
         """The depth limit: ``max_depth``, or else that of a balanced tree with ``leaves`` leaves."""
         return self.max_depth or math.ceil(math.log2(self.leaves))
 
-    @property
-    def min_leaf_share(self) -> float:
-        """The smallest share of the rows that a leaf may hold.
-
-        MLlib cannot cap the number of leaves. The more room the depth limit leaves beyond ``leaves``,
-        the more this floor takes over in keeping the tree at about that size.
-        """
-        spare_room = max(0.0, 1 - self.leaves / 2**self.depth)
-        return SMALLEST_TO_MEAN_LEAF / self.leaves * spare_room**2
+    def effective(self) -> BoostingSettings:
+        """These settings in a form that is equal for all that give the same learner."""
+        return replace(self, leaves=2**self.depth, max_depth=self.depth)
 
     def estimator(self) -> GBTRegressor | GBTClassifier:
         """The MLlib learner for these settings."""
         learner = {"squared": GBTRegressor, "logistic": GBTClassifier}[self.loss](
             maxDepth=self.depth,
-            minWeightFractionPerNode=self.min_leaf_share,
             minInstancesPerNode=self.min_leaf_rows,
-            minInfoGain=ROUNDING_NOISE,
+            minInfoGain=self.min_gain,
             maxIter=self.rounds,
             # MLlib fits each tree to twice the residual, so half the step gives the stated rate.
             stepSize=self.rate / 2,
@@ -92,7 +83,7 @@ class BoostingSettings:
 # Trees of 16, 31 and 50 leaves are grown to depths 4, 5 and 6.
 TUNED = BoostingSettings(leaves=50, rounds=500, patience=10)
 ROUTINE = BoostingSettings(leaves=50, rounds=63)
-DEPTH_SEARCH = BoostingSettings(leaves=50, rounds=140, row_share=0.8, feature_share=0.8)
+GRID_SEARCH = BoostingSettings(leaves=50, rounds=140, row_share=0.8, feature_share=0.8, min_gain=1e-4)
 EARLY_STOPPED = BoostingSettings(leaves=31, rounds=400, patience=5, row_share=0.8, feature_share=0.9)
 LOGISTIC = BoostingSettings("logistic", leaves=16, rate=0.05, rounds=283, feature_share=0.8, balanced=True)
 QUICK_LOGISTIC = BoostingSettings("logistic", leaves=16, rate=0.3, rounds=20, balanced=True)
@@ -126,12 +117,8 @@ class BoostedTrees(ConversionModel):
         weights[0] = 1.0 - (1.0 - self.rate) ** rounds
         return replace(self, learner=type(self.learner)(ensemble(whole.uid(), trees, weights, whole.numFeatures())))
 
-    def score_each_round(self, vectors: DataFrame, keep: Sequence[str], decimals: int | None = None) -> DataFrame:
-        """The ``keep`` columns with ``round_no`` and the ``prob`` after that round, from one pass over the rows.
-
-        ``decimals`` rounds the trees' summed output. That bounds the number of distinct scores per round,
-        and with it the shuffle of a later ranking measure.
-        """
+    def score_each_round(self, vectors: DataFrame, keep: Sequence[str], from_round: int = 1) -> DataFrame:
+        """The ``keep`` columns with ``round_no`` and the ``prob`` after that round, from one pass over the rows."""
         require_features(vectors, self.feature_names)
         outputs, held_back = self._leaf_outputs(), (1 - self.rate) ** np.arange(1, self.rounds + 1)
 
@@ -140,16 +127,15 @@ class BoostedTrees(ConversionModel):
             trees = len(outputs)
             reached = leaves.flatten().to_numpy().astype(np.intp).reshape(-1, trees)
             steps = outputs[np.arange(trees), reached]
-            sums = (steps.cumsum(axis=1) - steps[:, :1] * held_back).ravel()
-            starts = np.arange(0, len(sums) + 1, trees, dtype=np.int32)
-            return pa.ListArray.from_arrays(starts, sums if decimals is None else sums.round(decimals))
+            sums = (steps.cumsum(axis=1) - steps[:, :1] * held_back)[:, from_round - 1 :]
+            return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, sums.shape[1], dtype=np.int32), sums.ravel())
 
         located = self.learner.transform(without_names(vectors), {self.learner.leafCol: "leaves"})
         running = running_output(vector_to_array(F.col("leaves"), "float32"))
         staged = located.select(*keep, F.posexplode_outer(running).alias("tree", "output"))
         is_regression = isinstance(self.learner, GBTRegressionModel)
         prob = self.baseline + F.col("output") if is_regression else 1 / (1 + F.exp(-2 * F.col("output")))
-        return staged.select(*keep, (F.col("tree") + 1).alias("round_no"), prob.alias("prob"))
+        return staged.select(*keep, (F.col("tree") + from_round).alias("round_no"), prob.alias("prob"))
 
     def _leaf_outputs(self) -> np.ndarray:
         """What each leaf adds once it is phased in, by tree and MLlib's leaf index, which runs left to right."""

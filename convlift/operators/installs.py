@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from convlift.functions.encoders import indicator
-from convlift.runtime import fits_broadcast
+from convlift.operators.joins import keep_matching
 
 PAIR = ["userID", "appID"]
 
@@ -35,9 +35,8 @@ def install_history(snapshot: DataFrame, events: DataFrame, creatives: DataFrame
 
 
 def skip_unadvertised(installs: DataFrame, creatives: DataFrame) -> DataFrame:
-    """Leave out apps that no click can point to, provided that this needs no shuffle of the installs."""
-    advertised = creatives.select("appID").distinct()
-    return installs.join(F.broadcast(advertised), "appID", "left_semi") if fits_broadcast(advertised) else installs
+    """Leave out apps that no click can point to."""
+    return keep_matching(installs, creatives.select("appID"))
 
 
 def installed_flag(*, strict: bool = False) -> Column:

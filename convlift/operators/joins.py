@@ -67,6 +67,15 @@ def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return lookup(rows, marked, wanted.columns).where("_wanted").drop("_wanted")
 
 
+def drop_matching(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that `keep_matching` would not keep: an anti-join that survives hot keys. Nulls remove nothing."""
+    unwanted = unwanted.distinct()
+    if fits_broadcast(unwanted):
+        return rows.join(F.broadcast(unwanted), unwanted.columns, "left_anti").selectExpr(*_quoted(rows.columns))
+    marked = unwanted.withColumn("_unwanted", F.lit(True))
+    return lookup(rows, marked, unwanted.columns).where("_unwanted IS NULL").drop("_unwanted")
+
+
 def _pieces_of_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Into how many pieces the rows of a key are cut: 1, but for the busy keys."""
     key_hash = F.xxhash64(*keys)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convlift.functions.encoders import Bits, Encoder, Numbered, OneHot, Raw
-from convlift.operators.windows import MEASURES, PACKED_WIDTHS
+from convlift.operators.windows import MEASURES, MINUTE_WIDTHS, PACKED_WIDTHS, history_names
 
 # The largest value that the platform declares for each id and code.
 DECLARED_MAXIMA = {
@@ -36,12 +36,6 @@ DECLARED_MAXIMA = {
     "telecomsOperator": 3,
 }
 
-# What the names of the standard layout's window features carry between measure and width.
-WINDOW_TAG = "_user_slide"
-
-# A column with more codes than this is an id and needs `Bits` or a sparse block instead.
-MAX_CODES = 10_000
-
 
 class Layout:
     """An ordered set of encoders. Vector order is the code-point order of the names, but for ``last``."""
@@ -102,10 +96,8 @@ def encoded_columns(encoders: Iterable[Encoder], only_with: str | None = None) -
 
 
 def observed_codes(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[int]]:
-    """The distinct non-null codes of each column, in one pass. Fails if there are too many to encode."""
-    pairs = rows.unpivot([], list(columns), "column", "code").dropna().distinct().take(MAX_CODES + 1)
-    if len(pairs) > MAX_CODES:
-        raise ValueError(f"{', '.join(columns)} hold more than {MAX_CODES} codes, too many for one-hot features.")
+    """The distinct non-null codes of each column, in one pass. Each will name a feature, so all are collected."""
+    pairs = rows.unpivot([], list(columns), "column", "code").dropna().distinct().collect()
     return {column: sorted(code for name, code in pairs if name == column) for column in columns}
 
 
@@ -161,10 +153,21 @@ DIMENSION_ENCODERS = {"user_profiles": USER, "ad_creatives": CREATIVE, "ad_posit
 STATIC = Layout("static", _by_name([AGE, *USER, *CREATIVE, *POSITION, *APP, *CONTEXT]))
 
 
-def standard_layout(window_count: int = len(PACKED_WIDTHS)) -> Layout:
-    """The static features, the install flag and two traffic ratios per window: 156 features by default."""
-    windows = [Numbered(f"ratio_{word}{WINDOW_TAG}", window_count) for word in MEASURES]
-    return Layout("standard", _by_name([*STATIC.encoders, INSTALLED, *windows]))
+def window_tag(entity: str) -> str:
+    """What the names of an entity's traffic ratios carry between measure and width."""
+    return f"_{entity}_slide"
+
+
+def standard_layout(
+    window_count: int = len(PACKED_WIDTHS),
+    ratios: Sequence[str] = ("user",),
+    histories: Sequence[str] = (),
+    history_widths: Sequence[int] = MINUTE_WIDTHS,
+) -> Layout:
+    """The static features, the install flag, and some entities' traffic ratios and own history: 156 by default."""
+    windows = [Numbered(f"ratio_{word}{window_tag(entity)}", window_count) for entity in ratios for word in MEASURES]
+    history = [Raw(f"{entity}_{name}") for entity in histories for name in history_names(history_widths)]
+    return Layout("standard", _by_name([*STATIC.encoders, INSTALLED, *windows, *history]))
 
 
 # 205 features: age by the year, the app category as bits, and no windows.

@@ -5,10 +5,11 @@
     lookup tables -> one row per key ---------------+
     click logs ----> usable clicks with their app --+-> training set, scoring set
     installs ------> first install per user, app ---+
-    train_clicks --> user minutes -> traffic -> window ratios
+    train_clicks --> each entity's own history -----+
+    train_clicks --> active minutes -> traffic -> window ratios
 
 The stages before the final tables hold raw codes.
-The 156 features are computed in the last projection, after every shuffle.
+The features are computed in the last projection, after every shuffle.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convlift import __version__
-from convlift.functions.clock import on_calendar
+from convlift.functions.clock import FIRST_TIME, LAST_TIME, on_calendar
+from convlift.functions.encoders import Stated
 from convlift.functions.labels import LABEL_CUTOFF, is_positive
 from convlift.operators import windows
 from convlift.operators.clicks import (
@@ -37,11 +39,11 @@ from convlift.operators.clicks import (
     with_attributes,
 )
 from convlift.operators.installs import PAIR, install_history, installed_flag
-from convlift.operators.joins import lookup
-from convlift.operators.layouts import WINDOW_TAG, Layout, standard_layout
+from convlift.operators.joins import keep_matching, lookup
+from convlift.operators.layouts import Layout, standard_layout, window_tag
 from convlift.runtime import run_together, spread, unfused
 from convlift.sources.store import Store
-from convlift.sources.tables import read_table, table_fingerprint
+from convlift.sources.tables import read_table, schema_of, table_fingerprint
 
 TRAINING_KEYS = ["row_id", "label", "creativeID", "userID", "positionID", "appID", "clickTime"]
 SCORING_KEYS = [*TRAINING_KEYS, "instanceID"]
@@ -64,6 +66,9 @@ class FeatureBuild:
     A stage's name covers its parameters and the versions of the sources it depends on, so new clicks
     leave the user stage valid and a new cutoff leaves the install stage valid. Versions come from the
     source files' sizes and times, unless ``input_version`` names the input.
+
+    The window blocks are chosen per entity: ``ratios`` of its overall traffic over ``widths``, and
+    ``histories`` of the click's own id over ``history_widths``.
     """
 
     def __init__(
@@ -74,6 +79,9 @@ class FeatureBuild:
         *,
         cutoff: int = LABEL_CUTOFF,
         widths: Sequence[int] = windows.PACKED_WIDTHS,
+        ratios: Sequence[str] = ("user",),
+        histories: Sequence[str] = (),
+        history_widths: Sequence[int] = windows.MINUTE_WIDTHS,
         layout: Layout | None = None,
         input_version: str | None = None,
     ):
@@ -82,14 +90,36 @@ class FeatureBuild:
         self.store = Store(spark, store_dir)
         self.cutoff = cutoff
         self.widths = list(widths)
-        self.layout = layout or standard_layout(len(widths))
+        self.ratios = list(ratios) if widths else []
+        self.histories = list(histories)
+        self.history_widths = list(history_widths)
+        self.layout = layout or standard_layout(len(widths), self.ratios, histories, history_widths)
+        self._substitutes: dict[str, tuple[DataFrame, str]] = {}
         self._input_version = input_version or ("scratch" if self.store.is_scratch else None)
         self._fingerprints: dict[str, str] = {}
         self._loaded: dict[str, DataFrame] = {}
         self._locks: dict[str, Lock] = {}
 
+    def recipe(self) -> dict[str, object]:
+        """All parameters that decide the features' values, as a document to save with a model."""
+        return {**self._final_parameters(), "layout": self.layout.name}
+
+    @classmethod
+    def from_recipe(cls, spark: SparkSession, data_dir: str, store_dir: str, recipe: Mapping) -> FeatureBuild:
+        """The build that gives some input the features of a `recipe`."""
+        parameters = dict(recipe)
+        features = dict(parameters.pop("features"))
+        layout = Layout(parameters.pop("layout"), [Stated(*feature) for feature in features.items()], list(features))
+        return cls(spark, data_dir, store_dir, layout=layout, **parameters)
+
+    def substitute(self, table: str, rows: DataFrame, change: str, made_from: str | None = None) -> None:
+        """Build from other rows in place of a source table. The stages that read it are named after the ``change``."""
+        self._substitutes[table] = rows, f"{self._version(made_from or table)}, {change}"
+
     def source(self, table: str) -> DataFrame:
-        """A source table, as delivered."""
+        """A source table as delivered, or its substitute."""
+        if table in self._substitutes:
+            return self._substitutes[table][0]
         return read_table(self.spark, self.data_dir, table)
 
     def stage(self, kind: str, sources: Iterable[str], compute: Callable[[], DataFrame], **parameters: object) -> Stage:
@@ -162,7 +192,7 @@ class FeatureBuild:
 
         return self.stage(f"{entity or 'click'}_traffic", self._entity_sources(entity), compute, cutoff=self.cutoff)
 
-    def window_ratios(self, entity: str = "user", tag: str = WINDOW_TAG) -> Stage:
+    def window_ratios(self, entity: str = "user", tag: str = "") -> Stage:
         """The traffic ratios of an entity at every training click time."""
         return self.stage(
             f"{entity}_windows",
@@ -173,56 +203,88 @@ class FeatureBuild:
             tag=tag,
         )
 
+    def calendar_ratios(self, entity: str) -> Stage:
+        """The traffic ratios of an entity at every time of the calendar, for clicks that are yet to come."""
+
+        def compute() -> DataFrame:
+            return self._ratios_at(entity, self.spark.range(FIRST_TIME, LAST_TIME + 1).selectExpr("int(id) clickTime"))
+
+        parameters = {"cutoff": self.cutoff, "widths": self.widths}
+        return self.stage(f"{entity}_calendar_windows", self._entity_sources(entity), compute, **parameters)
+
+    def history(self, entity: str, set_name: str) -> Stage:
+        """The earlier labelled clicks, conversions and rate of each id of an entity, at the times of a set's clicks."""
+
+        def compute() -> DataFrame:
+            return self._history_at(entity, self._whole_log(entity), self.load(self.clicks(set_name)))
+
+        parameters = {"clicks": self.clicks(set_name).name, "widths": self.history_widths}
+        return self.stage(f"{entity}_history", self._entity_sources(entity), compute, **parameters)
+
     def training_set(self) -> Stage:
         """`TRAINING_KEYS` and one column per feature, for every usable labelled click."""
         return self.stage("training_set", TRAINING_SOURCES, self.training_plan, **self._final_parameters())
 
     def training_plan(self, *, in_log_order: bool = False) -> DataFrame:
-        """The training set as computed from the stored stages. Rows are put in order while they are still narrow."""
-        window_stages = [self.window_ratios()] if self.widths else []
-        self.load_all(*window_stages, self.clicks("train"), *self.lookup_stages())
-        rows = self.enrich(self.load(self.clicks("train")))
+        """The training set as computed from the stored stages. Rows are put in order before they are encoded.
+
+        Columns that a substitute adds to the click log stay beside the keys.
+        """
+        ratios = {entity: self.window_ratios(entity, window_tag(entity)) for entity in self.ratios}
+        rows = self._enriched_set("train", *ratios.values())
         if in_log_order:
             rows = rows.repartitionByRange("row_id")
-        for stage in window_stages:
-            rows = windows.attach_by_time(rows, self.load(stage), only_where=F.col("userID").isNotNull())
-        encoded = self.layout.encode(rows, TRAINING_KEYS)
+        for entity, stage in ratios.items():
+            rows = windows.attach_by_time(rows, self.load(stage), only_where=F.isnotnull(ENTITY_KEYS[entity]))
+        added = self.source("train_clicks").drop(*schema_of("train_clicks").names).columns
+        encoded = self.layout.encode(rows, [*added, *TRAINING_KEYS])
         return encoded.sortWithinPartitions("row_id") if in_log_order else encoded
 
     def scoring_set(self) -> Stage:
-        """`SCORING_KEYS` and the training set's features, for every click to score."""
+        """`SCORING_KEYS` and the training set's features, for every click to score. Test clicks are never history."""
 
         def compute() -> DataFrame:
-            self.load_all(self.clicks("test"), *self.scoring_stages())
-            return self.scoring_rows(self.load(self.clicks("test")))
+            rows = self._enriched_set("test", *map(self.traffic, self.ratios))
+            for entity in self.ratios:
+                rows = windows.attach_by_time(rows, self._ratios_at(entity, self.load(self.clicks("test"))))
+            return self.layout.encode(rows, SCORING_KEYS)
 
         return self.stage("scoring_set", ("test_clicks", *TRAINING_SOURCES), compute, **self._final_parameters())
 
+    def final_stages(self) -> list[Stage]:
+        """The training set and the scoring set."""
+        return [self.training_set(), self.scoring_set()]
+
+    def serving_stages(self) -> list[Stage]:
+        """The stages that `serving_rows` reads."""
+        return [*map(self.calendar_ratios, self.ratios), *self.lookup_stages()]
+
+    def serving_rows(self, clicks: DataFrame) -> DataFrame:
+        """The scoring set's rows for a batch of clicks with ``appID``.
+
+        Stages that grow with the data are first cut to the batch's keys, so that all shuffles follow the batch.
+        """
+
+        def touched(table: DataFrame, *keys: str) -> DataFrame:
+            return keep_matching(table, clicks.select(*keys))
+
+        dimensions = self.dimensions()
+        dimensions["user_profiles"] = touched(dimensions["user_profiles"], "userID")
+        logs = {entity: touched(self._whole_log(entity), ENTITY_KEYS[entity]) for entity in self.histories}
+        histories = {entity: self._history_at(entity, log, clicks) for entity, log in logs.items()}
+        rows = _enriched(clicks, touched(self.load(self.installs()), *PAIR), dimensions, histories)
+        for entity in self.ratios:
+            rows = windows.attach_by_time(rows, touched(self.load(self.calendar_ratios(entity)), "clickTime"))
+        return self.layout.encode(rows, SCORING_KEYS)
+
     def lookup_stages(self) -> list[Stage]:
-        """The stages that `enrich` reads."""
+        """The stages that describe a click's installs, user, ad, placement and app."""
         return [self.installs(), *map(self.dimension, DIMENSION_KEYS)]
 
-    def scoring_stages(self) -> list[Stage]:
-        """The stages that `scoring_rows` reads."""
-        return ([self.traffic("user")] if self.widths else []) + self.lookup_stages()
-
     def dimensions(self) -> dict[str, DataFrame]:
         """All four lookup tables with one row per key, by name."""
         return dict(zip(DIMENSION_KEYS, self.load_all(*map(self.dimension, DIMENSION_KEYS))))
 
-    def enrich(self, clicks: DataFrame) -> DataFrame:
-        """Add the ``installed`` flag and the attributes of user, ad, placement and app to clicks with ``appID``."""
-        flagged = lookup(clicks, self.load(self.installs()), PAIR).withColumn("installed", installed_flag())
-        return with_attributes(flagged, self.dimensions(), keys_from=clicks)
-
-    def scoring_rows(self, clicks: DataFrame) -> DataFrame:
-        """Model-ready rows for any clicks with ``appID``. History comes from the training clicks alone."""
-        rows = self.enrich(clicks)
-        if self.widths:
-            ratios = windows.traffic_ratios(self.load(self.traffic("user")), self.widths, at=clicks, tag=WINDOW_TAG)
-            rows = windows.attach_by_time(rows, ratios)
-        return self.layout.encode(rows, SCORING_KEYS)
-
     def training_rows(self) -> DataFrame:
         """Load the training set, write its manifest, and report its size."""
         rows = self.load(self.training_set())
@@ -235,14 +297,36 @@ class FeatureBuild:
         """The training rows and the scoring rows, built side by side."""
         return run_together(self.spark, [self.training_rows, partial(self.load, self.scoring_set())])
 
+    def _enriched_set(self, set_name: str, *meanwhile: Stage) -> DataFrame:
+        """A set's clicks with all that is looked up by id. The stages ``meanwhile`` are built side by side."""
+        stages = {entity: self.history(entity, set_name) for entity in self.histories}
+        clicks, *_ = self.load_all(self.clicks(set_name), *meanwhile, *self.lookup_stages(), *stages.values())
+        histories = {entity: self.load(stage) for entity, stage in stages.items()}
+        return _enriched(clicks, self.load(self.installs()), self.dimensions(), histories)
+
     def _labelled_clicks(self) -> DataFrame:
         return mature_clicks(self.source("train_clicks"), self.cutoff)
 
+    def _whole_log(self, entity: str) -> DataFrame:
+        log = self.source("train_clicks")
+        return with_app(log, self.load(self.dimension("ad_creatives"))) if entity == "app" else log
+
+    def _ratios_at(self, entity: str, clicks: DataFrame) -> DataFrame:
+        return windows.traffic_ratios(self.load(self.traffic(entity)), self.widths, at=clicks, tag=window_tag(entity))
+
+    def _history_at(self, entity: str, log: DataFrame, clicks: DataFrame) -> DataFrame:
+        history = windows.history_at(log, clicks, [ENTITY_KEYS[entity]], self.history_widths)
+        names = windows.history_names(self.history_widths)
+        return history.withColumnsRenamed({name: f"{entity}_{name}" for name in names})
+
     def _final_parameters(self) -> Mapping[str, object]:
         features = [[name, self.layout.features[name]] for name in self.layout.names]
-        return {"cutoff": self.cutoff, "widths": self.widths, "features": features}
+        blocks = {"ratios": self.ratios, "histories": self.histories, "history_widths": self.history_widths}
+        return {"cutoff": self.cutoff, "widths": self.widths, **blocks, "features": features}
 
     def _version(self, table: str) -> str:
+        if table in self._substitutes:
+            return self._substitutes[table][1]
         if self._input_version is not None:
             return self._input_version
         if table not in self._fingerprints:
@@ -252,3 +336,14 @@ class FeatureBuild:
     @staticmethod
     def _entity_sources(entity: str | None) -> list[str]:
         return ["train_clicks", "ad_creatives"] if entity == "app" else ["train_clicks"]
+
+
+def _enriched(
+    clicks: DataFrame, installs: DataFrame, dimensions: Mapping[str, DataFrame], histories: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Add the ``installed`` flag, the attributes of user, ad, placement and app, and each entity's history."""
+    flagged = lookup(clicks, installs, PAIR).withColumn("installed", installed_flag())
+    rows = with_attributes(flagged, dimensions, keys_from=clicks)
+    for entity, history in histories.items():
+        rows = lookup(rows, history, [ENTITY_KEYS[entity], "clickTime"], keys_from=clicks)
+    return rows

@@ -116,25 +116,31 @@ def scoring_set(
     return build.layout.grouped(build.load(build.scoring_set()))
 
 
-def csv_sink(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def csv_sink(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, cutoff: int = LABEL_CUTOFF
+) -> DataFrame:
     """Export the training set in log order as CSV for outside learners, and total each feature as read back."""
-    build = FeatureBuild(spark, data_dir, store_dir)
+    build = FeatureBuild(spark, data_dir, store_dir, cutoff=cutoff)
     rows = build.training_plan(in_log_order=True)
     build.store.write_csv("exports/training_set", rows)
     written = spark.read.csv(build.store.path("exports/training_set"), rows.schema, header=True, enforceSchema=False)
     return feature_statistics(written, build.layout.names).select(*FEATURE_TOTALS)
 
 
-def layout_one_hot_age(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def layout_one_hot_age(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, cutoff: int = LABEL_CUTOFF
+) -> DataFrame:
     """Build the training table with 205 features: one-hot age, bit-coded app category, no windows."""
-    build = FeatureBuild(spark, data_dir, store_dir, widths=(), layout=layouts.ONE_HOT_AGE)
+    build = FeatureBuild(spark, data_dir, store_dir, cutoff=cutoff, widths=(), layout=layouts.ONE_HOT_AGE)
     build.store.write_manifest(build.layout.name, build.layout.names)
     return build.layout.grouped(build.view(build.training_set()), keep=["row_id", "label"])
 
 
-def layout_id_bits(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def layout_id_bits(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, cutoff: int = LABEL_CUTOFF
+) -> DataFrame:
     """Encode the lookups of each training click, with the user, creative and placement ids as bits too."""
-    build, layout = FeatureBuild(spark, data_dir, store_dir), layouts.ID_BITS
+    build, layout = FeatureBuild(spark, data_dir, store_dir, cutoff=cutoff), layouts.ID_BITS
     build.store.write_manifest(layout.name, layout.names)
     return layout.grouped(unfused(layout.encode(_clicks_with_attributes(build), ["row_id", "label"])))
 
@@ -142,15 +148,9 @@ def layout_id_bits(spark: SparkSession, data_dir: str, store_dir: str | None = N
 def feature_table_refresh(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, cutoff: int = LABEL_CUTOFF
 ) -> DataFrame:
-    """Replace the final training and scoring tables, reusing stored stages, and total each feature.
-
-    Without ``store_dir`` there is nothing to replace, so the scratch store is filled by a full build first.
-    """
+    """Replace the final training and scoring tables, reusing stored stages, and total each feature."""
     build = FeatureBuild(spark, data_dir, store_dir, cutoff=cutoff)
-    finals = [build.training_set(), build.scoring_set()]
-    if build.store.is_scratch:
-        build.load_all(*finals)
-    tables = run_together(spark, [partial(build.rebuild, stage) for stage in finals])
+    tables = run_together(spark, [partial(build.rebuild, stage) for stage in build.final_stages()])
     build.store.write_manifest(build.layout.name, build.layout.names)
     totals = both_sets(*(feature_statistics(table, build.layout.names) for table in tables))
     return totals.select("set_name", *FEATURE_TOTALS)

@@ -14,7 +14,7 @@ from convlift.operators import windows
 from convlift.operators.clicks import ENTITY_KEYS, mature_clicks, per_entity
 from convlift.operators.installs import first_installs
 from convlift.operators.joins import lookup_or_zero
-from convlift.operators.layouts import WINDOW_TAG
+from convlift.operators.layouts import window_tag
 from convlift.operators.ordering import with_running_totals
 from convlift.operators.windows import MINUTE_WIDTHS, PACKED_WIDTHS, SHORT_PACKED_WIDTHS
 from convlift.plans.build import FeatureBuild
@@ -60,46 +60,43 @@ def slide_features_global(
 
     The ratios describe all users together, so they are stored once per time and joined on reading.
     """
-    return _entity_windows(FeatureBuild(spark, data_dir, store_dir, cutoff=cutoff, widths=widths), "user", WINDOW_TAG)
+    build = FeatureBuild(spark, data_dir, store_dir, cutoff=cutoff, widths=widths)
+    return _entity_windows(build, "user", window_tag("user"))
 
 
 def slide_features_all_keys(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, widths: Sequence[int] = SHORT_PACKED_WIDTHS
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    cutoff: int = LABEL_CUTOFF,
+    widths: Sequence[int] = SHORT_PACKED_WIDTHS,
 ) -> DataFrame:
     """Build the traffic ratios of training clicks four times: counting users, placements, creatives and apps."""
-    build = FeatureBuild(spark, data_dir, store_dir, widths=widths)
+    build = FeatureBuild(spark, data_dir, store_dir, cutoff=cutoff, widths=widths)
     return _for_every_entity(spark, partial(_entity_windows, build))
 
 
 def slide_features_scoring(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, widths: Sequence[int] = SHORT_PACKED_WIDTHS
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    cutoff: int = LABEL_CUTOFF,
+    widths: Sequence[int] = SHORT_PACKED_WIDTHS,
 ) -> DataFrame:
     """Look up the minutes of the clicks to score, per entity, in the raw traffic of the training clicks."""
-    build = FeatureBuild(spark, data_dir, store_dir, widths=widths)
-    sources, parameters = ["train_clicks", "test_clicks"], {"cutoff": build.cutoff, "widths": build.widths}
-    ratios = build.stage(
-        "scoring_windows",
-        sources,
-        lambda: windows.traffic_ratios(build.load(build.traffic(None)), widths, at=build.source("test_clicks")),
-        **parameters,
-    )
+    build = FeatureBuild(spark, data_dir, store_dir, cutoff=cutoff, widths=widths)
+    return _for_every_entity(spark, partial(scoring_windows, build))
 
-    def scoring_windows(entity: str) -> DataFrame:
-        def compute() -> DataFrame:
-            clicks, by_time = build.load_all(build.clicks("test"), ratios)
-            minutes = clicks.where(on_calendar()).select(ENTITY_KEYS[entity], "clickTime").dropna().distinct()
-            return windows.attach_by_time(minutes, by_time)
 
-        return build.load(build.stage(f"{entity}_scoring_windows", [*sources, "ad_creatives"], compute, **parameters))
-
-    return _for_every_entity(spark, scoring_windows)
-
-
-def entity_time_join(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def entity_time_join(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, cutoff: int = LABEL_CUTOFF
+) -> DataFrame:
     """Attach the stored user windows to the clicks to score by exact user and minute, and show which matched."""
-    build = FeatureBuild(spark, data_dir, store_dir)
+    build = FeatureBuild(spark, data_dir, store_dir, cutoff=cutoff)
     clicks = build.source("test_clicks").select("row_id", "userID", "clickTime")
-    return with_exact_windows(build, clicks, "user", WINDOW_TAG)
+    return with_exact_windows(build, clicks, "user", window_tag("user"))
 
 
 def user_history_windows(spark: SparkSession, data_dir: str, *, widths: Sequence[int] = MINUTE_WIDTHS) -> DataFrame:
@@ -118,10 +115,29 @@ def scoring_history_windows(spark: SparkSession, data_dir: str, *, widths: Seque
     return _history_of_clicks(clicks_with_app(spark, data_dir), clicks_with_app(spark, data_dir, "test_clicks"), widths)
 
 
-def training_history_windows(spark: SparkSession, data_dir: str, *, widths: Sequence[int] = MINUTE_WIDTHS) -> DataFrame:
+def training_history_windows(
+    spark: SparkSession, data_dir: str, *, cutoff: int = LABEL_CUTOFF, widths: Sequence[int] = MINUTE_WIDTHS
+) -> DataFrame:
     """Give each usable training click the history that `scoring_history_windows` gives a click to score."""
     log = clicks_with_app(spark, data_dir)
-    return _history_of_clicks(log, mature_clicks(log), widths)
+    return _history_of_clicks(log, mature_clicks(log, cutoff), widths)
+
+
+def scoring_windows(build: FeatureBuild, entity: str) -> DataFrame:
+    """Each id and minute of an entity's clicks to score, with the ratios of the training clicks' raw traffic."""
+    sources, parameters = ["train_clicks", "test_clicks"], {"cutoff": build.cutoff, "widths": build.widths}
+
+    def by_time() -> DataFrame:
+        return windows.traffic_ratios(build.load(build.traffic(None)), build.widths, at=build.source("test_clicks"))
+
+    def by_id_and_time() -> DataFrame:
+        stages = build.clicks("test"), build.stage("scoring_windows", sources, by_time, **parameters)
+        clicks, ratios = build.load_all(*stages)
+        minutes = clicks.where(on_calendar()).select(ENTITY_KEYS[entity], "clickTime").dropna().distinct()
+        return windows.attach_by_time(minutes, ratios)
+
+    stage = build.stage(f"{entity}_scoring_windows", [*sources, "ad_creatives"], by_id_and_time, **parameters)
+    return build.load(stage)
 
 
 def with_exact_windows(build: FeatureBuild, rows: DataFrame, entity: str, tag: str = "") -> DataFrame:

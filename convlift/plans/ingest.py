@@ -8,16 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from convlift.operators.joins import lookup
+from convlift.functions.encoders import feature_array
+from convlift.functions.labels import LABEL_CUTOFF
+from convlift.operators.joins import drop_matching, lookup
 from convlift.operators.profile import column_census
+from convlift.operators.vectors import named
+from convlift.plans.build import FeatureBuild
 from convlift.runtime import run_together, session_settings, spread
 from convlift.sources.csv_files import ANY_ENCODING, SOURCE_ENCODINGS, read_csv_table
-from convlift.sources.delimited import decoded, first_lines, parse_headed_lines, parse_labelled_lines
+from convlift.sources.delimited import LENIENT_DECODING, decoded, first_lines, parse_headed_lines, parse_labelled_lines
 from convlift.sources.store import Store
 from convlift.sources.tables import FEATURE_SOURCES, read_table, schema_of, table_path, without_row_id
 from convlift.sources.text_files import in_file_order, scan_lines
 
 TSV_FEATURES = 12
+DELIVERIES = "tables/click_deliveries"
 
 
 def load_source_tables(
@@ -68,14 +73,46 @@ def click_csv_ingest(spark: SparkSession, data_dir: str, store_dir: str | None =
     return _write_outcomes(store, "ingest/clicks", parse_headed_lines(spread(lines), headers, schema), schema)
 
 
+def training_set_update(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    delivery_dir: str | None = None,
+    cutoff: int = LABEL_CUTOFF,
+) -> DataFrame:
+    """Take delivered click files into the stored log, and rebuild the stages that depend on clicks.
+
+    ``delivery_dir`` holds the files as ``delimited_lines``, and is the data folder by default. A line is known by
+    its file and ``row_id``, so files may come in any order or twice. ``origin`` tells 'log' from 'delivery' rows.
+    """
+    build = FeatureBuild(spark, data_dir, store_dir, cutoff=cutoff)
+    parsed = click_csv_ingest(spark, delivery_dir or data_dir, build.store.root)
+    is_ok = F.col("status") == "ok"
+    status = F.when(is_ok & (F.isnull("label") | F.isnull("clickTime")), "incomplete").otherwise(F.col("status"))
+    new, known = _record_delivery(build.store, parsed.withColumn("status", status))
+
+    log = build.source("train_clicks")
+    delivered = known.where(is_ok).select(*log.columns)
+    count, digest = delivered.agg(F.count("*"), F.bit_xor(F.xxhash64(*log.columns))).first()
+    combined = log.withColumn("origin", F.lit("log")).union(delivered.withColumn("origin", F.lit("delivery")))
+    build.substitute("train_clicks", combined, f"with deliveries {count}:{digest}")
+
+    rows, names = build.training_rows(), build.layout.names
+    counts = new.agg(F.count_if(is_ok).alias("added_rows"), F.count_if(~is_ok).alias("rejected_rows")).first()
+    build.store.report("training_set_update", {**counts.asDict(), "training_rows": rows.count()})
+    return rows.select("origin", "row_id", "label", "clickTime", named(feature_array(names), names))
+
+
 def user_csv_gbk_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Decode and parse the delivered GBK user files, and set malformed lines aside with their bytes."""
     store, schema = Store(spark, store_dir), without_row_id(schema_of("user_profiles"))
     raw = read_table(spark, data_dir, "user_csv_lines")
     text = decoded(F.col("line_bytes"), SOURCE_ENCODINGS["user_profiles"])
-    headers = store.write_table("ingest/user_headers", first_lines(raw, "line_bytes").withColumn("line", text))
-    parsed = parse_headed_lines(spread(raw).withColumn("line", text), headers, schema)
-    return _write_outcomes(store, "ingest/users", parsed, schema, "line_bytes")
+    with session_settings(spark, LENIENT_DECODING):
+        headers = store.write_table("ingest/user_headers", first_lines(raw, "line_bytes").withColumn("line", text))
+        parsed = parse_headed_lines(spread(raw).withColumn("line", text), headers, schema)
+        return _write_outcomes(store, "ingest/users", parsed, schema, "line_bytes")
 
 
 def tsv_scan_labeled(spark: SparkSession, data_dir: str, *, feature_count: int = TSV_FEATURES) -> DataFrame:
@@ -84,6 +121,19 @@ def tsv_scan_labeled(spark: SparkSession, data_dir: str, *, feature_count: int =
     return parse_labelled_lines(spread(lines), feature_count).drop("file_name", "line")
 
 
+def _record_delivery(store: Store, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keep the lines that no earlier delivery had, rejected ones too, and return them and all lines kept so far.
+
+    Each run commits one new folder. One that a stop left unfinished is written again by the next run.
+    """
+    folders = [f"{DELIVERIES}/{child}" for child in store.children(DELIVERIES)]
+    finished = [store.path(folder) for folder in folders if store.is_finished(folder)]
+    earlier = store.spark.read.parquet(*finished) if finished else lines.limit(0)
+    unseen = drop_matching(lines, earlier.select("file_name", "row_id"))
+    new = store.write_table(f"{DELIVERIES}/{len(finished):06d}", unseen)
+    return new, earlier.unionByName(new)
+
+
 def _write_outcomes(store: Store, name: str, parsed: DataFrame, schema: StructType, *evidence: str) -> DataFrame:
     """Write the typed table ``outcome=accepted`` and the rejected lines ``outcome=quarantined``.
 

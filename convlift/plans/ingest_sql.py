@@ -1,5 +1,7 @@
 """The results of `convlift.plans.ingest` in DuckDB SQL."""
 
+from convlift.plans import build_sql as sql
+
 _CLICK_TYPES = {
     "label": "INT",
     "clickTime": "INT",
@@ -58,3 +60,13 @@ FROM (
                    WHEN fields[1] <> '' AND list_bool_and([field = '' OR {is_number("field")} FOR field IN fields])
                    THEN 'ok' ELSE 'bad_value' END AS status
     FROM {_fields(".tsv", "chr(9)")} WHERE fields <> [''])"""
+
+TRAINING_SET_UPDATE = f"""
+WITH all_clicks AS MATERIALIZED (
+    SELECT 'log' AS origin, * FROM train_clicks
+    UNION ALL BY NAME
+    SELECT 'delivery' AS origin, row_id, {", ".join(_CLICK_TYPES)} FROM ({CLICK_CSV_INGEST})
+    WHERE status = 'ok' AND label IS NOT NULL AND clickTime IS NOT NULL)
+SELECT origin, row_id, label, clickTime, [{", ".join(sql.FEATURE_NAMES)}] AS features
+FROM (SELECT c.origin, c.row_id, c.label, c.clickTime, {sql.columns(*sql.STANDARD_BLOCKS)}
+      FROM {sql.TRAINING_CLICKS.replace("train_clicks", "all_clicks")})"""

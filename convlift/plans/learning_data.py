@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,18 +43,34 @@ def part(split: DataFrame, *names: str) -> DataFrame:
     return split.where(F.col("split_name").isin(*names))
 
 
-def parsed_samples(build: FeatureBuild) -> DataFrame:
+def parsed_samples(build: FeatureBuild, width: int) -> DataFrame:
     """The valid lines of all sample files, parsed once and stored. The invalid ones are counted in a report."""
 
     def parse() -> DataFrame:
-        return sparse.parse_samples(spread(build.source("libsvm_samples")))
+        return sparse.parse_samples(spread(build.source("libsvm_samples")), width)
 
-    parsed = build.load(build.stage("samples", ["libsvm_samples"], parse))
+    parsed = build.load(build.stage("samples", ["libsvm_samples"], parse, width=width))
     counts = parsed.agg(F.count("*").alias("lines"), F.count_if(~F.col("is_valid")).alias("invalid_lines")).first()
     build.store.report("samples", counts.asDict())
     return parsed.where("is_valid")
 
 
-def sample_vectors(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Parsed samples as vectors whose features are named by their index."""
-    return sparse_vectors(parsed, sparse.index_names(), keep)
+def splittable_features(fitted: DataFrame, names: Sequence[str], min_leaf_rows: int) -> dict[int, str]:
+    """The names of the features that a tree could split on, by index. The first feature always counts.
+
+    A feature with fewer entries than the smallest leaf has rows can separate no leaf. MLlib would still
+    visit it for every row and tree level, since it treats sparse vectors as dense ones.
+    """
+    entries = fitted.select(F.explode("indexes").alias("feature")).groupBy("feature").count()
+    frequent = {row.feature for row in entries.where(F.col("count") >= min_leaf_rows).collect()}
+    return {index: names[index] for index in sorted(frequent | {0})}
+
+
+def sample_vectors(parsed: DataFrame, features: Mapping[int, str], keep: Sequence[str]) -> DataFrame:
+    """Parsed samples as vectors of some named features, given by their rising indexes."""
+    places = {index: place for place, index in enumerate(features)}
+    place_of = F.from_json(F.lit(json.dumps([places.get(index) for index in range(max(features) + 1)])), "array<int>")
+    moved = parsed.withColumn("indexes", F.transform("indexes", lambda index: F.get(place_of, index)))
+    entries = F.filter(F.arrays_zip("indexes", "values"), lambda entry: entry["indexes"].isNotNull())
+    narrowed = moved.withColumn("entries", entries).select(*keep, "entries.indexes", "entries.values")
+    return sparse_vectors(narrowed, list(features.values()), keep)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from convlift.functions.labels import LABEL_CUTOFF
 from convlift.operators.clicks import DIMENSION_KEYS, mature_clicks, with_attributes
 from convlift.operators.dedup import first_known_per_key
+from convlift.operators.joins import drop_matching
 from convlift.operators.ordering import sort_with_position, with_position
 from convlift.operators.sampling import (
     DEFAULT_SEED,
@@ -38,6 +39,13 @@ def drop_immature_negatives(spark: SparkSession, data_dir: str, *, cutoff: int =
     return with_position(clicks, ["row_id"]).select("row_id", "row_position", "label", "clickTime")
 
 
+def except_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the clicks to score whose instance has no sparse sample yet, and renumber them in log order."""
+    clicks = read_table(spark, data_dir, "test_clicks")
+    unsampled = drop_matching(clicks, read_table(spark, data_dir, "libsvm_samples").select("instanceID"))
+    return with_position(unsampled, ["row_id"]).select("row_id", "row_position", *clicks.drop("row_id").columns)
+
+
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the install log into time order, then by user and app, with nulls last."""
     installs = read_table(spark, data_dir, "user_app_actions")
@@ -45,15 +53,17 @@ def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sort_with_position(installs, order).select("sort_position", *installs.columns)
 
 
-def ordered_split(spark: SparkSession, data_dir: str, *, keep: float = 0.8) -> DataFrame:
+def ordered_split(spark: SparkSession, data_dir: str, *, cutoff: int = LABEL_CUTOFF, keep: float = 0.8) -> DataFrame:
     """Mark the first ``keep`` of the training clicks 'train' and the rest 'test', without moving a row."""
-    clicks = mature_clicks(read_table(spark, data_dir, "train_clicks")).select("row_id", "label")
+    clicks = mature_clicks(read_table(spark, data_dir, "train_clicks"), cutoff).select("row_id", "label")
     return with_ordered_split(clicks, ("train", "test"), [keep])
 
 
-def train_eval_test_split(spark: SparkSession, data_dir: str, *, keep: float = 0.85) -> DataFrame:
+def train_eval_test_split(
+    spark: SparkSession, data_dir: str, *, cutoff: int = LABEL_CUTOFF, keep: float = 0.85
+) -> DataFrame:
     """Cut the training clicks in log order: ``keep`` of them precede 'test', and ``keep`` of those precede 'eval'."""
-    clicks = drop_immature_negatives(spark, data_dir)
+    clicks = drop_immature_negatives(spark, data_dir, cutoff=cutoff)
     split = split_of_position(clicks.count(), ("train", "eval", "test"), (keep, keep))
     return clicks.select("row_id", "label", "row_position", split.alias("split_name"))
 

@@ -15,6 +15,10 @@ FROM {star("train_clicks")}"""
 DROP_IMMATURE_NEGATIVES = f"""
 SELECT row_id, row_number() OVER (ORDER BY row_id) - 1 AS row_position, label, clickTime FROM {MATURE}"""
 
+EXCEPT_ROWS = """
+SELECT row_id, row_number() OVER (ORDER BY row_id) - 1 AS row_position, * EXCLUDE (row_id)
+FROM test_clicks c WHERE NOT EXISTS (FROM libsvm_samples s WHERE s.instanceID = c.instanceID)"""
+
 SORT_ROWS = """
 SELECT row_number() OVER (ORDER BY installTime NULLS LAST, userID NULLS LAST, appID NULLS LAST) - 1 AS sort_position, *
 FROM user_app_actions"""

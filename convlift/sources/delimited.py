@@ -8,7 +8,6 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,27 +15,17 @@ from pyspark.sql.types import StructType
 from convlift.functions.parsing import matches, parse_decimal, parse_integer, unpadded
 from convlift.operators.joins import lookup
 
+# Under these settings Spark decodes any encoding that Java knows, and replaces bad bytes instead of failing.
+LENIENT_DECODING = {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingErrorAction": "true"}
+
 
 def decoded(raw: Column, encoding: str) -> Column:
-    """Bytes in an ASCII-compatible encoding as text; null where they are not valid in it.
+    """Bytes in a legacy encoding as text; null where they are not valid in it. Needs `LENIENT_DECODING`.
 
-    Spark can only replace bad bytes or fail on them, so the few lines that are not plain ASCII are
-    decoded in Python.
+    Java turns bad bytes into the replacement character, and unassigned codes into private-use characters.
     """
-
-    @F.pandas_udf("string")
-    def decode_or_null(lines: pd.Series) -> pd.Series:
-        def decode(line: bytes) -> str | None:
-            try:
-                return line.decode(encoding)
-            except UnicodeDecodeError:
-                return None
-
-        return lines.map(decode, na_action="ignore")
-
-    bytewise = F.decode(raw, "ISO-8859-1")
-    is_ascii = matches(bytewise, r"\p{ASCII}*+")
-    return F.when(is_ascii, bytewise).otherwise(decode_or_null(F.when(~is_ascii, raw)))
+    text = F.decode(raw, encoding)
+    return F.when(~text.rlike(r"[\uFFFD\uE000-\uF8FF]"), text)
 
 
 def first_lines(lines: DataFrame, content: str = "line") -> DataFrame:

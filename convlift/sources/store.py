@@ -50,6 +50,10 @@ class Store:
         """Whether a Spark write of this name ran to its end."""
         return self.exists(f"{name}/_SUCCESS")
 
+    def mark_finished(self, name: str) -> None:
+        """Declare finished a folder that was filled in several steps."""
+        self._write_file(f"{name}/_SUCCESS", "")
+
     def children(self, name: str) -> list[str]:
         """The names of the entries in a folder; none if the folder is missing."""
         if not self.exists(name):

@@ -1,14 +1,15 @@
 """Streaming features that late events correct.
 
 Rows that were already written can change here, and one key can have any number of them. So the stored
-tables serve as the state: each micro-batch picks out the stored rows it touches and upserts those that change.
+tables serve as the state: each micro-batch opens the user buckets or days it touches, picks out its rows
+there, and upserts those that change.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from convlift.functions.clock import MINUTES_PER_DAY, MINUTES_PER_HOUR, elapsed_minutes, on_calendar
@@ -24,18 +25,25 @@ from convlift.streaming.runner import run_stream
 from convlift.streaming.tables import UpsertTable
 
 RECENT_WIDTHS = (MINUTES_PER_HOUR, MINUTES_PER_DAY)
+USER_BUCKETS = 16
 
 USER_MINUTE = ["userID", "clickTime"]
 FLAGGED_CLICKS = "row_id bigint, userID bigint, appID bigint, clickTime int, installed double"
 
 
 def track_installed_flags(
-    clicks: DataFrame, installs: DataFrame, build: FeatureBuild, *, every: str | None = None
+    clicks: DataFrame,
+    installs: DataFrame,
+    build: FeatureBuild,
+    *,
+    buckets: int = USER_BUCKETS,
+    every: str | None = None,
 ) -> DataFrame:
     """Flag arriving clicks whose user already had the app, and raise the flag when the install arrives later.
 
     ``build`` supplies the store, the creatives and the undated snapshot. Install events of all apps are
-    kept, since an app may be advertised only after its installs have passed.
+    kept, since an app may be advertised only after its installs have passed. The tables are stored in
+    ``buckets`` by user, whose number must stay the same for the life of the stream.
     """
     store, creatives = build.store, build.load(build.dimension("ad_creatives"))
     snapshot = build.load(
@@ -45,23 +53,27 @@ def track_installed_flags(
             lambda: skip_unadvertised(build.source("user_installedapps"), creatives).dropna().distinct(),
         )
     )
-    earliest = UpsertTable(store, "flag_installs", SCHEMAS["user_app_actions"], PAIR)
-    flags = UpsertTable(store, "installed_flags", FLAGGED_CLICKS, ["row_id"])
+    bucket = F.pmod(F.xxhash64("userID"), F.lit(buckets))
+    earliest = UpsertTable(store, "flag_installs", SCHEMAS["user_app_actions"], PAIR, section=bucket)
+    flags = UpsertTable(store, "installed_flags", FLAGGED_CLICKS, ["row_id"], section=bucket)
+
+    def touched(table: UpsertTable, rows: DataFrame, before: int) -> DataFrame:
+        return table.read(before=before, matching=rows.select(*PAIR), sections=_distinct(rows, bucket))
 
     def record_installs(events: DataFrame, batch_id: int) -> DataFrame:
         dated = events.select(*earliest.columns).dropna()
-        known = earliest.read(before=batch_id, matching=dated.select(*PAIR))
+        known = touched(earliest, dated, batch_id)
         return earliest.write(first_installs(known.unionByName(dated)), batch_id)
 
     def flag_new_clicks(arrived: DataFrame, batch_id: int) -> DataFrame:
         new_clicks = with_app(arrived.select("row_id", "userID", "creativeID", "clickTime"), creatives)
         clicked = new_clicks.select(*PAIR)
-        dated = earliest.read(before=batch_id + 1, matching=clicked)
+        dated = touched(earliest, clicked, batch_id + 1)
         undated = snapshot_events(keep_matching(snapshot, clicked))
         return _flagged(new_clicks, first_installs(undated.unionByName(dated)))
 
     def raise_old_flags(changed: DataFrame, batch_id: int) -> DataFrame:
-        unflagged = flags.read(before=batch_id, matching=changed.select(*PAIR)).where(F.col("installed") == 0)
+        unflagged = touched(flags, changed, batch_id).where(F.col("installed") == 0)
         return _flagged(unflagged, changed).where(F.col("installed") == 1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -84,15 +96,17 @@ def track_user_history(
     """
     features = "".join(f", clicks_{width} bigint, conversions_{width} bigint, rate_{width} double" for width in widths)
     schema = f"userID bigint, clickTime int, click_count bigint, label_sum bigint{features}"
-    table, measures = UpsertTable(store, "user_history", schema, USER_MINUTE), list(MEASURES.values())
-    minute, reach = elapsed_minutes(), max(widths)
+    minute, reach, measures = elapsed_minutes(), max(widths), list(MEASURES.values())
+    table = UpsertTable(store, "user_history", schema, USER_MINUTE, section=_day(minute))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(minute_rollup(batch.where(on_calendar()), ["userID"])) as arrived:
             spans = arrived.groupBy("userID").agg(F.min(minute).alias("first"), (F.max(minute) + reach).alias("last"))
-            stored = table.read(before=batch_id, matching=arrived.select("userID")).select(*arrived.columns)
+            days = _distinct(spans, F.explode(F.sequence(_day(F.col("first") - reach), _day(F.col("last")))))
             counts = (
-                stored.union(arrived)
+                table.read(before=batch_id, matching=arrived.select("userID"), sections=days)
+                .select(*arrived.columns)
+                .union(arrived)
                 .join(spans, "userID")
                 .where(minute.between(F.col("first") - reach, F.col("last")))
                 .groupBy(*USER_MINUTE, "first")
@@ -104,5 +118,13 @@ def track_user_history(
     return table.read().drop(*measures)
 
 
+def _day(minute: Column) -> Column:
+    return F.floor(minute / MINUTES_PER_DAY)
+
+
+def _distinct(rows: DataFrame, section: Column) -> list[int]:
+    return [row[0] for row in rows.select(section).distinct().collect()]
+
+
 def _flagged(clicks: DataFrame, history: DataFrame) -> DataFrame:
     return lookup(clicks, history, PAIR).select("row_id", *PAIR, "clickTime", installed_flag().alias("installed"))

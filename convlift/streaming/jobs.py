@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from convlift.functions.labels import LABEL_CUTOFF
 from convlift.plans.build import FeatureBuild
-from convlift.plans.scoring import SERVING_MODEL
+from convlift.plans.scoring import SERVING_MODEL, build_for_model
 from convlift.sources.store import Store
 from convlift.streaming import aggregates, corrections, serving
 from convlift.streaming.runner import arriving
@@ -52,16 +52,10 @@ def follow_scoring_rows(
 
 
 def follow_click_scores(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str,
-    *,
-    cutoff: int = LABEL_CUTOFF,
-    model_name: str = SERVING_MODEL,
-    every: str | None = None,
+    spark: SparkSession, data_dir: str, store_dir: str, *, model_name: str = SERVING_MODEL, every: str | None = None
 ) -> DataFrame:
-    """Score arriving test clicks with a model from the store, and keep one score per instance."""
-    clicks, build = arriving(spark, data_dir, "test_clicks"), FeatureBuild(spark, data_dir, store_dir, cutoff=cutoff)
+    """Score arriving test clicks with a saved model and its own feature settings, and keep one score per instance."""
+    clicks, build = arriving(spark, data_dir, "test_clicks"), build_for_model(spark, data_dir, store_dir, model_name)
     return serving.track_click_scores(clicks, build, model_name=model_name, every=every)
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +28,13 @@ INSTANCE_SCORES = "instanceID bigint, row_id bigint, prob double"
 
 def track_scoring_rows(clicks: DataFrame, build: FeatureBuild, *, every: str | None = None) -> DataFrame:
     """Append a model-ready row for every arriving click. Arriving clicks never become history."""
-    build.load_all(*build.scoring_stages())
+    build.load_all(*build.serving_stages())
     features = "".join(f", `{name}` double" for name in build.layout.names)
     table = AppendTable(build.store, "scoring_rows", SCORING_KEY_TYPES + features)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            table.write(_model_rows(build, batch), batch_id)
+        with _model_rows(build, batch) as rows:
+            table.write(rows, batch_id)
 
     run_stream(clicks, build.store, "scoring_rows", handle, every)
     return table.read()
@@ -42,17 +45,19 @@ def track_click_scores(
 ) -> DataFrame:
     """Keep one score per instance, that of its first row in the log, with a model loaded from the store."""
     model = load_model(build.store, model_name)
-    build.load_all(*build.scoring_stages())
+    build.load_all(*build.serving_stages())
     table = UpsertTable(build.store, "click_scores", INSTANCE_SCORES, ["instanceID"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            table.write(model.score(dense_vectors(_model_rows(build, batch), build.layout.names, WAITING)), batch_id)
+        with _model_rows(build, batch) as rows:
+            table.write(model.score(dense_vectors(rows, build.layout.names, WAITING)), batch_id)
 
     first_rows = first_row_per_key(clicks, ["instanceID"], F.min("row_id").alias("row_id"))
     run_stream(first_rows, build.store, "click_scores", handle, every)
     return table.read()
 
 
-def _model_rows(build: FeatureBuild, clicks: DataFrame) -> DataFrame:
-    return build.scoring_rows(with_app(clicks, build.load(build.dimension("ad_creatives"))))
+@contextmanager
+def _model_rows(build: FeatureBuild, batch: DataFrame) -> Iterator[DataFrame]:
+    with cached(with_app(batch, build.load(build.dimension("ad_creatives")))) as clicks:
+        yield build.serving_rows(clicks)

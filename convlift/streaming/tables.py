@@ -6,9 +6,9 @@ writes the same folder again, and reads only the folders of earlier batches, so
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,12 +31,15 @@ class AppendTable:
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of one micro-batch, and return them as stored."""
         stamped = rows.selectExpr(*(f"`{column}`" for column in self.columns), f"{batch_id}L AS batch_id")
-        return self.store.write_table(self._batch(batch_id), stamped).drop("batch_id")
+        return self._write_batch(stamped, batch_id).select(*self.columns)
 
     def read(self) -> DataFrame:
         """The rows of all finished micro-batches."""
         return self._scan([self._batch(batch_id) for batch_id in range(self._finished_batches())]).drop("batch_id")
 
+    def _write_batch(self, stamped: DataFrame, batch_id: int) -> DataFrame:
+        return self.store.write_table(self._batch(batch_id), stamped)
+
     def _batch(self, batch_id: int) -> str:
         return f"{self.name}/batches/{batch_id:010d}"
 
@@ -54,42 +57,84 @@ class AppendTable:
 class UpsertTable(AppendTable):
     """A table with one row per key, in which each micro-batch replaces or adds rows.
 
-    A batch stores only the rows it changes, and reading takes each key's newest row. Every few batches
-    the changes are merged into a snapshot, so a read covers one snapshot and a few small folders. Two
-    snapshot folders take turns: the last finished one stays whole while the next is written.
+    A batch stores only the rows it changes, and reading takes each key's newest row. The table is cut by
+    ``section``, an integer expression of columns that no upsert changes, such as a day or a hash bucket. A read
+    opens only the sections it names. Every few batches, the sections that changed are each merged into a
+    snapshot. Two snapshot folders take turns per section: the last finished one stays whole while the next is
+    written.
     """
 
     def __init__(
-        self, store: Store, name: str, schema: str, keys: Sequence[str], snapshot_every: int = BATCHES_PER_SNAPSHOT
+        self,
+        store: Store,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        snapshot_every: int = BATCHES_PER_SNAPSHOT,
+        section: Column | None = None,
     ):
         super().__init__(store, name, schema)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self.section = section
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the changed rows of one micro-batch, which must have one row per key."""
         if batch_id and batch_id % self.snapshot_every == 0:
-            merged = self.read(before=batch_id).selectExpr("*", f"{batch_id - 1}L AS batch_id")
-            self.store.write_table(self._snapshot(batch_id), merged)
+            self._merge_changed_sections(batch_id)
         return super().write(rows, batch_id)
 
-    def read(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or as it was ``before`` a batch.
+    def read(
+        self, *, before: int | None = None, matching: DataFrame | None = None, sections: Sequence[int] | None = None
+    ) -> DataFrame:
+        """The table, or some ``sections`` of it, as it is now or as it was ``before`` a batch.
 
         ``matching`` keeps only the rows that agree with one of its rows, in columns that no upsert
         changes. They are picked out before versions are compared.
         """
-        batches = self._finished_batches() if before is None else before
-        merged = max(batches - 1, 0) // self.snapshot_every * self.snapshot_every
-        folders = [self._snapshot(merged)] if merged else []
-        folders += [self._batch(batch_id) for batch_id in range(merged, batches)]
-        versions = self._scan(folders)
+        folders = self._folders(self._finished_batches() if before is None else before)
+        wanted = {section: held for section, held in folders.items() if sections is None or section in sections}
+        return self._newest(wanted, matching)
+
+    def _newest(self, folders: Mapping[int, list[str]], matching: DataFrame | None = None) -> DataFrame:
+        versions = self._scan([folder for held in folders.values() for folder in held])
         if matching is not None:
             versions = keep_matching(versions, matching)
-        if len(folders) > 1:
+        if any(len(held) > 1 for held in folders.values()):
             newest = [F.max_by(column, "batch_id").alias(column) for column in self.columns if column not in self.keys]
             versions = versions.groupBy(*self.keys).agg(*newest)
         return versions.select(*self.columns)
 
-    def _snapshot(self, merged_batches: int) -> str:
-        return f"{self.name}/snapshots/{merged_batches // self.snapshot_every % 2}"
+    def _folders(self, batches: int) -> dict[int, list[str]]:
+        """Where each section lies after so many batches: its state at the last merge, then its later changes."""
+        merged = max(batches - 1, 0) // self.snapshot_every * self.snapshot_every
+        index = self.store.read_json(self._index(merged)) if merged else {}
+        folders = {int(section): [folder] for section, folder in index.items()}
+        for batch in map(self._batch, range(merged, batches)):
+            for child in self.store.children(batch):
+                if child.startswith("section="):
+                    folders.setdefault(int(child.removeprefix("section=")), []).append(f"{batch}/{child}")
+        return folders
+
+    def _merge_changed_sections(self, batches: int) -> None:
+        folders, snapshots = self._folders(batches), f"{self.name}/snapshots"
+        changed = {section: held for section, held in folders.items() if len(held) > 1}
+        second = [section for section, held in changed.items() if held[0].startswith(f"{snapshots}/turn=0")]
+        merged = self._in_sections(self._newest(changed).selectExpr("*", f"{batches - 1}L AS batch_id"))
+        writer = merged.withColumn("turn", F.col("section").isin(second).cast("int")).write.mode("overwrite")
+        writer = writer.partitionBy("turn", "section").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.store.path(snapshots))
+        index = {section: held[0] for section, held in folders.items()}
+        index |= {section: f"{snapshots}/turn={int(section in second)}/section={section}" for section in changed}
+        self.store.write_json(self._index(batches), index)
+
+    def _write_batch(self, stamped: DataFrame, batch_id: int) -> DataFrame:
+        return self.store.write_table(self._batch(batch_id), self._in_sections(stamped), ["section"])
+
+    def _in_sections(self, rows: DataFrame) -> DataFrame:
+        if self.section is None:
+            return rows.withColumn("section", F.lit(0))
+        return rows.withColumn("section", self.section.cast("int")).hint("rebalance", "section")
+
+    def _index(self, merged_batches: int) -> str:
+        return f"{self.name}/indexes/{merged_batches // self.snapshot_every % 2}"

@@ -70,9 +70,8 @@ def test_strict_one_hot_fails_only_on_a_value_out_of_range(spark):
         layouts.with_fixed_one_hot(ages, "age", 3, strict=True).collect()
 
 
-def test_an_id_column_is_refused_as_a_one_hot_vocabulary(spark):
-    with pytest.raises(ValueError, match="too many"):
-        layouts.observed_codes(spark.range(layouts.MAX_CODES + 1), ["id"])
+def test_any_number_of_codes_is_observed(spark):
+    assert layouts.observed_codes(spark.range(10_001), ["id"]) == {"id": list(range(10_001))}
 
 
 def test_vectors_keep_their_names_through_storage(spark, store):

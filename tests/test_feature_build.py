@@ -6,11 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from convlift.operators.vectors import feature_names
-from convlift.plans import encoding, features
+from convlift.plans import encoding, features, ingest
 from convlift.plans.build import FeatureBuild
 from convlift.plans.features_sql import SCORING_SET, TRAINING_SET
+from convlift.plans.history_sql import SCORING_HISTORY_WINDOWS, TRAINING_HISTORY_WINDOWS
+from convlift.plans.ingest_sql import TRAINING_SET_UPDATE
+from convlift.runtime import cached, session_settings
 from convlift.sources.tables import table_path
 from tests.awkward_data import awkward_tables
+from tests.planted_data import planted_tables
 from tests.support import arrow_table, assert_same_table, plan_of, rows_of, run_sql, write_tables
 
 
@@ -79,7 +83,7 @@ def test_other_parameters_name_other_stages(spark, store, change):
 
 
 def test_a_layout_learnt_from_the_data_can_be_built(spark, awkward_data):
-    layout = encoding.observed_layout(spark, awkward_data)
+    layout = encoding.observed_layout(FeatureBuild(spark, awkward_data))
     training, scoring = FeatureBuild(spark, awkward_data, layout=layout).model_inputs()
     assert training.columns[-len(layout.names) :] == scoring.columns[-len(layout.names) :] == layout.names
     unusual = run_sql(awkward_data, "SELECT row_id FROM test_clicks WHERE connectionType = -1")
@@ -107,3 +111,67 @@ def test_large_builds_stay_in_the_jvm_and_never_meet_in_one_task(spark, awkward_
     for stage in (build.window_ratios(), build.installs(), build.training_set(), build.scoring_set()):
         plan = plan_of(stage.compute())
         assert not [step for step in ("Python", "SinglePartition", "Cartesian", "NestedLoop") if step in plan]
+
+
+def test_over_ten_thousand_codes_are_encoded(spark, tmp_path):
+    clicks = [{"label": 0, "clickTime": 170000, "connectionType": code} for code in range(10_001)]
+    encoded = encoding.one_hot_observed(spark, write_tables(tmp_path, train_clicks=clicks, test_clicks=clicks[-1:]))
+    assert encoded.count() == 10_001
+    assert rows_of(encoded.where("feature_value = 1"), "feature_name") == [("connectionType_10000",)]
+
+
+def test_history_sets_hold_each_clicks_own_history_in_one_layout(spark, awkward_data, store):
+    sets = encoding.history_feature_sets(spark, awkward_data, store.root)
+    names = store.read_manifest("history")
+    assert names == sorted(names) == feature_names(sets) and not any(name.startswith("ratio_") for name in names)
+    vectors = {(row.set_name, row.row_id): dict(zip(names, row.features, strict=True)) for row in sets.collect()}
+    for set_name, statement in (("train", TRAINING_HISTORY_WINDOWS), ("test", SCORING_HISTORY_WINDOWS)):
+        for expected in run_sql(awkward_data, statement).drop_columns("entity_id").to_pylist():
+            vector, entity = vectors[set_name, expected.pop("row_id")], expected.pop("entity")
+            assert {name: vector[f"{entity}_{name}"] for name in expected} == expected
+
+
+def test_flipping_a_label_changes_only_the_history_of_later_clicks(spark, tmp_path):
+    def features_with(label):
+        ids = {"userID": 1, "creativeID": 2, "positionID": 3}
+        clicks = [{**ids, "clickTime": 170000 + minute, "label": label * (minute == 1)} for minute in range(3)]
+        data_dir = write_tables(tmp_path / str(label), train_clicks=clicks)
+        sets = encoding.history_feature_sets(spark, data_dir, history_widths=[60])
+        return [dict(zip(feature_names(sets), values)) for _, values in rows_of(sets, "row_id", "features")]
+
+    before, after = features_with(0), features_with(1)
+    assert before[:2] == after[:2]
+    assert (before[2]["creative_rate_60"], after[2]["creative_rate_60"]) == (0, 0.5)
+
+
+def test_deliveries_in_any_order_or_twice_equal_a_full_rebuild(spark, awkward_data, tmp_path, store):
+    lines = pq.read_table(table_path(awkward_data, "delimited_lines")).to_pylist()
+    first_file = min(line["file_name"] for line in lines if line["file_name"].endswith(".csv"))
+    others = write_tables(tmp_path, delimited_lines=[line for line in lines if line["file_name"] != first_file])
+    ingest.training_set_update(spark, awkward_data, store.root, delivery_dir=others)
+    stages = finished_stages(store)
+    ingest.training_set_update(spark, awkward_data, store.root)
+    assert kinds_written_since(store, stages) == {"train_clicks", "user_traffic", "user_windows", "training_set"}
+
+    stages = finished_stages(store)
+    again = ingest.training_set_update(spark, awkward_data, store.root, delivery_dir=others)
+    assert_same_table(again, run_sql(awkward_data, TRAINING_SET_UPDATE))
+    assert (finished_stages(store), store.read_json("reports/training_set_update")["added_rows"]) == (stages, 0)
+
+
+def test_a_small_batch_shuffles_only_the_users_and_installs_it_needs(spark, tmp_path):
+    tables = planted_tables(clicks=50)
+    tables["user_profiles"] = [{"userID": user, "age": user % 80} for user in range(20_000)]
+    tables["user_installedapps"] = [{"userID": user, "appID": 11} for user in range(20_000)]
+    data_dir = write_tables(tmp_path, **tables)
+    build = FeatureBuild(spark, data_dir, widths=[100], histories=["user"], history_widths=[9999])
+    expected = rows_of(build.load(build.scoring_set()).where("row_id <= 50"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        with cached(build.load(build.clicks("test")).where("row_id <= 50")) as batch:
+            served = build.serving_rows(batch)
+            steps = plan_of(served).splitlines()
+            assert rows_of(served) == expected
+    for column in ("known_age", "installTime"):
+        scan = next(place for place, step in enumerate(steps) if "FileScan" in step and column in step)
+        above = next(step for step in reversed(steps[:scan]) if "Join" in step or "Exchange" in step)
+        assert "BroadcastHashJoin" in above and "LeftSemi" in above

@@ -11,7 +11,7 @@ from convlift.runtime import session_settings
 from convlift.sources.csv_files import read_csv_table
 from convlift.sources.tables import FEATURE_SOURCES, read_table, schema_of
 from tests.awkward_data import USER_FILES, awkward_tables
-from tests.support import rows_of
+from tests.support import rows_of, write_tables
 
 
 @pytest.fixture
@@ -136,3 +136,9 @@ def test_sample_files_on_disk_become_the_sample_table(spark, delivery, store):
     assert rows_of(table, "row_id", "file_name", "instanceID") == [(0, "test", 1), (1, "train", 1), (2, "train", 2)]
     entries = samples.libsvm_scan(spark, store.path("tables"))
     assert rows_of(entries, "row_id", "feature_index", "feature_value") == [(0, 2, 1.0), (1, 0, 0.5), (2, None, None)]
+
+
+def test_the_sample_width_is_a_parameter(spark, tmp_path):
+    data_dir = write_tables(tmp_path, libsvm_samples=[{"file_name": "train", "line": "1 5000:2"}])
+    assert not samples.libsvm_scan(spark, data_dir, width=5000).first().is_valid
+    assert samples.libsvm_scan(spark, data_dir, width=5001).first().is_valid

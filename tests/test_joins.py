@@ -1,9 +1,11 @@
+import pytest
+
 from convlift.operators.clicks import mature_clicks
 from convlift.operators.dedup import first_known_per_key, first_row_per_key
 from convlift.operators.installs import PAIR, install_history, installed_flag
-from convlift.operators.joins import keep_matching, lookup, lookup_or_zero
-from convlift.runtime import small_frame
-from tests.support import largest_task_share, plan_of, rows_of
+from convlift.operators.joins import drop_matching, keep_matching, lookup, lookup_or_zero
+from convlift.runtime import session_settings, small_frame
+from tests.support import LARGE_TABLE_PLANS, largest_task_share, plan_of, rows_of
 
 
 def skewed_clicks(spark):
@@ -30,6 +32,16 @@ def test_keep_matching_ignores_repeats_and_nulls(spark, as_if_large):
     assert rows_of(keep_matching(skewed_clicks(spark), wanted).groupBy("key").count()) == [(4, 1), (7, 20_001)]
 
 
+@pytest.mark.parametrize("settings", [{}, LARGE_TABLE_PLANS])
+def test_the_size_of_a_table_decides_how_rows_are_dropped_but_not_which(spark, settings):
+    events = [(1, 10, 5), (1, 11, 5), (2, None, 5)]
+    installs = small_frame(spark, events, "userID bigint, appID bigint, installTime int")
+    apps = small_frame(spark, zip([10, 10, None]), "appID bigint")
+    with session_settings(spark, settings):
+        assert rows_of(install_history(installs.limit(0), installs, apps)) == [(1, 10, 5)]
+        assert rows_of(drop_matching(installs, apps)) == [(1, 11, 5), (2, None, 5)]
+
+
 def test_a_miss_gives_zeros_and_leaves_null_keys_alone(spark):
     clicks = small_frame(spark, [(1, 5), (1, 6), (None, 5)], "userID bigint, clickTime int")
     features = small_frame(spark, [(1, 5, 0.5), (None, 5, 0.9)], "userID bigint, clickTime int, ratio double")

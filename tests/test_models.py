@@ -2,9 +2,10 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from convlift.models import convnet
+from convlift.models import base, boosting, convnet, stopping
 from convlift.models.base import ConversionModel, prepare_for_fitting
 from convlift.models.boosting import BoostingSettings, fit_trees
 from convlift.models.importance import gain_importance, split_importance
@@ -41,6 +42,10 @@ def labels_of(vectors):
     return np.array([label for _, label in rows_of(vectors, "row_id", "label")])
 
 
+def unkept(settings, fold, compute):
+    return compute()
+
+
 def assert_steps_follow_the_residuals(steps, residuals, rate):
     for step in np.unique(steps.round(12)):
         assert step == pytest.approx(rate * residuals[np.isclose(steps, step, atol=1e-11)].mean())
@@ -88,12 +93,43 @@ def test_later_trees_move_scores_at_the_same_rate(vectors):
     assert_steps_follow_the_residuals(second - first, labels_of(vectors) - first, rate=0.3)
 
 
-@pytest.mark.parametrize("max_depth", [None, 9, 13])
-def test_trees_average_about_the_asked_number_of_leaves_at_any_depth(vectors, max_depth):
-    model = fit_trees(vectors, BoostingSettings(leaves=50, max_depth=max_depth, rounds=5, min_leaf_rows=1))
+def test_a_fit_over_several_tasks_is_the_same_with_any_number_of_cores(unprepared, vectors, monkeypatch):
+    monkeypatch.setattr(base, "MIN_VALUES_PER_TASK", 3000)
+    results = []
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        prepared = prepare_for_fitting(unprepared)
+        assert prepared.select(F.spark_partition_id()).distinct().count() == 6
+        results.append(scores(fit_trees(prepared, replace(SHORT, row_share=0.5)), vectors))
+    np.testing.assert_allclose(*results, atol=1e-12)
+
+
+def test_trees_average_about_the_asked_number_of_leaves(vectors):
+    model = fit_trees(vectors, BoostingSettings(leaves=50, rounds=5, min_leaf_rows=1))
     assert 35 <= np.mean([(tree.numNodes + 1) / 2 for tree in model.learner.trees]) <= 65
 
 
+def test_searched_depths_differ_in_nothing_else_and_all_find_a_small_segment(spark):
+    rows = spark.range(5000).selectExpr("id AS row_id", "int(id % 125 = 0) AS label", "double(id % 125 = 0) AS rare")
+    segment, others = prepare_for_fitting(dense_vectors(rows, ["rare"], ["row_id", "label"])), []
+    for depth in (5, 7, 9, 11, 13):
+        settings = replace(boosting.GRID_SEARCH, max_depth=depth, rounds=1)
+        assert pairwise_auc(labels_of(segment), scores(fit_trees(segment, settings), segment)) == 1
+        others.append({param.name: value for param, value in settings.estimator().extractParamMap().items()})
+        assert others[-1].pop("maxDepth") == depth and others[-1] == others[0]
+
+
+def test_recorded_curves_are_exact_in_every_block_of_rounds(vectors, monkeypatch):
+    monkeypatch.setattr(stopping, "ROUNDS_PER_BLOCK", 3)
+    model, labels = fit_trees(vectors, replace(SHORT, loss="logistic")), labels_of(vectors)
+    curve = rows_of(stopping.curves_by(model, vectors.withColumn("part", F.lit("all")), "part"))
+    assert [point[0] for point in curve] == [1, 2, 3, 4]
+    for round_no, _, auc, log_loss in curve:
+        probs = scores(model.first_rounds(round_no), vectors)
+        assert auc == pytest.approx(pairwise_auc(labels, probs), abs=1e-12)
+        assert log_loss == pytest.approx(-np.log(np.where(labels == 1, probs, 1 - probs)).mean(), abs=1e-12)
+
+
 def test_balanced_weights_make_the_classes_equally_likely(vectors):
     rare = vectors.where("label = 0 OR row_id % 8 = 0")
     plain, balanced = (fit_trees(rare, replace(SHORT, balanced=flag)) for flag in (False, True))
@@ -121,9 +157,9 @@ def test_early_stopping_looks_further_while_the_loss_still_falls(vectors):
     assert best.auc_mean == pytest.approx(pairwise_auc(labels_of(held_out), scores(stopped.models[0], held_out)))
 
 
-def test_a_search_skips_folds_without_a_class_and_breaks_ties_downwards(vectors):
+def test_a_search_skips_folds_without_a_class_and_gives_ties_to_the_earlier_candidate(vectors):
     folded = vectors.withColumn("fold", F.expr("int(row_id % (5 - 3 * label))"))
-    result = grid_search(folded, replace(SHORT, rounds=1), "seed", [9, 8])
+    result = grid_search(folded, replace(SHORT, rounds=1), {"seed": [8, 9]}, unkept)
     assert result.best.seed == 8
     table = rows_of(result.table, "seed", "fold", "auc", "is_best")
     assert [auc is not None for _, _, auc, _ in table] == [True, True, False, False, False] * 2
@@ -134,7 +170,7 @@ def test_a_search_skips_folds_without_a_class_and_breaks_ties_downwards(vectors)
 def test_labels_of_minus_one_are_measured_as_negatives(vectors):
     signed = vectors.withColumns({"label": F.expr("2 * label - 1"), "fold": F.expr("int(row_id % 2)")})
     settings = replace(SHORT, loss="logistic", rounds=1)
-    assert grid_search(signed, settings, "leaves", [4]).best_auc > 0.65
+    assert grid_search(signed, settings, {"leaves": [4]}, unkept).best_auc > 0.65
     assert fit_until_stalled([Validation(signed, signed)], settings).curve.first().auc_mean > 0.65
 
 
@@ -158,9 +194,20 @@ def test_a_saved_model_replaces_the_older_one_and_refuses_other_features(vectors
     with pytest.raises(ValueError, match="feature 0 is weak, not constant"):
         loaded.score(vectors.select(named(F.col("features"), NAMES[::-1])))
 
-    store.write_json("models/model/card", {**store.read_json("models/model/card"), "uid": "another fit"})
-    with pytest.raises(ValueError, match="not saved completely"):
-        ConversionModel.load(store, "model")
+
+def test_the_older_model_is_served_after_an_interrupted_save(vectors, store, monkeypatch):
+    def stop(name):
+        raise OSError("stopped before the version was published")
+
+    older = fit_trees(vectors, SHORT)
+    older.save(store, "model")
+    monkeypatch.setattr(store, "mark_finished", stop)
+    for name in ("model", "other"):
+        with pytest.raises(OSError, match="stopped before"):
+            older.first_rounds(1).save(store, name)
+    np.testing.assert_array_equal(scores(ConversionModel.load(store, "model"), vectors), scores(older, vectors))
+    with pytest.raises(FileNotFoundError, match="no saved model"):
+        ConversionModel.load(store, "other")
 
 
 def test_convolution_gradients_match_finite_differences():

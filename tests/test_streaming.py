@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from convlift.models.boosting import BoostingSettings
 from convlift.operators.layouts import standard_layout
@@ -138,3 +139,16 @@ def test_upserts_survive_snapshots_repeated_batches_and_unfinished_ones(spark, s
         assert rows_of(table.read(before=batch_id)) == before
     assert rows_of(table.read()) == sorted(expected.items())
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
+def test_only_the_sections_that_a_batch_touches_are_read_and_merged(spark, store):
+    def files(**options):
+        return set(table.read(**options).inputFiles())
+
+    table = UpsertTable(store, "table", "key int, value int", ["key"], snapshot_every=2, section=F.expr("key div 10"))
+    for batch_id, keys in enumerate([(1, 11, 21), (2, 11), (3,), (1,), (4,), (), (2,)]):
+        table.write(small_frame(spark, [(key, batch_id) for key in keys], "key int, value int"), batch_id)
+        if batch_id == 2:
+            settled = files(sections=[1, 2])
+    assert files(sections=[1, 2]) == settled and files(sections=[0]) == files() - settled
+    assert rows_of(table.read()) == [(1, 3), (2, 6), (3, 2), (4, 4), (11, 1), (21, 0)]
