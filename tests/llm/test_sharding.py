@@ -34,7 +34,7 @@ def assert_balanced_and_gapless(rows, shards):
 
 @pytest.mark.parametrize("ring", [Ring(8), Ring(5, virtual_nodes=3, slack=0.1)])
 def test_it_equals_inserting_rows_one_by_one_even_with_a_huge_group(spark, as_if_large, ring):
-    rows = numbered(spark, 3001, "CASE WHEN id % 3 = 0 THEN 'same' WHEN id < 400 THEN string(id % 50) ELSE 'x' || id END")
+    rows = numbered(spark, 3001, "if(id % 3 = 0, 'same', if(id < 400, string(id % 50), 'x' || id))")
     sharded = assign_shards(rows, ring)
     assert rows_of(sharded, "doc_id", "shard", "slot") == sorted(one_by_one(rows, ring))
     assert largest_task_share(sharded) < 0.2
@@ -57,7 +57,8 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_the_job_reports_sizes_and_checksums(spark, corpus_folder):
     rows = jobs.document_shards(spark, corpus_folder([(1, "é"), (2, None), (3, "")])).collect()
-    assert sorted(row[:4] for row in rows) == [(1, 3, zlib.crc32("é".encode()), "rows"), (2, 1, 0, "rows"), (3, 1, 0, "rows")]
+    assert sorted(row[:3] for row in rows) == [(1, 3, zlib.crc32("é".encode())), (2, 1, 0), (3, 1, 0)]
+    assert {(row.law, row.grown_shard) for row in rows} == {("rows", None)}
     assert_balanced_and_gapless(rows, 8)
 
 
