@@ -1,3 +1,3 @@
 """Ad-click conversion analytics on Spark: features, models, reports and score exports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
