@@ -10,7 +10,7 @@ from convlift.plans import encoding, features, ingest
 from convlift.plans.build import FeatureBuild
 from convlift.plans.features_sql import SCORING_SET, TRAINING_SET
 from convlift.plans.history_sql import SCORING_HISTORY_WINDOWS, TRAINING_HISTORY_WINDOWS
-from convlift.plans.ingest_sql import TRAINING_SET_UPDATE
+from convlift.plans.ingest_sql import CLICK_CSV_INGEST, TRAINING_SET_UPDATE
 from convlift.runtime import cached, session_settings
 from convlift.sources.tables import table_path
 from tests.awkward_data import awkward_tables
@@ -146,7 +146,8 @@ def test_flipping_a_label_changes_only_the_history_of_later_clicks(spark, tmp_pa
 
 def test_deliveries_in_any_order_or_twice_equal_a_full_rebuild(spark, awkward_data, tmp_path, store):
     lines = pq.read_table(table_path(awkward_data, "delimited_lines")).to_pylist()
-    first_file = min(line["file_name"] for line in lines if line["file_name"].endswith(".csv"))
+    usable = f"FROM ({CLICK_CSV_INGEST}) WHERE label IS NOT NULL AND clickTime IS NOT NULL"
+    first_file = min(run_sql(awkward_data, usable)["file_name"].to_pylist())
     others = write_tables(tmp_path, delimited_lines=[line for line in lines if line["file_name"] != first_file])
     ingest.training_set_update(spark, awkward_data, store.root, delivery_dir=others)
     stages = finished_stages(store)
