@@ -56,7 +56,9 @@ class SimHash:
     def drop_near_duplicates(self, documents: DataFrame) -> DataFrame:
         """Exactly one row of each class, that with the least id, with its own columns."""
         keepers = self._members(documents).where("document = keeper").select("document").distinct()
-        rows = set_aside(documents, document=document_key(self.id_column, self.text_column))
+        # A stored key's fields are nullable. With the very same type, the join reuses the window's shuffle.
+        key = document_key(self.id_column, self.text_column).cast(keepers.schema["document"].dataType)
+        rows = set_aside(documents, document=key)
         # Spark applies this limit in every task before the shuffle, so a much repeated row does not pile up.
         single = rows.withColumn("repeat", F.row_number().over(Window.partitionBy("document").orderBy("document")))
         return restored(single.where("repeat = 1").join(keepers, "document"), documents)
