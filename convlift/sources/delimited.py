@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from convlift.functions.parsing import matches, parse_decimal, parse_integer, unpadded
+from convlift.functions.parsing import parse_decimal, parse_integer, unpadded
 from convlift.operators.joins import lookup
 
 # Under these settings Spark decodes any encoding that Java knows, and replaces bad bytes instead of failing.
