@@ -5,9 +5,6 @@ Each job takes a stream and a store, handles what has arrived (see `run_stream`)
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +22,13 @@ HOURLY_REPORT = (
     "nonzero_scores bigint, log_loss double"
 )
 
+# The copies of a much-repeated row are thinned out in up to this many tasks.
+LANES = 64
+
 
 def track_minute_counts(clicks: DataFrame, store: Store, *, every: str | None = None) -> DataFrame:
     """Keep the clicks, exact distinct users and conversions of every click time current."""
-    visits = _without_nearby_copies(clicks.select("clickTime", "userID").dropna()).dropDuplicates()
+    visits = _first_arrivals(clicks.select("clickTime", "userID").dropna())
     counts = (
         clicks.selectExpr("clickTime", "1 AS click_count", "0 AS user_count", "label AS label_sum")
         .union(visits.selectExpr("clickTime", "0", "1", "0"))
@@ -56,14 +56,11 @@ def track_prediction_report(scored: DataFrame, store: Store, *, every: str | Non
     return table.read()
 
 
-def _without_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Drop copies within each Arrow batch.
+def _first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
 
     Streaming deduplication has no map-side step, so all copies of a much-repeated row would reach one task.
+    They are therefore dropped lane by lane first, and at most one from each lane goes on.
     """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+    in_lanes = rows.withColumn("lane", F.spark_partition_id() % LANES)
+    return in_lanes.dropDuplicates().drop("lane").dropDuplicates()
