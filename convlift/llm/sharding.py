@@ -22,6 +22,8 @@ from convlift.operators.ordering import with_running_totals
 from convlift.sources.store import stored
 
 ADMISSIONS = "lap int, arc int, first_turn bigint, last_turn bigint, shard int, first_slot bigint"
+# One task numbers the rows that share key and id. More of them than this are told apart first.
+MAX_REPEATS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -88,10 +90,16 @@ def assign_shards(rows: DataFrame, ring: Ring, *, key_column: str = "text", id_c
     group stays in one shard unless that shard fills up in its midst; the rest of it then goes on clockwise.
     A group of any size is counted and numbered by many tasks, and the rows are shuffled once.
 
-    Null is a key like any other. Rows that repeat both key and id get consecutive turns, in no set order.
+    Null is a key and an id like any other. Rows that repeat both get turns of their own, in no set order,
+    however many they are. An empty table gives an empty result.
     """
     placed = set_aside(rows, point=F.xxhash64(key_column), ticket=F.xxhash64(id_column))
-    queue = _queue(placed, ring)
+    entries = _entries(placed)
+    crowded = entries.where(F.col("repeats") > MAX_REPEATS_PER_TASK)
+    if not crowded.isEmpty():
+        placed = _with_own_tickets(placed, stored(crowded))
+        entries = _entries(placed)
+    queue = _queue(entries, ring)
     # The ring bounds both the counts collected and the admissions broadcast: two per arc, and one per shard.
     arrivals = queue.groupBy("lap", "arc").agg(F.sum("repeats")).collect()
     admissions = F.broadcast(literal_frame(rows.sparkSession, ring.admissions(arrivals), ADMISSIONS))
@@ -109,9 +117,21 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _queue(placed: DataFrame, ring: Ring) -> DataFrame:
-    """Each distinct ``point`` and ``ticket`` with its lap, its arc, and the turns taken up to and including it."""
-    entries = stored(placed.groupBy("point", "ticket").agg(F.count("*").alias("repeats")))
+def _entries(placed: DataFrame) -> DataFrame:
+    """Each distinct ``point`` and ``ticket`` with its number of ``repeats``."""
+    return stored(placed.groupBy("point", "ticket").agg(F.count("*").alias("repeats")))
+
+
+def _with_own_tickets(placed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Give each row of some entries a new ticket. Those rows are stored, so that every later read agrees."""
+    numbered = placed.withColumn("row", F.monotonically_increasing_id())
+    marked = lookup(numbered, crowded, ["point", "ticket"], keys_from=placed, deal_by=["row"])
+    renamed = marked.where("repeats IS NOT NULL").withColumn("ticket", F.xxhash64("ticket", "row"))
+    return marked.where("repeats IS NULL").select(*placed.columns).union(stored(renamed.select(*placed.columns)))
+
+
+def _queue(entries: DataFrame, ring: Ring) -> DataFrame:
+    """Each entry with its lap, its arc, and the turns taken up to and including it."""
     groups = stored(entries.groupBy("point").agg(F.sum("repeats").alias("members")).where("members > 1"))
     laps = lookup(entries, groups, ["point"]).withColumn("lap", F.isnull("members").cast("int"))
     ordered = laps.select(F.struct("lap", "point", "ticket").alias("entry"), "repeats")

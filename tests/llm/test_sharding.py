@@ -5,7 +5,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from convlift.llm import jobs
+from convlift.llm import jobs, sharding
 from convlift.llm.sharding import Ring, assign_shards, write_shards
 from tests.llm.corpora import assert_clashing_columns_survive, documents, odd_documents, with_clashing_columns
 from tests.support import largest_task_share, plan_of, rows_of
@@ -48,6 +48,16 @@ def test_groups_stay_together_and_a_new_shard_moves_few_rows(spark):
     assert 1 / 9 <= sum(old != new for old, new in zip(before, after)) / 9000 < 0.2
 
 
+def test_a_row_repeated_in_a_third_of_the_table_is_numbered_by_many_tasks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(sharding, "MAX_REPEATS_PER_TASK", 100)
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, null, id) AS doc_id", "string(doc_id) AS text", "id AS place")
+    sharded = assign_shards(with_clashing_columns(rows, "row", "repeats"), Ring(8))
+    placed = sharded.select("place", "shard", "slot").collect()
+    assert sorted(row.place for row in placed) == list(range(3000))
+    assert_balanced_and_gapless(placed, 8)
+    assert largest_task_share(sharded) < 0.2
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = assign_shards(with_clashing_columns(documents(spark, odd_documents()), "Shard"), Ring(3)).collect()
     assert len(rows) == len(odd_documents())
