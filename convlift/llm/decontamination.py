@@ -38,7 +38,11 @@ class Decontaminator:
     text_column: str = "text"
 
     def annotate(self, documents: DataFrame) -> DataFrame:
-        """Add ``n_words``, the ``hit_spans`` of words, their total ``n_hit``, ``item_ids`` and ``contaminated``."""
+        """Add ``n_words``, the ``hit_spans`` of words, their total ``n_hit``, ``item_ids`` and ``contaminated``.
+
+        A null or empty text has no words and is clean, as is every text if the benchmark is empty. Overlapping
+        hits count each word once, items that share a window are all listed, and repeated rows get equal results.
+        """
         marked = self._marked(documents, n_words=word_count(self.text_column, WORD))
         spans = or_no_spans("spans")
         items = F.coalesce("items", F.array())
