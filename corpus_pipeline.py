@@ -1,8 +1,8 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Every stage takes the documents that the stage before it kept, and the data folder for its side tables. All
-but the last return the columns they were given. Nulls, repeated rows and empty tables are treated as each
-operator in `convlift.llm` describes.
+but the last return the columns they were given, whatever their names. Every stage reads whole texts of any
+length, and gives an empty result for an empty table.
 
     spark-submit corpus_pipeline.py <data folder> <new output folder>
 """
@@ -25,28 +25,44 @@ from convlift.sources.store import Store
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier fitted on ``labels`` takes for junk or for toxic, and texts without words."""
+    """Drop what a classifier fitted on ``labels`` takes for junk or for toxic, and texts without words.
+
+    Null texts go too. A null source or language is a site of its own, and repeated rows share their verdict.
+    """
     model = fit_text_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return QualityClassifier(model).keep_accepted(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id from each class of exact and near copies."""
+    """Keep the row with the least id from each class of exact and near copies.
+
+    Null ids rank last, equal ids are told apart by a hash of the text, and one of several repeated rows stays.
+    Null and empty texts are copies of each other.
+    """
     return SimHash(shingle_words=4, max_distance=4).drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat a window of ``benchmark``."""
+    """Drop the documents that repeat a window of ``benchmark``.
+
+    Null and empty texts stay. Repeated rows share their verdict; texts that only share an id do not.
+    """
     return Decontaminator(read_corpus_table(spark, sf_dir, "benchmark")).drop_documents(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each document up to three times, or leave it out, so that the sources meet their weights."""
+    """Repeat each document up to three times, or leave it out, so that the sources meet their weights.
+
+    Null is the last source. Null and empty texts are left out, and repeated rows get equally many copies.
+    """
     return mix(docs, cycled_mixture(docs))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add every row's ``shard`` and ``slot``."""
+    """Add every row's ``shard`` and ``slot``, in place of any columns of these names.
+
+    Every row gets a slot of its own, repeated ones and those with nulls included.
+    """
     return assign_shards(docs, Ring(SHARDS))
 
 
