@@ -10,19 +10,25 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassifier
+from py4j.java_gateway import JavaObject
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convlift.functions.labels import is_positive
 from convlift.models.base import ConversionModel, require_features, without_names
 from convlift.operators.sampling import DEFAULT_SEED, ClassCounts, with_class_weights
 from convlift.operators.vectors import feature_names
+from convlift.runtime import checkpointed
 
 # A split that gains less than this only separates rounding errors.
 ROUNDING_NOISE = 1e-15
+# A continued fit stores each row's score this often, so that a round need not evaluate all earlier trees.
+ROUNDS_PER_CHECKPOINT = 64
+
+Ensemble = GBTRegressionModel | GBTClassificationModel
 
 
 @dataclass(frozen=True)
@@ -59,6 +65,11 @@ class BoostingSettings:
         """The depth limit: ``max_depth``, or else that of a balanced tree with ``leaves`` leaves."""
         return self.max_depth or math.ceil(math.log2(self.leaves))
 
+    @property
+    def step(self) -> float:
+        """The weight of a tree. MLlib fits it to twice the residual, so this is half the rate."""
+        return self.rate / 2
+
     def effective(self) -> BoostingSettings:
         """These settings in a form that is equal for all that give the same learner."""
         return replace(self, leaves=2**self.depth, max_depth=self.depth)
@@ -70,8 +81,7 @@ class BoostingSettings:
             minInstancesPerNode=self.min_leaf_rows,
             minInfoGain=self.min_gain,
             maxIter=self.rounds,
-            # MLlib fits each tree to twice the residual, so half the step gives the stated rate.
-            stepSize=self.rate / 2,
+            stepSize=self.step,
             subsamplingRate=self.row_share,
             featureSubsetStrategy="all" if self.feature_share == 1 else str(self.feature_share),
             seed=self.seed,
@@ -111,11 +121,9 @@ class BoostedTrees(ConversionModel):
 
     def first_rounds(self, rounds: int) -> BoostedTrees:
         """The model as it stood after some round, without fitting again."""
-        whole = self.learner._java_obj
-        ensemble = getattr(SparkSession.active()._jvm, whole.getClass().getName())
-        trees, weights = whole.trees()[:rounds], whole.treeWeights()[:rounds]
-        weights[0] = 1.0 - (1.0 - self.rate) ** rounds
-        return replace(self, learner=type(self.learner)(ensemble(whole.uid(), trees, weights, whole.numFeatures())))
+        trees, later_weights = self.learner._java_obj.trees()[:rounds], self.learner.treeWeights[1:rounds]
+        weights = [1.0 - (1.0 - self.rate) ** rounds, *later_weights]
+        return replace(self, learner=_ensemble(type(self.learner), trees, weights))
 
     def score_each_round(self, vectors: DataFrame, keep: Sequence[str], from_round: int = 1) -> DataFrame:
         """The ``keep`` columns with ``round_no`` and the ``prob`` after that round, from one pass over the rows."""
@@ -147,17 +155,76 @@ class BoostedTrees(ConversionModel):
         return outputs
 
 
+class Booster:
+    """A fit that predicts ``label`` from ``features`` and can be continued. Both classes must occur.
+
+    The first stretch of rounds is one MLlib ensemble, which bins the features only once. MLlib cannot resume
+    it, so each later round is a single tree fitted to the gradient that the trees so far leave.
+    """
+
+    def __init__(self, vectors: DataFrame, settings: BoostingSettings):
+        counts = ClassCounts.of(vectors)
+        counts.require_both("The fitted rows")
+        rows = without_names(vectors).select("label", "features")
+        if settings.balanced:
+            rows = with_class_weights(rows, counts)
+        if settings.loss == "squared":
+            self._baseline = 0.5 if settings.balanced else counts.positives / counts.rows
+            self._kind, target = GBTRegressionModel, F.col("label") - self._baseline
+        else:
+            self._baseline = 0.0
+            self._kind, target = GBTClassificationModel, is_positive().cast("double")
+        self._settings, self._feature_names = settings, feature_names(vectors)
+        self._trees: list[JavaObject] = []
+        # ``margin`` is the summed output of the first ``_summed`` trees.
+        self._rows, self._summed = rows.withColumns({"label": target, "margin": F.lit(0.0)}), 0
+
+    def up_to(self, rounds: int) -> BoostedTrees:
+        """The model after so many rounds. Only the trees that are still missing are fitted."""
+        if not self._trees:
+            self._trees += _grow(self._rows, replace(self._settings, rounds=rounds))
+        while len(self._trees) < rounds:
+            # MLlib seeds the trees of an ensemble in the same way.
+            single = replace(self._settings, loss="squared", rounds=1, seed=self._settings.seed + len(self._trees))
+            self._trees += _grow(self._with_margins().withColumn("label", self._descent()), single)
+        learner = _ensemble(self._kind, self._trees, self._weights())
+        return BoostedTrees(learner, self._feature_names, self._baseline, self._settings.rate).first_rounds(rounds)
+
+    def _weights(self) -> list[float]:
+        return [1.0] + [self._settings.step] * (len(self._trees) - 1)
+
+    def _with_margins(self) -> DataFrame:
+        """The rows, with the output of all trees so far as ``margin``."""
+        recent = _ensemble(GBTRegressionModel, self._trees[self._summed :], self._weights()[self._summed :])
+        rows = recent.transform(self._rows).withColumn("margin", F.expr("margin + prediction")).drop("prediction")
+        if recent.getNumTrees < ROUNDS_PER_CHECKPOINT:
+            return rows
+        self._rows, self._summed = checkpointed(rows), len(self._trees)
+        return self._rows
+
+    def _descent(self) -> Column:
+        """The negative gradient of the loss at a row's ``margin``."""
+        if self._settings.loss == "squared":
+            return 2 * (F.col("label") - F.col("margin"))
+        sign = 2 * F.col("label") - 1
+        return 4 * sign / (1 + F.exp(2 * sign * F.col("margin")))
+
+
 def fit_trees(vectors: DataFrame, settings: BoostingSettings) -> BoostedTrees:
     """Boost ``settings.rounds`` trees that predict ``label`` from ``features``. Both classes must occur."""
-    counts = ClassCounts.of(vectors)
-    counts.require_both("The fitted rows")
-    rows = without_names(vectors).select("label", "features")
-    if settings.balanced:
-        rows = with_class_weights(rows, counts)
-    if settings.loss == "squared":
-        baseline = 0.5 if settings.balanced else counts.positives / counts.rows
-        target = F.col("label") - baseline
-    else:
-        baseline, target = 0.0, is_positive().cast("double")
-    learner = settings.estimator().fit(rows.withColumn("label", target))
-    return BoostedTrees(learner, feature_names(vectors), baseline, settings.rate).first_rounds(settings.rounds)
+    return Booster(vectors, settings).up_to(settings.rounds)
+
+
+def _grow(rows: DataFrame, settings: BoostingSettings) -> list[JavaObject]:
+    fitted = settings.estimator().fit(rows)
+    return list(fitted._java_obj.trees())
+
+
+def _ensemble(kind: type[Ensemble], trees: Sequence[JavaObject], weights: Sequence[float]) -> Ensemble:
+    """An MLlib model of given trees. Only its JVM class has a constructor for that."""
+    jvm = SparkSession.active()._jvm
+    mllib = jvm.org.apache.spark.ml
+    package = mllib.regression if kind is GBTRegressionModel else mllib.classification
+    members = kind._new_java_array(trees, mllib.regression.DecisionTreeRegressionModel)
+    factors = kind._new_java_array(weights, jvm.double)
+    return kind(getattr(package, kind.__name__)(kind._randomUID(), members, factors, trees[0].numFeatures()))

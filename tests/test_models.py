@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from convlift.models import base, boosting, convnet, stopping
 from convlift.models.base import ConversionModel, prepare_for_fitting
-from convlift.models.boosting import BoostingSettings, fit_trees
+from convlift.models.boosting import Booster, BoostingSettings, fit_trees
 from convlift.models.importance import gain_importance, split_importance
 from convlift.models.search import grid_search
 from convlift.models.stopping import FIRST_STEPS, Validation, cross_validate, fit_until_stalled, stopping_point
@@ -74,6 +74,17 @@ def test_a_round_of_a_long_model_equals_a_fit_of_that_length(vectors, loss):
     np.testing.assert_allclose(scores(long.first_rounds(2), vectors), short, atol=1e-12)
 
 
+@pytest.mark.parametrize(("loss", "balanced"), [("squared", False), ("logistic", True)])
+def test_a_continued_fit_equals_one_long_fit_and_can_be_saved(vectors, store, monkeypatch, loss, balanced):
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 3)
+    settings = replace(SHORT, loss=loss, balanced=balanced, rounds=5, row_share=0.8, feature_share=0.75)
+    booster = Booster(vectors, settings)
+    assert booster.up_to(2).rounds == 2
+    booster.up_to(5).save(store, "continued")
+    continued = scores(ConversionModel.load(store, "continued"), vectors)
+    np.testing.assert_allclose(continued, scores(fit_trees(vectors, settings), vectors), atol=1e-12)
+
+
 def test_the_same_seed_gives_the_same_model_however_the_rows_were_stored(unprepared, vectors):
     settings = replace(SHORT, row_share=0.5)
     first = scores(fit_trees(vectors, settings), vectors)
@@ -145,18 +156,30 @@ def test_fitting_one_class_is_refused(vectors):
         cross_validate(vectors.withColumn("fold", F.expr("row_id % (5 - label)")), SHORT)
 
 
-def test_early_stopping_looks_further_while_the_loss_still_falls(vectors):
+def test_early_stopping_looks_further_while_the_loss_still_falls_and_fits_no_tree_twice(vectors, monkeypatch):
+    grow, grown = boosting._grow, []
+
+    def counted(rows, settings):
+        grown.append(settings.rounds)
+        return grow(rows, settings)
+
+    monkeypatch.setattr(boosting, "_grow", counted)
     validation = Validation(vectors.where("row_id < 3000"), vectors.where("row_id >= 3000"))
     stopped = fit_until_stalled([validation], BoostingSettings(leaves=2, rate=0.8, rounds=60, patience=1))
     curve = sorted(stopped.curve.collect())
     assert len(curve) > FIRST_STEPS / 0.8 + 1
-    assert stopped.best_round == stopped.models[0].rounds == len(curve) - 1
+    assert stopped.best_round == stopped.models[0].rounds == len(curve) - 1 == sum(grown) - 1
     best = min(curve, key=lambda point: point.log_loss_mean)
     assert best.round_no == stopped.best_round
     held_out = validation.held_out
     assert best.auc_mean == pytest.approx(pairwise_auc(labels_of(held_out), scores(stopped.models[0], held_out)))
 
 
+def test_early_stopping_without_rows_to_measure_is_refused(vectors):
+    with pytest.raises(ValueError, match="at least one row to measure"):
+        fit_until_stalled([Validation(vectors, vectors.where("row_id < 0"))], replace(SHORT, rounds=1))
+
+
 def test_a_search_skips_folds_without_a_class_and_gives_ties_to_the_earlier_candidate(vectors):
     folded = vectors.withColumn("fold", F.expr("int(row_id % (5 - 3 * label))"))
     result = grid_search(folded, replace(SHORT, rounds=1), {"seed": [8, 9]}, unkept)
