@@ -44,6 +44,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with some SQL settings changed. Jobs that run in the original are not affected."""
+    copy = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    return copy
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode rather than on a cluster."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -109,6 +117,12 @@ def unfused(wide: DataFrame) -> DataFrame:
     return wide.coalesce(2**31 - 1)
 
 
+def first_of_each_task(rows: DataFrame) -> DataFrame:
+    """The first row of every partition; no task reads on. This is ``limit(1)`` without its final, global step."""
+    spark, per_task = rows.sparkSession, rows.limit(1)._jdf.queryExecution().analyzed().child()
+    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, per_task), spark)
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """Spark's own estimate of a frame's size, from file sizes and plan statistics. Runs no job."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

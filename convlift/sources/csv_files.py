@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from convlift.runtime import first_of_each_task, session_with
 from convlift.sources.tables import without_row_id
 from convlift.sources.text_files import BLOCK, in_file_order, with_blocks
 
@@ -22,6 +23,13 @@ ANY_ENCODING = {"spark.sql.legacy.javaCharsets": "true"}
 # The source tables whose files are not UTF-8.
 SOURCE_ENCODINGS = {"user_profiles": "GBK"}
 
+# With these settings a scan neither cuts files nor packs several into one task.
+ONE_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
+
 
 def read_csv_table(
     spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8", *, number_rows: bool = False
@@ -39,44 +47,41 @@ def read_csv_table(
 
 
 def _scan(spark: SparkSession, path: str, schema: StructType, encoding: str) -> DataFrame:
-    files_by_header = _files_by_header(spark, path, schema.names)
-    if not files_by_header:
+    headers = _headers(spark, path, schema.names)
+    examples = headers.groupBy("header").agg(F.min("file").alias("file")).orderBy("file").collect()
+    if not examples:
         raise ValueError(f"The CSV source {path} has no header line.")
     groups = []
-    for header, files in files_by_header.items():
+    for header, example in examples:
         names = [name.strip() for name in next(csv.reader([header]), [])]
         missing = [name for name in schema.names if name not in names]
         if missing:
-            raise ValueError(f"The header of {files[0]} lacks the declared columns {', '.join(missing)}.")
+            raise ValueError(f"The header of {unquote(example)} lacks the declared columns {', '.join(missing)}.")
         places = {names.index(field.name): field for field in schema}
         in_file_order = [places.get(place, StructField(f"_extra_{place}", StringType())) for place in range(len(names))]
-        paths = path if len(files_by_header) == 1 else [_as_literal_path(file) for file in files]
+        paths = path if len(examples) == 1 else _files_with(header, headers)
         rows = spark.read.csv(paths, StructType(in_file_order), header=True, encoding=encoding, mode="FAILFAST")
         groups.append(with_blocks(rows).select(*schema.names, *BLOCK))
     return reduce(DataFrame.union, groups)
 
 
-def _files_by_header(spark: SparkSession, path: str, names: list[str]) -> dict[str, list[str]]:
-    """The non-empty files under each distinct first line. A line that names no column counts as empty."""
+def _headers(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """Each non-empty ``file`` with its first line as ``header``, which is empty if it names no column.
+
+    Every task opens one file and stops after a line, so the data itself is not scanned.
+    """
     try:
-        lines = spark.read.text(path)
+        lines = session_with(spark, ONE_FILE_PER_TASK).read.text(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"The CSV source {path} does not exist.") from error
         raise
     header = F.when(reduce(or_, map(F.col("value").contains, names)), F.col("value")).otherwise("")
-    candidates = (
-        lines.where("_metadata.file_block_start = 0")
-        .select("_metadata.file_path", header.alias("header"), F.monotonically_increasing_id().alias("place"))
-        .groupBy("file_path", "header")
-        .agg(F.min("place").alias("place"))
-    )
-    files_by_header: dict[str, list[str]] = {}
-    for file, first_line in sorted(candidates.groupBy("file_path").agg(F.min_by("header", "place")).collect()):
-        files_by_header.setdefault(first_line, []).append(unquote(file))
-    return files_by_header
-
-
-def _as_literal_path(file: str) -> str:
-    """Keep Spark from taking characters of a file name for a glob pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file)
+    from_start = lines.where("_metadata.file_block_start = 0").select("_metadata.file_path", header)
+    return first_of_each_task(from_start.toDF("file", "header"))
+
+
+def _files_with(header: str, headers: DataFrame) -> list[str]:
+    """The paths of the files with one header, escaped so that Spark takes none of them for a glob pattern."""
+    files = headers.where(F.col("header") == header).collect()
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(row.file)) for row in files]

@@ -1,5 +1,6 @@
 """Loading delivered files. All file contents here, the corrupted ones too, are made up for the tests."""
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -88,6 +89,16 @@ def test_rows_without_an_id_are_numbered_across_blocks_and_files(spark, delivery
     assert rows_of(rows) == [(x, x) for x in range(5000)]
 
 
+def test_headers_are_found_without_reading_on(spark, delivery):
+    # Made up for the test: an archive whose end is cut off, so that reading all of it fails.
+    lines = "appID,userID\n" + "".join(f"{number},{number}\n" for number in range(2_000_000))
+    (delivery / "cut.csv.gz").write_bytes(gzip.compress(lines.encode(), compresslevel=1)[:-100])
+    pairs = read_pairs(spark, delivery)
+    assert pairs.first() == (0, 0)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        pairs.count()
+
+
 def test_gbk_lines_are_sorted_by_their_first_fault(spark, delivery, store):
     for name, lines in USER_FILES.items():
         (delivery / name).write_bytes(b"\n".join(lines) + b"\n")
