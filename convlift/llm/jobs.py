@@ -7,13 +7,13 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convlift.llm import warc
 from convlift.llm.decontamination import Decontaminator
+from convlift.llm.frames import literal
 from convlift.llm.line_dedup import remove_repeated_lines
 from convlift.llm.mixing import Mixture, plan_mix
 from convlift.llm.quality_classifier import QualityClassifier
@@ -22,6 +22,7 @@ from convlift.llm.sharding import Ring, assign_shards
 from convlift.llm.simhash import SimHash
 from convlift.llm.text import or_empty
 from convlift.llm.text_model import fit_text_model
+from convlift.operators.ordering import with_position
 from convlift.runtime import spread
 from convlift.sources.store import Store, stored
 from convlift.sources.tables import table_path
@@ -37,8 +38,9 @@ def read_corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame
 
 def cycled_mixture(documents: DataFrame, weights: Sequence[float] = WEIGHT_CYCLE) -> Mixture:
     """Deal out some weights, over and over, to the sources in code-point order with null last."""
-    sources = [row.source for row in documents.select("source").distinct().collect()]
-    return Mixture(dict(zip(sorted(sources, key=lambda source: (source is None, source)), cycle(weights))))
+    ranked = with_position(documents.select("source").distinct(), [F.asc_nulls_last("source")], "rank")
+    weight = literal(list(weights), "array<double>")[(F.col("rank") % len(weights)).cast("int")]
+    return Mixture(ranked.select("source", weight.alias("weight")))
 
 
 def document_shards(spark: SparkSession, data_dir: str, *, shards: int = SHARDS) -> DataFrame:

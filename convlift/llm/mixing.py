@@ -4,20 +4,22 @@ Among all sampling rates that give each source its target number of words, those
 entropy to "every document once" are ``min(max_copies, exp(multiplier * size))``. Newton's method finds each
 source's multiplier on the convex dual; every step is one aggregation. The rates are then rounded to copies.
 
-The documents are read twice and never shuffled. Only a few numbers per weighted source leave the executors.
+Weights, targets and multipliers live in a stored table with a row per source, so there may be any number of
+sources. The documents are read twice, and are shuffled only if that table is too large to broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from math import copysign, log, sqrt
+from math import inf, log
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convlift.llm.frames import computed_once, literal, literal_frame, restored, set_aside
+from convlift.llm.frames import computed_once, literal_frame, restored, set_aside
 from convlift.llm.text import word_count
+from convlift.operators.joins import lookup
 from convlift.operators.ordering import with_running_totals
 from convlift.sources.store import stored
 
@@ -25,43 +27,50 @@ TOLERANCE = 1e-7
 MAX_STEPS = 100
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Mixture:
     """What to mix.
 
-    ``weights`` may name null as a source; a source that it leaves out gets nothing. ``budget`` is the size
+    ``weights`` is a mapping, or a table of ``source`` and ``weight`` in which a repeated source adds up and a null
+    weight is 0. It may name null as a source; a source that it leaves out gets nothing. ``budget`` is the size
     of the mix as a multiple of the weighted sources' words. ``length_power`` is the power of a document's size
     in its tilt: at 1 the entropy counts documents, so long ones carry most of the change, and at 0 it counts
     words, so all documents of a source get one rate.
     """
 
-    weights: Mapping[str | None, float]
+    weights: Mapping[str | None, float] | DataFrame
     budget: float = 1.0
     max_copies: int = 3
     length_power: float = 1.0
     seed: int = 0
 
     def __post_init__(self):
-        if min(self.weights.values(), default=0) < 0 or self.budget < 0 or self.max_copies < 1:
-            raise ValueError("Weights and budget must not be negative, and max_copies must be at least 1.")
-
-    def targets(self, sizes: Sequence[int]) -> list[float]:
-        """Share the budget by weight. What a source cannot supply within ``max_copies`` goes to the others."""
-        weights, targets = list(self.weights.values()), [0.0] * len(sizes)
-        words_left, weight_left = self.budget * sum(sizes), sum(weights)
-        weighted = [source for source, weight in enumerate(weights) if weight]
-        for source in sorted(weighted, key=lambda source: sizes[source] / weights[source]):
-            targets[source] = min(words_left * weights[source] / weight_left, float(self.max_copies * sizes[source]))
-            words_left, weight_left = words_left - targets[source], weight_left - weights[source]
-        return targets
+        if self.budget < 0 or self.max_copies < 1:
+            raise ValueError("The budget must not be negative, and max_copies must be at least 1.")
+
+    def with_targets(self, sources: DataFrame) -> DataFrame:
+        """Add to rows of ``source_size`` and ``weight`` their ``target``: a share of the budget by weight.
+
+        What a source cannot supply within ``max_copies`` goes to the others, until none is asked for too much.
+        """
+        supply, words_per_weight = self.max_copies * F.col("source_size"), 0.0
+        while True:
+            asked = words_per_weight * F.col("weight")
+            full = asked >= supply
+            sums = sources.agg(F.sum("source_size"), F.sum(F.when(full, supply)), F.sum(F.when(~full, F.col("weight"))))
+            words, supplied, open_weight = (value or 0 for value in sums.first())
+            raised = (self.budget * words - supplied) / float(open_weight) if open_weight else 0.0
+            if raised <= words_per_weight:
+                return sources.withColumn("target", F.least(asked, supply.cast("double")))
+            words_per_weight = raised
 
     def tilt(self) -> Column:
         """What a source's multiplier is applied to."""
         return F.pow("size", float(self.length_power))
 
-    def rate(self, multipliers: Sequence[float | None]) -> Column:
-        """A document's expected copies. They are 0 without words, and in a source without a multiplier."""
-        tilted = F.when(F.col("size") > 0, F.exp(_of_source(multipliers) * self.tilt()))
+    def rate(self) -> Column:
+        """A document's expected copies. They are 0 without words, and in a source without a ``multiplier``."""
+        tilted = F.when(F.col("size") > 0, F.exp(F.col("multiplier") * self.tilt()))
         return F.least(F.coalesce(tilted, F.lit(0.0)), F.lit(float(self.max_copies)))
 
 
@@ -77,8 +86,9 @@ def plan_mix(
 
     Copies are the rate rounded down or up, so that a source's words miss its target by at most half of its
     longest document. The choice is a hash of seed, id and text: reruns agree, and repeated rows are rounded
-    alike, as if they were one long document. Documents without words get no copy, nor do those of a source
-    without a weight, whose ``source_size`` and ``target`` are null.
+    alike, as if they were one long document. Null and empty texts get no copy, nor do the documents of a source
+    without a weight, whose ``source_size`` and ``target`` are null. An empty table gives an empty result, and the
+    added columns take the place of any that have their names.
     """
     planned = _planned(documents, mixture, source_column, id_column, text_column)
     return restored(planned, documents, "size", "source_size", "target", "rate", "copies")
@@ -98,100 +108,125 @@ def mix(
 
 
 def _planned(documents: DataFrame, mixture: Mixture, source_column: str, id_column: str, text_column: str) -> DataFrame:
-    numbers = literal_frame(documents.sparkSession, enumerate(mixture.weights), "source_no int, weighted string")
+    weights = _weights(documents.sparkSession, mixture)
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), id_column, text_column), 12) + 0.5) / 2.0**52
-    rows = set_aside(documents, source=F.col(source_column).cast("string"), text=text_column, draw=draw)
-    rows = computed_once(rows, size=word_count("text"))
-    rows = rows.join(F.broadcast(numbers), F.col("source").eqNullSafe(F.col("weighted")), "left")
-
-    sized = stored(rows.select("source_no", "size", "draw").where("source_no IS NOT NULL AND size > 0"))
-    histogram = stored(sized.groupBy("source_no", "size").agg(F.sum("size").alias("words")))
-    totals = _source_totals(histogram, mixture)
-    sizes = [totals[source].words if source in totals else 0 for source in range(len(mixture.weights))]
-    targets = mixture.targets(sizes)
-    rate = mixture.rate(_solve_dual(histogram, mixture, totals, targets))
-
-    rounds_up = _rounds_up(sized.withColumn("rate", rate), targets)
-    rated = rows.withColumns({"source_size": _of_source(sizes, "bigint"), "target": _of_source(targets), "rate": rate})
+    keyed = set_aside(documents, source=_source_key(source_column), text=text_column, draw=draw)
+    rows = computed_once(keyed, size=word_count("text")).drop("text")
+
+    sized = stored(rows.select("source", "size", "draw").where("size > 0"))
+    histogram = stored(sized.groupBy("source", "size").agg(F.sum("size").alias("words")))
+    sources = mixture.with_targets(_with_sizes(weights, histogram, mixture))
+    multipliers = _solve_dual(sources, histogram, mixture)
+    sources = stored(sources.select("source", "source_size", "target").join(multipliers, "source", "left"))
+    sources = _with_rounding(sources, sized, histogram, mixture)
+
+    rated = lookup(rows, sources, ["source"], keys_from=keyed, deal_by=["draw"]).withColumn("rate", mixture.rate())
+    priority = _priority(F.col("rate"))
+    rounds_up = (priority < F.coalesce("first_left", F.lit(inf))) | (priority == F.col("filler"))
     return rated.withColumn("copies", F.floor("rate").cast("int") + F.when(rounds_up, 1).otherwise(0))
 
 
-def _source_totals(histogram: DataFrame, mixture: Mixture) -> dict[int, Row]:
+def _source_key(column: str) -> Column:
+    """A source as a join key, which null can be too."""
+    return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit("null")).alias("source")
+
+
+def _weights(spark: SparkSession, mixture: Mixture) -> DataFrame:
+    """Each ``source`` key with its ``weight``. Decimals add up alike in any order of the tasks."""
+    given = mixture.weights
+    if isinstance(given, Mapping):
+        given = literal_frame(spark, given.items(), "source string, weight double")
+    weight = F.zeroifnull(F.sum(F.col("weight").cast("decimal(38, 18)")))
+    weights = stored(given.groupBy(_source_key("source")).agg(weight.alias("weight")))
+    if not weights.where("weight < 0").isEmpty():
+        raise ValueError("Weights must not be negative.")
+    return weights
+
+
+def _with_sizes(weights: DataFrame, histogram: DataFrame, mixture: Mixture) -> DataFrame:
     tilt = mixture.tilt()
-    totals = histogram.groupBy("source_no").agg(
-        F.sum("words").alias("words"),
+    totals = histogram.groupBy("source").agg(
+        F.sum("words").alias("source_size"),
         F.min(tilt).alias("least_tilt"),
         (F.sum(tilt * F.col("words")) / F.sum("words")).alias("mean_tilt"),
         F.max(tilt).alias("greatest_tilt"),
     )
-    return {row.source_no: row for row in totals.collect()}
+    return stored(weights.join(totals, "source", "left").fillna(0, ["source_size"]))
 
 
-def _solve_dual(
-    histogram: DataFrame, mixture: Mixture, totals: Mapping[int, Row], targets: Sequence[float]
-) -> list[float | None]:
-    """The multipliers at which the dual's gradient, the expected words less the targets, vanishes.
+def _solve_dual(sources: DataFrame, histogram: DataFrame, mixture: Mixture) -> DataFrame:
+    """For each ``source`` with a target, the ``multiplier`` at which the dual's gradient vanishes.
 
-    A document is in one source, so the Hessian is diagonal. Rates at their limit add no curvature, which
-    can make a step overshoot; each multiplier is therefore kept inside a shrinking bracket.
+    That gradient is the expected words less the target. Each step is stored, so a lost executor costs one at most.
     """
-    multipliers, brackets = [None] * len(targets), {}
-    for source, total in totals.items():
-        if targets[source] >= mixture.max_copies * total.words:
-            multipliers[source] = 2 * log(mixture.max_copies) / total.least_tilt
-        elif targets[source] > 0:
-            growth = log(targets[source] / total.words)
-            multipliers[source] = growth / total.mean_tilt
-            brackets[source] = sorted((growth / total.least_tilt, growth / total.greatest_tilt))
-
+    growth = F.log(F.col("target") / F.col("source_size"))
+    bracket = growth / F.col("least_tilt"), growth / F.col("greatest_tilt")
+    full = growth >= log(mixture.max_copies) - TOLERANCE / 2
+    start = F.when(full, 2 * log(mixture.max_copies) / F.col("least_tilt")).otherwise(growth / F.col("mean_tilt"))
+    guess = {"multiplier": start, "low": F.least(*bracket), "high": F.greatest(*bracket), "solved": full}
+    guesses = sources.where("target > 0").withColumns(guess).select("source", "target", *guess)
     for _ in range(MAX_STEPS):
-        rate = mixture.rate(multipliers)
-        moments = histogram.groupBy("source_no").agg(
-            F.sum(rate * F.col("words")),
-            F.sum(F.when(rate < mixture.max_copies, rate * F.col("words") * mixture.tilt())),
-        )
-        unmet = [
-            (source, expected, curvature)
-            for source, expected, curvature in moments.collect()
-            if source in brackets and abs(expected - targets[source]) > TOLERANCE * targets[source]
-        ]
-        if not unmet:
+        guesses = stored(_newton_step(guesses, histogram, mixture))
+        if guesses.where("NOT solved").isEmpty():
             # Sums of doubles vary in their last bits with the order of the tasks; the rates should not.
-            return [value and float(f"{value:.9g}") for value in multipliers]
-        for source, expected, curvature in unmet:
-            brackets[source][expected > targets[source]] = multipliers[source]
-            low, high = brackets[source]
-            # Newton's step on the logarithm of the constraint, which is nearly linear in the multiplier.
-            step = log(expected / targets[source]) * expected / curvature if curvature else 0.0
-            stepped = multipliers[source] - step
-            multipliers[source] = stepped if low < stepped < high else copysign(sqrt(low * high), high)
+            return guesses.select("source", F.format_string("%.8e", "multiplier").cast("double").alias("multiplier"))
     raise RuntimeError(f"Entropy balancing did not converge in {MAX_STEPS} steps.")
 
 
-def _rounds_up(rated: DataFrame, targets: Sequence[float]) -> Column:
-    """Whether a document's rate is rounded up, by Pareto order sampling (Rosén, 1997).
+def _newton_step(guesses: DataFrame, histogram: DataFrame, mixture: Mixture) -> DataFrame:
+    """Mark the guesses that meet their target as ``solved``, and improve the others.
+
+    A document is in one source, so the Hessian is diagonal. Rates at their limit add no curvature, which
+    can make a step overshoot; each multiplier is therefore kept between a ``low`` and a ``high`` that close in.
+    """
+    rate, unsolved = mixture.rate(), lookup(histogram, guesses, ["source"]).where("NOT solved")
+    moments = unsolved.groupBy(*guesses.columns).agg(
+        F.sum(rate * F.col("words")).alias("expected"),
+        F.sum(F.when(rate < mixture.max_copies, rate * F.col("words") * mixture.tilt())).alias("curvature"),
+    )
+    multiplier, expected, target = map(F.col, ("multiplier", "expected", "target"))
+    solved = F.abs(expected - target) <= TOLERANCE * target
+    low = F.when(expected <= target, multiplier).otherwise(F.col("low"))
+    high = F.when(expected > target, multiplier).otherwise(F.col("high"))
+    # Newton's step on the logarithm of the constraint, which is nearly linear in the multiplier.
+    stepped = multiplier - F.try_divide(F.log(expected / target) * expected, F.col("curvature"))
+    halved = F.signum(high) * F.sqrt(low * high)
+    improved = F.when(solved, multiplier).when((low < stepped) & (stepped < high), stepped).otherwise(halved)
+    moved = moments.withColumns({"multiplier": improved, "low": low, "high": high, "solved": solved})
+    return moved.select(*guesses.columns).union(guesses.where("solved"))
+
+
+def _priority(rate: Column) -> Column:
+    """A document's place in its source's queue; large fractions tend to come first. It is null for a whole rate."""
+    fraction = rate - F.floor(rate)
+    return F.log("draw") - F.log1p(-F.col("draw")) - F.log(fraction) + F.log1p(-fraction)
+
+
+def _with_rounding(sources: DataFrame, sized: DataFrame, histogram: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add which of a source's rates are rounded up, by Pareto order sampling (Rosén, 1997).
 
-    Documents queue by a priority that favours large fractions, and are rounded up while their source is
-    short of words. Of the others, the one that best fills the last gap is rounded up too.
+    Documents queue by `_priority`, and are rounded up while their source is short of words: those before the
+    priority ``first_left``, or all if it is null. Of the others, the ``filler`` best fills the last gap.
     """
-    fraction = F.col("rate") - F.floor("rate")
-    priority = F.log("draw") - F.log1p(-F.col("draw")) - F.log(fraction) + F.log1p(-fraction)
-
-    def per_source(rows: DataFrame, value: Column) -> list:
-        found = dict(rows.groupBy("source_no").agg(value).collect())
-        return [found.get(source) for source in range(len(targets))]
-
-    whole = per_source(rated, F.sum(F.floor("rate") * F.col("size")))
-    short = [target - (words or 0) for target, words in zip(targets, whole)]
-    queue = rated.where(fraction > 0).groupBy("source_no", priority.alias("priority")).agg(F.sum("size").alias("words"))
-    queue = with_running_totals(queue, "priority", {"reached": "words"}, by=["source_no"])
-    ends = per_source(queue.where(F.col("reached") <= _of_source(short)), F.max(F.struct("reached", "priority")))
-    gap = _of_source([words - (end.reached if end else 0) for words, end in zip(short, ends)])
-    miss = F.abs(F.col("words") - gap)
-    left_over = queue.where((F.col("reached") > _of_source(short)) & (miss < gap))
-    fillers = per_source(left_over, F.min_by("priority", F.struct(miss, "priority")))
-    return (priority <= _of_source([end and end.priority for end in ends])) | (priority == _of_source(fillers))
-
-
-def _of_source(values: Sequence, kind: str = "double") -> Column:
-    return F.get(literal(values, f"array<{kind}>"), F.col("source_no"))
+    rated = lookup(sized, sources, ["source"]).withColumn("priority", _priority(mixture.rate()))
+    places = rated.where("priority IS NOT NULL").groupBy(F.struct("source", "priority").alias("place"))
+    # The queues stand one behind the other, so one running total serves any number of sources of any size.
+    queue = with_running_totals(places.agg(F.sum("size").alias("words")), "place", {"reached": "words"})
+    queue = stored(queue.select("place.*", "words", "reached"))
+
+    words, goal = F.col("words"), F.col("goal")
+    before, left_over, miss = F.col("reached") - words, F.col("reached") > goal, F.abs(words - F.col("gap"))
+    short = F.greatest(F.max("target") - F.sum(F.floor(mixture.rate()) * words), F.lit(0.0))
+    sources = _with_aggregates(sources, histogram, short=short)
+    sources = _with_aggregates(sources, queue, goal=F.min(before + F.col("short")))
+    first_left, gap = F.min(F.when(left_over, F.col("priority"))), F.max(F.when(left_over, goal - before))
+    sources = _with_aggregates(sources, queue, first_left=first_left, gap=gap)
+    fit = F.when(left_over & (miss < F.col("gap")), F.struct(miss, "priority"))
+    return _with_aggregates(sources, queue, filler=F.min_by("priority", fit))
+
+
+def _with_aggregates(sources: DataFrame, rows: DataFrame, **aggregates: Column) -> DataFrame:
+    """Add aggregates over each source's ``rows``. They may use the source's own columns."""
+    by_source = lookup(rows, sources, ["source"]).groupBy("source")
+    found = by_source.agg(*(value.alias(name) for name, value in aggregates.items()))
+    return stored(sources.join(found, "source", "left"))

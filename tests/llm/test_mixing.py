@@ -2,11 +2,12 @@ from collections import Counter, defaultdict
 from math import log
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from convlift.llm import jobs
 from convlift.llm.mixing import Mixture, mix, plan_mix
+from convlift.runtime import small_frame
 from tests.llm.corpora import (
     assert_clashing_columns_survive,
     documents,
@@ -33,8 +34,9 @@ def by_source(planned):
     return groups
 
 
+@settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 1000), st.integers(1, 9)), max_size=8))
-def test_targets_equal_resharing_the_excess_until_none_is_left(sources):
+def test_targets_equal_resharing_the_excess_until_none_is_left(spark, sources):
     sizes, weights = [size for size, _ in sources], {str(place): weight for place, (_, weight) in enumerate(sources)}
     targets, unfilled = [3.0 * size for size in sizes], set(range(len(sizes)))
     while unfilled:
@@ -44,7 +46,8 @@ def test_targets_equal_resharing_the_excess_until_none_is_left(sources):
             targets = [shares.get(place, target) for place, target in enumerate(targets)]
             break
         unfilled -= over
-    assert Mixture(weights).targets(sizes) == pytest.approx(targets, abs=1e-9)
+    table = small_frame(spark, sources, "source_size bigint, weight int").coalesce(1)
+    assert [row.target for row in Mixture(weights).with_targets(table).collect()] == pytest.approx(targets, abs=1e-9)
 
 
 def test_rates_are_tilted_to_the_targets_and_copies_come_close(spark):
@@ -73,10 +76,36 @@ def test_the_mix_has_the_planned_copies_however_rows_are_partitioned(spark, as_i
     assert Counter(row.doc_id for row in mixed.collect()) == +planned
 
 
+def test_thousands_of_sources_beside_a_hot_one_meet_their_targets_without_a_broadcast(spark, as_if_large):
+    source = "IF(id % 3 = 0, 'hot', string(id % 3001)) AS source"
+    docs = spark.range(18_000).selectExpr("id AS doc_id", "repeat('w ', int(1 + id * 37 % 199)) AS text", source)
+    planned = plan_mix(docs, jobs.cycled_mixture(docs))
+    assert "Broadcast" not in plan_of(planned)
+    groups = by_source(planned.drop("text")).values()
+    assert len(groups) == 3002
+    assert sum(rows[0].target for rows in groups) == pytest.approx(sum(rows[0].source_size for rows in groups))
+    for rows in groups:
+        assert sum(row.rate * row.size for row in rows) == pytest.approx(rows[0].target, rel=1e-6)
+        assert abs(sum(row.copies * row.size for row in rows) - rows[0].target) <= max(row.size for row in rows) / 2
+
+
+def test_a_table_of_weights_adds_up_repeats_and_reads_null_as_zero(spark):
+    rows = [("0", 1.0), ("0", 2.0), ("1", 1.0), ("2", None), ("absent", 7.0)]
+    groups = by_source(plan_mix(sized(spark), Mixture(small_frame(spark, rows, "source string, weight double"))))
+    words = sum(groups[source][0].source_size for source in "012")
+    assert [groups[source][0].target for source in "012"] == pytest.approx([0.75 * words, 0.25 * words, 0])
+    assert {row.copies for row in groups["2"]} == {0}
+
+
+def test_a_negative_weight_is_refused(spark):
+    with pytest.raises(ValueError, match="negative"):
+        plan_mix(sized(spark), Mixture({"0": -1}))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = with_clashing_columns(documents(spark, odd_documents()), "size", "rate")
     mixture = jobs.cycled_mixture(docs)
-    assert list(mixture.weights.items()) == [("", 5), ("a", 2), ("b", 1), ("é", 5), (None, 2)]
+    assert dict(mixture.weights.collect()) == {"": 5, "a": 2, "b": 1, "é": 5, None: 2}
     groups = by_source(plan_mix(docs, mixture))
     assert sum(map(len, groups.values())) == len(odd_documents())
     for rows in groups.values():
