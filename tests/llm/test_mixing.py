@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from functools import partial
 from math import log
 
 import pytest
@@ -7,7 +8,7 @@ from hypothesis import strategies as st
 
 from convlift.llm import jobs
 from convlift.llm.mixing import Mixture, mix, plan_mix
-from convlift.runtime import small_frame
+from convlift.runtime import run_together, small_frame
 from tests.llm.corpora import (
     assert_clashing_columns_survive,
     documents,
@@ -34,20 +35,27 @@ def by_source(planned):
     return groups
 
 
-@settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 1000), st.integers(1, 9)), max_size=8))
-def test_targets_equal_resharing_the_excess_until_none_is_left(spark, sources):
-    sizes, weights = [size for size, _ in sources], {str(place): weight for place, (_, weight) in enumerate(sources)}
+def reshared(sources):
+    sizes = [size for size, _ in sources]
     targets, unfilled = [3.0 * size for size in sizes], set(range(len(sizes)))
     while unfilled:
         left = sum(sizes) - sum(3 * sizes[place] for place in range(len(sizes)) if place not in unfilled)
         shares = {place: left * sources[place][1] / sum(sources[other][1] for other in unfilled) for place in unfilled}
         if not (over := {place for place in unfilled if shares[place] > 3 * sizes[place]}):
-            targets = [shares.get(place, target) for place, target in enumerate(targets)]
-            break
+            return [shares.get(place, target) for place, target in enumerate(targets)]
         unfilled -= over
-    table = small_frame(spark, sources, "source_size bigint, weight int").coalesce(1)
-    assert [row.target for row in Mixture(weights).with_targets(table).collect()] == pytest.approx(targets, abs=1e-9)
+    return targets
+
+
+# Ten times ten cases, each ten side by side.
+@settings(deadline=None, max_examples=10)
+@given(st.lists(st.lists(st.tuples(st.integers(0, 1000), st.integers(1, 9)), max_size=8), min_size=10, max_size=10))
+def test_targets_equal_resharing_the_excess_until_none_is_left(spark, cases):
+    def compare(sources):
+        targeted = MIXTURE.with_targets(small_frame(spark, sources, "source_size bigint, weight int").coalesce(1))
+        assert [row.target for row in targeted.collect()] == pytest.approx(reshared(sources), abs=1e-9)
+
+    run_together(spark, [partial(compare, sources) for sources in cases], len(cases))
 
 
 def test_rates_are_tilted_to_the_targets_and_copies_come_close(spark):
