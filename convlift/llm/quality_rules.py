@@ -103,21 +103,25 @@ class QualityRules:
     def fit_references(self, measured: DataFrame, *, min_words: int = 200, min_documents: int = 5) -> References:
         """The median share of each bin, in each language that has ``min_documents`` texts of ``min_words`` words.
 
-        Medians need no labels: junk or copies cannot move them far while they are under half of a language.
+        Medians need no labels: junk or copies cannot move them far while they are under half of a language. Shares
+        are rounded to four decimals and counted by many tasks, so a median reads at most 10,001 counts, however
+        large its language is.
         """
-
-        def medians(histogram: str, bins: int) -> Column:
-            # Shares are rounded, which bounds the distinct values that an exact median has to hold.
-            return as_shares(F.array(*(F.median(F.round(F.col(histogram)[place], 4)) for place in range(bins))))
-
-        long_texts = measured.where(F.col("n_words") >= min_words).groupBy(self._language().alias("language"))
-        typical = long_texts.agg(
-            medians("word_histogram", self.word_bins + 1).alias("word_shares"),
-            medians("character_histogram", len(CHARACTER_CLASSES)).alias("character_shares"),
-            F.count("*").alias("documents"),
+        bins = F.posexplode(F.concat("character_histogram", F.coalesce("word_histogram", F.array())))
+        shares = measured.where(F.col("n_words") >= min_words).select(self._language(), bins)
+        counts = shares.toDF("language", "bin", "share").groupBy("language", "bin", F.round("share", 4).alias("share"))
+        by_bin = counts.agg(F.count("*").alias("documents")).groupBy("language", "bin")
+        median = F.percentile("share", 0.5, F.col("documents")).alias("median")
+        medians = by_bin.agg(median, F.sum("documents").alias("documents"))
+
+        in_order, classes = F.sort_array(F.collect_list(F.struct("bin", "median")))["median"], len(CHARACTER_CLASSES)
+        typical = medians.groupBy("language").agg(
+            as_shares(F.slice(in_order, classes + 1, self.word_bins + 1)).alias("word_shares"),
+            as_shares(F.slice(in_order, 1, classes)).alias("character_shares"),
+            F.max("documents").alias("documents"),
         )
         languages = stored(typical.where(F.col("documents") >= min_documents))
-        weighted = [F.sum(F.col("character_shares")[at] * F.col("documents")) for at in range(len(CHARACTER_CLASSES))]
+        weighted = [F.sum(F.col("character_shares")[at] * F.col("documents")) for at in range(classes)]
         return References(languages, languages.agg(as_shares(F.array(*weighted))).first()[0])
 
     def judge(self, measured: DataFrame, references: References) -> DataFrame:

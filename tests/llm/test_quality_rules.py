@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from math import log2, sqrt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +74,20 @@ def test_divergent_texts_go_and_short_ones_are_spared(spark, judge):
     assert "Python" not in plan and "hashpartitioning" not in plan and plan.count("regexp_extract_all") == 1
 
 
+def test_the_references_are_the_medians_of_each_language(spark):
+    rows = [(seed, prose(seed, 300, language), language) for seed in range(12) for language in ("en", "de")]
+    rows += [(20, prose(20, 300), "en")] * 6 + [(seed, prose(seed, 300), None) for seed in range(5)]
+    rules, corpus = QualityRules(), documents(spark, [*rows, (30, prose(30, 300), "rare"), (31, "TOO SHORT", "en")])
+    measured = rules.measure(corpus, rules.common_words(corpus))
+    long_texts, references = measured.where("n_words >= 200").collect(), rules.fit_references(measured).languages
+    assert rows_of(references, "language", "documents") == [("", 5), ("de", 12), ("en", 18)]
+    for reference in references.collect():
+        for kind in ("character", "word") if reference.language else ("character",):
+            histograms = [row[f"{kind}_histogram"] for row in long_texts if (row.lang or "") == reference.language]
+            medians = np.median(np.round(histograms, 4), axis=0)
+            assert reference[f"{kind}_shares"] == pytest.approx(medians / medians.sum())
+
+
 def test_characters_are_counted_by_class(spark):
     counts = character_counts(F.lit("aé中 ÉZ\n12.!?#-\U0001f600"), F.lit(13))
     assert spark.range(1).select(counts).first()[0] == [2, 3, 2, 2, 1, 2, 1, 2]
