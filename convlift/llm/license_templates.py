@@ -96,20 +96,8 @@ TEMPLATES = {
     RESERVED: ("All rights reserved.",),
 }
 
-# A passage is compared with the templates only if it holds one of these.
-CUES = (
-    "licens",
-    "licenc",
-    "rights reserved",
-    "public domain",
-    "creative commons",
-    "cc by",
-    "cc-by",
-    "cc0",
-    "permission is hereby",
-    "permission to use",
-    "redistribution and use",
-)
+# A one-word name may mean something else, as "mit" does in German. Outside licence files it needs this beside it.
+NAME_CUE = r"licen[cs]|\bunder\b"
 
 # The words of a notice that do not say which licence it means.
 FILLER = (

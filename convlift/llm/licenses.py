@@ -6,15 +6,16 @@ vectors. A file without a notice of its own takes the licence of the nearest dir
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from convlift.llm.frames import bind, computed_once, literal_frame, restored, set_aside
-from convlift.llm.license_templates import CUES, FILLER, RESERVED, TEMPLATES
+from convlift.llm.frames import bind, computed_once, literal, literal_frame, restored, set_aside
+from convlift.llm.license_templates import FILLER, NAME_CUE, RESERVED, TEMPLATES
 from convlift.llm.text import or_empty, words_of
 from convlift.operators.joins import lookup
 from convlift.runtime import shuffle_partitions
@@ -26,15 +27,16 @@ LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|unlicense|copying)(-[a-z0-9]+(\.\d)?)*(\.(
 # Words and version numbers. Any ".0" at the end of a number is passed over.
 TERM = r"\p{L}+|(?<![\d.])\d+(\.[1-9]\d*)*|(?<=\p{L}\.)\d+(\.[1-9]\d*)*"
 SENTENCE_END = r"(?<=[.!?;])\s+(?!\d)|\n"
-PARAGRAPH_END = r"\n\s*\n"
+# A line that is blank, or holds only marks such as those of a comment.
+PARAGRAPH_END = r"\n[^\p{L}\d]*\n"
 
 
 @dataclass(frozen=True)
 class LicenseScanner:
-    """The texts that stand for each licence, the lower-case ``cues`` of a notice, and the least cosine of a match."""
+    """The texts that stand for each licence, the pattern that confirms a one-word name, and a match's least cosine."""
 
     templates: Mapping[str, Sequence[str]] = field(default_factory=TEMPLATES.copy)
-    cues: Sequence[str] = CUES
+    name_cue: str = NAME_CUE
     min_similarity: float = 0.65
     repository_column: str = "repository"
     path_column: str = "path"
@@ -48,7 +50,8 @@ class LicenseScanner:
         that matches nothing is `UNRECOGNISED`, and hides the licences above it. A null repository is a
         repository of its own, and a file with a null path inherits nothing.
 
-        Only texts with a cue are shuffled for matching. Ancestors are looked up once per distinct directory.
+        A notice is a line, a sentence, a paragraph or a run of paragraphs. Texts that hold too little of every
+        template to reach the least cosine are not shuffled. Ancestors are looked up once per distinct directory.
         """
         repository, path = F.col(self.repository_column), F.col(self.path_column)
         file = F.struct(repository.alias("repository"), path.alias("path"), F.xxhash64(self.text_column).alias("hash"))
@@ -70,15 +73,21 @@ class LicenseScanner:
     def _own_findings(self, files: DataFrame) -> DataFrame:
         """Each ``file`` that states a licence, with its ``own`` finding."""
         is_license_file = _is_license_file(F.col("file"))
+        index, unseen_rarity = self._inverted_index(files.sparkSession)
+        may_match = self._match_filter(index)
         lowered = computed_once(files, lowered=F.lower("text")).select("file", F.col("lowered").alias("text"))
-        candidates = stored(lowered.where(is_license_file | self._has_cue(F.col("text"))).dropDuplicates(["file"]))
+        candidates = stored(lowered.where(is_license_file | may_match(F.col("text"))).dropDuplicates(["file"]))
 
+        tasks = shuffle_partitions(files.sparkSession)
+        # No file is null. A join would add this filter to one branch, which could then not share the shuffle.
+        dealt = candidates.where("file IS NOT NULL").repartition(tasks, "file")
         pieces = F.concat(F.split("text", SENTENCE_END), F.split("text", PARAGRAPH_END))
-        in_license_file, elsewhere = F.array_append(pieces, F.col("text")), F.filter(pieces, self._has_cue)
-        passages = F.array_distinct(F.when(is_license_file, in_license_file).otherwise(elsewhere))
+        in_license_file, elsewhere = F.array_append(pieces, F.col("text")), F.filter(pieces, may_match)
+        chosen = F.array_distinct(F.when(is_license_file, in_license_file).otherwise(elsewhere))
+        singles = dealt.select("file", F.posexplode(chosen).alias("passage", "text"))
+        passages = singles.withColumn("passage", F.array("passage")).unionByName(self._paragraph_runs(dealt, index))
         # All later grouping starts with the file, so the many term rows stay in their tasks.
-        dealt = candidates.repartition(shuffle_partitions(files.sparkSession), "file")
-        matches = self._matches(dealt.select("file", F.posexplode(passages).alias("passage", "text")))
+        matches = self._matches(passages.repartition(tasks, "file"), index, unseen_rarity)
 
         evidence = F.struct(F.col("license") != RESERVED, "shared_terms", "similarity", "license")
         best = matches.groupBy("file").agg(F.max(evidence).alias("best"))
@@ -86,10 +95,36 @@ class LicenseScanner:
         name = F.coalesce("best.license", F.lit(UNRECOGNISED)).alias("license")
         return stored(judged.select("file", F.struct(name, "best.similarity", "file.path").alias("own")))
 
-    def _matches(self, passages: DataFrame) -> DataFrame:
+    def _paragraph_runs(self, files: DataFrame, index: DataFrame) -> DataFrame:
+        """The ``text`` of each ``passage`` of several paragraphs that may be one notice, anywhere in its ``file``.
+
+        Such a run holds enough of a template to match it, and its first and last paragraph each add a term of that
+        template. It may be of any length. A paragraph starts at most one run per term, not one per later paragraph.
+        """
+        split = files.select("file", F.split("text", PARAGRAPH_END).alias("paragraphs"))
+        terms = _paragraph_terms(split).join(F.broadcast(index), "term")
+        shared = terms.select("file", F.col("paragraph").alias("last"), "term", F.inline("postings"))
+        first, last, share = F.col("first"), F.col("last"), F.col("weight") ** 2
+
+        by_term = Window.partitionBy("file", "template", "term").orderBy(last)
+        neighbours = {"previous": F.lag(last, 1, -1).over(by_term), "next": F.lead(last, 1, 2**31 - 1).over(by_term)}
+        in_file = F.sum(F.when(F.col("previous") < 0, share)).over(Window.partitionBy("file", "template"))
+        held = shared.withColumns(neighbours).withColumn("held", in_file).where(F.col("held") >= self._least_share)
+
+        # A term is new to every run that starts after its previous occurrence.
+        new = held.withColumn("first", F.explode(F.sequence(F.col("previous") + 1, last)))
+        so_far = Window.partitionBy("file", "template", "first").orderBy(last)
+        first_repeated_by = F.max(F.when(first == last, F.col("next"))).over(so_far)
+        grown = new.withColumns({"held": F.sum(share).over(so_far), "first_repeated_by": first_repeated_by})
+        runs = grown.where((first < last) & (last < F.col("first_repeated_by")) & (F.col("held") >= self._least_share))
+
+        text = F.array_join(F.slice("paragraphs", first + 1, last - first + 1), "\n").alias("text")
+        spans = runs.select("file", "first", "last").distinct()
+        return spans.join(split.hint("merge"), "file").select("file", F.array(first, last).alias("passage"), text)
+
+    def _matches(self, passages: DataFrame, index: DataFrame, unseen_rarity: float) -> DataFrame:
         """For each ``file`` and ``passage``, the nearest template's ``license``, if it is near enough."""
         passage = ["file", "passage"]
-        index, unseen_rarity = self._inverted_index(passages.sparkSession)
         terms = _term_frequencies(passages, passage).join(F.broadcast(index), "term", "left")
         weighted = _unit_weights(terms.fillna(unseen_rarity, ["rarity"]), passage)
         products = weighted.select(*passage, F.col("weight").alias("own_weight"), F.inline("postings"))
@@ -109,21 +144,73 @@ class LicenseScanner:
         rarity = 1 + F.log((1 + len(texts)) / (1 + F.count("*").over(Window.partitionBy("term"))))
         terms = _term_frequencies(templates, ["template", "license"]).withColumn("rarity", rarity)
         postings = F.collect_list(F.struct("template", "license", "weight")).alias("postings")
-        return _unit_weights(terms, ["template"]).groupBy("term", "rarity").agg(postings), 1 + log(1 + len(texts))
+        index = _unit_weights(terms, ["template"]).groupBy("term", "rarity").agg(postings)
+        return stored(index), 1 + log(1 + len(texts))
 
-    def _has_cue(self, text: Column) -> Column:
-        return F.exists(F.lit(list(self.cues)), lambda cue: text.contains(cue))
+    @property
+    def _least_share(self) -> float:
+        """The share of a template's squared weights that a match must hold, with room for rounding.
 
+        By the Cauchy-Schwarz inequality, a cosine is at most the root of the share that the passage holds.
+        """
+        return max(self.min_similarity - 1e-9, 0) ** 2
 
-def _term_frequencies(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The damped ``frequency`` of each word and word pair in the lower-case ``text`` of each key."""
+    def _match_filter(self, index: DataFrame) -> Callable[[Column], Column]:
+        """A test that every match passes: the text holds the least share of a template, or a one-word name and its cue.
+
+        The share needs no counts and no norm, so it is found within the text's own row.
+        """
+        # A constant map is searched in order, so the short words that most texts hold come first.
+        entries = sorted(index.select("term", "postings").collect(), key=lambda row: (len(row.term), row.term))
+        sizes = Counter(posting.template for _, postings in entries for posting in postings)
+        names = [term for term, postings in entries if any(sizes[posting.template] == 1 for posting in postings)]
+        shares = {
+            term: {posting.template: posting.weight**2 for posting in postings if sizes[posting.template] > 1}
+            for term, postings in entries
+        }
+        shares_of = literal([shares], "array<map<string, map<string, double>>>")[0]
+        # Terms hold only letters, digits, dots and spaces. As one SQL text they reach the JVM in one call.
+        vocabulary = ", ".join(f"'{term}'" for term in shares)
+        is_known = F.expr(f"term -> term IN ({vocabulary})")
+
+        def add_shares(sums: Column, term: Column) -> Column:
+            return F.map_zip_with(sums, shares_of[term], lambda _, left, right: F.coalesce(left + right, left, right))
+
+        def may_match(text: Column) -> Column:
+            def suffice(terms: Column) -> Column:
+                sums = F.aggregate(terms, F.create_map().cast("map<string, double>"), add_shares)
+                is_named = F.exists(terms, lambda term: term.isin(names)) & text.rlike(self.name_cue)
+                return F.exists(F.map_values(sums), lambda share: share >= self._least_share) | is_named
+
+            known = F.call_function("filter", bind(_words(text), _with_pairs), is_known)
+            return bind(F.array_distinct(known), suffice)
 
-    def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
-        return F.concat(words, F.array_compact(pairs))
+        return may_match
 
-    words = F.filter(words_of("text", TERM), lambda word: ~word.isin(FILLER))
-    terms = texts.select(*keys, F.explode(bind(words, with_pairs)).alias("term"))
+
+def _words(text: Column | str) -> Column:
+    return F.filter(words_of(text, TERM), lambda word: ~word.isin(FILLER))
+
+
+def _with_pairs(words: Column) -> Column:
+    pairs = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
+    return F.concat(words, F.array_compact(pairs))
+
+
+def _paragraph_terms(files: DataFrame) -> DataFrame:
+    """Each distinct ``term`` of each ``paragraph`` of a ``file``. A pair across a break goes to the later one."""
+    paragraphs = files.select("file", F.posexplode("paragraphs").alias("paragraph", "text"))
+    worded = paragraphs.select("file", "paragraph", _words("text").alias("words"))
+    earlier = Window.partitionBy("file").orderBy("paragraph").rowsBetween(Window.unboundedPreceding, -1)
+    word_before = F.last(F.try_element_at("words", F.lit(-1)), ignorenulls=True).over(earlier)
+    bridged = worded.withColumn("bridge", F.concat(word_before, F.lit(" "), F.get("words", 0)))
+    terms = F.array_distinct(F.array_append(_with_pairs(F.col("words")), F.col("bridge")))
+    return bridged.select("file", "paragraph", F.explode(terms).alias("term"))
+
+
+def _term_frequencies(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The damped ``frequency`` of each word and word pair in the lower-case ``text`` of each key."""
+    terms = texts.select(*keys, F.explode(bind(_words("text"), _with_pairs)).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("frequency"))
 
 
