@@ -106,16 +106,31 @@ class QualityRules:
         Medians need no labels: junk or copies cannot move them far while they are under half of a language. Shares
         are rounded to four decimals and counted by many tasks, so a median reads at most 10,001 counts, however
         large its language is.
+
+        In short texts most bins are empty, which would bias a median. A language with too few long texts therefore
+        pools the counts of all its texts that pass the base rules. That also takes ``min_documents`` of them, lest a
+        text be judged by itself.
         """
+        words, classes = F.col("n_words"), len(CHARACTER_CLASSES)
+        is_long, passes = words >= min_words, ~self._fails_base_rules(words, F.col("n_repeat_words"))
         bins = F.posexplode(F.concat("character_histogram", F.coalesce("word_histogram", F.array())))
-        shares = measured.where(F.col("n_words") >= min_words).select(self._language(), bins)
-        counts = shares.toDF("language", "bin", "share").groupBy("language", "bin", F.round("share", 4).alias("share"))
-        by_bin = counts.agg(F.count("*").alias("documents")).groupBy("language", "bin")
-        median = F.percentile("share", 0.5, F.col("documents")).alias("median")
-        medians = by_bin.agg(median, F.sum("documents").alias("documents"))
-
-        in_order, classes = F.sort_array(F.collect_list(F.struct("bin", "median")))["median"], len(CHARACTER_CLASSES)
-        typical = medians.groupBy("language").agg(
+        shares = measured.where(is_long | passes).select(
+            self._language().alias("language"), "n_words", "n_repeat_words", "n_characters", bins.alias("bin", "share")
+        )
+        count = F.rint(F.col("share") * F.when(F.col("bin") < classes, F.col("n_characters")).otherwise(words))
+        counts = shares.groupBy("language", "bin", F.when(is_long, F.round("share", 4)).alias("long_share")).agg(
+            F.count_if(is_long).alias("long_texts"),
+            F.count_if(passes).alias("passing_texts"),
+            F.sum(F.when(passes, count)).alias("pooled"),
+        )
+        has_median, median = F.sum("long_texts") >= min_documents, F.percentile("long_share", 0.5, F.col("long_texts"))
+        heights = counts.groupBy("language", "bin").agg(
+            F.when(has_median, median).otherwise(F.sum("pooled")).alias("height"),
+            F.when(has_median, F.sum("long_texts")).otherwise(F.sum("passing_texts")).alias("documents"),
+        )
+
+        in_order = F.sort_array(F.collect_list(F.struct("bin", "height")))["height"]
+        typical = heights.groupBy("language").agg(
             as_shares(F.slice(in_order, classes + 1, self.word_bins + 1)).alias("word_shares"),
             as_shares(F.slice(in_order, 1, classes)).alias("character_shares"),
             F.max("documents").alias("documents"),
@@ -145,7 +160,7 @@ class QualityRules:
             allowed = limit**2 + F.try_divide(F.lit(self.noise_allowance * bins), length)
             return F.coalesce(F.col(distance) ** 2 > allowed, F.lit(False))
 
-        failed = (words < self.min_words) | (100 * measure("n_repeat_words") > self.max_repeat_percent * words)
+        failed = self._fails_base_rules(words, measure("n_repeat_words"))
         odd_characters = diverges("character_distance", self.max_character_distance, len(CHARACTER_CLASSES), characters)
         odd_words = diverges("word_distance", self.max_word_distance, self.word_bins + 1, words)
         return restored(
@@ -154,6 +169,9 @@ class QualityRules:
             *VERDICT,
         )
 
+    def _fails_base_rules(self, words: Column, repeat_words: Column) -> Column:
+        return (words < self.min_words) | (100 * repeat_words > self.max_repeat_percent * words)
+
     def _language(self) -> Column:
         return or_empty(self.language_column)
 

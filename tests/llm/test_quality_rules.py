@@ -10,6 +10,7 @@ from convlift.llm import jobs
 from convlift.llm.quality_rules import COUNTS, QualityRules
 from convlift.llm.text_counts import character_counts, jensen_shannon_distance
 from convlift.runtime import small_frame
+from convlift.sources.store import stored
 from tests.llm.corpora import (
     RARE_WORDS,
     assert_clashing_columns_survive,
@@ -88,6 +89,24 @@ def test_the_references_are_the_medians_of_each_language(spark):
             assert reference[f"{kind}_shares"] == pytest.approx(medians / medians.sum())
 
 
+def test_a_language_with_few_long_texts_pools_all_that_pass_the_base_rules(spark):
+    good = [prose(seed, 60 + 3 * seed) for seed in range(40)] + [prose(40, 300), prose(41, 30)]
+    # Made-up junk: stuffed keywords, which pass the base rules, and two texts that do not.
+    texts = [*good, " ".join(RARE_WORDS[:150]), "BUY NOW $$$ " * 200, "TOO SHORT"]
+    rules, corpus = QualityRules(), documents(spark, [(at, text, "en") for at, text in enumerate(texts)])
+    measured = stored(rules.measure(corpus, rules.common_words(corpus)))
+    references = rules.fit_references(measured)
+    judged = rules.judge(measured, references).collect()
+    assert {row.text for row in judged if row.kept} == set(good)
+    assert all((row.word_distance is not None) == (row.n_words >= 50) for row in judged)
+
+    passed, (reference,) = [row for row in judged if not row.base_failed], references.languages.collect()
+    assert reference.documents == len(passed) == len(good) + 1
+    for kind in ("character", "word"):
+        histograms, lengths = zip(*((row[f"{kind}_histogram"], row[f"n_{kind}s"]) for row in passed))
+        assert reference[f"{kind}_shares"] == pytest.approx(np.average(histograms, axis=0, weights=lengths))
+
+
 def test_characters_are_counted_by_class(spark):
     counts = character_counts(F.lit("aé中 ÉZ\n12.!?#-\U0001f600"), F.lit(13))
     assert spark.range(1).select(counts).first()[0] == [2, 3, 2, 2, 1, 2, 1, 2]
