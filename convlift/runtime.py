@@ -117,12 +117,6 @@ def unfused(wide: DataFrame) -> DataFrame:
     return wide.coalesce(2**31 - 1)
 
 
-def first_of_each_task(rows: DataFrame) -> DataFrame:
-    """The first row of every partition; no task reads on. This is ``limit(1)`` without its final, global step."""
-    spark, per_task = rows.sparkSession, rows.limit(1)._jdf.queryExecution().analyzed().child()
-    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, per_task), spark)
-
-
 def estimated_bytes(frame: DataFrame) -> int:
     """Spark's own estimate of a frame's size, from file sizes and plan statistics. Runs no job."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

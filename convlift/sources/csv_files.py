@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import bz2
 import csv
+import gzip
+import io
 import re
+from codecs import BOM_UTF8
+from collections.abc import Iterator
 from functools import reduce
 from operator import or_
-from urllib.parse import unquote
+from posixpath import splitext
+from urllib.parse import quote, unquote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from convlift.runtime import first_of_each_task, session_with
+from convlift.runtime import session_with
 from convlift.sources.tables import without_row_id
 from convlift.sources.text_files import BLOCK, in_file_order, with_blocks
 
@@ -23,6 +31,10 @@ ANY_ENCODING = {"spark.sql.legacy.javaCharsets": "true"}
 # The source tables whose files are not UTF-8.
 SOURCE_ENCODINGS = {"user_profiles": "GBK"}
 
+# How a task unpacks a file, by its suffix. Any other suffix may stand for a codec that only Spark has.
+UNPACKERS = {"": io.BufferedReader, ".csv": io.BufferedReader, ".gz": gzip.open, ".bz2": bz2.open}
+FIRST_LINES = pa.schema({"file": pa.string(), "line": pa.binary()})
+
 # With these settings a scan neither cuts files nor packs several into one task.
 ONE_FILE_PER_TASK = {
     "spark.sql.files.maxPartitionBytes": "1t",
@@ -68,17 +80,47 @@ def _scan(spark: SparkSession, path: str, schema: StructType, encoding: str) ->
 def _headers(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     """Each non-empty ``file`` with its first line as ``header``, which is empty if it names no column.
 
-    Every task opens one file and stops after a line, so the data itself is not scanned.
+    Tasks open the files and stop after a line, so the data itself is not scanned. Only if one of them needs a
+    file system or codec of Spark's is the source scanned for its first lines.
     """
     try:
-        lines = session_with(spark, ONE_FILE_PER_TASK).read.text(path)
+        files = spark.read.load(path, format="binaryFile").select("_metadata.file_path")
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"The CSV source {path} does not exist.") from error
         raise
-    header = F.when(reduce(or_, map(F.col("value").contains, names)), F.col("value")).otherwise("")
-    from_start = lines.where("_metadata.file_block_start = 0").select("_metadata.file_path", header)
-    return first_of_each_task(from_start.toDF("file", "header"))
+    first_lines = files.mapInArrow(_open_first_lines, "file string, line binary")
+    if first_lines.where("line IS NULL").count():
+        first_lines = _scan_first_lines(spark, path)
+    line = F.col("line").cast("string")
+    header = F.when(reduce(or_, map(line.contains, names)), line).otherwise("")
+    return first_lines.select("file", header.alias("header"))
+
+
+def _open_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [{"file": file, "line": line} for file in batch.column(0).to_pylist() for line in _head(file)]
+        yield pa.RecordBatch.from_pylist(rows, FIRST_LINES)
+
+
+def _head(file: str) -> list[bytes | None]:
+    """A file's first line as Spark would cut it, if it has any. The line is null where only Spark can read it."""
+    if (unpack := UNPACKERS.get(splitext(file)[1])) is None:
+        return [None]
+    try:
+        files, path = FileSystem.from_uri(quote(unquote(re.sub("^s3[an]:", "s3:", file)), safe=":/@"))
+        with files.open_input_stream(path, compression=None) as raw, io.TextIOWrapper(unpack(raw), "latin-1") as text:
+            line = text.readline().encode("latin-1").removeprefix(BOM_UTF8)
+    except (OSError, EOFError, pa.ArrowException):
+        return [None]
+    return [line.removesuffix(b"\n")] if line else []
+
+
+def _scan_first_lines(spark: SparkSession, path: str) -> DataFrame:
+    lines = session_with(spark, ONE_FILE_PER_TASK).read.text(path).where("_metadata.file_block_start = 0")
+    # The lower 33 bits number the rows of a task.
+    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id() % 2**33)
+    return numbered.toDF("file", "line", "place").where("place = 0")
 
 
 def _files_with(header: str, headers: DataFrame) -> list[str]:

@@ -1,6 +1,8 @@
 """Loading delivered files. All file contents here, the corrupted ones too, are made up for the tests."""
 
+import bz2
 import gzip
+import zlib
 from pathlib import Path
 
 import pytest
@@ -9,10 +11,10 @@ from pyspark.sql.types import StructType
 
 from convlift.plans import ingest, samples
 from convlift.runtime import session_settings
-from convlift.sources.csv_files import read_csv_table
+from convlift.sources.csv_files import _headers, read_csv_table
 from convlift.sources.tables import FEATURE_SOURCES, read_table, schema_of
 from tests.awkward_data import USER_FILES, awkward_tables
-from tests.support import rows_of, write_tables
+from tests.support import plan_of, rows_of, write_tables
 
 
 @pytest.fixture
@@ -99,6 +101,23 @@ def test_headers_are_found_without_reading_on(spark, delivery):
         pairs.count()
 
 
+def test_headers_are_read_from_a_list_of_files(spark, delivery):
+    (delivery / "ä [1] 50%+.csv").write_bytes(b"\xef\xbb\xbfuserID,appID\r1,2\r")
+    (delivery / "b.csv.bz2").write_bytes(bz2.compress(b"appID,userID\r\n4,3\r\n"))
+    (delivery / "empty.csv.gz").write_bytes(gzip.compress(b""))
+    headers = _headers(spark, str(delivery), ["userID"])
+    assert rows_of(headers, "header") == [("appID,userID",), ("userID,appID",)]
+    assert "FileScan text" not in plan_of(headers) and "LocalLimit" not in plan_of(headers)
+
+
+def test_codecs_and_file_systems_that_only_spark_has_are_read(spark, delivery):
+    (delivery / "a.csv").write_text("userID,appID\n1,2\n")
+    with session_settings(spark, {"fs.viewfs.mounttable.deliveries.link./in": delivery.parent.as_uri()}):
+        assert rows_of(read_pairs(spark, "viewfs://deliveries/in/delivery")) == [(1, 2)]
+    (delivery / "b.csv.deflate").write_bytes(zlib.compress(b"appID,userID\n4,3\n"))
+    assert rows_of(read_pairs(spark, delivery)) == [(1, 2), (3, 4)]
+
+
 def test_gbk_lines_are_sorted_by_their_first_fault(spark, delivery, store):
     for name, lines in USER_FILES.items():
         (delivery / name).write_bytes(b"\n".join(lines) + b"\n")
