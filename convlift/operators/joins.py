@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from convlift.runtime import fits_broadcast, shuffle_partitions
+from convlift.runtime import dealt, fits_broadcast, shuffle_partitions, tasks_for
 
 # The share of rows read to rank the keys. It only steers where rows are joined, never what comes out.
 KEY_SAMPLE_SHARE = 0.02
@@ -43,12 +43,15 @@ def lookup(
 
     wanted, given = dict(rows.dtypes), dict(table.dtypes)
     table = table.withColumns({key: F.col(key).cast(wanted[key]) for key in keys if given[key] != wanted[key]})
-    pieces = _pieces_of_key(rows if keys_from is None else keys_from, keys)
+    total, busiest = _sampled_keys(rows if keys_from is None else keys_from, keys)
+    tasks = tasks_for(rows, total / KEY_SAMPLE_SHARE)
+    pieces = _pieces_of_key(keys, busiest, total / (tasks or shuffle_partitions(rows.sparkSession)))
     # The salt is a function of the row, so a task that is run again sends each row to the same place.
     identity = F.xxhash64(*(deal_by or (["row_id"] if "row_id" in rows.columns else rows.columns)))
-    dealt = rows.withColumn("_salt", F.pmod(identity, pieces).cast("int"))
+    salted = rows.withColumn("_salt", F.pmod(identity, pieces).cast("int"))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(copied, [*keys, "_salt"], "left").selectExpr(*_quoted(columns))
+    on = [*keys, "_salt"]
+    return dealt(salted, tasks, *on).join(dealt(copied, tasks, *on), on, "left").selectExpr(*_quoted(columns))
 
 
 def lookup_or_zero(rows: DataFrame, features: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -76,12 +79,17 @@ def drop_matching(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     return lookup(rows, marked, unwanted.columns).where("_unwanted IS NULL").drop("_unwanted")
 
 
-def _pieces_of_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+def _sampled_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[int, dict[int, int]]:
+    """The size of a sample of the rows, and how many of them each of the busiest keys has, by the key's hash."""
+    seen = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(KEY_SAMPLE_SHARE, seed=0).rollup("key_hash").count()
+    counts = dict(seen.orderBy(F.desc("count"), "key_hash").take(MAX_SALTED_KEYS + 1))
+    return counts.pop(None, 0), counts
+
+
+def _pieces_of_key(keys: Sequence[str], counts: Mapping[int, int], task_load: float) -> Column:
     """Into how many pieces the rows of a key are cut: 1, but for the busy keys."""
     key_hash = F.xxhash64(*keys)
-    seen = rows.select(key_hash.alias("key_hash")).sample(KEY_SAMPLE_SHARE, seed=0).rollup("key_hash").count()
-    counts = dict(seen.orderBy(F.desc("count"), "key_hash").take(MAX_SALTED_KEYS + 1))
-    piece_size = max(counts.pop(None, 0) / (PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)), 1)
+    piece_size = max(task_load / PIECES_PER_TASK, 1)
     busy = {key: ceil(count / piece_size) for key, count in counts.items() if count > piece_size}
     if not busy:
         return F.lit(1)

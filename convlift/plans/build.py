@@ -41,12 +41,14 @@ from convlift.operators.clicks import (
 from convlift.operators.installs import PAIR, install_history, installed_flag
 from convlift.operators.joins import keep_matching, lookup
 from convlift.operators.layouts import Layout, standard_layout, window_tag
-from convlift.runtime import run_together, spread, unfused
+from convlift.runtime import run_together, shuffle_partitions, sorted_in_tasks, spread, tasks_for, unfused
 from convlift.sources.store import Store
 from convlift.sources.tables import read_table, schema_of, table_fingerprint
 
 TRAINING_KEYS = ["row_id", "label", "creativeID", "userID", "positionID", "appID", "clickTime"]
 SCORING_KEYS = [*TRAINING_KEYS, "instanceID"]
+# Clicks of one time and creative share most features. Side by side, they take a fraction of the space.
+STORED_ORDER = ["clickTime", "appID", "creativeID"]
 
 INSTALL_SOURCES = ("user_installedapps", "user_app_actions", "ad_creatives")
 TRAINING_SOURCES = ("train_clicks", *DIMENSION_KEYS, *INSTALL_SOURCES)
@@ -233,18 +235,19 @@ class FeatureBuild:
         ratios = {entity: self.window_ratios(entity, window_tag(entity)) for entity in self.ratios}
         rows = self._enriched_set("train", *ratios.values())
         if in_log_order:
-            rows = rows.repartitionByRange("row_id")
+            tasks = tasks_for(rows, self.load(self.clicks("train")).count()) or shuffle_partitions(self.spark)
+            rows = rows.repartitionByRange(tasks, "row_id")
+        rows = sorted_in_tasks(rows, *(["row_id"] if in_log_order else STORED_ORDER))
         for entity, stage in ratios.items():
             rows = windows.attach_by_time(rows, self.load(stage), only_where=F.isnotnull(ENTITY_KEYS[entity]))
         added = self.source("train_clicks").drop(*schema_of("train_clicks").names).columns
-        encoded = self.layout.encode(rows, [*added, *TRAINING_KEYS])
-        return encoded.sortWithinPartitions("row_id") if in_log_order else encoded
+        return self.layout.encode(rows, [*added, *TRAINING_KEYS])
 
     def scoring_set(self) -> Stage:
         """`SCORING_KEYS` and the training set's features, for every click to score. Test clicks are never history."""
 
         def compute() -> DataFrame:
-            rows = self._enriched_set("test", *map(self.traffic, self.ratios))
+            rows = sorted_in_tasks(self._enriched_set("test", *map(self.traffic, self.ratios)), *STORED_ORDER)
             for entity in self.ratios:
                 rows = windows.attach_by_time(rows, self._ratios_at(entity, self.load(self.clicks("test"))))
             return self.layout.encode(rows, SCORING_KEYS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -11,6 +12,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +22,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # By default Spark does not cut a file into pieces smaller than this.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
+# A task sorts or groups this many values (rows times columns) in a few hundred megabytes.
+SHUFFLED_VALUES_PER_TASK = 8_000_000
 
 
 def create_session() -> SparkSession:
@@ -108,6 +112,23 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism))
 
 
+def tasks_for(rows: DataFrame, count: float) -> int | None:
+    """How many tasks a shuffle of ``count`` such rows needs, or None if one per core is enough."""
+    spark = rows.sparkSession
+    tasks = math.ceil(count * len(rows.columns) / SHUFFLED_VALUES_PER_TASK)
+    return max(tasks, shuffle_partitions(spark)) if tasks > spark.sparkContext.defaultParallelism else None
+
+
+def dealt(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Deal rows by some keys over a number of tasks from `tasks_for`. None leaves the choice to Spark."""
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
+def sorted_in_tasks(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort each task's rows. The generator keeps Spark from dropping the sort when a broadcast join follows."""
+    return rows.sortWithinPartitions(*order).withColumn("_once", F.explode(F.lit([0]))).drop("_once")
+
+
 def unfused(wide: DataFrame) -> DataFrame:
     """Keep a wide projection apart from the steps after it. No partitions are merged, but their order may change.
 

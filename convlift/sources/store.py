@@ -75,7 +75,7 @@ class Store:
 
     def write_table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return a scan of what was written."""
-        frame.write.partitionBy(*partition_by).parquet(self.path(name), mode="overwrite")
+        frame.write.partitionBy(*partition_by).parquet(self.path(name), mode="overwrite", compression="zstd")
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def write_csv(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:

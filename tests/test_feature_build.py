@@ -176,3 +176,10 @@ def test_a_small_batch_shuffles_only_the_users_and_installs_it_needs(spark, tmp_
         scan = next(place for place, step in enumerate(steps) if "FileScan" in step and column in step)
         above = next(step for step in reversed(steps[:scan]) if "Join" in step or "Exchange" in step)
         assert "BroadcastHashJoin" in above and "LeftSemi" in above
+
+
+def test_final_tables_keep_the_clicks_of_one_time_side_by_side(spark, planted_data, store, as_if_large):
+    FeatureBuild(spark, planted_data, store.root).model_inputs()
+    parts = [pq.read_table(part)["clickTime"].to_pylist() for part in Path(store.root).glob("stages/*_set/*/part-*")]
+    assert sum(map(len, parts)) == 3200
+    assert all(times == sorted(times) for times in parts)

@@ -1,5 +1,6 @@
 import pytest
 
+from convlift import runtime
 from convlift.operators.clicks import mature_clicks
 from convlift.operators.dedup import first_known_per_key, first_row_per_key
 from convlift.operators.installs import PAIR, install_history, installed_flag
@@ -27,6 +28,14 @@ def test_hot_and_null_keys_are_spread_over_all_tasks(spark, as_if_large):
     assert rows_of(joined) == rows_of(clicks.join(table, "key", "left"), *joined.columns)
 
 
+def test_a_lookup_takes_more_tasks_for_more_rows(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(runtime, "SHUFFLED_VALUES_PER_TASK", 1500)
+    clicks, table = skewed_clicks(spark), spark.range(30_000).selectExpr("id AS key", "-id AS value")
+    joined = lookup(clicks, table, ["key"])
+    assert largest_task_share(joined) < 0.05
+    assert rows_of(joined) == rows_of(clicks.join(table, "key", "left"), *joined.columns)
+
+
 def test_keep_matching_ignores_repeats_and_nulls(spark, as_if_large):
     wanted = small_frame(spark, zip([7, 7, 4, None]), "key bigint")
     assert rows_of(keep_matching(skewed_clicks(spark), wanted).groupBy("key").count()) == [(4, 1), (7, 20_001)]
