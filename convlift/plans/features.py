@@ -122,7 +122,7 @@ def csv_sink(
     """Export the training set in log order as CSV for outside learners, and total each feature as read back."""
     build = FeatureBuild(spark, data_dir, store_dir, cutoff=cutoff)
     rows = build.training_plan(in_log_order=True)
-    build.store.write_csv("exports/training_set", rows)
+    build.store.write_csv("exports/training_set", rows, rows=build.load(build.clicks("train")).count())
     written = spark.read.csv(build.store.path("exports/training_set"), rows.schema, header=True, enforceSchema=False)
     return feature_statistics(written, build.layout.names).select(*FEATURE_TOTALS)
 

@@ -8,12 +8,16 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from convlift.runtime import shared_folder
 
 log = logging.getLogger(__name__)
 
+# Feature rows take up to a kilobyte each as text. An export of more rows than this has gzip parts.
+MAX_PLAIN_ROWS = 1_000_000
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
+
 
 class Store:
     """Named outputs under one root, on any file system that Spark can write.
@@ -78,9 +82,12 @@ class Store:
         frame.write.partitionBy(*partition_by).parquet(self.path(name), mode="overwrite", compression="zstd")
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
-    def write_csv(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Write CSV parts, each with a header. Read in name order, they keep the frame's row order."""
-        frame.write.partitionBy(*partition_by).csv(self.path(name), mode="overwrite", header=True)
+    def write_csv(self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), *, rows: int = 0) -> None:
+        """Write CSV parts, each with a header. Read in name order, they keep the frame's row order.
+
+        The parts are compressed if more than `MAX_PLAIN_ROWS` ``rows`` are announced.
+        """
+        _text_writer(frame, rows).partitionBy(*partition_by).csv(self.path(name), header=True)
 
     def write_lines(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write the column ``line`` as text parts. Read in name order, they keep the frame's row order."""
@@ -122,3 +129,7 @@ class Store:
 def stored(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a scratch table. Unlike a checkpoint, it is read by column and its size is known."""
     return Store(frame.sparkSession).write_table("table", frame)
+
+
+def _text_writer(frame: DataFrame, rows: int) -> DataFrameWriter:
+    return frame.write.mode("overwrite").options(**(_GZIP if rows > MAX_PLAIN_ROWS else {}))

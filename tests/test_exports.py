@@ -1,12 +1,15 @@
 """The files that the sample and export jobs leave behind, read without Spark."""
 
+import csv
+import gzip
 from pathlib import Path
 
 import pytest
 
 from convlift.operators import sparse
-from convlift.plans import evaluation, samples
+from convlift.plans import evaluation, features, samples
 from convlift.plans.encoding_sql import ASSEMBLE_VECTOR
+from convlift.plans.features_sql import CSV_SINK
 from convlift.plans.samples_sql import LIBSVM_SCAN, SPARSE_DATASET_SPLIT
 from convlift.runtime import small_frame
 from tests.support import assert_same_table, lines_of, records_of, rows_of, run_sql, write_tables
@@ -107,3 +110,16 @@ def test_a_prediction_export_is_ordered_and_replaces_the_earlier_one(spark, awkw
     (folder,) = Path(store.path("exports/predictions")).glob("model_name=*")
     expected = [("1", "0.7"), ("2", "0.3"), ("3", ""), ("10", "0.1")]
     assert records_of(folder) == [{"instanceID": instance, "prob": prob} for instance, prob in expected]
+
+
+def unzipped_parts(store, name):
+    parts = sorted(Path(store.path(name)).glob("part-*"))
+    return [gzip.decompress(part.read_bytes()).decode().splitlines() for part in parts]
+
+
+def test_a_large_csv_export_is_compressed_whole_and_in_log_order(spark, awkward_data, store, monkeypatch):
+    monkeypatch.setattr("convlift.sources.store.MAX_PLAIN_ROWS", 10)
+    assert_same_table(features.csv_sink(spark, awkward_data, store.root), run_sql(awkward_data, CSV_SINK))
+    records = [record for part in unzipped_parts(store, "exports/training_set") for record in csv.DictReader(part)]
+    expected = run_sql(awkward_data, f"{ASSEMBLE_VECTOR} ORDER BY row_id")
+    assert [int(record["row_id"]) for record in records] == expected["row_id"].to_pylist()
