@@ -10,7 +10,7 @@ from convlift.operators import sparse
 from convlift.plans import evaluation, features, samples
 from convlift.plans.encoding_sql import ASSEMBLE_VECTOR
 from convlift.plans.features_sql import CSV_SINK
-from convlift.plans.samples_sql import LIBSVM_SCAN, SPARSE_DATASET_SPLIT
+from convlift.plans.samples_sql import LIBSVM_SCAN, LIBSVM_SINK, SPARSE_DATASET_SPLIT
 from convlift.runtime import small_frame
 from tests.support import assert_same_table, lines_of, records_of, rows_of, run_sql, write_tables
 
@@ -123,3 +123,11 @@ def test_a_large_csv_export_is_compressed_whole_and_in_log_order(spark, awkward_
     records = [record for part in unzipped_parts(store, "exports/training_set") for record in csv.DictReader(part)]
     expected = run_sql(awkward_data, f"{ASSEMBLE_VECTOR} ORDER BY row_id")
     assert [int(record["row_id"]) for record in records] == expected["row_id"].to_pylist()
+
+
+def test_a_large_sample_export_is_compressed_and_tied_to_its_keys(spark, awkward_data, store, monkeypatch):
+    monkeypatch.setattr("convlift.sources.store.MAX_PLAIN_ROWS", 10)
+    expected = run_sql(awkward_data, f"FROM ({LIBSVM_SINK}) ORDER BY line_no")
+    assert_same_table(samples.libsvm_sink(spark, awkward_data, store.root), expected)
+    lines = [line for part in unzipped_parts(store, "samples/training_set/lines") for line in part]
+    assert [line.count(":") for line in lines] == expected["entry_count"].to_pylist()
