@@ -4,7 +4,7 @@ from convlift import runtime
 from convlift.operators.clicks import mature_clicks
 from convlift.operators.dedup import first_known_per_key, first_row_per_key
 from convlift.operators.installs import PAIR, install_history, installed_flag
-from convlift.operators.joins import drop_matching, keep_matching, lookup, lookup_or_zero
+from convlift.operators.joins import SHARED_SHUFFLES, drop_matching, keep_matching, lookup, lookup_each, lookup_or_zero
 from convlift.runtime import session_settings, small_frame
 from tests.support import LARGE_TABLE_PLANS, largest_task_share, plan_of, rows_of
 
@@ -85,3 +85,16 @@ def test_install_flags_at_the_boundaries(spark):
     history = install_history(snapshot, events, creatives=snapshot)
     flags = lookup(clicks, history, PAIR).select(*clicks.columns, installed_flag(), installed_flag(strict=True))
     assert rows_of(flags) == expected
+
+
+@pytest.mark.parametrize(("time", "shuffles"), [("nullif(id % 997, 0)", 3), ("if(id % 2 = 0, 5, id % 997)", 4)])
+def test_lookups_share_one_shuffle_of_the_rows_unless_a_time_is_hot(spark, as_if_large, monkeypatch, time, shuffles):
+    monkeypatch.setattr(runtime, "SHUFFLED_VALUES_PER_TASK", 3000)
+    rows = spark.range(60_000).selectExpr("id AS row_id", f"{time} AS time", "id % 7 AS a", "nullif(id % 5, 1) AS b")
+    pairs = spark.range(3000)
+    tables = {key: pairs.selectExpr("id div 4 AS time", f"id % 4 AS {key}", f"id AS of_{key}") for key in "ab"}
+    expected = rows.join(tables["a"], ["time", "a"], "left").join(tables["b"], ["time", "b"], "left")
+    with session_settings(spark, SHARED_SHUFFLES):
+        joined = lookup_each(rows, tables, "time", keys_from=rows)
+        assert plan_of(joined).count("Exchange hashpartitioning") == shuffles
+        assert rows_of(joined) == rows_of(expected, *rows.columns, "of_a", "of_b")
