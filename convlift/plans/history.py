@@ -19,7 +19,7 @@ from convlift.operators.ordering import with_running_totals
 from convlift.operators.windows import MINUTE_WIDTHS, PACKED_WIDTHS, SHORT_PACKED_WIDTHS
 from convlift.plans.build import FeatureBuild
 from convlift.plans.inputs import clicks_with_app
-from convlift.runtime import run_together
+from convlift.runtime import dealt, run_together, tasks_for
 from convlift.sources.tables import read_table
 
 ENTITY = ["entity", "entity_id"]
@@ -170,4 +170,8 @@ def _history_of_clicks(log: DataFrame, clicks: DataFrame, widths: Sequence[int])
 
 
 def _history(clicks: DataFrame, keys: Sequence[str], widths: Sequence[int]) -> DataFrame:
-    return windows.own_history(windows.minute_rollup(clicks, keys), keys, widths).drop(*windows.MEASURES.values())
+    """Many clicks are dealt out before they are summed, so that no task holds the minutes of a whole file split."""
+    counted = clicks.select(*keys, "clickTime", "label").where(on_calendar()).dropna(subset=list(keys))
+    tasks = tasks_for(counted, counted.count())
+    rollup = windows.minute_rollup(dealt(counted, tasks, *keys, "clickTime"), keys)
+    return windows.own_history(dealt(rollup, tasks, *keys), keys, widths).drop(*windows.MEASURES.values())

@@ -1,8 +1,11 @@
 import pytest
 
+from convlift import runtime
 from convlift.operators import windows
+from convlift.plans.history import ad_history_windows
+from convlift.plans.history_sql import AD_HISTORY_WINDOWS
 from convlift.runtime import small_frame
-from tests.support import plan_of, rows_of
+from tests.support import assert_same_table, plan_of, rows_of, run_sql
 
 CLICKS = [
     (1, 170000, 0),
@@ -74,3 +77,10 @@ def test_all_history_widths_share_one_window_step(spark):
 def test_empty_windows_are_refused(spark, widths):
     with pytest.raises(ValueError, match="at least 1"):
         user_history(spark, CLICKS, widths)
+
+
+def test_a_long_log_is_summed_in_more_tasks(spark, planted_data, monkeypatch):
+    monkeypatch.setattr(runtime, "SHUFFLED_VALUES_PER_TASK", 500)
+    result = ad_history_windows(spark, planted_data)
+    assert result.rdd.getNumPartitions() == 3 * 3000 * 4 / 500
+    assert_same_table(result, run_sql(planted_data, AD_HISTORY_WINDOWS))
