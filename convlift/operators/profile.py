@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import batched
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -16,6 +17,8 @@ from convlift.runtime import for_sketching, small_frame
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 LARGEST_EXACT_DOUBLE = 2**53
+# Spark compiles the aggregates of this many columns into one tight loop.
+COLUMNS_PER_SCAN = 16
 
 
 def value_frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -66,13 +69,32 @@ def describe_approx(rows: DataFrame, columns: Sequence[str], rank_error: float =
     return small_frame(rows.sparkSession, (list(column.values()) for column in described), sketched.schema)
 
 
-def feature_statistics(encoded: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per feature with its index, row count, non-zero count, sum and extremes, in a single pass."""
+def feature_statistics(encoded: DataFrame, names: Sequence[str], *, columnar: bool = False) -> DataFrame:
+    """One row per feature with its index, row count, non-zero count, sum and extremes. Each value is read once.
+
+    A table that is stored ``columnar`` is read a few columns at a time, without ever forming its wide rows.
+    """
+    figures = (_figures_by_columns if columnar else _figures_by_rows)(encoded, names)
+    named = manifest_frame(encoded.sparkSession, names).join(F.broadcast(figures), "feature_index", "left")
+    return named.fillna(0, ["row_count", "nonzero_count", "value_sum"])
+
+
+def _figures_by_columns(encoded: DataFrame, names: Sequence[str]) -> DataFrame:
+    figures = [
+        f"struct({index} AS feature_index, count(*) AS row_count, count_if(`{name}` != 0) AS nonzero_count, "
+        f"sum(`{name}`) AS value_sum, min(`{name}`) AS min_value, max(`{name}`) AS max_value)"
+        for index, name in enumerate(names)
+    ]
+    scans = [encoded.selectExpr(f"array({', '.join(some)}) AS figures") for some in batched(figures, COLUMNS_PER_SCAN)]
+    return reduce(DataFrame.union, scans).select(F.inline("figures"))
+
+
+def _figures_by_rows(encoded: DataFrame, names: Sequence[str]) -> DataFrame:
     summary = Summarizer.metrics("count", "numNonZeros", "sum", "min", "max").summary(F.col("features"))
     vectors = dense_vectors(encoded, names, keep=[]).withColumn("task", F.spark_partition_id())
     per_task = vectors.groupBy("task").agg(summary.alias("summary")).select("summary.*")
     per_feature = F.arrays_zip(*(vector_to_array(F.col(name)).alias(name) for name in per_task.columns[1:]))
-    figures = (
+    return (
         per_task.select("count", F.posexplode(per_feature).alias("feature_index", "part"))
         .groupBy("feature_index")
         .agg(
@@ -83,8 +105,6 @@ def feature_statistics(encoded: DataFrame, names: Sequence[str]) -> DataFrame:
             F.max("part.max").alias("max_value"),
         )
     )
-    named = manifest_frame(encoded.sparkSession, names).join(F.broadcast(figures), "feature_index", "left")
-    return named.fillna(0, ["row_count", "nonzero_count", "value_sum"])
 
 
 def manifest_frame(spark: SparkSession, names: Sequence[str]) -> DataFrame:

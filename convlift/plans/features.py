@@ -152,7 +152,7 @@ def feature_table_refresh(
     build = FeatureBuild(spark, data_dir, store_dir, cutoff=cutoff)
     tables = run_together(spark, [partial(build.rebuild, stage) for stage in build.final_stages()])
     build.store.write_manifest(build.layout.name, build.layout.names)
-    totals = both_sets(*(feature_statistics(table, build.layout.names) for table in tables))
+    totals = both_sets(*(feature_statistics(table, build.layout.names, columnar=True) for table in tables))
     return totals.select("set_name", *FEATURE_TOTALS)
 
 

@@ -9,7 +9,7 @@ from convlift.operators import profile
 from convlift.plans import insights
 from convlift.plans.insights_sql import EXACT_DAILY_USERS
 from convlift.runtime import small_frame
-from tests.support import rows_of, run_sql, supplied_data
+from tests.support import plan_of, rows_of, run_sql, supplied_data
 
 
 @pytest.fixture(params=["supplied", "awkward_data", "empty_data"])
@@ -60,3 +60,12 @@ def test_exact_quartiles_interpolate_and_survive_short_columns(spark):
     rows = small_frame(spark, [(1, 5, None), (2, None, None), (4, None, None), (8, None, None)], "a int, b int, c int")
     quartiles = rows_of(profile.describe_exact(rows, rows.columns), "column_name", *profile.QUARTILES)
     assert quartiles == [("a", 1.75, 3, 5), ("b", 5, 5, 5), ("c", None, None, None)]
+
+
+@pytest.mark.parametrize("count", [0, 50])
+def test_feature_statistics_by_column_equal_those_by_row(spark, count):
+    names = [f"f{index}" for index in range(20)]
+    table = spark.range(count).selectExpr(*(f"double(id % {index + 1} - 2) AS f{index}" for index in range(20)))
+    by_column = profile.feature_statistics(table, names, columnar=True)
+    assert "UDF" not in plan_of(by_column)
+    assert rows_of(by_column) == rows_of(profile.feature_statistics(table, names))
