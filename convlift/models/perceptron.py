@@ -1,21 +1,38 @@
-"""A small fully connected network on MLlib."""
+"""A small fully connected network on MLlib.
+
+MLlib caches every fitted row as doubles. For a table too large for that, tasks sum the loss and its slope over
+`compact_rows` instead, and MLlib only supplies the starting weights and holds the final ones.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
-from pyspark.ml import Pipeline
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from convlift.models.base import ConversionModel, without_names
+from convlift.models.compact import compact_rows, to_matrix
 from convlift.operators.sampling import DEFAULT_SEED, ClassCounts
 from convlift.operators.vectors import feature_names
 
+# Tasks get this module's functions with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 HIDDEN_UNITS = (64, 8)
 # The network has no dropout or weight decay; a short optimisation is what keeps it from overfitting.
 ITERATIONS = 20
+# L-BFGS remembers this many steps, and tries at most this many lengths for the next one.
+REMEMBERED_STEPS = TRIED_LENGTHS = 10
 
 
 def fit_perceptron(
@@ -28,4 +45,87 @@ def fit_perceptron(
     network = MultilayerPerceptronClassifier(
         featuresCol="scaled", layers=[len(names), *hidden, 2], maxIter=iterations, seed=seed
     )
-    return ConversionModel(Pipeline(stages=[scaler, network]).fit(without_names(vectors)), names)
+    unnamed, rows = without_names(vectors), compact_rows(vectors)
+    if rows is None:
+        return ConversionModel(Pipeline(stages=[scaler, network]).fit(unnamed), names)
+
+    scaling, layers = scaler.fit(unnamed), network.getLayers()
+    deviations = scaling.std.toArray()
+    means, factors = scaling.mean.toArray(), np.divide(1, deviations, out=np.zeros(len(names)), where=deviations > 0)
+    # Without iterations, a fit on any row returns the weights that it starts from.
+    holder, one_row = network.setMaxIter(0), scaling.transform(unnamed.limit(1))
+    start = holder.fit(one_row).weights.toArray()
+    weights = _minimised(lambda point: _mean_loss(rows, layers, point, means, factors), start, iterations)
+    fitted = holder.setInitialWeights(Vectors.dense(weights)).fit(one_row)
+    return ConversionModel(PipelineModel([scaling, fitted]), names)
+
+
+def loss_and_slope(weights: np.ndarray, layers: Sequence[int], inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The summed log loss of some rows, followed by its slope along every weight, in MLlib's order."""
+    if not np.isin(labels, (0, 1)).all():
+        raise ValueError("The network needs labels of 0 and 1.")
+    trace = []
+    for before, after in pairwise(layers):
+        kernel, bias, weights = np.split(weights, [before * after, (before + 1) * after])
+        trace.append((inputs, kernel := kernel.reshape(before, after)))
+        sums = inputs @ kernel + bias
+        inputs = 0.5 + 0.5 * np.tanh(sums / 2)
+    odds = (sums[:, 1] - sums[:, 0]).astype(float)
+    error, slopes = np.outer(0.5 + 0.5 * np.tanh(odds / 2) - labels, [-1, 1]).astype(sums.dtype), []
+    for depth, (inputs, kernel) in reversed(list(enumerate(trace))):
+        slopes += [error.sum(axis=0), (inputs.T @ error).ravel()]
+        if depth:
+            error = (error @ kernel.T) * inputs * (1 - inputs)
+    return np.concatenate([[np.sum(np.logaddexp(0, odds) - labels * odds)], *slopes[::-1]])
+
+
+def _mean_loss(
+    rows: DataFrame, layers: Sequence[int], weights: np.ndarray, means: np.ndarray, factors: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The mean log loss of all rows and its slope, from one Spark job."""
+    weights, means, factors = (values.astype(np.float32) for values in (weights, means, factors))
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, seen = np.zeros(len(weights) + 1), 0
+        for batch in batches:
+            inputs = (to_matrix(batch["features"], len(means)) - means) * factors
+            total += loss_and_slope(weights, layers, inputs, batch["label"].to_numpy())
+            seen += len(batch)
+        yield pa.record_batch({"place": np.arange(len(total)), "total": total, "seen": np.full(len(total), seen)})
+
+    sums = rows.mapInArrow(summed, "place long, total double, seen long").groupBy("place")
+    mean = sums.agg((F.sum("total") / F.sum("seen")).alias("mean")).toArrow().sort_by("place")["mean"].to_numpy()
+    return mean[0], mean[1:]
+
+
+def _minimised(measure: Callable, point: np.ndarray, iterations: int) -> np.ndarray:
+    """L-BFGS on a function that gives a loss and its slope, with step lengths that meet the Wolfe conditions."""
+    (loss, slope), history = measure(point), []
+    for _ in range(iterations):
+        direction, shares = -slope, []
+        for step, change in reversed(history):
+            shares.insert(0, step @ direction / (step @ change))
+            direction = direction - shares[0] * change
+        if history:
+            step, change = history[-1]
+            direction = direction * (step @ change) / (change @ change)
+        else:
+            direction = direction / np.linalg.norm(slope)
+        for (step, change), share in zip(history, shares):
+            direction = direction + (share - change @ direction / (step @ change)) * step
+
+        length, low, high, descent = 1.0, 0.0, np.inf, slope @ direction
+        for _ in range(TRIED_LENGTHS):
+            new_loss, new_slope = measure(point + length * direction)
+            if not new_loss <= loss + 1e-4 * length * descent:
+                high = length
+            elif new_slope @ direction <= 0.9 * descent:
+                low = length
+            else:
+                break
+            length = min(2 * length, (low + high) / 2)
+        else:
+            return point + low * direction
+        history = [*history, (length * direction, new_slope - slope)][-REMEMBERED_STEPS:]
+        point, loss, slope = point + length * direction, new_loss, new_slope
+    return point
