@@ -18,7 +18,7 @@ from convlift.operators.installs import PAIR, first_installs, installed_flag, sk
 from convlift.operators.joins import keep_matching, lookup
 from convlift.operators.windows import MEASURES, minute_rollup, own_history
 from convlift.plans.build import FeatureBuild
-from convlift.runtime import cached
+from convlift.runtime import cached, fits_broadcast
 from convlift.sources.store import Store
 from convlift.sources.tables import SCHEMAS
 from convlift.streaming.runner import run_stream
@@ -67,8 +67,9 @@ def track_installed_flags(
 
     def flag_new_clicks(arrived: DataFrame, batch_id: int) -> DataFrame:
         new_clicks = with_app(arrived.select("row_id", "userID", "creativeID", "clickTime"), creatives)
-        clicked = new_clicks.select(*PAIR)
-        dated = touched(earliest, clicked, batch_id + 1)
+        # Picking out a large batch's own pairs would shuffle more than it saves.
+        clicked = new_clicks.select(*PAIR) if fits_broadcast(arrived) else creatives.select("appID")
+        dated = earliest.read(before=batch_id + 1, matching=clicked, sections=_distinct(arrived, bucket))
         undated = snapshot_events(keep_matching(snapshot, clicked))
         return _flagged(new_clicks, first_installs(undated.unionByName(dated)))
 

@@ -18,7 +18,7 @@ from convlift.streaming import jobs
 from convlift.streaming.jobs_sql import EARLIEST_INSTALLS, HOURLY_REPORT, INSTALLED_FLAGS, MINUTE_COUNTS, USER_HISTORY
 from convlift.streaming.tables import AppendTable, UpsertTable
 from tests.awkward_data import awkward_tables
-from tests.support import arrow_table, assert_same_table, rows_of, run_sql
+from tests.support import arrow_table, assert_same_table, plan_of, rows_of, run_sql
 
 
 class Inbox:
@@ -152,3 +152,17 @@ def test_only_the_sections_that_a_batch_touches_are_read_and_merged(spark, store
             settled = files(sections=[1, 2])
     assert files(sections=[1, 2]) == settled and files(sections=[0]) == files() - settled
     assert rows_of(table.read()) == [(1, 3), (2, 6), (3, 2), (4, 4), (11, 1), (21, 0)]
+
+
+def test_a_large_batch_of_clicks_is_read_once_to_flag_it(spark, tmp_path, store, as_if_large, monkeypatch):
+    inbox, write, plans = Inbox(tmp_path / "inbox"), UpsertTable.write, {}
+
+    def recorded(table, rows, batch_id):
+        plans[table.name] = plan_of(rows)
+        return write(table, rows, batch_id)
+
+    monkeypatch.setattr(UpsertTable, "write", recorded)
+    inbox.add_all_but(awkward_tables(), [])
+    flags = jobs.stream_installed_feature(spark, inbox.data_dir, store.root)
+    assert_same_table(flags, run_sql(inbox.data_dir, INSTALLED_FLAGS))
+    assert plans["tables/installed_flags"].count("SortMergeJoin [creativeID") == 1
