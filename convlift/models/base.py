@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convlift.functions.scores import positive_class
-from convlift.operators.vectors import feature_names
+from convlift.operators.vectors import feature_names, mllib_vectors
 from convlift.runtime import checkpointed
 from convlift.sources.store import Store
 
@@ -66,8 +66,8 @@ def require_features(vectors: DataFrame, expected: Sequence[str]) -> None:
 
 
 def without_names(vectors: DataFrame) -> DataFrame:
-    """Drop the feature names, which MLlib would otherwise send along with every task."""
-    return vectors.withMetadata("features", {})
+    """MLlib vectors without the feature names, which MLlib would otherwise send along with every task."""
+    return mllib_vectors(vectors).withMetadata("features", {})
 
 
 @dataclass(frozen=True)

@@ -1,13 +1,18 @@
-"""Binned features in compact blocks of rows, and what a task does with them: route rows and sum gradients.
+"""Binned features in compact blocks of rows, and the sums of gradients that a task takes over them.
 
-A block is a dictionary of arrays. Common features share the bytes of ``codes``, as digits of mixed radix. A rare
-feature is listed, in ``rows`` and ``slots``, only where it leaves the bin of zero. A slot is one bin of one feature.
+Common features share bytes, as digits of mixed radix. Features that vary together, such as those of one creative,
+form a group. A task lists the distinct byte patterns of each group once, and a row only holds the number of its
+pattern, in ``codes``. So a pass costs one addition per row and group, however many features the groups have.
+
+A rare feature is listed only where it leaves the bin of zero: ``rows`` holds those rows by slot, and ``starts``
+tells where each slot's rows begin. A slot is one bin of one feature.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +26,24 @@ MAX_BINS = 32
 RARE_SHARE = 0.02
 # One sum counts both the rows and the positives among them: a positive adds this besides its 1.
 POSITIVE_TALLY = 2**26
+BLOCK_ROWS = 55_000
+# A group takes a further feature while a pattern still has this many rows of the sample on average.
+ROWS_PER_RELATED_PATTERN, ROWS_PER_UNRELATED_PATTERN = 2, 8
 
-Block = dict[str, np.ndarray]
+Block = dict[str, np.ndarray | list[np.ndarray]]
+# For each byte, its value in every pattern of its group.
+Patterns = list[np.ndarray]
+# A split: the child for rows that fail the test, that for the others, the feature's group (None if rare), the test.
+Rule = tuple[int, int, int | None, tuple[int, ...]]
 
 
-def entries_of(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, feature and value of every stored entry of some unwrapped MLlib vectors, dense or sparse."""
-    values = vectors.field("values")
+def entries_of(vectors: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, feature and value of every stored entry. The ``indices`` of dense ``values`` are empty."""
+    indices, values = vectors["indices"], vectors["values"]
     sizes = values.value_lengths().to_numpy()
     rows = np.repeat(np.arange(len(sizes)), sizes)
     features = np.arange(len(rows)) - np.repeat(sizes.cumsum() - sizes, sizes)
-    features[np.repeat(vectors.field("type").to_numpy() == 0, sizes)] = vectors.field("indices").flatten().to_numpy()
+    features[np.repeat(indices.value_lengths().to_numpy() > 0, sizes)] = indices.flatten().to_numpy()
     return rows, features, values.flatten().to_numpy()
 
 
@@ -47,111 +59,168 @@ def bin_edges(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return (distinct[cuts - 1] + distinct[cuts]) / 2
 
 
+def related_groups(binned: np.ndarray) -> list[list[int]]:
+    """Group the columns of a shuffled sample so that each group shows few patterns. Only speed depends on this.
+
+    A group next takes the column in which rows that agree on the group differ least often, compared with chance.
+    """
+    count, waiting, groups = len(binned), list(range(binned.shape[1])), []
+    chance = ((binned[1:] != binned[:-1]).sum(axis=0) + 1) / count
+    while waiting:
+        groups.append([waiting.pop(chance[waiting].argmax())])
+        pattern_of = binned[:, groups[-1][0]].astype(np.intp)
+        while waiting:
+            order = np.argsort(pattern_of, kind="stable")
+            twins = np.flatnonzero(np.diff(pattern_of[order]) == 0)[::3]
+            differing = (binned[order[twins]] != binned[order[twins + 1]]).sum(axis=0) / max(len(twins), 1)
+            freedom = (differing / chance)[waiting]
+            best = freedom.argmin()
+            distinct, pattern_of = np.unique(pattern_of * MAX_BINS + binned[:, waiting[best]], return_inverse=True)
+            needed = ROWS_PER_RELATED_PATTERN if freedom[best] < 0.5 else ROWS_PER_UNRELATED_PATTERN
+            if len(distinct) * needed > count:
+                break
+            groups[-1].append(waiting.pop(best))
+    return groups
+
+
 class Packing:
-    """Where a block keeps each feature, given the features' bin edges and their shares of non-zero values."""
-
-    def __init__(self, edges: Sequence[np.ndarray], shares: np.ndarray):
-        self.bins = np.array([len(own) + 1 for own in edges])
-        self.first_slot = self.bins.cumsum() - self.bins
-        self.zero_bin = np.array([np.searchsorted(own, 0.0) for own in edges])
-        self.common = np.flatnonzero((self.bins > 1) & (shares >= RARE_SHARE))
-        self.rare = np.flatnonzero((self.bins > 1) & (shares < RARE_SHARE))
-        self.byte, self.stride = np.full(len(edges), -1), np.ones(len(edges), int)
-        self.byte_sizes = [1]
-        for feature in sorted(self.common, key=lambda feature: -self.bins[feature]):
-            if min(self.byte_sizes) * self.bins[feature] > 256:
-                self.byte_sizes.append(1)
-            byte = self.byte[feature] = np.argmin(self.byte_sizes)
-            self.stride[feature] = self.byte_sizes[byte]
-            self.byte_sizes[byte] *= int(self.bins[feature])
-
-    def pack(self, vectors: pa.StructArray, edges: np.ndarray) -> Block:
-        """Bin some vectors. ``edges`` has a row per feature, filled up with infinity."""
-        if vectors.field("type").to_numpy().all():
-            matrix = vectors.field("values").flatten().to_numpy().reshape(len(vectors), -1)
-            columns, (rows, places) = matrix.T[self.common], np.nonzero(matrix[:, self.rare])
-            features = self.rare[places]
-            values = matrix[rows, features]
-        else:
-            rows, features, values = entries_of(vectors)
-            columns, common = np.zeros((len(self.common), len(vectors))), self.byte[features] >= 0
-            columns[np.searchsorted(self.common, features[common]), rows[common]] = values[common]
-            rows, features, values = rows[~common], features[~common], values[~common]
-        codes = np.zeros((len(self.byte_sizes), len(vectors)), np.uint8)
-        for feature, column in zip(self.common, columns):
-            own = edges[feature]
-            bins = column > own[0] if self.bins[feature] == 2 else np.searchsorted(own, column)
-            codes[self.byte[feature]] += bins.astype(np.uint8) * np.uint8(self.stride[feature])
+    """Where a block keeps each feature, given the features' bin edges and a shuffled sample of the vectors."""
+
+    def __init__(self, edges: Sequence[np.ndarray], sample: pa.RecordBatch):
+        _, features, values = entries_of(sample)
+        shares = np.bincount(features[values != 0], minlength=len(edges)) / len(sample)
+        self.bins = np.array([len(own) + 1 for own in edges], np.int32)
+        self.first_slot = self.bins.cumsum(dtype=np.int32) - self.bins
+        self.zero_bin = np.array([np.searchsorted(own, 0.0) for own in edges], np.uint8)
+        self.is_common = (self.bins > 1) & (shares >= RARE_SHARE)
+        common = np.flatnonzero(self.is_common)
+        binned = np.empty((len(sample), len(common)), np.uint8)
+        for place, column in enumerate(self._parted(sample)[0]):
+            binned[:, place] = np.searchsorted(edges[common[place]], column)
+        # The group, byte and stride of each common feature, and the bytes of each group.
+        self.digits: dict[int, tuple[int, int, int]] = {}
+        self.groups: list[range] = []
+        self.byte_sizes: list[int] = []
+        for group, members in enumerate(related_groups(binned) or [[]]):
+            first, sizes = len(self.byte_sizes), [1]
+            for feature in sorted(common[members].tolist(), key=lambda feature: -self.bins[feature]):
+                if min(sizes) * self.bins[feature] > 256:
+                    sizes.append(1)
+                byte = sizes.index(min(sizes))
+                self.digits[feature] = group, first + byte, sizes[byte]
+                sizes[byte] *= int(self.bins[feature])
+            self.groups.append(range(first, first + len(sizes)))
+            self.byte_sizes += sizes
+
+    def pack(self, vectors: pa.RecordBatch, edges: np.ndarray) -> Block:
+        """Bin some vectors into a piece for `blocks`. ``edges`` has a row per feature, filled up with infinity."""
+        columns, rows, features, values = self._parted(vectors)
+        packed = np.zeros((len(self.byte_sizes), len(vectors)), np.uint8)
+        for (feature, (_, byte, stride)), column in zip(sorted(self.digits.items()), columns):
+            passed = column > edges[feature, : self.bins[feature] - 1, None]
+            packed[byte] += passed.view(np.uint8).sum(axis=0, dtype=np.uint8) * np.uint8(stride)
         bins = (values[:, None] > edges[features]).sum(axis=1)
         listed, slots = bins != self.zero_bin[features], self.first_slot[features] + bins
-        return {"codes": codes, "rows": rows[listed].astype(np.int32), "slots": slots[listed].astype(np.int32)}
-
-    def step(self, splits: Sequence[tuple[int, int, int, int]], nodes: int) -> tuple:
-        """One level of a tree as `reached` takes it. A split is (node, feature, last bin on the left, left child)."""
-        byte_of, moves = np.zeros(nodes, np.intp), []
-        child_of = np.arange(nodes, dtype=np.min_scalar_type(3 * nodes)).repeat(256).reshape(nodes, 256)
-        for node, feature, last, left in splits:
-            first, bins = self.first_slot[feature], self.bins[feature]
-            if self.byte[feature] >= 0:
-                byte_of[node] = self.byte[feature]
-                child_of[node] = left + (np.arange(256) // self.stride[feature] % bins > last)
-            elif self.zero_bin[feature] <= last:
-                child_of[node] = left
-                moves.append((node, np.int32([first + last + 1, first + bins]), left + 1))
-            else:
-                child_of[node] = left + 1
-                moves.append((node, np.int32([first, first + last + 1]), left))
-        return byte_of, child_of, moves
-
-    def histograms(self, parts: Iterable[tuple[Block, np.ndarray, np.ndarray]], nodes: int) -> np.ndarray:
+        return {"bytes": packed, "rows": rows[listed].astype(np.int32), "slots": slots[listed].astype(np.int32)}
+
+    def blocks(self, pieces: Sequence[Block]) -> tuple[Patterns, Iterator[Block]]:
+        """The patterns of some pieces, and the pieces joined in order into blocks. Further columns are kept."""
+        patterns, codes = [], []
+        for own in self.groups:
+            by_row = np.ascontiguousarray(np.hstack([piece["bytes"][own.start : own.stop] for piece in pieces]).T)
+            coded = pa.Array.from_buffers(pa.binary(len(own)), len(by_row), [None, pa.py_buffer(by_row)])
+            coded = coded.dictionary_encode()
+            distinct = np.frombuffer(coded.dictionary.buffers()[1], np.uint8, len(coded.dictionary) * len(own))
+            patterns += list(distinct.reshape(-1, len(own)).T.copy())
+            codes.append(narrowed(coded.indices.to_numpy()))
+        starts = np.cumsum([0] + [piece["bytes"].shape[1] for piece in pieces])
+        runs = groupby(range(len(pieces)), lambda place: starts[place] // BLOCK_ROWS)
+
+        def joined(run: list[int]) -> Block:
+            names = pieces[0].keys() - {"bytes", "rows"}
+            block = {name: np.concatenate([pieces[place][name] for place in run]) for name in names}
+            rows = np.concatenate([pieces[place]["rows"] + (starts[place] - starts[run[0]]) for place in run])
+            slots = block.pop("slots")
+            return block | {
+                "codes": [own[starts[run[0]] : starts[run[-1] + 1]] for own in codes],
+                "rows": narrowed(rows[np.argsort(slots, kind="stable")]),
+                "starts": narrowed(np.bincount(slots + 1, minlength=self.bins.sum() + 1).cumsum()),
+            }
+
+        return patterns, (joined(list(run)) for _, run in runs)
+
+    def rule(self, feature: int, last_bin: int, left: int) -> Rule:
+        """The split that sends a feature's bins up to the last to the child ``left``, and the others to the next."""
+        first, bins = int(self.first_slot[feature]), int(self.bins[feature])
+        if feature in self.digits:
+            group, byte, stride = self.digits[feature]
+            return left, left + 1, group, (byte, stride, bins, last_bin)
+        if self.zero_bin[feature] <= last_bin:
+            return left, left + 1, None, (first + last_bin + 1, first + bins)
+        return left + 1, left, None, (first, first + last_bin + 1)
+
+    def histograms(self, patterns: Patterns, parts: Sequence[tuple], nodes: int) -> np.ndarray:
         """Per node and slot: the sum of the gradients, the rows, and the positives.
 
-        A part is a block, the node of each row (-1 for none), and each row's gradient as a whole number.
-        Gradients and tallies are summed in one go, as the two halves of complex numbers.
+        A part is a block, some of its rows, the node of each of those, and their `tallied` gradients.
         """
-        width = int(self.bins.sum())
-        by_code = [np.zeros(nodes * size, complex) for size in self.byte_sizes]
-        by_slot = np.zeros(nodes * width, complex)
-        for block, node_of, gradients in parts:
-            amounts = gradients.astype(complex)
-            amounts.imag = 1.0 + block["positive"] * float(POSITIVE_TALLY)
-            chosen = np.flatnonzero(node_of >= 0)
-            own_amounts, own_nodes = amounts.take(chosen), node_of.take(chosen)
-            starts = {size: own_nodes * size for size in set(self.byte_sizes)}
-            for sums, codes, size in zip(by_code, block["codes"], self.byte_sizes):
-                np.add.at(sums, starts[size] + codes.take(chosen), own_amounts)
-            entries = np.flatnonzero((node_of >= 0).take(block["rows"]))
-            rows = block["rows"].take(entries).astype(np.intp)
-            np.add.at(by_slot, node_of.take(rows) * width + block["slots"].take(entries), amounts.take(rows))
-        by_slot = by_slot.reshape(nodes, width)
-        for feature in self.common:
+        width, count = int(self.bins.sum()), sum(len(rows) for _, rows, _, _ in parts)
+        by_slot, by_byte = _summed((_listed_cells(*part) for part in parts if len(part[0]["rows"])), nodes, width), []
+        for group, own in enumerate(self.groups):
+            cells = [(node_of, block["codes"][group].take(rows), amounts) for block, rows, node_of, amounts in parts]
+            if nodes * len(patterns[own[0]]) <= count * len(own):
+                by_pattern = _summed(cells, nodes, len(patterns[own[0]]))
+                filled = np.nonzero(by_pattern.imag > 0)
+                cells = [(*filled, by_pattern[filled])]
+            for byte in own:
+                decoded = ((node_of, patterns[byte].take(codes), amounts) for node_of, codes, amounts in cells)
+                by_byte.append(_summed(decoded, nodes, self.byte_sizes[byte]).T.copy())
+        for feature, (_, byte, stride) in self.digits.items():
             first, bins = self.first_slot[feature], self.bins[feature]
-            digits = by_code[self.byte[feature]].reshape(nodes, -1, bins, self.stride[feature])
-            by_slot[:, first : first + bins] = digits.sum(axis=(1, 3))
-        totals = by_code[0].reshape(nodes, -1).sum(axis=1, keepdims=True)
-        by_slot[:, self.first_slot + self.zero_bin] += totals - np.add.reduceat(by_slot, self.first_slot, axis=1)
-        positives, rows = np.divmod(by_slot.imag.astype(np.int64), POSITIVE_TALLY)
-        return np.stack([by_slot.real.astype(np.int64), rows, positives], axis=-1)
-
-
-def joined(blocks: Sequence[Block]) -> Block:
-    """Several blocks as one, with its listed entries in slot order."""
-    whole = {name: np.concatenate([block[name] for block in blocks], axis=-1) for name in blocks[0]}
-    starts = np.cumsum([0] + [block["codes"].shape[1] for block in blocks[:-1]], dtype=np.int32)
-    rows = whole["rows"] + starts.repeat([len(block["rows"]) for block in blocks])
-    order = np.argsort(whole["slots"], kind="stable")
-    return whole | {"rows": rows[order], "slots": whole["slots"][order]}
-
-
-def reached(block: Block, steps: Sequence[tuple]) -> np.ndarray:
-    """The node that each row of a block reaches through the levels of a tree."""
-    count = block["codes"].shape[1]
-    nodes, places = np.zeros(count, np.intp), np.arange(count)
-    for byte_of, child_of, moves in steps:
-        codes = block["codes"].take((byte_of * count).take(nodes) + places)
-        children = child_of.take((nodes << 8) + codes).astype(np.intp)
-        for node, slot_range, child in moves:
-            rows = block["rows"][slice(*np.searchsorted(block["slots"], slot_range))]
-            children[rows[nodes[rows] == node]] = child
-        nodes = children
-    return nodes
+            by_slot[:, first : first + bins] = by_byte[byte].reshape(-1, bins, stride, nodes).sum(axis=(0, 2)).T
+        missing = by_byte[0].sum(axis=0)[:, None] - np.add.reduceat(by_slot, self.first_slot, axis=1)
+        by_slot[:, self.first_slot + self.zero_bin] += missing
+        tallies = by_slot.imag.astype(np.int64)
+        return np.stack([by_slot.real.astype(np.int64), tallies & (POSITIVE_TALLY - 1), tallies // POSITIVE_TALLY], -1)
+
+    def _parted(self, vectors: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The columns of the common features, and the row, feature and value of the other entries."""
+        common = np.flatnonzero(self.is_common)
+        if len(values := vectors["values"].flatten()) == len(vectors) * len(self.bins):
+            matrix = values.to_numpy().reshape(len(vectors), -1)
+            rare = np.flatnonzero((self.bins > 1) & ~self.is_common)
+            rows, places = np.nonzero(matrix[:, rare])
+            return matrix.T[common], rows, rare[places], matrix[rows, rare[places]]
+        rows, features, values = entries_of(vectors)
+        columns, chosen = np.zeros((len(common), len(vectors))), self.is_common[features]
+        columns[np.searchsorted(common, features[chosen]), rows[chosen]] = values[chosen]
+        return columns, rows[~chosen], features[~chosen], values[~chosen]
+
+
+def tallied(gradients: np.ndarray, positive: np.ndarray) -> np.ndarray:
+    """Whole gradients and the rows' tallies as the two halves of complex numbers, which are summed in one go."""
+    amounts = gradients.astype(complex)
+    amounts.imag = 1.0 + positive * float(POSITIVE_TALLY)
+    return amounts
+
+
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Whole numbers from zero up, in the smallest type that holds them."""
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
+def _listed_cells(block: Block, rows: np.ndarray, node_of: np.ndarray, amounts: np.ndarray) -> tuple:
+    """The node, slot and amount of each listed entry of some rows."""
+    place_of = np.full(len(block["codes"][0]), -1)
+    place_of[rows] = np.arange(len(rows))
+    places, sizes = place_of.take(block["rows"]), np.diff(block["starts"])
+    entries = np.flatnonzero(places >= 0)
+    places = places.take(entries)
+    return node_of.take(places), np.arange(len(sizes)).repeat(sizes).take(entries), amounts.take(places)
+
+
+def _summed(cells: Iterable[tuple], nodes: int, width: int) -> np.ndarray:
+    sums = np.zeros(nodes * width, complex)
+    for node_of, columns, amounts in cells:
+        np.add.at(sums, node_of * width + columns if nodes > 1 else columns, amounts)
+    return sums.reshape(nodes, width)

@@ -10,9 +10,10 @@ from __future__ import annotations
 import math
 import pickle
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from operator import add
 from typing import TYPE_CHECKING
 
@@ -20,12 +21,16 @@ import numpy as np
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from convlift.models.histograms import MAX_BINS, Block, Packing, bin_edges, entries_of, joined, reached
+from convlift.functions.labels import is_positive
+from convlift.functions.scores import is_finite
+from convlift.models.histograms import MAX_BINS, Block, Packing, Patterns, bin_edges, entries_of, narrowed, tallied
+from convlift.models.routing import Router, Tree, add_outputs, summed_outputs
 from convlift.operators.sampling import ClassCounts
-from convlift.runtime import shared_folder
+from convlift.operators.vectors import entry_columns, feature_names
 
 if TYPE_CHECKING:
     from convlift.models.boosting import BoostingSettings
@@ -35,13 +40,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # As in MLlib, the bin edges come from a sample of about this many rows. All rows are binned and fitted.
 EDGE_SAMPLE_ROWS = 10_000
-BLOCK_ROWS = 30_000
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 200_000, 1_500_000
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 200_000, 3_500_000
+MAX_BYTES_PER_TASK = 160 * 2**20
 # Gradients are counted in this fraction of the largest target. A task's sums then stay exact in a double.
 GRADIENT_UNIT = 2.0**-29
 # The tasks' histograms are merged by a shuffle if together they have more cells than this.
 MAX_COLLECTED_CELLS = 2**21
 ROUNDS_PER_LINEAGE = 64
+# Scoring finds the patterns of this many Arrow batches at a time.
+BATCHES_PER_SCORING = 50
 
 
 @dataclass
@@ -55,60 +62,123 @@ class Node:
     gain: float = 0.0
 
 
+@dataclass(frozen=True)
+class PackedModel:
+    """Trees on packed rows. ``to_prob`` takes the summed outputs, those of the first tree, and the round count."""
+
+    packing: Packing
+    edges: np.ndarray
+    trees: list[Tree]
+    to_prob: Callable[[np.ndarray, np.ndarray, int], np.ndarray]
+
+
+class PackedRows:
+    """``count`` rows as blocks in the executors' cache, with the summed tree outputs of some models as ``margins``.
+
+    The rows share the cluster with those of ``fits`` - 1 other fits. Nothing is checkpointed: when the lineage grows
+    long, the margins are summed anew from the shuffled pieces, so the disk holds the rows only once.
+    """
+
+    def __init__(self, rows: DataFrame, count: int, models: Sequence[PackedModel], fits: int):
+        packing, edges = models[0].packing, models[0].edges
+        cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / math.sqrt(fits))
+        most = min(MAX_ROWS_PER_TASK, MAX_BYTES_PER_TASK / len(packing.byte_sizes))
+        self.tasks = max(min(cores * math.ceil(count / (cores * most)), math.ceil(count / MIN_ROWS_PER_TASK)), 1)
+        entries = rows.select(*rows.drop("features").columns, *entry_columns(rows))
+        self._pieces = entries.mapInArrow(partial(_packed, packing, edges), "piece binary").repartition(self.tasks).rdd
+        self._start = self._pieces.mapPartitions(partial(_as_blocks, packing, len(models)))
+        self._models, self._rounds, self._links = models, 0, 0
+        self._cached: list[RDD] = []
+        self.advance(0)
+
+    def advance(self, rounds: int) -> None:
+        """Bring the margins up to some round, as part of the next job."""
+        source, done = (self._cached[-1], self._rounds) if self._links % ROUNDS_PER_LINEAGE else (self._start, 0)
+        step = partial(_advanced, [model.trees[done:rounds] for model in self._models])
+        self._cached.append(source.mapPartitions(partial(_on_blocks, step)).persist(StorageLevel.MEMORY_AND_DISK_DESER))
+        self._rounds, self._links = rounds, self._links + 1
+
+    def map_tasks(self, step: Callable[[Patterns, list[Block]], Iterable]) -> RDD:
+        """What a function makes of each task's patterns and blocks."""
+        return self._cached[-1].mapPartitions(partial(_on_blocks, step))
+
+    def drop_outdated(self) -> None:
+        """Free the earlier margins, once a job has read the current ones."""
+        while len(self._cached) > 1:
+            self._cached.pop(0).unpersist()
+
+    def close(self) -> None:
+        """Free the executors' copies of the rows, in memory and on disk."""
+        while self._cached:
+            self._cached.pop().unpersist()
+        self._pieces.cleanShuffleDependencies()
+
+
 class PackedFit:
-    """A fit of ``target`` from ``width`` ``features``, for rows with a ``row_id`` and a ``positive`` flag."""
+    """Fits of ``label`` from ``features`` for rows with a ``row_id``, one for each of some candidate settings.
+
+    The candidates must agree in their `BoostingSettings.row_form`. They share the packed rows and every pass.
+    """
 
-    def __init__(self, rows: DataFrame, width: int, counts: ClassCounts, settings: BoostingSettings, fits: int):
-        self._spark, self._settings, self._round = rows.sparkSession, settings, 0
+    def __init__(self, vectors: DataFrame, counts: ClassCounts, candidates: Sequence[BoostingSettings], fits: int):
+        self._spark, self._candidates, settings = vectors.sparkSession, candidates, candidates[0]
         self._extra_weight = counts.positive_weight - 1 if settings.balanced else 0.0
-        self._unit = GRADIENT_UNIT * rows.agg(F.max(F.abs("target"))).first()[0]
+        baseline = settings.baseline(counts)
+        target = F.col("label") - baseline if settings.loss == "squared" else 2 * is_positive().cast("double") - 1
+        checked = F.when(is_finite(F.col("label")), target).otherwise(F.raise_error("Labels must be finite."))
         key = F.xxhash64("row_id", F.lit(settings.seed)).alias("key")
-        rows = rows.select(key, "target", "positive", F.unwrap_udt("features").alias("features"))
-        sample = rows.where(F.pmod("key", F.lit(counts.rows)) < EDGE_SAMPLE_ROWS).toArrow().sort_by("key")
-        self._packing, self._edges = self._binning(sample, width)
-
-        cores = math.ceil(self._spark.sparkContext.defaultParallelism / math.sqrt(fits))
-        waves = math.ceil(counts.rows / (cores * MAX_ROWS_PER_TASK))
-        self._tasks = min(cores * waves, math.ceil(counts.rows / MIN_ROWS_PER_TASK))
-        packed = rows.mapInArrow(partial(_packed, self._packing, self._edges), "block binary").repartition(self._tasks)
-        self._blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
-        self._outdated: list[RDD] = []
-
-    def next_tree(self) -> JavaObject:
-        """Fit one more tree: the first to the target, the others to the gradient that the trees so far leave."""
-        settings = self._settings
-        random = np.random.default_rng([settings.seed % 2**64, self._round])
-        gradient = partial(_gradients, settings.loss if self._round else None, self._unit, self._extra_weight)
-        drawn = partial(_drawn, np.uint32(random.integers(2**32) | 1), settings.row_share)
-        sums = self._histograms([], [0], 1, gradient, drawn)
-        nodes, steps, level = [Node(sums[0][: self._packing.bins[0]].sum(axis=0))], [], [0]
-        while parents := [node for node in level if self._split(nodes, node, sums[node], random)]:
-            splits = [(node, nodes[node].feature, nodes[node].last_bin, nodes[node].left) for node in parents]
-            steps.append(self._packing.step(splits, nodes[parents[0]].left))
-            if len(steps) == settings.depth:
-                break
-            level = range(nodes[parents[0]].left, len(nodes))
-            pairs = [sorted((left, left + 1), key=lambda child: nodes[child].sums[1]) for left in level[::2]]
-            smaller = self._histograms(steps, [small for small, _ in pairs], len(nodes), gradient, drawn)
-            sums = smaller | {large: sums[node] - smaller[small] for node, (small, large) in zip(parents, pairs)}
-
-        outputs = self._mean(np.array([node.sums for node in nodes])) * (settings.step if self._round else 1.0)
-        self._outdated.append(self._blocks)
-        self._blocks = self._blocks.map(partial(_advanced, steps, outputs)).persist(StorageLevel.MEMORY_AND_DISK)
-        self._round += 1
-        if self._round % ROUNDS_PER_LINEAGE == 0:
-            shared_folder(self._spark)
-            self._blocks.checkpoint()
-        return self._mllib_tree(nodes)
+        rows = vectors.select(key, checked.alias("target"), is_positive().alias("positive"), "features")
+        self._unit = GRADIENT_UNIT * rows.agg(F.max(F.abs("target"))).first()[0]
+        sample = rows.where(F.pmod("key", F.lit(counts.rows)) < EDGE_SAMPLE_ROWS)
+        sample = sample.select("key", "positive", *entry_columns(rows)).toArrow().sort_by("key")
+        self._packing, self._edges = self._binning(*sample.combine_chunks().to_batches(), len(feature_names(vectors)))
+        self._feature_of = np.arange(len(self._edges)).repeat(self._packing.bins)
+
+        links = [partial(_probabilities, own.loss, baseline, own.rate) for own in candidates]
+        self.models = [PackedModel(self._packing, self._edges, [], to_prob) for to_prob in links]
+        self._nodes: list[list[Node]] = []
+        draws_rows = any(own.row_share != 1 for own in candidates)
+        self._rows = PackedRows(rows if draws_rows else rows.drop("key"), counts.rows, self.models, fits)
+
+    def grow(self, rounds: int) -> None:
+        """Fit the trees up to some round: the first to the target, the others to the gradient that is left."""
+        for done in range(len(self.models[0].trees), rounds):
+            gradient = partial(_gradients, self._candidates[0].loss if done else None, self._unit, self._extra_weight)
+            growths = [self._growth(candidate, done) for candidate in range(len(self.models))]
+            sums = dict.fromkeys(range(len(growths)))
+            while requests := {place: request for place in sums if (request := growths[place].send(sums[place]))}:
+                sums = self._histograms(requests, gradient)
+            self._rows.advance(done + 1)
+
+    def mllib_trees(self, start: int, stop: int) -> list[JavaObject]:
+        """Some trees of a lone candidate as MLlib scores and saves them. Gains need no impurities, so none are set."""
+        jvm, gateway = self._spark._jvm, self._spark.sparkContext._gateway
+        spark = jvm.org.apache.spark
+        leaf, fork, split = (getattr(spark.ml.tree, kind) for kind in ("LeafNode", "InternalNode", "ContinuousSplit"))
+        calculator, double = spark.mllib.tree.impurity.VarianceCalculator, jvm.double
+        tree = spark.ml.regression.DecisionTreeRegressionModel
+
+        def built(nodes: Sequence[Node], place: int) -> JavaObject:
+            node = nodes[place]
+            weight, mean = float(self._weight(node.sums)), float(self._mean(node.sums))
+            moments = gateway.new_array(double, 3)
+            moments[0], moments[1] = weight, weight * mean
+            statistics = calculator(moments, int(node.sums[1]))
+            if node.left is None:
+                return leaf(mean, math.nan, statistics)
+            rule = split(node.feature, float(self._edges[node.feature, node.last_bin]))
+            children = built(nodes, node.left), built(nodes, node.left + 1)
+            return fork(mean, math.nan, node.gain, *children, rule, statistics)
+
+        return [tree(built(nodes, 0), len(self._edges)) for nodes in self._nodes[start:stop]]
 
     def close(self) -> None:
         """Free the executors' copies of the rows."""
-        for blocks in (*self._outdated, self._blocks):
-            blocks.unpersist()
+        self._rows.close()
 
-    def _binning(self, sample: pa.Table, width: int) -> tuple[Packing, np.ndarray]:
-        rows, features, values = entries_of(sample["features"].combine_chunks())
-        weights = 1 + self._extra_weight * sample["positive"].to_numpy()
+    def _binning(self, sample: pa.RecordBatch, width: int) -> tuple[Packing, np.ndarray]:
+        rows, features, values = entries_of(sample)
+        weights = 1 + self._extra_weight * sample["positive"].to_numpy(zero_copy_only=False)
         sizes, edges = np.bincount(features, minlength=width), []
         for own in np.split(np.argsort(features, kind="stable"), sizes.cumsum()[:-1]):
             seen, mass = values[own], weights[rows[own]]
@@ -116,39 +186,62 @@ class PackedFit:
                 seen, mass = np.append(seen, 0.0), np.append(mass, weights.sum() - mass.sum())
             edges.append(bin_edges(seen, mass))
         padded = np.array([np.append(own, [np.inf] * (MAX_BINS - 1 - len(own))) for own in edges])
-        return Packing(edges, np.bincount(features[values != 0], minlength=width) / len(weights)), padded
-
-    def _histograms(
-        self, steps: Sequence[tuple], wanted: Sequence[int], nodes: int, gradient: Callable, drawn: Callable
-    ) -> dict[int, np.ndarray]:
-        """The histogram of each wanted node, from one pass over the blocks."""
-        packing, place_of = self._packing, np.full(nodes, -1)
-        place_of[wanted] = range(len(wanted))
-
-        def summed(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
-            parts = ((block, drawn(block, place_of.take(reached(block, steps))), gradient(block)) for block in blocks)
-            return zip(wanted, packing.histograms(parts, len(wanted)))
+        return Packing(edges, sample), padded
 
-        partial_sums = self._blocks.mapPartitions(summed)
-        mergers = math.ceil(self._tasks * len(wanted) * packing.bins.sum() / MAX_COLLECTED_CELLS)
+    def _growth(self, candidate: int, done: int) -> Generator[tuple | None, dict[int, np.ndarray], None]:
+        """Grow a candidate's next tree. Yields a request for the histograms of each level, and None at the end."""
+        settings, rules = self._candidates[candidate], {}
+        random = np.random.default_rng([settings.seed % 2**64, done])
+        drawn = partial(_drawn, np.uint32(random.integers(2**32) | 1), settings.row_share)
+        sums = yield rules, [0], drawn
+        nodes = [Node(sums[0][: self._packing.bins[0]].sum(axis=0))]
+        for depth in range(1, settings.depth + 1):
+            children = {}
+            for place in sorted(sums):
+                if self._split(nodes, node := nodes[place], sums[place], settings, random):
+                    rules[place] = self._packing.rule(node.feature, node.last_bin, node.left)
+                    children[place] = sorted((node.left, node.left + 1), key=lambda child: nodes[child].sums[1])
+            if depth == settings.depth or not children:
+                break
+            smaller = yield rules, [small for small, _ in children.values()], drawn
+            sums = smaller | {large: sums[place] - smaller[small] for place, (small, large) in children.items()}
+
+        outputs = self._mean(np.array([node.sums for node in nodes])) * (settings.step if done else 1.0)
+        leaves = {place: output for place, output in enumerate(outputs.tolist()) if place not in rules}
+        self.models[candidate].trees.append((rules, leaves))
+        if len(self.models) == 1:
+            self._nodes.append(nodes)
+        yield None
+
+    def _histograms(self, requests: Mapping[int, tuple], gradient: Callable) -> dict[int, dict[int, np.ndarray]]:
+        """The histogram of each candidate's wanted nodes, from one pass over the blocks."""
+        partial_sums = self._rows.map_tasks(partial(_summed, self._packing, requests, gradient))
+        nodes = sum(len(wanted) for _, wanted, _ in requests.values())
+        mergers = math.ceil(self._rows.tasks * nodes * len(self._feature_of) / MAX_COLLECTED_CELLS)
         if mergers > 1:
-            partial_sums = partial_sums.reduceByKey(add, min(mergers, len(wanted)))
-        sums = partial_sums.reduceByKeyLocally(add)
-        while self._outdated:
-            self._outdated.pop().unpersist()
-        return sums
-
-    def _split(self, nodes: list[Node], place: int, sums: np.ndarray, random: np.random.Generator) -> bool:
+            merged = partial_sums.reduceByKey(add, min(mergers, nodes))
+            sums = merged.collectAsMap()
+            merged.cleanShuffleDependencies()
+        else:
+            sums = partial_sums.reduceByKeyLocally(add)
+        self._rows.drop_outdated()
+        return {place: {node: sums[place, node] for node in wanted} for place, (_, wanted, _) in requests.items()}
+
+    def _split(
+        self, nodes: list[Node], node: Node, sums: np.ndarray, settings: BoostingSettings, random: np.random.Generator
+    ) -> bool:
         """Give a node its best split and append its two children, if any split is allowed and gains enough."""
-        node, settings, bins = nodes[place], self._settings, self._packing.bins
-        feature_of = np.arange(len(bins)).repeat(bins)
-        left = sums.cumsum(axis=0) - feature_of[:, None] * node.sums
-        offered = random.permutation(len(bins)) < math.ceil(settings.feature_share * len(bins))
-        large_enough = np.minimum(left[:, 1], node.sums[1] - left[:, 1]) >= max(settings.min_leaf_rows, 1)
-        slots = np.flatnonzero(offered[feature_of] & large_enough)
+        feature_of, width, least = self._feature_of, len(self._edges), max(settings.min_leaf_rows, 1)
+        offered = random.permutation(width) < math.ceil(settings.feature_share * width)
+        if node.sums[1] < 2 * least:
+            return False
+        running = sums.cumsum(axis=0)
+        left_rows = running[:, 1] - feature_of * node.sums[1]
+        slots = np.flatnonzero(offered.take(feature_of) & (left_rows >= least) & (left_rows <= node.sums[1] - least))
         if not len(slots):
             return False
-        left, right = left[slots], node.sums - left[slots]
+        left = (running.take(slots, axis=0).T.copy() - node.sums[:, None] * feature_of.take(slots)).T
+        right = node.sums - left
         balance = self._weight(left) * self._weight(right) / self._weight(node.sums) ** 2
         gains = balance * (self._mean(left) - self._mean(right)) ** 2
         best = gains.argmax()
@@ -166,55 +259,96 @@ class PackedFit:
         total = sums[..., 0] * (self._unit * max(1 + self._extra_weight, 1))
         return total / np.where(sums[..., 1], self._weight(sums), 1)
 
-    def _mllib_tree(self, nodes: Sequence[Node]) -> JavaObject:
-        """The tree as MLlib scores and saves it. Impurities are not measured, since gains do not need them."""
-        jvm, gateway = self._spark._jvm, self._spark.sparkContext._gateway
-        spark = jvm.org.apache.spark
-        leaf, fork, split = (getattr(spark.ml.tree, kind) for kind in ("LeafNode", "InternalNode", "ContinuousSplit"))
-        calculator, double = spark.mllib.tree.impurity.VarianceCalculator, jvm.double
 
-        def built(node: Node) -> JavaObject:
-            weight, mean = float(self._weight(node.sums)), float(self._mean(node.sums))
-            moments = gateway.new_array(double, 3)
-            moments[0], moments[1] = weight, weight * mean
-            statistics = calculator(moments, int(node.sums[1]))
-            if node.left is None:
-                return leaf(mean, math.nan, statistics)
-            rule = split(node.feature, float(self._edges[node.feature, node.last_bin]))
-            return fork(mean, math.nan, node.gain, *map(built, nodes[node.left : node.left + 2]), rule, statistics)
+def score_packed(vectors: DataFrame, models: Sequence[PackedModel]) -> DataFrame:
+    """Replace ``features`` by the score ``prob_<i>`` of each model of one `PackedFit`. Nothing is shuffled."""
+    packing, edges, kept = models[0].packing, models[0].edges, vectors.drop("features").schema
+    ensembles, keep, scores = [(model.trees, model.to_prob) for model in models], kept.names, StructType()
+    for place in range(len(models)):
+        scores.add(f"prob_{place}", "double")
 
-        return spark.ml.regression.DecisionTreeRegressionModel(built(nodes[0]), len(self._edges))
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed = ((batch.select(keep), packing.pack(batch, edges)) for batch in filter(len, batches))
+        # The kept columns are copied, as they would otherwise hold on to the buffer of the features.
+        for some in batched(((pa.concat_batches([rows]), piece) for rows, piece in packed), BATCHES_PER_SCORING):
+            patterns, blocks = packing.blocks([piece for _, piece in some])
+            rows, blocks = pa.concat_batches([rows for rows, _ in some]), list(blocks)
+            for name, (trees, to_prob) in zip(scores.names, ensembles):
+                margin, first = (summed_outputs(own, patterns, blocks) for own in (trees, trees[:1]))
+                rows = rows.append_column(name, pa.array(to_prob(margin, first, len(trees))))
+            yield rows
+
+    return vectors.select(*keep, *entry_columns(vectors)).mapInArrow(scored, StructType([*kept, *scores]))
 
 
 def _packed(packing: Packing, edges: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending, count = [], 0
     for batch in filter(len, batches):
-        block = {name: batch[name].to_numpy(zero_copy_only=False).copy() for name in ("target", "positive")}
-        block |= {"key": (batch["key"].to_numpy() >> 32).astype(np.uint32), "margin": np.zeros(len(batch))}
-        pending.append(block | packing.pack(batch["features"], edges))
-        if (count := count + len(batch)) >= BLOCK_ROWS:
-            yield pa.record_batch({"block": [pickle.dumps(joined(pending))]})
-            pending, count = [], 0
-    if pending:
-        yield pa.record_batch({"block": [pickle.dumps(joined(pending))]})
-
-
-def _gradients(loss: str | None, unit: float, extra_weight: float, block: Block) -> np.ndarray:
+        others = batch.drop_columns(["indices", "values"])
+        piece = {name: others[name].to_numpy(zero_copy_only=False) for name in others.column_names}
+        if "key" in piece:
+            piece["key"] = (piece["key"] >> 32).astype(np.uint32)
+        yield pa.record_batch({"piece": [pickle.dumps(piece | packing.pack(batch, edges))]})
+
+
+def _as_blocks(packing: Packing, models: int, rows: Iterator[Row]) -> Iterator[Patterns | Block]:
+    """A task's patterns, followed by its blocks."""
+    if pieces := [pickle.loads(row.piece) for row in rows]:
+        patterns, blocks = packing.blocks(pieces)
+        yield patterns
+        for block in blocks:
+            if "target" in block:
+                targets, places = np.unique(block.pop("target"), return_inverse=True)
+                block |= {"targets": targets, "target_of": narrowed(places)}
+            yield block | {"margins": np.zeros((models, len(block["positive"])))}
+
+
+def _on_blocks(step: Callable, items: Iterable[Patterns | Block]) -> Iterable:
+    items = list(items)
+    return step(items[0], items[1:]) if items else ()
+
+
+def _advanced(ensembles: Sequence[Sequence[Tree]], patterns: Patterns, blocks: list[Block]) -> list[Patterns | Block]:
+    for place, trees in enumerate(ensembles):
+        for tree in trees:
+            add_outputs(tree, patterns, blocks, [block["margins"][place] for block in blocks])
+    return [patterns, *blocks]
+
+
+def _summed(
+    packing: Packing, requests: Mapping[int, tuple], gradient: Callable, patterns: Patterns, blocks: list[Block]
+) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+    for place, (rules, wanted, drawn) in requests.items():
+        router, parts = Router(rules, wanted, patterns), []
+        for block in blocks:
+            rows, node_of = router.locate(block, drawn(block))
+            target, margin = block["targets"].take(block["target_of"].take(rows)), block["margins"][place].take(rows)
+            positive = block["positive"].take(rows)
+            parts.append((block, rows, node_of, tallied(gradient(target, margin, positive), positive)))
+        yield from zip(((place, node) for node in wanted), packing.histograms(patterns, parts, len(wanted)))
+
+
+def _gradients(
+    loss: str | None, unit: float, extra_weight: float, target: np.ndarray, margin: np.ndarray, positive: np.ndarray
+) -> np.ndarray:
     """Each row's weighted negative gradient, or without a loss its target, in whole units of the heavier class."""
-    descent, margin = block["target"], block["margin"]
+    descent = target
     if loss == "squared":
-        descent = 2 * (descent - margin)
+        descent = 2 * (target - margin)
     elif loss == "logistic":
-        descent = 4 * descent / (1 + np.exp(2 * descent * margin))
+        descent = 4 * target / (1 + np.exp(2 * target * margin))
     if extra_weight:
-        descent = descent * (1 + extra_weight * block["positive"])
+        descent = descent * (1 + extra_weight * positive)
     return np.rint(descent / (unit * max(1 + extra_weight, 1)))
 
 
-def _drawn(multiplier: np.uint32, share: float, block: Block, places: np.ndarray) -> np.ndarray:
-    """The places, with -1 for the rows that a round leaves out."""
-    return places if share == 1 else np.where(block["key"] * multiplier < int(share * 2**32), places, -1)
+def _drawn(multiplier: np.uint32, share: float, block: Block) -> np.ndarray | bool:
+    """Whether a round uses each row."""
+    return share == 1 or block["key"] * multiplier < int(share * 2**32)
 
 
-def _advanced(steps: Sequence[tuple], outputs: np.ndarray, block: Block) -> Block:
-    return block | {"margin": block["margin"] + outputs.take(reached(block, steps))}
+def _probabilities(
+    loss: str, baseline: float, rate: float, margin: np.ndarray, first: np.ndarray, rounds: int
+) -> np.ndarray:
+    """The scores after some rounds, with the ``first`` tree phased in at the rate."""
+    output = margin - first * (1 - rate) ** rounds
+    return baseline + output if loss == "squared" else 1 / (1 + np.exp(-2 * output))

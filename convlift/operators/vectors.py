@@ -1,4 +1,8 @@
-"""Feature vectors for learners. The column ``features`` carries its feature names as metadata."""
+"""Feature vectors for learners. The column ``features`` carries its feature names as metadata.
+
+Making an MLlib vector costs several times as much as reading the features. Boosting also takes them in a plain
+form, and makes vectors only of the rows that it hands to MLlib.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from convlift.functions.encoders import feature_array
 
@@ -25,18 +29,43 @@ def feature_names(rows: DataFrame, column: str = "features") -> list[str]:
     return list(rows.schema[column].metadata.get(NAMES_KEY, ())) if column in rows.columns else []
 
 
-def dense_vectors(encoded: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns and the named feature columns packed into an MLlib vector."""
-    return encoded.select(*keep, named(array_to_vector(feature_array(names)), names))
-
+def dense_vectors(encoded: DataFrame, names: Sequence[str], keep: Sequence[str], *, plain: bool = False) -> DataFrame:
+    """The ``keep`` columns and the named feature columns packed into an MLlib vector, or a ``plain`` array."""
+    rows = encoded.select(*keep, named(feature_array(names), names))
+    return rows if plain else mllib_vectors(rows)
 
-def sparse_vectors(parsed: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns and the ``indexes`` and ``values`` of parsed samples as a sparse MLlib vector.
 
-    Spark has no function that builds a sparse vector, but it reads one from JSON without leaving the JVM.
-    """
+def sparse_vectors(parsed: DataFrame, names: Sequence[str], keep: Sequence[str], *, plain: bool = False) -> DataFrame:
+    """The ``keep`` columns and the entries of parsed samples as a sparse MLlib vector, or a ``plain`` struct."""
     fields = F.struct(
         F.lit(0).alias("type"), F.lit(len(names)).alias("size"), F.col("indexes").alias("indices"), F.col("values")
     )
-    vector = F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))
-    return parsed.select(*keep, named(vector["vector"], names))
+    rows = parsed.select(*keep, named(fields, names))
+    return rows if plain else mllib_vectors(rows)
+
+
+def mllib_vectors(rows: DataFrame) -> DataFrame:
+    """Turn plain ``features`` into MLlib vectors.
+
+    Spark has no function that builds a sparse vector, but it reads one from JSON without leaving the JVM.
+    """
+    field = rows.schema["features"]
+    if isinstance(field.dataType, VectorUDT):
+        return rows
+    if isinstance(field.dataType, ArrayType):
+        vector = array_to_vector(F.col("features"))
+    else:
+        vector = F.from_json(F.to_json(F.struct("features")), StructType().add("features", VectorUDT()))["features"]
+    return rows.withColumn("features", vector).withMetadata("features", field.metadata)
+
+
+def entry_columns(rows: DataFrame) -> list[Column]:
+    """The ``indices`` and ``values`` of ``features`` in any form.
+
+    Dense ones get empty indices. A run of null lists would take quadratic time to write as an Arrow batch.
+    """
+    kind, none = rows.schema["features"].dataType, F.array().cast("array<int>")
+    if isinstance(kind, ArrayType):
+        return [none.alias("indices"), F.col("features").alias("values")]
+    fields = F.unwrap_udt("features") if isinstance(kind, VectorUDT) else F.col("features")
+    return [F.coalesce(fields["indices"], none).alias("indices"), fields["values"].alias("values")]
