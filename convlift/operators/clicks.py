@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from convlift.functions.encoders import category_levels
 from convlift.functions.labels import LABEL_CUTOFF, is_immature
 from convlift.operators.dedup import first_known, first_row_per_key
+from convlift.operators.installs import PAIR
 from convlift.operators.joins import lookup
 from convlift.operators.layouts import found_key
 
@@ -52,19 +53,25 @@ def with_app(clicks: DataFrame, creatives: DataFrame) -> DataFrame:
 
 
 def with_attributes(
-    clicks: DataFrame, dimensions: Mapping[str, DataFrame], *, keys_from: DataFrame | None = None
+    clicks: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    *,
+    keys_from: DataFrame | None = None,
+    installs: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns of resolved lookup tables, given by name, to clicks that already have ``appID``.
 
     Each lookup also adds its `found_key`. Users, the one table that grows with the log, come first, so
-    that a shuffle moves only the narrow clicks. ``keys_from`` is as in `lookup`.
+    that a shuffle moves only the narrow clicks. ``keys_from`` is as in `lookup`. The ``installs``, one row
+    per user and app, are looked up together with the users.
     """
     joined = clicks
     for table, key in DIMENSION_KEYS.items():
         if table in dimensions:
             attributes = [column for column in dimensions[table].columns if column not in clicks.columns]
             found = dimensions[table].select(key, F.col(key).alias(found_key(key)), *attributes)
-            joined = lookup(joined, found, [key], keys_from=clicks if keys_from is None else keys_from)
+            finer = (installs, PAIR) if installs is not None and table == "user_profiles" else None
+            joined = lookup(joined, found, [key], keys_from=clicks if keys_from is None else keys_from, finer=finer)
     return joined
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from convlift.runtime import dealt, fits_broadcast, shuffle_partitions, tasks_for
@@ -27,6 +27,7 @@ def lookup(
     *,
     keys_from: DataFrame | None = None,
     deal_by: Sequence[str] = (),
+    finer: tuple[DataFrame, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Add the columns of ``table``, which has one row per key, to ``rows``. Null keys never match.
 
@@ -37,23 +38,43 @@ def lookup(
 
     Finding the busy keys takes a pass over the key columns. In a chain of lookups, give the first
     frame of the chain as ``keys_from`` so that this pass does not repeat the earlier joins.
+
+    ``finer`` gives a second table and its keys, which include ``keys``. It is looked up first, and if both tables
+    are large, in the same shuffle of the rows.
     """
-    keys = list(keys)
-    columns = [*rows.columns, *(column for column in table.columns if column not in keys)]
+    keys, added = list(keys), []
+    if finer and (fits_broadcast(table) or fits_broadcast(finer[0])):
+        rows, finer = lookup(rows, *finer, keys_from=keys_from, deal_by=deal_by), None
+    elif finer:
+        added = finer[0].drop(*finer[1]).columns
+    columns = [*rows.columns, *added, *(column for column in table.columns if column not in keys)]
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, "left").selectExpr(*_quoted(columns))
 
-    wanted, given = dict(rows.dtypes), dict(table.dtypes)
-    table = table.withColumns({key: F.col(key).cast(wanted[key]) for key in keys if given[key] != wanted[key]})
     total, busiest = _sampled_keys(rows if keys_from is None else keys_from, keys)
     tasks = tasks_for(rows, total / KEY_SAMPLE_SHARE)
     pieces = _pieces_of_key(keys, busiest, total / (tasks or shuffle_partitions(rows.sparkSession)))
     # The salt is a function of the row, so a task that is run again sends each row to the same place.
     identity = F.xxhash64(*(deal_by or (["row_id"] if "row_id" in rows.columns else rows.columns)))
     salted = rows.withColumn("_salt", F.pmod(identity, pieces).cast("int"))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     on = [*keys, "_salt"]
-    return dealt(salted, tasks, *on).join(dealt(copied, tasks, *on), on, "left").selectExpr(*_quoted(columns))
+
+    def copied(side: DataFrame, own_keys: Sequence[str]) -> DataFrame:
+        wanted, given = dict(rows.dtypes), dict(side.dtypes)
+        typed = side.withColumns({key: F.col(key).cast(wanted[key]) for key in own_keys if given[key] != wanted[key]})
+        return typed.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+
+    if finer:
+        # A join would deal the rows again by all its keys. A window is content with a part of them.
+        entries = copied(*finer).dropna(subset=list(finer[1])).withColumn("_entry", F.lit(True))
+        mixed = salted.unionByName(entries, allowMissingColumns=True)
+        mixed = mixed.repartition(tasks or shuffle_partitions(rows.sparkSession), *on)
+        same_key = Window.partitionBy(*dict.fromkeys([*on, *finer[1]]))
+        found = mixed.withColumns({column: F.first(column, ignorenulls=True).over(same_key) for column in added})
+        placed = found.where("_entry IS NULL")
+    else:
+        placed = dealt(salted, tasks, *on)
+    return placed.join(dealt(copied(table, keys), tasks, *on), on, "left").selectExpr(*_quoted(columns))
 
 
 def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], shared: str, *, keys_from: DataFrame) -> DataFrame:

@@ -354,7 +354,6 @@ def _enriched(
     clicks: DataFrame, installs: DataFrame, dimensions: Mapping[str, DataFrame], histories: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Add the ``installed`` flag, the attributes of user, ad, placement and app, and each entity's history."""
-    flagged = lookup(clicks, installs, PAIR).withColumn("installed", installed_flag())
-    rows = with_attributes(flagged, dimensions, keys_from=clicks)
+    rows = with_attributes(clicks, dimensions, installs=installs).withColumn("installed", installed_flag())
     by_key = {ENTITY_KEYS[entity]: history for entity, history in histories.items()}
     return lookup_each(rows, by_key, "clickTime", keys_from=clicks)

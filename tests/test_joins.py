@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from convlift import runtime
 from convlift.operators.clicks import mature_clicks
@@ -98,3 +99,14 @@ def test_lookups_share_one_shuffle_of_the_rows_unless_a_time_is_hot(spark, as_if
         joined = lookup_each(rows, tables, "time", keys_from=rows)
         assert plan_of(joined).count("Exchange hashpartitioning") == shuffles
         assert rows_of(joined) == rows_of(expected, *rows.columns, "of_a", "of_b")
+
+
+def test_a_finer_table_is_looked_up_in_the_same_shuffle_of_the_rows(spark, as_if_large):
+    clicks = skewed_clicks(spark).withColumn("item", F.expr("nullif(row_id % 5, 4)"))
+    table = spark.range(40_000).selectExpr("nullif(id, 0) AS key", "id * 2 AS value")
+    finer = spark.range(150_000).selectExpr("nullif(id div 3, 0) AS key", "int(nullif(id % 3, 2)) AS item", "id")
+    together = lookup(clicks, table, ["key"], finer=(finer, ["key", "item"]))
+    apart = lookup(lookup(clicks, finer, ["key", "item"]), table, ["key"])
+    assert plan_of(together).count("Exchange hashpartitioning") == 2
+    assert (together.dtypes, rows_of(together)) == (apart.dtypes, rows_of(apart))
+    assert largest_task_share(together) < 0.25
