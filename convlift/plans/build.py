@@ -246,10 +246,30 @@ class FeatureBuild:
             tasks = tasks_for(rows, self.load(self.clicks("train")).count()) or shuffle_partitions(self.spark)
             rows = rows.repartitionByRange(tasks, "row_id")
         rows = sorted_in_tasks(rows, *(["row_id"] if in_log_order else STORED_ORDER))
-        for entity, stage in ratios.items():
-            rows = windows.attach_by_time(rows, self.load(stage), only_where=F.isnotnull(ENTITY_KEYS[entity]))
         added = self.source("train_clicks").drop(*schema_of("train_clicks").names).columns
-        return self.layout.encode(rows, [*added, *TRAINING_KEYS])
+        return self.layout.encode(self._with_ratios(rows, ratios), [*added, *TRAINING_KEYS])
+
+    def extended_training_set(self, earlier: DataFrame, new_clicks: DataFrame) -> Stage:
+        """The `training_set`, made from that of an ``earlier`` click log and the clicks that the log has gained since.
+
+        Of an earlier row only the ratios can change, and those are broadcast. So only the new clicks are looked up.
+        """
+        if self.histories:
+            raise ValueError("New clicks change the histories of earlier ones, so these need a full build.")
+
+        def compute() -> DataFrame:
+            ratios = {entity: self.window_ratios(entity, window_tag(entity)) for entity in self.ratios}
+            self.load_all(*ratios.values(), *self.lookup_stages())
+            clicks = with_app(mature_clicks(new_clicks, self.cutoff), self.load(self.dimension("ad_creatives")))
+            new = sorted_in_tasks(_enriched(clicks, self.load(self.installs()), self.dimensions(), {}), *STORED_ORDER)
+            changed = {name for stage in ratios.values() for name in self.load(stage).drop("clickTime").columns}
+            values = {name: self.layout.features[name] if name in changed else f"`{name}`" for name in earlier.columns}
+            columns = [f"{value} AS `{name}`" for name, value in values.items()]
+            renewed = self._with_ratios(earlier.drop(*changed), ratios).selectExpr(*columns)
+            keys = earlier.drop(*self.layout.names).columns
+            return renewed.unionByName(self.layout.encode(self._with_ratios(new, ratios), keys))
+
+        return Stage(self.training_set().name, compute)
 
     def scoring_set(self) -> Stage:
         """`SCORING_KEYS` and the training set's features, for every click to score. Test clicks are never history."""
@@ -316,6 +336,11 @@ class FeatureBuild:
         histories = {entity: self.load(stage) for entity, stage in stages.items()}
         return _enriched(clicks, self.load(self.installs()), self.dimensions(), histories)
 
+    def _with_ratios(self, rows: DataFrame, ratios: Mapping[str, Stage]) -> DataFrame:
+        for entity, stage in ratios.items():
+            rows = windows.attach_by_time(rows, self.load(stage), only_where=F.isnotnull(ENTITY_KEYS[entity]))
+        return rows
+
     def _labelled_clicks(self) -> DataFrame:
         return mature_clicks(self.source("train_clicks"), self.cutoff)
 

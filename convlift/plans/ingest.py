@@ -92,11 +92,14 @@ def training_set_update(
     status = F.when(is_ok & (F.isnull("label") | F.isnull("clickTime")), "incomplete").otherwise(F.col("status"))
     new, known = _record_delivery(build.store, parsed.withColumn("status", status))
 
-    log = build.source("train_clicks")
+    log, earlier = build.source("train_clicks"), build.training_set().name
     delivered = known.where(is_ok).select(*log.columns)
     count, digest = delivered.agg(F.count("*"), F.bit_xor(F.xxhash64(*log.columns))).first()
     combined = log.withColumn("origin", F.lit("log")).union(delivered.withColumn("origin", F.lit("delivery")))
     build.substitute("train_clicks", combined, f"with deliveries {count}:{digest}")
+    if build.store.is_finished(earlier):
+        logged = build.store.read_table(earlier).select(F.lit("log").alias("origin"), "*")
+        build.load(build.extended_training_set(logged, combined.where(F.col("origin") == "delivery")))
 
     rows, names = build.training_rows(), build.layout.names
     counts = new.agg(F.count_if(is_ok).alias("added_rows"), F.count_if(~is_ok).alias("rejected_rows")).first()

@@ -183,3 +183,10 @@ def test_final_tables_keep_the_clicks_of_one_time_side_by_side(spark, planted_da
     parts = [pq.read_table(part)["clickTime"].to_pylist() for part in Path(store.root).glob("stages/*_set/*/part-*")]
     assert sum(map(len, parts)) == 3200
     assert all(times == sorted(times) for times in parts)
+
+
+def test_an_update_looks_up_only_the_delivered_clicks_and_equals_a_full_build(spark, awkward_data, store):
+    FeatureBuild(spark, awkward_data, store.root).training_rows()
+    updated = ingest.training_set_update(spark, awkward_data, store.root)
+    assert len(store.children("stages/train_clicks")) == 1
+    assert rows_of(updated) == rows_of(ingest.training_set_update(spark, awkward_data))
