@@ -190,3 +190,8 @@ def test_an_update_looks_up_only_the_delivered_clicks_and_equals_a_full_build(sp
     updated = ingest.training_set_update(spark, awkward_data, store.root)
     assert len(store.children("stages/train_clicks")) == 1
     assert rows_of(updated) == rows_of(ingest.training_set_update(spark, awkward_data))
+
+
+def test_the_clicks_of_both_final_tables_are_shuffled_once_for_users_and_installs(spark, planted_data, as_if_large):
+    for stage in FeatureBuild(spark, planted_data).final_stages():
+        assert plan_of(stage.compute()).count("Exchange hashpartitioning(userID") == 2
