@@ -10,7 +10,7 @@ from convlift.operators.vectors import dense_vectors, folded
 from convlift.plans import submissions
 from convlift.plans.build import TRAINING_KEYS, FeatureBuild
 from convlift.runtime import small_frame
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 @pytest.fixture
@@ -57,3 +57,12 @@ def test_the_main_job_cross_validates_on_the_compact_table(spark, planted_data,
     scores = submissions.conversion_submission(spark, planted_data, store.root, settings=settings)
     assert scores.where("split_name = 'holdout' AND rounds = 2").count() == 450
     assert_stored_compactly(store)
+
+
+def test_history_rates_are_neither_stored_nor_shuffled_before_the_final_table(spark, planted_data, as_if_large):
+    build = FeatureBuild(spark, planted_data, ratios=(), histories=["position"], history_widths=[1440], compact=True)
+    rows = rows_of(build.load_training_set(), *(f"position_{kind}_1440" for kind in ("clicks", "conversions", "rate")))
+    assert all(rate == (conversions / clicks if clicks else 0) for clicks, conversions, rate in rows)
+    assert any(rate for *_, rate in rows)
+    assert "position_rate_1440" not in build.load(build.history("position", "train")).columns
+    assert "position_rate_1440" not in plan_of(build.training_plan()).partition("Sort ")[2]
