@@ -43,6 +43,7 @@ from convlift.operators.joins import SHARED_SHUFFLES, keep_matching, lookup, loo
 from convlift.operators.layouts import Layout, standard_layout, window_tag
 from convlift.operators.vectors import folded
 from convlift.runtime import (
+    FREED_SHUFFLES,
     run_together,
     session_settings,
     shuffle_partitions,
@@ -351,9 +352,16 @@ class FeatureBuild:
         return rows
 
     def model_inputs(self) -> list[DataFrame]:
-        """The training rows and the scoring rows, built side by side."""
-        with session_settings(self.spark, SHARED_SHUFFLES if self.histories else {}):
-            return run_together(self.spark, [self.training_rows, partial(self.load, self.scoring_set())])
+        """The training rows and the scoring rows."""
+        return self.run_loads(self.training_rows, partial(self.load, self.scoring_set()))
+
+    def run_loads(self, *loads: Callable[[], DataFrame]) -> list[DataFrame]:
+        """Load final tables, and free each stage's shuffle files as soon as it is stored.
+
+        They are built side by side, but by a ``compact`` build in turn, so that the disk holds the shuffles of one.
+        """
+        with session_settings(self.spark, FREED_SHUFFLES | (SHARED_SHUFFLES if self.histories else {})):
+            return run_together(self.spark, loads, at_once=1 if self.compact else len(loads))
 
     def _enriched_set(self, set_name: str, *meanwhile: Stage) -> DataFrame:
         """A set's clicks with all that is looked up by id. The stages ``meanwhile`` are built side by side."""

@@ -25,6 +25,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 # A task sorts or groups this many values (rows times columns) in a few hundred megabytes.
 SHUFFLED_VALUES_PER_TASK = 8_000_000
+# Spark frees a write's shuffle files when it ends, instead of at some later garbage collection.
+FREED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def create_session() -> SparkSession:

@@ -1,6 +1,8 @@
 """The compact training set that boosting reads, held against the table with a column per feature."""
 
+import time
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -18,6 +20,22 @@ def every_table_is_large(monkeypatch):
     monkeypatch.setattr(base, "MAX_CACHED_VALUES", 0)
 
 
+@pytest.fixture
+def shuffle_bytes_left(spark):
+    """The size of the shuffle files that the test has made, once Spark has had a moment to free them."""
+    folders = [Path(str(folder)) for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+
+    def files():
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    def left():
+        time.sleep(2)
+        return sum(file.stat().st_size for file in files() - earlier)
+
+    earlier = files()
+    return left
+
+
 def assert_stored_compactly(store):
     (version,) = store.children("stages/compact_training_set")
     assert len(store.read_table(f"stages/compact_training_set/{version}").columns) == 14
@@ -66,3 +84,8 @@ def test_history_rates_are_neither_stored_nor_shuffled_before_the_final_table(sp
     assert any(rate for *_, rate in rows)
     assert "position_rate_1440" not in build.load(build.history("position", "train")).columns
     assert "position_rate_1440" not in plan_of(build.training_plan()).partition("Sort ")[2]
+
+
+def test_a_build_leaves_no_shuffled_rows_on_disk(spark, planted_data, as_if_large, shuffle_bytes_left):
+    FeatureBuild(spark, planted_data, compact=True).model_inputs()
+    assert shuffle_bytes_left() == 0
