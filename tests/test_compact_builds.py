@@ -9,11 +9,13 @@ import pytest
 
 from convlift.models import base, boosting
 from convlift.operators.vectors import dense_vectors, folded
-from convlift.plans import submissions
+from convlift.plans import submissions, tuning
 from convlift.plans.build import TRAINING_KEYS, FeatureBuild
 from convlift.runtime import small_frame
 from tests.support import plan_of, rows_of
 
+ONE_SPLIT = replace(boosting.QUICK_LOGISTIC, rounds=1, leaves=2)
+
 
 @pytest.fixture
 def every_table_is_large(monkeypatch):
@@ -89,3 +91,9 @@ def test_history_rates_are_neither_stored_nor_shuffled_before_the_final_table(sp
 def test_a_build_leaves_no_shuffled_rows_on_disk(spark, planted_data, as_if_large, shuffle_bytes_left):
     FeatureBuild(spark, planted_data, compact=True).model_inputs()
     assert shuffle_bytes_left() == 0
+
+
+def test_split_shares_come_from_the_compact_table(spark, planted_data, store, every_table_is_large):
+    ranking = tuning.importance_splits(spark, planted_data, store.root, settings=ONE_SPLIT)
+    assert rows_of(ranking.where("fscore > 0"), "feature_name", "fscore") == [("connectionType_1", 1.0)]
+    assert_stored_compactly(store)
