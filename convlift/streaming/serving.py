@@ -15,7 +15,7 @@ from convlift.operators.vectors import dense_vectors
 from convlift.plans.build import FeatureBuild
 from convlift.plans.learning_data import WAITING
 from convlift.plans.scoring import SERVING_MODEL
-from convlift.runtime import cached
+from convlift.runtime import FREED_SHUFFLES, cached, session_settings
 from convlift.streaming.runner import run_stream
 from convlift.streaming.tables import AppendTable, UpsertTable
 
@@ -28,7 +28,7 @@ INSTANCE_SCORES = "instanceID bigint, row_id bigint, prob double"
 
 def track_scoring_rows(clicks: DataFrame, build: FeatureBuild, *, every: str | None = None) -> DataFrame:
     """Append a model-ready row for every arriving click. Arriving clicks never become history."""
-    build.load_all(*build.serving_stages())
+    _store_serving_stages(build)
     features = "".join(f", `{name}` double" for name in build.layout.names)
     table = AppendTable(build.store, "scoring_rows", SCORING_KEY_TYPES + features)
 
@@ -45,7 +45,7 @@ def track_click_scores(
 ) -> DataFrame:
     """Keep one score per instance, that of its first row in the log, with a model loaded from the store."""
     model = load_model(build.store, model_name)
-    build.load_all(*build.serving_stages())
+    _store_serving_stages(build)
     table = UpsertTable(build.store, "click_scores", INSTANCE_SCORES, ["instanceID"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -57,7 +57,14 @@ def track_click_scores(
     return table.read()
 
 
+def _store_serving_stages(build: FeatureBuild) -> None:
+    with session_settings(build.spark, FREED_SHUFFLES):
+        build.load_all(*build.serving_stages())
+
+
 @contextmanager
 def _model_rows(build: FeatureBuild, batch: DataFrame) -> Iterator[DataFrame]:
     with cached(with_app(batch, build.load(build.dimension("ad_creatives")))) as clicks:
-        yield build.serving_rows(clicks)
+        rows = build.serving_rows(clicks)
+        with session_settings(rows.sparkSession, FREED_SHUFFLES):
+            yield rows

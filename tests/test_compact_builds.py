@@ -9,9 +9,13 @@ import pytest
 
 from convlift.models import base, boosting
 from convlift.operators.vectors import dense_vectors, folded
-from convlift.plans import submissions, tuning
+from convlift.plans import scoring, submissions, tuning
 from convlift.plans.build import TRAINING_KEYS, FeatureBuild
 from convlift.runtime import small_frame
+from convlift.sources.tables import table_path
+from convlift.streaming import serving
+from convlift.streaming.runner import arriving
+from convlift.streaming.tables import UpsertTable
 from tests.support import plan_of, rows_of
 
 ONE_SPLIT = replace(boosting.QUICK_LOGISTIC, rounds=1, leaves=2)
@@ -97,3 +101,20 @@ def test_split_shares_come_from_the_compact_table(spark, planted_data, store, ev
     ranking = tuning.importance_splits(spark, planted_data, store.root, settings=ONE_SPLIT)
     assert rows_of(ranking.where("fscore > 0"), "feature_name", "fscore") == [("connectionType_1", 1.0)]
     assert_stored_compactly(store)
+
+
+def test_a_scored_batch_frees_its_shuffles(spark, planted_data, store, as_if_large, shuffle_bytes_left, monkeypatch):
+    build, write, growth = FeatureBuild(spark, planted_data, store.root, compact=True), UpsertTable.write, []
+
+    def watched(*arguments):
+        before = shuffle_bytes_left()
+        write(*arguments)
+        growth.append(shuffle_bytes_left() - before)
+
+    scoring.train_and_save(build, ONE_SPLIT)
+    assert_stored_compactly(store)
+    store.write_table(table_path("inbox", "test_clicks"), build.source("test_clicks"))
+    monkeypatch.setattr(UpsertTable, "write", watched)
+    scores = serving.track_click_scores(arriving(spark, store.path("inbox"), "test_clicks"), build)
+    assert len(growth) == 1 and growth[0] <= 0
+    assert scores.select("prob").distinct().count() == 2
