@@ -118,3 +118,11 @@ def test_a_scored_batch_frees_its_shuffles(spark, planted_data, store, as_if_lar
     scores = serving.track_click_scores(arriving(spark, store.path("inbox"), "test_clicks"), build)
     assert len(growth) == 1 and growth[0] <= 0
     assert scores.select("prob").distinct().count() == 2
+
+
+def test_a_large_backtest_scores_without_mllib_vectors(spark, planted_data, store, every_table_is_large, monkeypatch):
+    monkeypatch.setattr(base.ConversionModel, "score", lambda *_: pytest.fail("A vector was made per row."))
+    scores = submissions.next_day_backtest(spark, planted_data, store.root, as_of=240000, settings=ONE_SPLIT)
+    fit, backtest = (set(rows_of(scores.where(scores.split_name == name), "prob")) for name in ("fit", "backtest"))
+    assert fit == backtest and len(fit) == 2
+    assert_stored_compactly(store)
