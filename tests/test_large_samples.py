@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from convlift.operators import sparse
+from convlift.plans import learning_data
 from convlift.runtime import small_frame
 from tests.support import plan_of, rows_of
 
@@ -21,3 +22,12 @@ def test_lines_are_parsed_once_and_in_batches_by_the_strict_rules(spark):
     expected = [(*parts, True) for parts in valid.values()]
     assert [row[1:] for row in rows_of(parsed)] == [*expected, *[(None, None, None, False)] * len(invalid), *expected]
     assert plan_of(parsed.where("is_valid")).count("ArrowEvalPython") == 1
+
+
+def test_unused_features_are_left_out_in_one_batched_step(spark):
+    rows = [(1, [0, 2, 5, 9], [1.0, 2.0, 0.0, 4.0]), (2, [], []), (3, [3], [5.0]), (4, [5], [6.0])]
+    parsed = small_frame(spark, rows, "row_id int, indexes array<int>, values array<double>").repartition(1)
+    vectors = learning_data.sample_vectors(parsed, {0: "a", 5: "b"}, ["row_id"])
+    expected = [(1, [0, 1], [1.0, 0.0]), (2, [], []), (3, [], []), (4, [1], [6.0])]
+    assert rows_of(vectors, "row_id", "features.indices", "features.values") == expected
+    assert plan_of(vectors).count("ArrowEvalPython") == 1 and "lambdafunction" not in plan_of(vectors)
