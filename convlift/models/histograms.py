@@ -33,6 +33,8 @@ ROWS_PER_RELATED_PATTERN, ROWS_PER_UNRELATED_PATTERN = 2, 8
 Block = dict[str, np.ndarray | list[np.ndarray]]
 # For each byte, its value in every pattern of its group.
 Patterns = list[np.ndarray]
+# One bit for each slot of a histogram, and the sums of the slots whose bit is set.
+Condensed = tuple[np.ndarray, np.ndarray]
 # A split: the child for rows that fail the test, that for the others, the feature's group (None if rare), the test.
 Rule = tuple[int, int, int | None, tuple[int, ...]]
 
@@ -200,6 +202,30 @@ class Packing:
         tallies = by_slot.imag.astype(np.int64)
         return np.stack([by_slot.real.astype(np.int64), tallies & (POSITIVE_TALLY - 1), tallies // POSITIVE_TALLY], -1)
 
+    def condensed(self, sums: np.ndarray) -> Condensed:
+        """A node's histogram without its empty slots, and without the bins of zero, which follow from its total."""
+        filled = sums[:, 1] > 0
+        filled[(self.first_slot + self.zero_bin)[1:]] = False
+        return np.packbits(filled), sums.compress(filled, axis=0)
+
+    def merged(self, *parts: Condensed) -> Condensed:
+        """The sum of some `condensed` histograms."""
+        return self.condensed(self._scattered(parts))
+
+    def expanded(self, *parts: Condensed) -> np.ndarray:
+        """The sum of some `condensed` histograms, with all slots."""
+        sums = self._scattered(parts)
+        listed = np.add.reduceat(sums, self.first_slot)
+        sums[self.first_slot + self.zero_bin] += listed[0] - listed
+        return sums
+
+    def _scattered(self, parts: Sequence[Condensed]) -> np.ndarray:
+        slots = np.concatenate([np.flatnonzero(np.unpackbits(filled).view(bool)) for filled, _ in parts])
+        sums = np.zeros((3, self.bins.sum()), np.int64)
+        for own, amounts in zip(sums, np.concatenate([amounts for _, amounts in parts]).T):
+            np.add.at(own, slots, amounts)
+        return sums.T
+
     def _parted(self, vectors: pa.RecordBatch) -> tuple[Sequence[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
         """The columns of the common features, and the row, feature and value of the other entries."""
         common, rare = np.flatnonzero(self.is_common), np.flatnonzero((self.bins > 1) & ~self.is_common)

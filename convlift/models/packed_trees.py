@@ -11,11 +11,11 @@ import gc
 import math
 import pickle
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
-from operator import add
 from typing import TYPE_CHECKING
 
 import numpy as np
@@ -28,7 +28,17 @@ from pyspark.sql.types import StructType
 
 from convlift.functions.labels import is_positive
 from convlift.functions.scores import is_finite
-from convlift.models.histograms import MAX_BINS, Block, Packing, Patterns, bin_edges, entries_of, narrowed, tallied
+from convlift.models.histograms import (
+    MAX_BINS,
+    Block,
+    Condensed,
+    Packing,
+    Patterns,
+    bin_edges,
+    entries_of,
+    narrowed,
+    tallied,
+)
 from convlift.models.routing import Router, Tree, add_outputs, summed_outputs
 from convlift.operators.sampling import ClassCounts
 from convlift.operators.vectors import entry_columns, feature_names
@@ -223,12 +233,14 @@ class PackedFit:
         nodes = sum(len(wanted) for _, wanted, _ in requests.values())
         mergers = math.ceil(self._rows.tasks * nodes * len(self._feature_of) / MAX_COLLECTED_CELLS)
         if mergers > 1:
-            merged = partial_sums.reduceByKey(add, min(mergers, nodes))
-            sums = merged.collectAsMap()
-            merged.cleanShuffleDependencies()
-        else:
-            sums = partial_sums.reduceByKeyLocally(add)
+            partial_sums = partial_sums.reduceByKey(self._packing.merged, min(mergers, nodes))
+        parts = defaultdict(list)
+        for key, part in partial_sums.collect():
+            parts[key].append(part)
+        if mergers > 1:
+            partial_sums.cleanShuffleDependencies()
         self._rows.drop_outdated()
+        sums = {key: self._packing.expanded(*own) for key, own in parts.items()}
         return {place: {node: sums[place, node] for node in wanted} for place, (_, wanted, _) in requests.items()}
 
     def _split(
@@ -244,7 +256,7 @@ class PackedFit:
         slots = np.flatnonzero(offered.take(feature_of) & (left_rows >= least) & (left_rows <= node.sums[1] - least))
         if not len(slots):
             return False
-        left = (running.take(slots, axis=0).T.copy() - node.sums[:, None] * feature_of.take(slots)).T
+        left = (running.T.take(slots, axis=1) - node.sums[:, None] * feature_of.take(slots)).T
         right = node.sums - left
         balance = self._weight(left) * self._weight(right) / self._weight(node.sums) ** 2
         gains = balance * (self._mean(left) - self._mean(right)) ** 2
@@ -329,7 +341,7 @@ def _advanced(ensembles: Sequence[Sequence[Tree]], patterns: Patterns, blocks: l
 
 def _summed(
     packing: Packing, requests: Mapping[int, tuple], gradient: Callable, patterns: Patterns, blocks: list[Block]
-) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+) -> Iterator[tuple[tuple[int, int], Condensed]]:
     for place, (rules, wanted, drawn) in requests.items():
         router, parts = Router(rules, wanted, patterns), []
         for block in blocks:
@@ -337,7 +349,8 @@ def _summed(
             target, margin = block["targets"].take(block["target_of"].take(rows)), block["margins"][place].take(rows)
             positive = block["positive"].take(rows)
             parts.append((block, rows, node_of, tallied(gradient(target, margin, positive), positive)))
-        yield from zip(((place, node) for node in wanted), packing.histograms(patterns, parts, len(wanted)))
+        for node, sums in zip(wanted, packing.histograms(patterns, parts, len(wanted))):
+            yield (place, node), packing.condensed(sums)
 
 
 def _gradients(

@@ -57,3 +57,19 @@ def test_random_trees_on_common_and_rare_features_route_and_sum_exactly(depth, m
         expected = np.zeros_like(sums)
         np.add.at(expected, packing.first_slot + binned[node_of == node], amounts[node_of == node, None])
         np.testing.assert_array_equal(sums, expected)
+
+
+def test_the_histograms_of_small_nodes_travel_condensed_and_add_up_exactly():
+    random = np.random.default_rng(0)
+    rare = random.integers(-1, 2, (ROWS, 300)) * (random.random((ROWS, 300)) < 0.01)
+    packing, patterns, (block,), _ = packed(np.hstack([rare, random.random((ROWS, 2)) - 0.5]))
+
+    def histogram(rows):
+        part = block, rows, np.zeros(len(rows), int), tallied(rows * 2**20 - 2**24, rows % 3 == 0)
+        return packing.histograms(patterns, [part], 1)[0]
+
+    whole = histogram(np.arange(40))
+    first, empty, last = (packing.condensed(histogram(rows)) for rows in np.split(np.arange(40), [20, 20]))
+    assert sum(array.nbytes for array in first) < whole.nbytes / 10
+    np.testing.assert_array_equal(packing.expanded(first, empty, last), whole)
+    np.testing.assert_array_equal(packing.expanded(packing.merged(packing.merged(first, empty), last)), whole)
