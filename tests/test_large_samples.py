@@ -1,11 +1,15 @@
 """The steps between sample lines and scores, whose cost grows with the files."""
 
+from dataclasses import replace
+
+import pytest
 from pyspark.sql import functions as F
 
+from convlift.models import base, boosting
 from convlift.operators import sparse
-from convlift.plans import learning_data
+from convlift.plans import learning_data, submissions
 from convlift.runtime import small_frame
-from tests.support import plan_of, rows_of
+from tests.support import pairwise_auc, plan_of, rows_of
 
 
 def test_lines_are_parsed_once_and_in_batches_by_the_strict_rules(spark):
@@ -31,3 +35,14 @@ def test_unused_features_are_left_out_in_one_batched_step(spark):
     expected = [(1, [0, 1], [1.0, 0.0]), (2, [], []), (3, [], []), (4, [1], [6.0])]
     assert rows_of(vectors, "row_id", "features.indices", "features.values") == expected
     assert plan_of(vectors).count("ArrowEvalPython") == 1 and "lambdafunction" not in plan_of(vectors)
+
+
+def test_large_sample_files_are_scored_without_mllib_vectors(spark, planted_data, monkeypatch):
+    monkeypatch.setattr(base, "MAX_CACHED_VALUES", 0)
+    monkeypatch.setattr(base.ConversionModel, "score", lambda *_: pytest.fail("A vector was made per line."))
+    settings = replace(boosting.SPARSE_LOGISTIC, rounds=2, leaves=4)
+    result = submissions.sparse_logistic_submission(spark, planted_data, settings=settings)
+    assert rows_of(result.groupBy("split_name").count()) == [("fit", 2970), ("holdout", 30), ("submission", 150)]
+    labels, scores = zip(*rows_of(result.where("split_name = 'fit'"), "label", "prob"))
+    assert pairwise_auc(labels, scores) > 0.75
+    assert {row.prob for row in result.where("split_name = 'submission'").collect()} <= set(scores)
