@@ -14,9 +14,17 @@ def first_known(column: str, order: str = "row_id") -> Column:
 
 
 def first_row_per_key(rows: DataFrame, keys: Sequence[str], *extra: Column, order: str = "row_id") -> DataFrame:
-    """Each non-null key's first row in the unique ``order``, nulls included, plus any ``extra`` aggregates."""
-    values = [F.min_by(column, order).alias(column) for column in rows.columns if column not in (*keys, order)]
-    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(*values, *extra)
+    """Each non-null key's first row in the unique ``order``, nulls included, plus any ``extra`` aggregates.
+
+    Every aggregate takes its own copy of ``order`` through the shuffle, so several columns are picked as one struct.
+    A stream picks them one by one, which is the form of the state in its checkpoints.
+    """
+    columns = [column for column in rows.columns if column not in (*keys, order)]
+    by_key = rows.dropna(subset=list(keys)).groupBy(*keys)
+    if rows.isStreaming or len(columns) < 2:
+        return by_key.agg(*(F.min_by(column, order).alias(column) for column in columns), *extra)
+    first = by_key.agg(F.min_by(F.struct(*columns), order).alias("_first"), *extra)
+    return first.select(*keys, "_first.*", *first.drop(*keys, "_first").columns)
 
 
 def first_known_per_key(rows: DataFrame, keys: Sequence[str], order: str = "row_id") -> DataFrame:

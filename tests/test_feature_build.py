@@ -195,3 +195,10 @@ def test_an_update_looks_up_only_the_delivered_clicks_and_equals_a_full_build(sp
 def test_the_clicks_of_both_final_tables_are_shuffled_once_for_users_and_installs(spark, planted_data, as_if_large):
     for stage in FeatureBuild(spark, planted_data).final_stages():
         assert plan_of(stage.compute()).count("Exchange hashpartitioning(userID") == 2
+
+
+def test_a_profile_is_shuffled_with_one_row_id_for_all_its_columns(spark, tmp_path):
+    users = [{"userID": 1, "gender": 2}, {"userID": 1, "gender": 1, "age": 30, "hometown": 5}, {"age": 9}]
+    first = FeatureBuild(spark, write_tables(tmp_path, user_profiles=users)).dimension("user_profiles").compute()
+    assert plan_of(first).count("partial_min_by") == 2
+    assert rows_of(first, "userID", "gender", "age", "hometown", "known_age") == [(1, 2, None, None, 30)]
